@@ -119,6 +119,16 @@ class LogTable(Table):
         """Nothing in a log is ever superseded."""
 
 
+class SetTable(LogTable):
+    """A log in which a row that is added again counts once."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).distinct()
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+
 class SnapshotTable(Table):
     """A table that each commit replaces as a whole."""
 

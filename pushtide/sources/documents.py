@@ -19,12 +19,13 @@ def parse_document(text: Column | str, schema: str) -> Column:
     """`text` decoded as `schema`, or null unless all of it is one such JSON value.
 
     `from_json` ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes the parser read on, so trailing text is caught in the same pass.
+    members of an object makes the parser read on, so trailing text is caught in the same pass.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end of document":null}'))
+    both = F.lit(["document", "end of document"])
     return let(
-        F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON),
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)),
+        F.from_json(wrapped, f"map<string,{schema}>", _STRICT_JSON),
+        lambda members: F.when(F.map_keys(members) == both, members["document"]),
     )
 
 

@@ -21,20 +21,18 @@ QUARANTINE_SCHEMA = (
 def _response(fields: Sequence[str]) -> Column:
     """The body as (incomplete_results, items), or null unless it is a JSON object.
 
-    One value of an unexpected type fails the typed parse as a whole. Only such bodies take the
-    slower way through variants, which nulls just the odd value.
+    One item that is no object fails the typed parse as a whole. Only bodies that fail it take the
+    slower way through a variant, which nulls just the odd item.
     """
     items = f"array<{record_schema(fields)}>"
 
+    def parse(items_type: str) -> Column:
+        return parse_document("body", f"struct<incomplete_results:variant,items:{items_type}>")
+
     def salvage(loose: Column) -> Column:
-        incomplete = (F.to_json(loose["incomplete_results"]) == "true").alias("incomplete_results")
-        records = F.try_variant_get(loose["items"], "$", items).alias("items")
-        return F.when(loose.isNotNull(), F.struct(incomplete, records))
+        return loose.withField("items", F.try_variant_get(loose["items"], "$", items))
 
-    return F.coalesce(
-        parse_document("body", f"struct<incomplete_results:boolean,items:{items}>"),
-        let(parse_document("body", "struct<incomplete_results:variant,items:variant>"), salvage),
-    )
+    return F.coalesce(parse(items), let(parse("variant"), salvage))
 
 
 def decode_pages(pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -48,7 +46,7 @@ def decode_pages(pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Dat
         *REQUEST_COLUMNS,
         F.when(response.isNull(), "broken")
         .when(response["items"].isNull(), "api_error")
-        .when(response["incomplete_results"], "incomplete")
+        .when(F.to_json(response["incomplete_results"]) == "true", "incomplete")
         .otherwise("complete")
         .alias("status"),
         response["items"].alias("items"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pushtide.analytics.boards import latest_posts, shown_figures
 from pushtide.functions.languages import TRACKED_LANGUAGES
-from pushtide.sinks.tables import LogTable, PartitionedTable, by_hash
+from pushtide.sinks.tables import PartitionedTable, SetTable, by_hash
 from pushtide.sources.posts import decode_posts, is_usable_post
 from pushtide.sources.tables import POSTS
 from pushtide.streaming.job import StreamJob
@@ -29,13 +29,13 @@ class BoardStream(StreamJob):
         super().__init__(spark, output)
         self.languages = languages
         self.latest = PartitionedTable(spark, f"{output}/latest", POSTS.schema, by_hash("board_id"))
-        self.quarantine = LogTable(spark, f"{output}/quarantine", POSTS.schema)
+        self.quarantine = SetTable(spark, f"{output}/quarantine", POSTS.schema)
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {"posts": decode_posts(rows).select(*rows.columns, is_usable_post().alias("usable"))}
 
     def commit(self, batch_id: int, posts: DataFrame) -> None:
-        self.quarantine.write(posts.where(~F.col("usable")).distinct(), batch_id)
+        self.quarantine.write(posts.where(~F.col("usable")), batch_id)
         self.latest.merge(posts.where("usable").drop("usable"), latest_posts, batch_id)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pushtide.analytics.captures import ITEM_ORDER, named_items, records_by
 from pushtide.analytics.pollers import SEARCH, poll_gaps, request_outcomes
 from pushtide.operators.grouped import with_group_values
 from pushtide.sinks.formats import feed_line
-from pushtide.sinks.tables import LogTable, SnapshotTable
+from pushtide.sinks.tables import LogTable, SetTable, SnapshotTable
 from pushtide.sources.pages import QUARANTINE_SCHEMA, decode_pages, rejected_pages
 from pushtide.sources.tables import FEED, PAGES
 from pushtide.streaming.arrivals import new_keys
@@ -34,7 +34,7 @@ class CollectorStream(StreamJob):
             "stargazers_count string, description string",
         )
         self.feed = LogTable(spark, f"{output}/feed", FEED.schema)
-        self.quarantine = LogTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = SetTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         first = F.min(F.struct(*ITEM_ORDER, "lang", "record")).alias("item")
@@ -45,7 +45,7 @@ class CollectorStream(StreamJob):
         }
 
     def commit(self, batch_id: int, items: DataFrame, rejected: DataFrame) -> None:
-        self.quarantine.write(rejected.distinct(), batch_id)
+        self.quarantine.write(rejected, batch_id)
         self.forwarded.write(items.select("page_id", "lang", "record.*"), batch_id)
         pages = items.groupBy("page_id", "fetched_at", "lang").agg(records_by("item_no"))
         lines = pages.select(

@@ -14,7 +14,7 @@ from pushtide.functions.languages import TRACKED_LANGUAGES, route
 from pushtide.jobs.reports import extend_run_log, show_results
 from pushtide.operators.ticks import last_period, tick_span
 from pushtide.sinks.formats import dashboard_document
-from pushtide.sinks.tables import LogTable, SnapshotTable
+from pushtide.sinks.tables import SetTable, SnapshotTable
 from pushtide.sources import feed
 from pushtide.sources.tables import FEED
 from pushtide.streaming.job import StreamJob
@@ -36,7 +36,7 @@ class DashboardStream(StreamJob):
         super().__init__(spark, output)
         self.languages = languages
         self.figures = RunningFigures(spark, output)
-        self.quarantine = LogTable(spark, f"{output}/quarantine", feed.QUARANTINE_SCHEMA)
+        self.quarantine = SetTable(spark, f"{output}/quarantine", feed.QUARANTINE_SCHEMA)
         self.snapshot = SnapshotTable(spark, f"{output}/snapshot", f"tick timestamp, {BOARD_SCHEMA}")
         # The names pushed in the newest tick. A row without a name only marks the tick.
         self.last_tick = SnapshotTable(
@@ -55,7 +55,7 @@ class DashboardStream(StreamJob):
         }
 
     def commit(self, batch_id: int, firsts: DataFrame, entries: DataFrame) -> None:
-        self.quarantine.write(feed.rejected_entries(entries).distinct(), batch_id)
+        self.quarantine.write(feed.rejected_entries(entries), batch_id)
         changes = self.figures.signed_changes(firsts, batch_id)
         recent = self._advance_tick(entries, batch_id)
         board = assemble(
