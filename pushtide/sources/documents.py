@@ -7,7 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,15 +22,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def parse_document(text: Column | str, schema: str) -> Column:
     """`text` decoded as `schema`, or null unless all of it is one such JSON value.
 
-    `from_json` ignores whatever follows the first value. Parsing the text as the first of two
-    members of an object makes the parser read on, so trailing text is caught in the same pass.
+    On its own, `from_json` ignores whatever follows the first value and keeps parts of a value that
+    does not fit. Wrapping the text makes the parser read on past it and report any misfit.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"end of document":null}'))
-    both = F.lit(["document", "end of document"])
-    return let(
-        F.from_json(wrapped, f"map<string,{schema}>", _STRICT_JSON),
-        lambda members: F.when(F.map_keys(members) == both, members["document"]),
-    )
+    wrapped = F.concat(F.lit('{"parts":{"document":'), text, F.lit(',"end of document":null}}'))
+
+    def if_whole(read: Column) -> Column:
+        nothing_else = F.map_keys(read["parts"]) == F.lit(["document", "end of document"])
+        return F.when(read["_misfit"].isNull() & nothing_else, read["parts"]["document"])
+
+    wrapper = f"parts map<string,{schema}>, _misfit string"
+    return let(F.from_json(wrapped, wrapper, _STRICT_JSON), if_whole)
 
 
 def with_decoded(rows: DataFrame, name: str, decoded: Column) -> DataFrame:
