@@ -15,6 +15,7 @@ from pushtide.operators.ordered import with_position
 from pushtide.sinks.formats import time_label
 from pushtide.sources.posts import decode_posts, is_usable_post, posted_figure
 from pushtide.sources.records import parse_integer
+from pushtide.storage import checkpoint
 
 POST_ORDER = ("posted_at", "post_id")
 
@@ -61,7 +62,7 @@ def chart_points(posts: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES)
         column_for(lang, "pushed"): or_zero(posted_figure("pushed", F.lit(lang)))
         for lang in languages
     }
-    points = (
+    points = checkpoint(
         decode_posts(posts, "pushed")
         .where(is_usable_post())
         .withColumns(lines)

@@ -9,7 +9,7 @@ from pushtide.analytics.repos import SIGHTING_ORDER, named
 from pushtide.functions.clock import SECOND, floor_time, tick_of
 from pushtide.operators.components import component_roots
 from pushtide.operators.dedup import first_by
-from pushtide.operators.grouped import with_group_values
+from pushtide.operators.grouped import union_all, with_group_values
 from pushtide.operators.ordered import with_position
 from pushtide.sinks.formats import feed_line
 from pushtide.sources.feed import envelope
@@ -89,9 +89,7 @@ def merged_captures(pages: DataFrame, lines: DataFrame, sightings: DataFrame) ->
         ),
         "sightings": sightings.select(F.col("seen_at").alias("sightings"), "full_name"),
     }
-    together, *others = observed.values()
-    for rows in others:
-        together = together.unionByName(rows, allowMissingColumns=True)
+    together = union_all(*observed.values())
     earliest = named(together).groupBy("full_name").agg(*(F.min(s).alias(s) for s in observed))
     first_at = F.least(*observed)
     return earliest.select(
@@ -109,7 +107,7 @@ def rename_groups(pages: DataFrame) -> DataFrame:
     with many names gives as many links as names.
     """
     items = decode_pages(pages, ["id", "full_name"]).select(F.inline("items"))
-    pairs = items.withColumn("id", parse_integer(F.col("id"))).dropna().distinct()
+    pairs = checkpoint(items.withColumn("id", parse_integer(F.col("id"))).dropna().distinct())
     links = checkpoint(with_group_values(pairs, ["id"], "full_name", anchor=(F.min, "full_name")))
     roots = component_roots(links, "full_name", "anchor").withColumnRenamed("node", "full_name")
     names = (

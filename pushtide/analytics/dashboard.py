@@ -18,8 +18,10 @@ from pushtide.functions.languages import TRACKED_LANGUAGES, column_for
 from pushtide.functions.numbers import or_zero
 from pushtide.functions.text import word_list_text
 from pushtide.operators.fold import with_fold
+from pushtide.operators.grouped import union_all
 from pushtide.operators.ordered import so_far
 from pushtide.operators.ticks import last_period
+from pushtide.session import small_frame
 
 FIGURES = ("repos", "pushed", "avg_stars", "top_words")
 WORD_LIST = "array<struct<word:string,n:bigint>>"
@@ -31,9 +33,7 @@ def assemble(totals: DataFrame, pushed: DataFrame, counts: DataFrame) -> DataFra
 
     `top_words` is null for a language without words.
     """
-    parts = totals.unionByName(pushed, allowMissingColumns=True).unionByName(
-        top_word_lists(counts), allowMissingColumns=True
-    )
+    parts = union_all(totals, pushed, top_word_lists(counts))
     figures = [F.max(name).alias(name) for name in parts.columns if name != "lang"]
     return (
         parts.groupBy("lang")
@@ -61,8 +61,7 @@ def with_words_only(board: DataFrame) -> DataFrame:
 
 def for_languages(board: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Exactly the given languages, with zeros for those that the board lacks."""
-    names = F.lit(list(languages)).cast("array<string>")
-    wanted = board.sparkSession.range(1).select(F.explode(names).alias("lang"))
+    wanted = small_frame(board.sparkSession, zip(languages), "lang string")
     return wanted.join(board, "lang", "left").fillna(0)
 
 
@@ -96,7 +95,8 @@ def board_history(sightings: DataFrame, languages: Sequence[str] = TRACKED_LANGU
     board = changes.withColumns(
         {**sums, "top_words": F.last("leaders", ignorenulls=True).over(history)}
     )
-    return with_words_only(board).select("tick", "lang", "repos", "pushed", mean_stars(), "top_words")
+    board = with_words_only(board).withColumn("avg_stars", mean_stars())
+    return board.select("tick", "lang", *FIGURES)
 
 
 def _leaders_by_tick(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:

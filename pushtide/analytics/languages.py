@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtide.analytics.repos import first_sightings, in_order, named
+from pushtide.analytics.repos import first_sightings, in_order, named, push_counts
 from pushtide.functions.clock import HOUR, floor_time
 from pushtide.functions.languages import OTHER
 from pushtide.functions.numbers import or_zero, wide
 from pushtide.functions.text import owner_of
 from pushtide.operators.quantiles import cumulative_histogram
+from pushtide.storage import checkpoint
 
 
 def with_bucket(rows: DataFrame, languages: DataFrame) -> DataFrame:
@@ -61,27 +62,21 @@ def owner_leaderboard(sightings: DataFrame) -> DataFrame:
 
     Ranks come from the histogram of push counts, so the owners themselves are never sorted.
     """
-    owner = owner_of().alias("owner_name")
-    holdings = (
-        first_sightings(sightings, "stargazers_count")
-        .groupBy(owner)
+    owners = checkpoint(
+        push_counts(sightings, "lang", "stargazers_count")
+        .groupBy(owner_of().alias("owner_name"))
         .agg(
             F.count("*").alias("repos"),
             F.count_distinct("lang").alias("langs"),
             or_zero(F.sum(wide("stargazers_count"))).try_cast("bigint").alias("star_sum"),
+            F.sum("pushes").alias("pushes"),
         )
     )
-    activity = (
-        named(sightings)
-        .groupBy(owner)
-        .agg(F.count_distinct("full_name", "pushed_at").alias("pushes"))
-    )
-    ranks = cumulative_histogram(activity, [], "pushes").select(
+    ranks = cumulative_histogram(owners, [], "pushes").select(
         "pushes", (F.col("total") - F.col("through") + 1).alias("owner_rank")
     )
     # k different counts take at least k² / 2 pushes: 1.5 million rows for a trillion of them.
-    ranked = holdings.join(activity, "owner_name").join(F.broadcast(ranks), "pushes")
-    return ranked.select(*holdings.columns, "pushes", "owner_rank")
+    return owners.join(F.broadcast(ranks), "pushes").select(*owners.columns, "owner_rank")
 
 
 def owner_overlap(sightings: DataFrame) -> DataFrame:

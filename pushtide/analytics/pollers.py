@@ -13,6 +13,7 @@ from pushtide.functions.clock import MICROS, MINUTE, TICK, floor_time, micros_be
 from pushtide.functions.numbers import or_zero
 from pushtide.operators.ordered import so_far, with_previous
 from pushtide.sources.pages import REQUEST_COLUMNS, decode_pages, is_good_page
+from pushtide.storage import checkpoint
 
 # The search API allows each poller this many requests in any 60 seconds.
 RATE_LIMIT = 30
@@ -45,7 +46,7 @@ def page_turnover(pages: DataFrame) -> DataFrame:
     names = F.array_distinct(F.array_compact("items.full_name")).alias("names")
     good = decode_pages(pages, ["full_name"]).where(is_good_page()).select(*REQUEST_COLUMNS, names)
     paired = with_previous(
-        good.distinct(),
+        checkpoint(good.distinct()),
         SEARCH,
         ["fetched_at", "page_id"],
         floor_time("fetched_at", MINUTE),

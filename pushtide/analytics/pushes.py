@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtide.analytics.repos import SIGHTING_ORDER, first_sightings, in_order, named
+from pushtide.analytics.repos import SIGHTING_ORDER, first_sightings, named, push_counts
 from pushtide.functions.clock import (
     DAY,
     HOUR,
@@ -27,11 +27,16 @@ from pushtide.functions.clock import (
 from pushtide.functions.languages import TRACKED_LANGUAGES, column_for
 from pushtide.functions.numbers import or_zero
 from pushtide.operators.dedup import first_by
+from pushtide.operators.grouped import sum_by, union_all, with_known
 from pushtide.operators.ordered import so_far, with_previous
 from pushtide.operators.quantiles import cumulative_histogram, percentile, rows_where
 from pushtide.operators.ranking import top_k
 from pushtide.operators.ticks import every_tick, first_period, last_period, tick_span
 from pushtide.sinks.formats import time_label
+from pushtide.storage import checkpoint
+
+# Several polls see the same push; these columns tell one push from another.
+PUSH = ("full_name", "pushed_at")
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
@@ -138,19 +143,10 @@ def latest_pushed(sightings: DataFrame, k: int = 50) -> DataFrame:
     return top_k(repos, ["lang"], [F.desc("pushed_at"), "full_name"], k, "repo_rank")
 
 
-def _first_sighting_per_push(sightings: DataFrame) -> DataFrame:
-    """The first sighting of each name and push time; a null time is one of them."""
-    needed = named(sightings).select("full_name", "pushed_at", *SIGHTING_ORDER, "lang")
-    return first_by(needed, ["full_name", "pushed_at"], SIGHTING_ORDER)
-
-
 def push_frequency(sightings: DataFrame) -> DataFrame:
     """Repositories per language and number of pushes, with the median time between pushes."""
-    pushes = _first_sighting_per_push(sightings)
-    repos = pushes.groupBy("full_name").agg(
-        F.min(in_order("lang"))["lang"].alias("lang"), F.count("pushed_at").alias("pushes")
-    )
-    dated = pushes.where(F.col("pushed_at").isNotNull()).select("full_name", "pushed_at")
+    repos = checkpoint(push_counts(sightings, "lang"))
+    dated = with_known(sightings, *PUSH).select(*PUSH).distinct()
     # Equal gaps are counted before the join: k different gaps take a time of at least k² / 2, so
     # even the busiest repository brings few rows to it.
     gaps = (
@@ -169,7 +165,8 @@ def push_frequency(sightings: DataFrame) -> DataFrame:
 
 def collection_lag(sightings: DataFrame) -> DataFrame:
     """How long pushes take to be seen, and so what a 60-second rule catches and misses."""
-    pushes = _first_sighting_per_push(sightings.where(F.col("pushed_at").isNotNull()))
+    dated = with_known(sightings, *PUSH).select(*PUSH, *SIGHTING_ORDER, "lang")
+    pushes = first_by(dated, PUSH, SIGHTING_ORDER)
     lags = pushes.select("lang", micros_between("pushed_at", "seen_at").alias("lag"))
     lag, minute, hour = F.col("lag"), MINUTE * MICROS, HOUR * MICROS
     return (
@@ -189,24 +186,28 @@ def collection_lag(sightings: DataFrame) -> DataFrame:
 def activity_summaries(sightings: DataFrame) -> DataFrame:
     """Sightings, repositories and pushes per language and minute, hour and day.
 
-    Distinct counts do not add up from minutes to hours, so each grain counts its own. They do so
-    on one row per push and minute, dropping a key column at a time.
+    Distinct counts do not add up from minutes to hours. So each repository and each push is first
+    given the ticks of a day in which it was seen, and then counts once in every period of those.
     """
-    minutes = (
-        named(sightings)
-        .groupBy(tick_of("seen_at").alias("tick"), "lang", "full_name", "pushed_at")
-        .agg(F.count_distinct("sighting_id").alias("sightings"))
+    rows = named(sightings).withColumn("tick", tick_of("seen_at"))
+    counted = rows.groupBy("lang", "tick").agg(F.count_distinct("sighting_id").alias("sightings"))
+
+    def each(figure: str, *member: str) -> DataFrame:
+        days = with_known(rows, *member).groupBy("lang", floor_time("tick", DAY), *member)
+        seen = days.agg(F.collect_set("tick").alias("ticks"))
+        return seen.select("lang", "ticks", F.lit(1).alias(figure))
+
+    def periods(grain: str) -> Column:
+        starts = F.transform("ticks", lambda tick: floor_time(tick, GRAINS[grain]))
+        return F.struct(F.lit(grain).alias("grain"), F.array_distinct(starts).alias("starts"))
+
+    figures = ["sightings", "repos", "pushes"]
+    members = union_all(
+        counted.select("lang", F.array("tick").alias("ticks"), "sightings"),
+        each("repos", "full_name"),
+        each("pushes", *PUSH),
     )
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time("tick", seconds).alias("period_start"))
-        for grain, seconds in GRAINS.items()
-    ]
-    keys = ["grain", "period_start", "lang"]
-    total = F.sum("sightings").alias("sightings")
-    return (
-        minutes.select("*", F.inline(F.array(*periods)))
-        .groupBy(*keys, "full_name")
-        .agg(total, F.count_distinct("pushed_at").alias("pushes"))
-        .groupBy(*keys)
-        .agg(total, F.count("*").alias("repos"), F.sum("pushes").alias("pushes"))
+    spread = members.select("lang", *figures, F.inline(F.array(*map(periods, GRAINS)))).select(
+        "grain", F.explode("starts").alias("period_start"), "lang", *figures
     )
+    return sum_by(spread, "grain", "period_start", "lang")

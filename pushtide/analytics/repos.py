@@ -9,18 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import (
-    HOUR,
-    MICROS,
-    MINUTE,
-    floor_time,
-    micros_between,
-    tick_of,
-)
+from pushtide.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, tick_of
 from pushtide.functions.numbers import or_zero, ratio, wide
 from pushtide.functions.text import words
 from pushtide.operators.dedup import first_by
-from pushtide.operators.grouped import sum_by
+from pushtide.operators.grouped import sum_by, union_all
 from pushtide.operators.ordered import so_far
 from pushtide.operators.runs import runs
 
@@ -49,6 +42,15 @@ def first_sightings(sightings: DataFrame, *columns: str) -> DataFrame:
     return first_by(needed, ["full_name"], SIGHTING_ORDER)
 
 
+def push_counts(sightings: DataFrame, *columns: str) -> DataFrame:
+    """Each repository's number of distinct `pushes`, with columns of its first sighting."""
+    repos = named(sightings).groupBy("full_name")
+    counted = repos.agg(
+        F.min(in_order(*columns)).alias("first"), F.count_distinct("pushed_at").alias("pushes")
+    )
+    return counted.select("full_name", *(f"first.{name}" for name in columns), "pushes")
+
+
 def language_totals(firsts: DataFrame, *by: Column, sign: str | None = None) -> DataFrame:
     """`repos`, `star_sum` and `star_count` per language; all three add up across batches.
 
@@ -125,12 +127,13 @@ def state_growth(sightings: DataFrame) -> DataFrame:
         .groupBy("lang", "word")
         .agg(F.min("hour_start").alias("hour_start"))
     )
-    counts = sightings.groupBy(hour).agg(F.count_distinct("sighting_id").alias("sightings"))
-    for name, rows in (("new_repos", firsts), ("new_words", first_uses)):
-        added = rows.select("hour_start", F.lit(1).alias(name))
-        counts = counts.unionByName(added, allowMissingColumns=True)
+    counts = union_all(
+        sightings.groupBy(hour).agg(F.count_distinct("sighting_id").alias("sightings")),
+        firsts.select("hour_start", F.lit(1).alias("new_repos")),
+        first_uses.select("hour_start", F.lit(1).alias("new_words")),
+    )
     history = so_far([], ["hour_start"])
-    return sum_by(counts.fillna(0), "hour_start").withColumns(
+    return sum_by(counts, "hour_start").withColumns(
         {
             "total_repos": F.sum("new_repos").over(history),
             "total_words": F.sum("new_words").over(history),

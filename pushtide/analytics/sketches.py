@@ -71,7 +71,7 @@ def dominant_words(firsts: DataFrame, one_in: int = 250) -> DataFrame:
 
     Only one sketch per task and language is shuffled, never the vocabulary.
     """
-    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(TRACKED_WORDS))
+    leaders = F.expr(f"approx_top_k(word, {2 * one_in}, {TRACKED_WORDS})")
     sketched = (
         firsts.select("lang", F.explode(words()).alias("word"))
         .groupBy("lang")

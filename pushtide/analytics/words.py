@@ -57,7 +57,8 @@ def top_words(counts: DataFrame, *by: str, k: int = TOP_WORDS) -> DataFrame:
 
 def top_word_lists(counts: DataFrame, *by: str, k: int = TOP_WORDS) -> DataFrame:
     """One row per language with `top_words`, its most frequent (word, n) in order."""
-    ranked = F.sort_array(F.collect_list(F.struct("word_rank", F.struct("word", "n").alias("pair"))))
+    entry = F.struct("word_rank", F.struct("word", "n").alias("pair"))
+    ranked = F.sort_array(F.collect_list(entry))
     return top_words(counts, *by, k=k).groupBy("lang", *by).agg(ranked["pair"].alias("top_words"))
 
 

@@ -26,6 +26,11 @@ def single_bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
 
 
+def bits_without(bits: str, taken: str) -> Column:
+    """The bits of one word that are not set in another, which may be null."""
+    return F.col(bits).bitwiseAND(F.bitwise_not(or_zero(taken)))
+
+
 def one_decimal(value: Column | str) -> Column:
     """A double as text with one decimal, rounded by its exact binary value, halves to even.
 

@@ -40,11 +40,11 @@ def has_words(description: Column | str = "description") -> Column:
     return F.regexp_like(description, F.lit("[a-zA-Z]"))
 
 
-def neighbour_pairs(items: Column) -> Column:
-    """Each element of an array with the one after it, as `left` and `right`."""
-    count = F.greatest(F.size(items) - 1, F.lit(0))
+def neighbour_pairs(items: Column, distance: Column | int = 1) -> Column:
+    """Each element of an array with the one so many places after it, as `left` and `right`."""
+    count = F.greatest(F.size(items) - distance, F.lit(0))
     return F.arrays_zip(
-        F.slice(items, 1, count).alias("left"), F.slice(items, 2, count).alias("right")
+        F.slice(items, 1, count).alias("left"), F.slice(items, 1 + distance, count).alias("right")
     )
 
 

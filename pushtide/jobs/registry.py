@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushtide.analytics.repos import in_order, named, starred
-from pushtide.functions.numbers import or_zero, single_bit
+from pushtide.functions.numbers import bits_without, single_bit
+from pushtide.operators.grouped import union_all
 from pushtide.sinks.tables import PartitionedTable, SnapshotTable, by_hash
 from pushtide.storage import checkpoint
 
@@ -37,19 +38,17 @@ class Registry:
         # so a load that dies in between leaves no trace.
         loaded = self._ids.read(before=self._repos.next_number())
         number = self._ids.next_number()
-        ids = increment.select(
-            "full_name",
-            F.shiftright("sighting_id", 6).alias("block"),
-            single_bit(F.col("sighting_id")).alias("bit"),
+        ids = checkpoint(
+            increment.groupBy("full_name", F.shiftright("sighting_id", 6).alias("block")).agg(
+                F.bit_or(single_bit(F.col("sighting_id"))).alias("new_bits")
+            )
         )
-        all_ids = loaded.union(ids.select("block", "bit"))
+        all_ids = loaded.union(ids.select("block", "new_bits"))
         self._ids.write(all_ids.groupBy("block").agg(F.bit_or("bits").alias("bits")), number)
 
-        fresh = (
-            ids.distinct()
-            .join(loaded, "block", "left")
-            .where(or_zero("bits").bitwiseAND(F.col("bit")) == 0)
-        )
+        unseen = F.bit_count(bits_without("new_bits", "bits"))
+        compared = ids.join(loaded, "block", "left")
+        counts = compared.groupBy("full_name").agg(F.sum(unseen).alias("sightings"))
         values = increment.select(
             "full_name",
             in_order("lang").alias("first"),
@@ -57,9 +56,7 @@ class Registry:
             starred().alias("starred"),
             F.col("pushed_at").alias("last_pushed_at"),
         )
-        counts = fresh.groupBy("full_name").agg(F.count("*").alias("sightings"))
-        changes = _combine(values.unionByName(counts, allowMissingColumns=True))
-        self._repos.merge(checkpoint(changes), _combine, number)
+        self._repos.merge(checkpoint(_combine(union_all(values, counts))), _combine, number)
 
     def read(self) -> DataFrame:
         """The current row of every repository."""

@@ -88,8 +88,5 @@ def log_batches(lines: DataFrame, output: str) -> DataFrame:
     )
     span = checkpoint(tick_span(lines, "received_at"))
     extend_run_log(span, output)
-    return (
-        every_tick(span)
-        .join(counts, "tick", "left")
-        .select("tick", log_line("tick").alias("log_line"), or_zero("line_count").alias("line_count"))
-    )
+    ticks = every_tick(span).withColumn("log_line", log_line("tick"))
+    return ticks.join(counts, "tick", "left").withColumn("line_count", or_zero("line_count"))

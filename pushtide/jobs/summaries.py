@@ -13,7 +13,7 @@ from pushtide.analytics.words import first_descriptions, vocabulary
 from pushtide.functions.clock import DAY, utc_date
 from pushtide.operators.bloom import build_filter, surely_absent
 from pushtide.operators.grouped import sum_by
-from pushtide.operators.ticks import last_period
+from pushtide.operators.ticks import last_period_now
 from pushtide.sinks.tables import PartitionedTable, SnapshotTable, by_day, publish
 from pushtide.storage import checkpoint
 
@@ -102,7 +102,7 @@ def find_new_repos(sightings: DataFrame, output: str) -> DataFrame:
     The filter is stored as the table `known_names`. A known name is never reported; about 2 in
     1,000 new ones are missed.
     """
-    earlier = F.col("seen_at") < last_period(sightings, "seen_at", DAY)
+    earlier = F.col("seen_at") < last_period_now(sightings, "seen_at", DAY)
     known = build_filter(named(sightings).where(earlier), "full_name")
     known = publish(known, f"{output}/known_names")
     candidates = first_sightings(sightings.where(~earlier)).select("full_name", "seen_at", "lang")

@@ -30,6 +30,7 @@ def forecast_pushes(
     """
     series = Window.partitionBy("lang").orderBy("tick")
     recent = F.collect_list("pushed").over(series.rowsBetween(-MEMORY_TICKS, -1))
+    last_tick = F.max("tick").over(Window.partitionBy("lang"))
     smoothers = {f"smoother{i}": _smoothed("recent", r) for i, r in enumerate(SMOOTHING_RATES)}
 
     def trial(name: str) -> Column:
@@ -42,7 +43,7 @@ def forecast_pushes(
 
     return (
         push_grid(sightings, languages)
-        .withColumns({"recent": recent, "last_tick": F.max("tick").over(Window.partitionBy("lang"))})
+        .withColumns({"recent": recent, "last_tick": last_tick})
         .where(among_last(ticks + TRIAL_TICKS))
         .withColumns(smoothers)
         .withColumn("forecast", F.least(*map(trial, smoothers))["forecast"])

@@ -17,24 +17,21 @@ from pushtide.analytics.words import first_descriptions
 from pushtide.functions.languages import TRACKED_LANGUAGES
 from pushtide.functions.text import has_words
 from pushtide.models.features import description_terms, hold_out, term_hasher
+from pushtide.operators.grouped import union_all
+from pushtide.session import small_frame
 
 SMOOTHING = 0.1
 
 
 def train(repos: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> PipelineModel:
     """Learn from rows with a `description` and a `lang` that is one of `languages`."""
-    names = F.lit(list(languages))
     # One blank example per language keeps every language in the model, however little was seen.
-    blanks = repos.sparkSession.range(1).select(F.explode(names), F.lit(""))
-    examples = (
-        repos.select("lang", "description")
-        .union(blanks)
-        .select(
-            description_terms().alias("terms"),
-            (F.array_position(names, F.col("lang")) - 1).alias("label"),
-        )
+    blanks = small_frame(repos.sparkSession, zip(languages), "lang string")
+    examples = union_all(repos, blanks).select(
+        description_terms().alias("terms"),
+        (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label"),
     )
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=list(languages))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=[*languages])
     return Pipeline(stages=[term_hasher(), NaiveBayes(smoothing=SMOOTHING), naming]).fit(examples)
 
 

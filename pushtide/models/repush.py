@@ -21,8 +21,7 @@ def repush_scores(sightings: DataFrame, horizon: int = HORIZON) -> DataFrame:
     the cut.
     """
     histories = checkpoint(_histories(sightings, horizon))
-    training = histories.where(F.col("horizons_back") == 2)
-    current = histories.where(F.col("horizons_back") == 1)
+    training, current = _examples(histories, "earlier"), _examples(histories, "current")
     if training.select("pushed_again").distinct().count() == 2:
         labelled = training.withColumn("label", F.col("pushed_again").cast("double"))
         model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(labelled)
@@ -34,23 +33,40 @@ def repush_scores(sightings: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def _histories(sightings: DataFrame, horizon: int) -> DataFrame:
-    """Per repository and cut: `features` from before the cut, and the outcome after it."""
-    end = sightings.select(F.max("seen_at")).scalar()
-    cuts = (
+    """Each repository as known at the `earlier` and at the `current` cut, with what followed."""
+    (end,) = sightings.select(F.unix_micros(F.max("seen_at"))).first()
+    current = plus_seconds(F.timestamp_micros(F.lit(end)), -horizon)
+    earlier = plus_seconds(current, -horizon)
+    seen, pushed = F.col("seen_at"), F.col("pushed_at")
+    pushes = (
         named(sightings)
-        .withColumn("horizons_back", F.explode(F.lit([1, 2])))
-        .withColumn("cut", plus_seconds(end, -horizon * F.col("horizons_back").cast("bigint")))
+        .groupBy("full_name", "pushed_at")
+        .agg(
+            F.min(seen).alias("first_seen"),
+            F.max(F.when(seen < earlier, seen)).alias("last_before_earlier"),
+            F.max(F.when(seen < current, seen)).alias("last_before_current"),
+            F.max(seen).alias("last_of_all"),
+        )
     )
-    seen, cut = F.col("seen_at"), F.col("cut")
-    in_reach = (F.col("horizons_back") == 1) | (seen < plus_seconds(cut, horizon))
-    pushed_again = (seen >= cut) & (F.col("pushed_at") >= cut) & in_reach
-    repos = cuts.groupBy("horizons_back", "cut", "full_name").agg(
-        F.count_distinct(F.when(seen < cut, F.col("pushed_at"))).alias("pushes"),
-        F.min(F.when(seen < cut, seen)).alias("first_seen"),
-        F.max(F.when(seen < cut, seen)).alias("last_seen"),
-        (F.count_if(pushed_again) > 0).alias("pushed_again"),
+
+    def history(cut: Column, last_before: str, last_in_reach: str) -> Column:
+        return F.struct(
+            cut.alias("cut"),
+            F.count(F.when(F.col("first_seen") < cut, pushed)).alias("pushes"),
+            F.min("first_seen").alias("first_seen"),
+            F.max(last_before).alias("last_seen"),
+            (F.count_if((F.col(last_in_reach) >= cut) & (pushed >= cut)) > 0).alias("pushed_again"),
+        )
+
+    return pushes.groupBy("full_name").agg(
+        history(earlier, "last_before_earlier", "last_before_current").alias("earlier"),
+        history(current, "last_before_current", "last_of_all").alias("current"),
     )
 
+
+def _examples(histories: DataFrame, cut: str) -> DataFrame:
+    """The repositories known at a cut, with `features` from before it."""
+
     def log_hours(start: str, until: str) -> Column:
         return F.log1p(micros_between(start, until) / (HOUR * MICROS))
 
@@ -60,5 +76,5 @@ def _histories(sightings: DataFrame, horizon: int) -> DataFrame:
         log_hours("first_seen", "cut"),
         log_hours("last_seen", "cut"),
     )
-    known = repos.where(F.col("first_seen").isNotNull())
+    known = histories.select("full_name", f"{cut}.*").where(F.col("last_seen").isNotNull())
     return known.withColumn("features", array_to_vector(features))

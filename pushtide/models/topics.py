@@ -1,64 +1,82 @@
-"""The topics of the collected descriptions, by latent Dirichlet allocation."""
+"""The topics of the collected descriptions.
+
+A description has too few words to reveal a mixture of topics on its own, which is what LDA relies
+on. Topics are instead read from which words stand near each other across all descriptions (Yan et
+al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation
+Matrix", 2013). That takes two aggregations of the texts, and then a matrix of fixed size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushtide.functions.text import keywords
+from pushtide.functions.text import keywords, neighbour_pairs
+from pushtide.session import small_frame
 from pushtide.storage import checkpoint
 
-TOPICS_SCHEMA = "topic bigint, leading_words string, lang string, repos bigint, share double"
-
 # The model knows this many of the commonest keywords, which fixes its size.
-MODEL_WORDS = 20_000
-
-_SEED = 1
-
-
-def description_topics(
-    firsts: DataFrame, topics: int = 8, leading_words: int = 8, iterations: int = 10
-) -> DataFrame:
-    """Each topic's leading words, and its mean `share` of a language's described `repos`."""
-    spark = firsts.sparkSession
-    texts = firsts.select("lang", keywords().alias("terms")).where(F.size("terms") > 0)
-    # Inference costs far more per row than its size suggests, so every core gets a part.
-    texts = checkpoint(texts)
-    if texts.isEmpty():
-        return spark.createDataFrame([], TOPICS_SCHEMA)
-    if texts.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        texts = texts.repartition(spark.sparkContext.defaultParallelism)
-
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MODEL_WORDS)
-    counter = counter.fit(texts)
-    documents = counter.transform(texts)
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=0.25,
-        learningOffset=1.0,
-        seed=_SEED,
-    ).fit(documents)
-
-    known = counter.vocabulary
+MODEL_WORDS = 2_000
+
+# Two keywords are near if they are at most this many places apart.
+REACH = 5
+
+# Added to observed and expected counts alike, so that a rare pair proves little.
+_PRIOR_PAIRS = 3
+
+_FACTORING_STEPS = 200
+
+
+def description_topics(firsts: DataFrame, topics: int = 12, leading_words: int = 8) -> DataFrame:
+    """Each topic with its `leading_words`, and its `share` of the keywords of every language."""
+    texts = checkpoint(firsts.select("lang", keywords().alias("terms")))
+    uses = checkpoint(texts.withColumn("word", F.explode("terms")).groupBy("lang", "word").count())
+    commonest = uses.groupBy("word").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "word")
+    known = [row.word for row in commonest.limit(MODEL_WORDS).collect()]
+
+    loadings = _factor(_association(_near_counts(texts, known)), topics)
     labels = [
-        " ".join(known[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(leading_words).collect())
+        " ".join(known[i] for i in np.argsort(-column)[:leading_words] if column[i] > 0)
+        for column in loadings.T
     ]
-    mixtures = model.transform(documents).select(
-        "lang", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    )
-    return (
-        mixtures.groupBy("topic", "lang")
-        .agg(F.count("*").alias("repos"), F.avg("share").alias("share"))
-        .select(
-            F.col("topic").cast("bigint"),
-            F.get(F.lit(labels), F.col("topic")).alias("leading_words"),
-            "lang",
-            "repos",
-            "share",
-        )
+    mixes = [(word, (row / row.sum()).tolist()) for word, row in zip(known, loadings) if row.any()]
+    model = small_frame(firsts.sparkSession, mixes, "word string, mix array<double>")
+
+    parts = uses.join(F.broadcast(model), "word").select(
+        "lang", "count", F.posexplode("mix").alias("topic", "part")
     )
+    share = F.sum(F.col("count") * F.col("part")) / F.sum("count")
+    label = F.get(F.lit(labels), F.col("topic")).alias("leading_words")
+    topic = F.col("topic").cast("bigint").alias("topic")
+    return parts.groupBy(topic, label, "lang").agg(share.alias("share"))
+
+
+def _near_counts(texts: DataFrame, known: list[str]) -> np.ndarray:
+    """How often each two of the known words stand near each other."""
+    spaced = texts.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(REACH))))
+    pairs = spaced.select(F.inline(neighbour_pairs(F.col("terms"), F.col("distance"))))
+    for side in ("left", "right"):
+        index = small_frame(texts.sparkSession, enumerate(known), f"{side}_no int, {side} string")
+        pairs = pairs.join(F.broadcast(index), side)
+    cells = pairs.groupBy("left_no", "right_no").count().toArrow()
+    left, right, count = (column.to_numpy() for column in cells.columns)
+    matrix = np.zeros((len(known), len(known)))
+    matrix[left, right] = count
+    return matrix + matrix.T
+
+
+def _association(counts: np.ndarray) -> np.ndarray:
+    """Positive pointwise mutual information: how much more often than by chance a pair occurs."""
+    totals = counts.sum(axis=0)
+    expected = np.outer(totals, totals) / max(totals.sum(), 1)
+    return np.log((counts + _PRIOR_PAIRS) / (expected + _PRIOR_PAIRS)).clip(min=0)
+
+
+def _factor(association: np.ndarray, topics: int) -> np.ndarray:
+    """Non-negative loadings L, a row per word and a column per topic, with L Lᵀ near the matrix."""
+    loadings = np.random.default_rng(1).random((len(association), topics))
+    for _ in range(_FACTORING_STEPS):
+        fitted = loadings @ (loadings.T @ loadings)
+        loadings *= 0.5 + 0.5 * (association @ loadings) / (fitted + 1e-12)
+    return loadings * association.any(axis=1, keepdims=True)

@@ -7,8 +7,8 @@ eigenvalues, so Chebyshev extrapolation applies; it needs a third of the steps o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,10 @@ DAMPING = 0.85
 # The edges of a node with more neighbours than this are spread over several tasks.
 EDGES_PER_PART = 50_000
 
-_STEPS_PER_CHECKPOINT = 5
+# Scores up to this size are broadcast to the edges; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
+
+_STEPS_PER_CHECKPOINT = 6
 
 
 def centrality(edges: DataFrame, graph: str, tolerance: float = 0.01) -> DataFrame:
@@ -44,18 +47,33 @@ def centrality(edges: DataFrame, graph: str, tolerance: float = 0.01) -> DataFra
             neighbours=(F.sum, F.lit(1)),
         )
     )
-    scores = arcs.select(graph, "node", "neighbours", "strength").distinct()
-    scores = scores.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
-    routes = checkpoint(_routes(arcs, scores, graph))
-    factors = _extrapolation_factors()
+    nodes = checkpoint(arcs.select(graph, "node", "neighbours", "strength").distinct())
+    routes = checkpoint(_routes(arcs, nodes, graph))
+    step = _stepper(routes, graph, broadcast=_size_in_bytes(nodes) <= BROADCAST_BYTES)
+    scores = _first_guess(nodes, graph)
     while True:
-        for factor in islice(factors, _STEPS_PER_CHECKPOINT):
-            scores = _step(scores, routes, graph, factor)
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = step(scores)
         scores = checkpoint(scores)
         if _is_within(scores, graph, tolerance):
             return scores.select(graph, "node", "neighbours", "score")
 
 
+def _size_in_bytes(nodes: DataFrame) -> int:
+    """An upper bound on the size of the scores. A row's JSON is longer than its own columns."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + 64
+    return nodes.select(F.sum(row * _parts())).first()[0] or 0
+
+
+def _first_guess(nodes: DataFrame, graph: str) -> DataFrame:
+    """Scores in an undirected graph roughly follow the strengths, and average 1."""
+    means = nodes.groupBy(graph).agg(F.avg("strength").alias("mean"))
+    guess = 1 - DAMPING + DAMPING * F.col("strength") / F.col("mean")
+    return nodes.join(means, graph).withColumns(
+        {"guess": guess, "last_guess": guess, "steps": F.lit(0)}
+    )
+
+
 def _parts() -> Column:
     return F.ceil(F.col("neighbours") / EDGES_PER_PART)
 
@@ -76,33 +94,35 @@ def _routes(arcs: DataFrame, nodes: DataFrame, graph: str) -> DataFrame:
     return outward.union(nodes.select(graph, "node", F.lit(0), "node", F.lit(None)))
 
 
-def _extrapolation_factors() -> Iterator[float]:
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - DAMPING**2 * factor / 4)
-        yield factor
-
+def _stepper(routes: DataFrame, graph: str, broadcast: bool) -> Callable[[DataFrame], DataFrame]:
+    """A step puts `guess` into the equation to get `score`, and extrapolates the next guess.
 
-def _step(scores: DataFrame, routes: DataFrame, graph: str, factor: float) -> DataFrame:
-    """Put `guess` into the equation to get `score`, and extrapolate the next guess from it."""
+    The number of the step is a column, so that all steps run the same generated code.
+    """
 
     def own(name: str) -> Column:
         return F.max(F.when(F.col("share").isNull(), F.col(name)))
 
+    done, rate = own("steps"), math.acosh(1 / DAMPING)
+    chebyshev = 2 / DAMPING * F.cosh(done * rate) / F.cosh((done + 1) * rate)
+    factor = F.when(done > 0, chebyshev).otherwise(1.0)
     score = 1 - DAMPING + DAMPING * F.sum(F.col("guess") * F.col("share"))
-    senders = scores.withColumn("part", F.explode(F.sequence(F.lit(0), _parts() - 1)))
-    return (
-        routes.join(senders, [graph, "node", "part"])
-        .groupBy(graph, F.col("target").alias("node"))
-        .agg(
-            own("neighbours").alias("neighbours"),
-            own("strength").alias("strength"),
-            score.alias("score"),
-            (factor * score + (1 - factor) * own("last_guess")).alias("guess"),
-            own("guess").alias("last_guess"),
-        )
-    )
+    columns = [
+        own("neighbours").alias("neighbours"),
+        own("strength").alias("strength"),
+        score.alias("score"),
+        (factor * score + (1 - factor) * own("last_guess")).alias("guess"),
+        own("guess").alias("last_guess"),
+        (done + 1).alias("steps"),
+    ]
+    part = F.explode(F.sequence(F.lit(0), _parts() - 1))
+
+    def step(scores: DataFrame) -> DataFrame:
+        senders = scores.withColumn("part", part)
+        sent = routes.join(F.broadcast(senders) if broadcast else senders, [graph, "node", "part"])
+        return sent.groupBy(graph, F.col("target").alias("node")).agg(*columns)
+
+    return step
 
 
 def _is_within(scores: DataFrame, graph: str, tolerance: float) -> bool:

@@ -3,20 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pushtide.functions.numbers import or_zero
+
 # The number of parts into which the rows of one group are spread.
 SALTS = 1024
 
 
+def union_all(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks.
+
+    Aggregating such a union lines up figures on a common key with one shuffle and no join.
+    """
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key with the sum of every other column, under that column's name."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    """One row per key with the sum of every other column, 0 if it has only nulls."""
+    sums = [or_zero(F.sum(name)).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
 
 
+def with_known(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in which none of the keys is null.
+
+    A join adds this filter by itself, but may push it into only one of its sides. Applying it
+    before rows are joined with their own summary keeps the sides alike, so that they share one scan
+    and one shuffle.
+    """
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
@@ -30,6 +53,7 @@ def with_group_values(
     must therefore be able to combine its own results, as sum, min and max can. Keys are not null.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+    salted = with_known(salted, *keys, "_salt")
     parts = salted.groupBy(*keys, "_salt").agg(
         *(aggregate(column).alias(name) for name, (aggregate, column) in values.items())
     )
@@ -37,4 +61,4 @@ def with_group_values(
     wholes = parts.withColumns(
         {name: aggregate(name).over(group) for name, (aggregate, _) in values.items()}
     )
-    return salted.join(wholes, [*keys, "_salt"]).drop("_salt")
+    return salted.join(wholes.hint("merge"), [*keys, "_salt"]).drop("_salt")

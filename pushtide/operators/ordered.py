@@ -2,7 +2,8 @@
 
 The rows of a key are cut into *slices* by an expression that never falls as the order rises, such
 as the minute of a time. Windows run within slices. Only one summary row per slice is ordered per
-key, and what it learns from the slices before it is joined back. Keys and slices are not null.
+key, and what it learns from the slices before it is joined back. Summaries grow with the data, so
+that is a merge join, which shares its shuffle with the window. Keys and slices are not null.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pushtide.operators.grouped import with_known
+
 
 def so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The plain frame from a key's first row to the current one, for pre-aggregated rows."""
@@ -31,7 +34,7 @@ def with_running_total(
     `slices` go from coarse to fine; each is ordered within the one before it.
     """
     names = [f"_slice{level}" for level in range(len(slices))]
-    sliced = rows.withColumns(dict(zip(names, slices)))
+    sliced = with_known(rows.withColumns(dict(zip(names, slices))), *keys, *names)
     return _accumulate(sliced, list(keys), names, order, weight).drop(*names)
 
 
@@ -47,7 +50,7 @@ def _accumulate(
     offsets = _accumulate(summaries, keys, slices[:-1], slices[-1:], "_weight").select(
         *group, (F.col("through") - F.col("_weight")).alias("_offset"), "total"
     )
-    joined = rows.join(offsets, group)
+    joined = rows.join(offsets.hint("merge"), group)
     return joined.withColumn("through", F.col("_offset") + within).drop("_offset")
 
 
@@ -64,7 +67,7 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: the `order` and `carried` columns of the key's row before, or null."""
     group = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slice_)
+    sliced = with_known(rows.withColumn("_slice", slice_), *group)
     row = F.struct(*order, *carried)
     handovers = (
         sliced.groupBy(*group)
@@ -72,5 +75,5 @@ def with_previous(
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")))
     )
     in_slice = F.lag(row).over(Window.partitionBy(*group).orderBy(*order))
-    joined = sliced.join(handovers, group)
+    joined = sliced.join(handovers.hint("merge"), group)
     return joined.withColumn("previous", F.coalesce(in_slice, "_last")).drop("_slice", "_last")

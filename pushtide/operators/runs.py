@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pushtide.operators.grouped import with_known
 from pushtide.operators.ordered import so_far
 
 
@@ -23,8 +24,9 @@ def runs(
     own first row as `start` and of the next run's as `end`.
     """
     group = [key, "_slice"]
-    pieces = _pieces(rows.withColumn("_slice", slice_), group, order, F.struct(*values))
-    stitched = pieces.join(_seams(pieces, key), group)
+    sliced = with_known(rows.withColumn("_slice", slice_), *group)
+    pieces = _pieces(sliced, group, order, F.struct(*values))
+    stitched = pieces.join(_seams(pieces, key).hint("merge"), group)
     following = F.coalesce(_moved("next_mark"), "after_slice")
     return stitched.where((F.col("piece_no") > 1) | ~F.col("continues")).select(
         key,

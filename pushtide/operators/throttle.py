@@ -42,19 +42,16 @@ def _may_pass(rows: Column, period: int) -> Column:
     def keep(kept: Column, index: Column) -> Column:
         before, row = F.get(rows, index - 1), F.get(rows, index)
         due = F.exists(kept, lambda k: (k.micros + period).between(before.micros + 1, row.micros))
-        is_candidate = (index == 0) | (_second(row) != _second(before)) | due
+        is_candidate = (_second(row) != _second(before)) | due
         return F.when(is_candidate, F.array_append(kept, row)).otherwise(kept)
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(rows) - 1), _none_of(rows), keep)
+    thinned = F.aggregate(F.sequence(F.lit(1), F.size(rows) - 1), F.slice(rows, 1, 1), keep)
+    return F.when(F.size(rows) > 1, thinned).otherwise(rows)
 
 
 def _passing(rows: Column, period: int) -> Column:
     def keep(passed: Column, row: Column) -> Column:
-        suppressed = row.micros < F.try_element_at(passed, F.lit(-1)).micros + period
-        return F.when(suppressed, passed).otherwise(F.array_append(passed, row))
+        due = row.micros >= F.element_at(passed, -1).micros + period
+        return F.when(due, F.array_append(passed, row)).otherwise(passed)
 
-    return F.aggregate(rows, _none_of(rows), keep)
-
-
-def _none_of(rows: Column) -> Column:
-    return F.slice(rows, 1, 0)
+    return F.aggregate(rows, F.slice(rows, 1, 1), keep)

@@ -18,6 +18,12 @@ def last_period(rows: DataFrame, time: str, seconds: int) -> Column:
     return rows.select(floor_time(F.max(time), seconds)).scalar()
 
 
+def last_period_now(rows: DataFrame, time: str, seconds: int) -> Column:
+    """`last_period` worked out at once, for when several queries filter by it."""
+    (start,) = rows.select(F.unix_seconds(floor_time(F.max(time), seconds))).first()
+    return F.timestamp_seconds(F.lit(start))
+
+
 def tick_span(rows: DataFrame, time: str) -> DataFrame:
     """One row with the table's `first_tick` and `last_tick`, which are null if it is empty."""
     return rows.select(

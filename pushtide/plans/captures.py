@@ -46,7 +46,9 @@ SELECT poller_id, lang, count(*) AS requests,
        count(*) FILTER (NOT good AND json_type(doc) = 'OBJECT') AS api_errors,
        count(*) FILTER (json_type(doc) IS DISTINCT FROM 'OBJECT') AS broken_pages,
        coalesce(sum(json_array_length(doc, '$.items')) FILTER (good), 0)::BIGINT AS items
-FROM (SELECT *, coalesce((doc -> 'incomplete_results')::TEXT = 'true', false) AS partial FROM requests)
+FROM (
+    SELECT *, coalesce((doc -> 'incomplete_results')::TEXT = 'true', false) AS partial FROM requests
+)
 GROUP BY poller_id, lang
 """
 

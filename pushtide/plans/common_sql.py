@@ -80,7 +80,9 @@ _TYPED_FIELDS = r"""
          THEN 'bad_stars' END AS fault"""
 
 FEED_RECORDS = f"""
-parsed_lines AS (SELECT DISTINCT line_id, received_at, try_cast(line AS JSON) AS doc FROM feed_lines),
+parsed_lines AS (
+    SELECT DISTINCT line_id, received_at, try_cast(line AS JSON) AS doc FROM feed_lines
+),
 members AS (
     SELECT line_id, received_at, unnest(json_keys(doc)) AS lang,
            generate_subscripts(json_keys(doc), 1) AS array_no, unnest(doc -> '$.*') AS member
@@ -126,7 +128,7 @@ first_items AS (
 USABLE_POSTS = """
 usable AS (
     SELECT *, doc ->> '$.LanguageName[*]' AS langs
-    FROM (SELECT DISTINCT * EXCLUDE (payload), try_cast(payload AS JSON) AS doc FROM dashboard_posts)
+    FROM (SELECT DISTINCT *, try_cast(payload AS JSON) AS doc FROM dashboard_posts)
     WHERE json_type(doc, '$.LanguageName') = 'ARRAY'
 ),
 latest AS (
@@ -137,4 +139,5 @@ latest AS (
 
 def posted(key: str, lang: str, sql_type: str = "BIGINT") -> str:
     """A usable post's entry of an array at the first position of a language, 0 if missing."""
-    return f"coalesce(try_cast((doc ->> '$.{key}[*]')[list_position(langs, {lang})] AS {sql_type}), 0)"
+    entry = f"(doc ->> '$.{key}[*]')[list_position(langs, {lang})]"
+    return f"coalesce(try_cast({entry} AS {sql_type}), 0)"

@@ -125,7 +125,8 @@ def pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGES_TO_DASHBOARD_SQL = f"""
 WITH {PAGE_ITEMS},
 repo_sightings AS (
-    SELECT *, fetched_at AS seen_at, [page_id, item_no] AS sighting_id FROM items WHERE fault IS NULL
+    SELECT *, fetched_at AS seen_at, [page_id, item_no] AS sighting_id
+    FROM items WHERE fault IS NULL
 ),
 {board("search_pages", "fetched_at")}
 SELECT lang, {_ZERO_FILLED} FROM language_list LEFT JOIN board USING (lang) WHERE tracked

@@ -10,7 +10,7 @@ from pushtide.functions.clock import HOUR
 from pushtide.jobs.history import record_versions
 from pushtide.jobs.ingest import route_sightings
 from pushtide.jobs.registry import Registry
-from pushtide.operators.ticks import last_period
+from pushtide.operators.ticks import last_period_now
 from pushtide.plans.common_sql import FIRSTS, NAMED, TOKENS
 from pushtide.sources.tables import LANGUAGES, SIGHTINGS
 from pushtide.storage import scratch_folder
@@ -90,9 +90,9 @@ FROM repo_sightings LEFT JOIN language_list USING (lang) GROUP BY ALL
 
 
 def repo_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after loading the sightings of the last hour and then, late, all earlier ones."""
+    """The registry after loading the last hour's sightings and then, late, all earlier ones."""
     sightings = SIGHTINGS.load(spark, data_dir)
-    newest = F.col("seen_at") >= last_period(sightings, "seen_at", HOUR)
+    newest = F.col("seen_at") >= last_period_now(sightings, "seen_at", HOUR)
     registry = Registry(spark, scratch_folder(spark, "registry"))
     registry.load(sightings.where(newest))
     registry.load(sightings.where(~newest))
@@ -171,7 +171,8 @@ SELECT *, sum(new_repos) OVER (ORDER BY hour_start)::BIGINT AS total_repos,
 FROM (
     SELECT date_trunc('hour', seen_at) AS hour_start,
            count(*) FILTER (kind = 'sighting') AS sightings,
-           count(*) FILTER (kind = 'repo') AS new_repos, count(*) FILTER (kind = 'word') AS new_words
+           count(*) FILTER (kind = 'repo') AS new_repos,
+           count(*) FILTER (kind = 'word') AS new_words
     FROM events GROUP BY 1
 )
 """

@@ -30,7 +30,8 @@ from pushtide.streaming.windows import ActivityStream, PushSessionStream, PushWi
 
 Job = TypeVar("Job", bound=StreamJob)
 
-_ON_TIME = "on_time AS (FROM named WHERE pushed_at BETWEEN seen_at - INTERVAL 10 MINUTE AND seen_at)"
+_ON_TIME = """
+on_time AS (FROM named WHERE pushed_at BETWEEN seen_at - INTERVAL 10 MINUTE AND seen_at)"""
 
 _ROUTED = "CASE WHEN lang IN ('Python', 'Java', 'Go') THEN lang ELSE 'other' END AS lang"
 
@@ -148,7 +149,8 @@ SELECT CASE WHEN lang IN ('Python', 'Java') THEN lang ELSE 'Go' END AS lang,
        count(full_name) AS repos,
        count(*) FILTER (pushed_at >= date_trunc('minute', received_at)) AS pushed_total,
        coalesce(sum(stargazers_count), 0)::BIGINT AS star_sum, count(stargazers_count) AS star_count
-FROM arrays LEFT JOIN (FROM records WHERE fault IS NULL) USING (line_id, received_at, lang, array_no)
+FROM arrays
+LEFT JOIN (FROM records WHERE fault IS NULL) USING (line_id, received_at, lang, array_no)
 GROUP BY 1
 """
 

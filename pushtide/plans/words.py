@@ -71,7 +71,9 @@ TOP_KEYWORDS_SQL = f"""
 WITH {FIRSTS}, {TOKENS}
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY repos DESC, word) AS word_rank,
        word, repos
-FROM (SELECT lang, lower(word) AS word, count(DISTINCT full_name) AS repos FROM tokens GROUP BY 1, 2)
+FROM (
+    SELECT lang, lower(word) AS word, count(DISTINCT full_name) AS repos FROM tokens GROUP BY 1, 2
+)
 WHERE word NOT IN ('a', 'an', 'and', 'for', 'in', 'is', 'of', 'on', 'the', 'this', 'to', 'with')
 QUALIFY word_rank <= 10
 """
@@ -151,7 +153,8 @@ pairs AS (
     SELECT full_name, a.word || ' ' || b.word AS words, b.word AS last_word
     FROM common a JOIN common b USING (full_name) WHERE a.word < b.word
 )
-SELECT words, set_size::BIGINT AS set_size, count(*) AS repos, count(*) / (FROM described) AS support
+SELECT words, set_size::BIGINT AS set_size, count(*) AS repos,
+       count(*) / (FROM described) AS support
 FROM (
     SELECT words, 2 AS set_size FROM pairs
     UNION ALL

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,6 +39,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows. Sent as Arrow, it has a known size and needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `defaults` that the session has not set itself."""
@@ -41,3 +57,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that their Spark jobs share the cluster.
+
+    All steps have ended when their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

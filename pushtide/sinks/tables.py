@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pushtide.functions.clock import utc_date
-from pushtide.storage import FreshFolder, glob
+from pushtide.storage import FreshFolder, glob, read_folders
 
 # How many of a table's latest states stay readable, for replays and for readers in mid-scan.
 KEPT_STATES = 10
@@ -88,9 +88,7 @@ class Table:
                 self._written.remove(folder)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.format(self._format).schema(self.schema).load(list(folders))
+        rows = read_folders(self.spark, folders, self.schema, self._format)
         return rows.select(*self.schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:

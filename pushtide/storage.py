@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pushtide.session import is_local
 
@@ -24,6 +25,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: StructType, fmt: str = "parquet", **options
+) -> DataFrame:
+    """The rows in the given folders; an empty table if there are no folders."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.load(list(folders), fmt, schema, **options)
+
+
 class FreshFolder:
     """A folder under a newly drawn name. Only such folders are ever removed."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pushtide.analytics.captures import ITEM_ORDER, named_items, records_by
 from pushtide.analytics.pollers import SEARCH, poll_gaps, request_outcomes
 from pushtide.operators.grouped import with_group_values
+from pushtide.session import concurrently
 from pushtide.sinks.formats import feed_line
 from pushtide.sinks.tables import LogTable, SetTable, SnapshotTable
 from pushtide.sources.pages import QUARANTINE_SCHEMA, decode_pages, rejected_pages
@@ -45,15 +46,18 @@ class CollectorStream(StreamJob):
         }
 
     def commit(self, batch_id: int, items: DataFrame, rejected: DataFrame) -> None:
-        self.quarantine.write(rejected, batch_id)
-        self.forwarded.write(items.select("page_id", "lang", "record.*"), batch_id)
         pages = items.groupBy("page_id", "fetched_at", "lang").agg(records_by("item_no"))
         lines = pages.select(
             F.col("page_id").alias("line_id"),
             F.col("fetched_at").alias("received_at"),
             feed_line("lang", "records").alias("line"),
         )
-        self.feed.write(lines, batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.forwarded.write(items.select("page_id", "lang", "record.*"), batch_id),
+            lambda: self.feed.write(lines, batch_id),
+            lambda: self.quarantine.write(rejected, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.forwarded.read()
@@ -93,10 +97,12 @@ class PollGapStream(StreamJob):
         reported = carried.groupBy(*SEARCH).agg(F.max(good_time).alias("until"))
         gaps = poll_gaps(requests).join(reported, SEARCH, "left")
         is_new = F.col("until").isNull() | (F.col("gap_start") >= F.col("until"))
-        self.gaps.write(gaps.where(is_new), batch_id)
-
         placed = with_group_values(requests.distinct(), SEARCH, "page_id", last=(F.max, good_time))
-        self.open.write(placed.where(F.col("fetched_at") >= F.col("last")), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.gaps.write(gaps.where(is_new), batch_id),
+            lambda: self.open.write(placed.where(F.col("fetched_at") >= F.col("last")), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.gaps.read()

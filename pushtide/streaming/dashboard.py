@@ -13,6 +13,7 @@ from pushtide.functions.clock import TICK, tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES, route
 from pushtide.jobs.reports import extend_run_log, show_results
 from pushtide.operators.ticks import last_period, tick_span
+from pushtide.session import concurrently
 from pushtide.sinks.formats import dashboard_document
 from pushtide.sinks.tables import SetTable, SnapshotTable
 from pushtide.sources import feed
@@ -37,7 +38,9 @@ class DashboardStream(StreamJob):
         self.languages = languages
         self.figures = RunningFigures(spark, output)
         self.quarantine = SetTable(spark, f"{output}/quarantine", feed.QUARANTINE_SCHEMA)
-        self.snapshot = SnapshotTable(spark, f"{output}/snapshot", f"tick timestamp, {BOARD_SCHEMA}")
+        self.snapshot = SnapshotTable(
+            spark, f"{output}/snapshot", f"tick timestamp, {BOARD_SCHEMA}"
+        )
         # The names pushed in the newest tick. A row without a name only marks the tick.
         self.last_tick = SnapshotTable(
             spark, f"{output}/last_tick", "tick timestamp, lang string, full_name string"
@@ -47,22 +50,22 @@ class DashboardStream(StreamJob):
         entries = feed.decode_lines(rows)
         sightings = feed.feed_sightings(entries).withColumn("lang", route(self.languages))
         just_pushed = feed.is_good_record() & pushed_in_own_tick("received_at")
+        entries = entries.withColumn("full_name", F.when(just_pushed, F.col("full_name")))
         return {
             "firsts": changed_firsts(sightings, "stargazers_count", "description"),
-            "entries": entries.withColumn("full_name", F.when(just_pushed, F.col("full_name"))).drop(
-                "pushed_at", "stargazers_count", "description"
-            ),
+            "entries": entries.drop("pushed_at", "stargazers_count", "description"),
         }
 
     def commit(self, batch_id: int, firsts: DataFrame, entries: DataFrame) -> None:
-        self.quarantine.write(feed.rejected_entries(entries), batch_id)
         changes = self.figures.signed_changes(firsts, batch_id)
-        recent = self._advance_tick(entries, batch_id)
-        board = assemble(
-            self.figures.add_totals(changes, batch_id),
-            count_pushed(recent),
-            self.figures.add_words(changes, batch_id),
+        totals, counts, recent, _ = concurrently(
+            self.spark,
+            lambda: self.figures.add_totals(changes, batch_id),
+            lambda: self.figures.add_words(changes, batch_id),
+            lambda: self._advance_tick(entries, batch_id),
+            lambda: self.quarantine.write(feed.rejected_entries(entries), batch_id),
         )
+        board = assemble(totals, count_pushed(recent), counts)
         snapshot = with_words_only(board).withColumn("tick", last_period(recent, "tick", TICK))
         self.snapshot.write(snapshot, batch_id)
 
@@ -92,9 +95,11 @@ class LiveDashboard(DashboardStream):
         super().commit(batch_id, firsts, entries)
         board = self.snapshot.read(before=batch_id + 1)
         tracked = board.where(F.col("lang").isin(*self.languages))
-        self.document.write(dashboard_document(tracked), batch_id)
-        extend_run_log(tick_span(entries, "received_at"), self.output)
-
+        concurrently(
+            self.spark,
+            lambda: self.document.write(dashboard_document(tracked), batch_id),
+            lambda: extend_run_log(tick_span(entries, "received_at"), self.output),
+        )
         print(f"Batch {batch_id}")
         for figure in FIGURES:
             as_text(board).select("lang", figure).orderBy("lang").show(truncate=False)

@@ -11,6 +11,7 @@ from pushtide.functions.clock import tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES, route
 from pushtide.functions.numbers import or_zero, wide
 from pushtide.operators.grouped import sum_by
+from pushtide.session import concurrently
 from pushtide.sinks.tables import LogTable, PartitionedTable, SnapshotTable, by_day
 from pushtide.sources import feed
 from pushtide.sources.tables import FEED
@@ -52,8 +53,6 @@ class FeedIngestStream(StreamJob):
 
     def commit(self, batch_id: int, lines: DataFrame, new_ids: DataFrame) -> None:
         with staged(_new_entries(lines, new_ids)) as entries:
-            self.records.write(feed.good_records(entries), batch_id)
-            self.quarantine.write(feed.rejected_entries(entries), batch_id)
             bad_line = F.col("reason") == "bad_line"
             counts = entries.groupBy(tick_of("received_at").alias("tick")).agg(
                 F.count_if(feed.opens_line()).alias("line_count"),
@@ -61,6 +60,11 @@ class FeedIngestStream(StreamJob):
                 F.count_if(feed.is_good_record()).alias("good_records"),
                 F.count_if(~bad_line).alias("bad_records"),
             )
+            concurrently(
+                self.spark,
+                lambda: self.records.write(feed.good_records(entries), batch_id),
+                lambda: self.quarantine.write(feed.rejected_entries(entries), batch_id),
+            )
             self.account.merge(counts, lambda rows: sum_by(rows, "tick"), batch_id)
 
     def result(self) -> DataFrame:

@@ -26,6 +26,7 @@ class HorizonStream(StreamJob):
     """
 
     source = SIGHTINGS
+    stages_batches = False
 
     def __init__(self, spark: SparkSession, output: str, horizon: int = HOUR):
         super().__init__(spark, output)

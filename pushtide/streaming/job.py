@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import partial, reduce
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pushtide.functions.clock import TICK
+from pushtide.operators.grouped import union_all
 from pushtide.session import default_settings, is_local
 from pushtide.sources.tables import LandedTable
 from pushtide.storage import glob, staged
@@ -34,6 +36,10 @@ class StreamJob(ABC):
 
     source: LandedTable
 
+    # Staging runs the stateful operators of a batch exactly once, also when a replay has nothing
+    # left to write. A job whose streams only select columns can read its input again instead.
+    stages_batches = True
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -54,10 +60,7 @@ class StreamJob(ABC):
         """Start or resume, with a batch `every` so many seconds or, if None, until input ends."""
         self._check_same_run(checkpoint)
         streams = self.streams(rows)
-        bundle = reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            (stream.select(F.struct("*").alias(name)) for name, stream in streams.items()),
-        )
+        bundle = union_all(*(s.select(F.struct("*").alias(name)) for name, s in streams.items()))
         trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
         writer = (
             bundle.writeStream.outputMode("update")
@@ -73,9 +76,7 @@ class StreamJob(ABC):
         self.start(rows, checkpoint, every=None).awaitTermination()
 
     def _on_batch(self, names: list[str], bundle: DataFrame, batch_id: int) -> None:
-        # Staging runs the stateful operators exactly once, also when a replay has nothing left to
-        # write, and hands the batch to a session that plans adaptively.
-        with staged(bundle, self.spark) as batch:
+        with staged(bundle, self.spark) if self.stages_batches else nullcontext(bundle) as batch:
             parts = {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in names}
             self.commit(batch_id, **parts)
 

@@ -7,20 +7,19 @@ sighting; what the one it displaces had added is then taken back.
 
 from __future__ import annotations
 
-from posixpath import basename
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushtide.analytics.repos import SIGHTING_ORDER, in_order, language_totals, mean_stars, named
 from pushtide.analytics.words import top_words, vocabulary
-from pushtide.functions.clock import HOUR
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import sum_by
+from pushtide.session import concurrently
 from pushtide.sinks.tables import SnapshotTable
 from pushtide.sources.tables import SIGHTINGS
-from pushtide.storage import checkpoint, glob
+from pushtide.storage import checkpoint
 from pushtide.streaming.arrivals import sole_batch, touched_keys
+from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
 
 
@@ -43,8 +42,7 @@ class RunningFigures:
     """The tables `counted`, `totals` and `vocabulary` that are folded from changed firsts."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._counted = f"{output}/counted"
+        self._counted = HourlyLog(spark, f"{output}/counted")
         self.totals = SnapshotTable(
             spark,
             f"{output}/totals",
@@ -58,26 +56,20 @@ class RunningFigures:
         """A batch's changed firsts with `sign` 1, and the sightings they displace with -1.
 
         Every counted sighting is logged under the hour of its batch. Only a batch that displaces
-        one reads the log, and only the hours since the names in question became known. A replay
-        may log rows twice, which does not change the least.
+        one reads the log, and only the hours since the names in question became known.
         """
-        hour = F.floor(F.unix_seconds("batch_time") / HOUR)
-        counted = firsts.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "hour": hour})
-        counted.write.mode("append").partitionBy("hour").parquet(self._counted)
-
-        added = firsts.withColumn("sign", F.lit(1))
+        counted = firsts.withColumn("hour", hour_number("batch_time"))
         late = firsts.where(F.col("known_since").isNotNull())
-        since = late.select(F.floor(F.unix_seconds(F.min("known_since")) / HOUR)).first()[0]
+        _, (since,) = concurrently(
+            firsts.sparkSession,
+            lambda: self._counted.append(counted, batch_id),
+            late.select(hour_number(F.min("known_since"))).first,
+        )
+        added = counted.withColumn("sign", F.lit(1))
         if since is None:
             return added
-        hours = [
-            folder
-            for folder in glob(self._spark, f"{self._counted}/hour=*")
-            if int(basename(folder).removeprefix("hour=")) >= since
-        ]
-        logged = self._spark.read.schema(counted.drop("hour").schema).parquet(*hours)
-        earlier = logged.where(F.col("batch_id") < batch_id).join(late, "full_name", "semi")
-        displaced = first_by(earlier.select(*firsts.columns), ["full_name"], SIGHTING_ORDER)
+        logged = self._counted.read(counted.schema, lambda hour: hour >= since, before=batch_id)
+        displaced = first_by(logged.join(late, "full_name", "semi"), ["full_name"], SIGHTING_ORDER)
         return added.unionByName(checkpoint(displaced).withColumn("sign", F.lit(-1)))
 
     def add_totals(self, changes: DataFrame, batch_id: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tumbling, sliding and session windows over a stream of sightings.
 
-Spark has no exact distinct count on streams. So the state store tells which members of a window
-are new, and each batch adds their number to the stored counts of the days that it touches.
+Spark has no exact distinct count on streams. So each batch finds the members that are new to a
+window and adds their number to the stored counts of the days that it touches.
 """
 
 from __future__ import annotations
@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushtide.analytics.repos import named
-from pushtide.functions.clock import MINUTE, TICK, floor_time, plus_seconds, tick_of
+from pushtide.functions.clock import HOUR, MINUTE, TICK, floor_time, plus_seconds, tick_of
+from pushtide.functions.numbers import bits_without, single_bit
 from pushtide.functions.text import owner_of
 from pushtide.operators.grouped import sum_by
 from pushtide.operators.ordered import so_far
+from pushtide.session import concurrently
 from pushtide.sinks.tables import LogTable, PartitionedTable, SnapshotTable, by_day
 from pushtide.sources.tables import SIGHTINGS
+from pushtide.storage import checkpoint, staged
 from pushtide.streaming.arrivals import new_rows
+from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
 
 # A push counts if it is sighted within this time.
@@ -25,6 +29,8 @@ ALLOWED_LAG = 10 * MINUTE
 ACTIVITY_WINDOW = 5 * MINUTE
 SESSION_GAP = 30 * MINUTE
 
+_MEMBER = ["hour", "lang", "is_owner", "member"]
+
 
 def _timeliness() -> Column:
     """Whether a sighting's push is 'on_time', 'late' or in the 'future'; null if it has none."""
@@ -66,9 +72,10 @@ class PushWindowStream(StreamJob):
         dated = named(rows).withColumn("timeliness", _timeliness()).dropna(subset="timeliness")
         # A push on time is told from others by its name, a sighting set aside by its id. The latter
         # is filed under the time it was seen, so that a future push cannot move a watermark.
+        time = F.when(on_time, dated.pushed_at).otherwise(dated.seen_at)
         members = dated.select(
             "timeliness",
-            tick_of(F.when(on_time, dated.pushed_at).otherwise(dated.seen_at)).alias("window_start"),
+            tick_of(time).alias("window_start"),
             "lang",
             F.when(on_time, dated.full_name).alias("full_name"),
             F.when(~on_time, dated.sighting_id).alias("sighting_id"),
@@ -78,23 +85,31 @@ class PushWindowStream(StreamJob):
     def commit(self, batch_id: int, members: DataFrame) -> None:
         on_time, one = F.col("timeliness") == "on_time", F.lit(1)
         pushed = members.where(on_time).select("window_start", "lang", one.alias("pushed"))
-        self.windows.merge(pushed, _add_up_windows, batch_id)
         others = members.where(~on_time).select("timeliness", one.alias("sightings"))
         both = self.set_aside.read(before=batch_id).unionByName(others)
-        self.set_aside.write(sum_by(both, "timeliness"), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.windows.merge(pushed, _add_up_windows, batch_id),
+            lambda: self.set_aside.write(sum_by(both, "timeliness"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
 class ActivityStream(StreamJob):
-    """Count the repositories and owners seen in five minutes, for every minute, in `windows`."""
+    """Count the repositories and owners seen in five minutes, for every minute, in `windows`.
+
+    A state key per window and member would be ten for each sighting. The log `members` instead has
+    a 60-bit mask per hour and member, which says in which of the hour's windows it already counts.
+    """
 
     source = SIGHTINGS
+    stages_batches = False
 
-    def __init__(self, spark: SparkSession, output: str, max_delay: int | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.max_delay = max_delay
+        self._members = HourlyLog(spark, f"{output}/members")
         self.windows = PartitionedTable(
             spark,
             f"{output}/windows",
@@ -103,21 +118,50 @@ class ActivityStream(StreamJob):
         )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
-        window = F.window("seen_at", f"{ACTIVITY_WINDOW} seconds", f"{TICK} seconds")
-        windows = named(rows).select(window["start"].alias("window_start"), "lang", "full_name")
-        both = F.stack(F.lit(2), F.lit(False), "full_name", F.lit(True), owner_of())
-        members = windows.select("window_start", "lang", both.alias("is_owner", "member"))
-        return {"members": new_rows(members, "window_start", self.max_delay).drop("member")}
-
-    def commit(self, batch_id: int, members: DataFrame) -> None:
-        owners = F.col("is_owner").cast("int")
-        added = members.withColumns({"repos": 1 - owners, "owners": owners}).drop("is_owner")
-        self.windows.merge(added, _add_up_windows, batch_id)
+        return {"sightings": named(rows).select("seen_at", "lang", "full_name")}
+
+    def commit(self, batch_id: int, sightings: DataFrame) -> None:
+        with staged(_window_masks(sightings), self.spark) as masks:
+            hours = {row.hour for row in masks.select("hour").distinct().collect()}
+            logged = self._members.read(masks.schema, lambda hour: hour in hours, before=batch_id)
+            known = logged.groupBy(*_MEMBER).agg(F.bit_or("mask").alias("known"))
+            compared = masks.join(known, _MEMBER, "left")
+            new = compared.select(*_MEMBER, bits_without("mask", "known").alias("mask"))
+            new = checkpoint(new.where(F.col("mask") != 0))
+        concurrently(
+            self.spark,
+            lambda: self._members.append(new, batch_id),
+            lambda: self.windows.merge(checkpoint(_window_counts(new)), _add_up_windows, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
+def _window_masks(sightings: DataFrame) -> DataFrame:
+    """Per hour and member, the `mask` of the minutes at which a window with it starts."""
+    ticks_back = F.explode(F.lit(list(range(0, -ACTIVITY_WINDOW, -TICK))))
+    windows = sightings.withColumn("offset", ticks_back)
+    start = plus_seconds("seen_at", F.col("offset"))
+    minute = F.floor(F.pmod(F.unix_seconds(start), F.lit(HOUR)) / TICK)
+    repos = windows.groupBy(hour_number(start).alias("hour"), "lang", "full_name").agg(
+        F.bit_or(single_bit(minute)).alias("mask")
+    )
+    both = F.stack(F.lit(2), F.lit(False), "full_name", F.lit(True), owner_of())
+    members = repos.select("hour", "lang", "mask", both.alias("is_owner", "member"))
+    return members.groupBy(*_MEMBER).agg(F.bit_or("mask").alias("mask"))
+
+
+def _window_counts(masks: DataFrame) -> DataFrame:
+    alike = masks.groupBy("hour", "lang", "mask").agg(
+        F.count_if(~F.col("is_owner")).alias("repos"), F.count_if("is_owner").alias("owners")
+    )
+    minutes = alike.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(HOUR // TICK - 1))))
+    start = F.timestamp_seconds(F.col("hour") * HOUR + F.col("minute") * TICK)
+    covered = minutes.where(F.bit_get("mask", "minute") == 1)
+    return _add_up_windows(covered.select(start.alias("window_start"), "lang", "repos", "owners"))
+
+
 class PushSessionStream(StreamJob):
     """Group each repository's pushes into sessions that end after 30 quiet minutes.
 

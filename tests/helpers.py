@@ -88,7 +88,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = table.path_in(data_dir)
-            connection.read_parquet(f"{path}/*" if os.path.isdir(path) else path).to_view(table.name)
+            files = f"{path}/*" if os.path.isdir(path) else path
+            connection.read_parquet(files).to_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 

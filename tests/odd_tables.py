@@ -17,9 +17,9 @@ BEGIN, END = MIDNIGHT - 3 * 3600, MIDNIGHT + 3600
 
 LANGS = ["Python"] * 5 + ["Java"] * 3 + ["Go"] * 2 + ["Rust", "python", "Go ", ""]
 NAMES = [f"owner{i % 17}/repo{i}" for i in range(220)]
-ODD_NAMES = ["", "noslash", "/x", "a/b/c", "Owner1/repo1", "é/ü", "😀/x", "￮/x", "a,b/c", None]
+ODD_NAMES = ["", "noslash", "/x", "a/b/c", "Owner1/repo1", "é/ü", "😀/x", "\uffee/x", "a,b/c", None]
 WORDS = ["a", "A", "the", "The", "tool", "data", "web", "fast", "Go", "API", "x", "zeta", "cli"]
-ODD_TEXTS = [None, None, "", "123 !!", "real-time\tA\nb é C++ 3.9  x", 'say "hi" \\   😀']
+ODD_TEXTS = [None, None, "", "123 !!", "real-time\tA\nb é C++ 3.9  x", 'say "hi" \\ \u2028 😀']
 
 BAD_LINES = [
     None,

@@ -20,7 +20,7 @@ def evaluate(spark, column_type, values, expression):
 def test_words_lose_everything_but_letters_and_spaces(spark):
     cases = {
         "real-time\tA\nb é C++ 3.9  x": ["realtimeAb", "C", "x"],
-        "no break 😀 Go": ["nobreak", "Go"],
+        "no\u00a0break 😀 Go": ["nobreak", "Go"],
         "123 !!": [],
         "": [],
         None: None,
@@ -35,7 +35,7 @@ def test_a_long_description_is_split_to_its_end(spark):
 
 def test_keywords_are_folded_after_cleaning(spark):
     # The Kelvin sign would become an ASCII k if the text were lower-cased first.
-    cases = {"The Tool for the TOOL K": ["tool"], "of the": []}
+    cases = {"The Tool for the TOOL \u212a": ["tool"], "of the": []}
     assert evaluate(spark, "string", cases, text.keywords) == list(cases.values())
 
 
@@ -52,7 +52,7 @@ def test_routing_is_exact(spark):
 
 def test_one_decimal_follows_the_exact_binary_value(spark):
     random = Random(1)
-    values = [n / 20 for n in range(-40, 4000)] + [random.randrange(10**13) / 20 for _ in range(999)]
+    values = [n / 20 for n in [*range(-40, 4000), *random.sample(range(10**13), 999)]]
     assert evaluate(spark, "double", values, numbers.one_decimal) == [f"{v:.1f}" for v in values]
 
 

@@ -15,7 +15,7 @@ from pushtide.analytics.stars import rounded_running_mean
 from pushtide.jobs import history, ingest, reports, summaries
 from pushtide.jobs.registry import Registry
 from pushtide.plans.catalog import duckdb_sql
-from pushtide.plans.common_sql import FIRSTS, NAMED
+from pushtide.plans.common_sql import FIRSTS
 from pushtide.sinks.tables import PartitionedTable, read_published
 from pushtide.sources.feed import decode_lines, good_records
 from pushtide.sources.records import RECORD_FIELDS
@@ -87,8 +87,9 @@ def test_exported_lines_are_chunks_that_decode_to_the_sightings(spark, odd_dir,
 
     lines = packed.selectExpr("first_id AS line_id", "tick AS received_at", "line")
     decoded = good_records(decode_lines(lines))
-    assert rows_of(decoded.select("line_id", "record_no", "lang", *RECORD_FIELDS)) == sorted(records)
-    assert sorted(text_of(tmp_path / "feed")) == [text for (text,) in rows_of(packed.select("line"))]
+    decoded = decoded.select("line_id", "record_no", "lang", *RECORD_FIELDS)
+    assert rows_of(decoded) == sorted(records)
+    assert sorted(zip(text_of(tmp_path / "feed"))) == rows_of(packed.select("line"))
 
 
 def test_routing_writes_a_folder_per_bucket(spark, odd_dir, sightings, tmp_path):
@@ -100,7 +101,8 @@ def test_routing_writes_a_folder_per_bucket(spark, odd_dir, sightings, tmp_path)
 def test_the_rounded_mean_drifts(spark):
     stars = [(0, 1), (0, 0), (0, 0), *((60 * tick, 0) for tick in range(1, 98))]
     rows = [sighting(n, seen, f"a/{n}", stars=count) for n, (seen, count) in enumerate(stars)]
-    result = [row[2:] for row in rows_of(rounded_running_mean(frame(spark, SIGHTINGS.schema, rows)))]
+    means = rounded_running_mean(frame(spark, SIGHTINGS.schema, rows))
+    result = rows_of(means.drop("lang", "tick"))
     assert (result[0], result[1], result[-1]) == ((3, 0.3, 1 / 3), (4, 0.2, 0.25), (100, 0.2, 0.01))
 
 

@@ -78,7 +78,7 @@ def test_runs_do_not_depend_on_the_slices(spark, series, width):
 
 def test_percentiles_are_exact_over_the_whole_range(spark):
     random = Random(4)
-    values = [random.choice([-1, 1]) * random.randrange(2 ** random.randrange(63)) for _ in range(997)]
+    values = [random.randrange(-(2**bits), 2**bits) for bits in random.choices(range(63), k=997)]
     values += [2**63 - 1, 2**63 - 2, -(2**63)]
     histogram = cumulative_histogram(frame(spark, "v bigint", [(v,) for v in values]), [], "v")
     percents = [1, 25, 50, 99, 100]
@@ -110,21 +110,25 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert rows_of(roots) == [*expected, *((n, 500) for n in [*range(501, 800), 999])]
 
 
-def test_centrality_is_within_its_tolerance(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_centrality_is_within_its_tolerance(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(centrality_module, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(centrality_module, "EDGES_PER_PART", 40)
-    random = Random(7)
+    random, possible = Random(7), list(combinations(range(2, 50), 2))
     graphs = {
         "star": {(0, leaf): 1 for leaf in range(1, 400)},
         "path": {(n, n + 1): random.choice([1, 1000]) for n in range(60)},
-        "mixed": {(0, 1): 10**6, **{tuple(sorted(random.sample(range(2, 50), 2))): 2 for _ in range(99)}},
+        "mixed": {(0, 1): 10**6, **dict.fromkeys(random.sample(possible, 99), 2)},
     }
     rows = [(name, a, b, w) for name, edges in graphs.items() for (a, b), w in edges.items()]
-    result = centrality(frame(spark, "graph string, left int, right int, weight int", rows), "graph")
+    edges = frame(spark, "graph string, left int, right int, weight int", rows)
+    result = centrality(edges, "graph")
     for name, scored in by_key(rows_of(result)).items():
         nodes = sorted({node for edge in graphs[name] for node in edge})
         weights = np.zeros((len(nodes), len(nodes)))
         for (a, b), weight in graphs[name].items():
-            weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
+            weights[nodes.index(a), nodes.index(b)] = weight
+        weights = weights + weights.T
         system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
         truth = np.linalg.solve(system, np.full(len(nodes), 0.15))
         assert [row[1:3] for row in scored] == list(zip(nodes, (weights > 0).sum(axis=0)))
@@ -153,7 +157,7 @@ def test_bloom_filter_hides_no_known_key_and_few_new_ones(spark):
 
 
 def test_fold_carries_state_across_arrow_batches_but_not_keys(spark):
-    rows = spark.range(25_000).select((F.col("id") >= 24_990).alias("key"), F.col("id").alias("time"))
+    rows = spark.range(25_000).selectExpr("id >= 24990 AS key", "id AS time")
     folded = with_fold(rows, "key", "time", "count bigint", lambda state, row: (state or 0) + 1)
     assert rows_of(folded.groupBy("key").max("count")) == [(False, 24_990), (True, 10)]
 

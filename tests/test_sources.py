@@ -14,7 +14,8 @@ from tests.helpers import assert_same, at, frame, line, record, rows_of
 
 
 def entries_of(spark, *texts):
-    return feed.decode_lines(frame(spark, FEED.schema, [(i, at(0), t) for i, t in enumerate(texts)]))
+    rows = [(line_id, at(0), text) for line_id, text in enumerate(texts)]
+    return feed.decode_lines(frame(spark, FEED.schema, rows))
 
 
 @pytest.fixture(scope="module")

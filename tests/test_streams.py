@@ -113,7 +113,9 @@ def test_the_collector_forwards_each_name_once(spark, odd_dir, tmp_path):
 def test_a_late_post_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     job = run_roughly(spark, BoardStream, tmp_path)
     assert_same(job.result(), run_sql(duckdb_sql("stream_board_latest"), odd_dir))
-    sql = f"WITH {USABLE_POSTS} SELECT post_id FROM dashboard_posts EXCEPT SELECT post_id FROM usable"
+    sql = f"""
+        WITH {USABLE_POSTS} SELECT post_id FROM dashboard_posts EXCEPT SELECT post_id FROM usable
+    """
     assert_same(job.quarantine.read().select("post_id"), run_sql(sql, odd_dir))
 
 
