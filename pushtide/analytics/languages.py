@@ -10,6 +10,7 @@ from pushtide.functions.clock import HOUR, floor_time
 from pushtide.functions.languages import OTHER
 from pushtide.functions.numbers import or_zero, wide
 from pushtide.functions.text import owner_of
+from pushtide.operators.joins import lookup_side
 from pushtide.operators.quantiles import cumulative_histogram
 from pushtide.storage import checkpoint
 
@@ -75,8 +76,7 @@ def owner_leaderboard(sightings: DataFrame) -> DataFrame:
     ranks = cumulative_histogram(owners, [], "pushes").select(
         "pushes", (F.col("total") - F.col("through") + 1).alias("owner_rank")
     )
-    # k different counts take at least k² / 2 pushes: 1.5 million rows for a trillion of them.
-    return owners.join(F.broadcast(ranks), "pushes").select(*owners.columns, "owner_rank")
+    return owners.join(lookup_side(ranks), "pushes").select(*owners.columns, "owner_rank")
 
 
 def owner_overlap(sightings: DataFrame) -> DataFrame:

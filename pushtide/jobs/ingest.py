@@ -18,7 +18,7 @@ def collect_pages(pages: DataFrame, output: str) -> DataFrame:
 
     Writes the text table `feed`, and the error and broken pages to `quarantine`.
     """
-    with staged(decode_pages(pages)) as decoded:
+    with staged(decode_pages(pages, verbatim=True)) as decoded:
         publish(rejected_pages(decoded).distinct(), f"{output}/quarantine")
         return _export(collected_lines(decoded), output)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.operators.grouped import with_group_values
+from pushtide.operators.joins import fits_broadcast
 from pushtide.storage import checkpoint
 
 DAMPING = 0.85
@@ -21,9 +22,6 @@ DAMPING = 0.85
 # The edges of a node with more neighbours than this are spread over several tasks.
 EDGES_PER_PART = 50_000
 
-# Scores up to this size are broadcast to the edges; larger ones are joined by a shuffle.
-BROADCAST_BYTES = 32 << 20
-
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -47,10 +45,10 @@ def centrality(edges: DataFrame, graph: str, tolerance: float = 0.01) -> DataFra
             neighbours=(F.sum, F.lit(1)),
         )
     )
-    nodes = checkpoint(arcs.select(graph, "node", "neighbours", "strength").distinct())
-    routes = checkpoint(_routes(arcs, nodes, graph))
-    step = _stepper(routes, graph, broadcast=_size_in_bytes(nodes) <= BROADCAST_BYTES)
-    scores = _first_guess(nodes, graph)
+    nodes = arcs.select(graph, "node", "neighbours", "strength").distinct()
+    scores = checkpoint(_first_guess(nodes, graph))
+    routes = checkpoint(_routes(arcs, scores, graph))
+    step = _stepper(routes, graph, "broadcast" if fits_broadcast(scores) else "merge")
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = step(scores)
@@ -59,12 +57,6 @@ def centrality(edges: DataFrame, graph: str, tolerance: float = 0.01) -> DataFra
             return scores.select(graph, "node", "neighbours", "score")
 
 
-def _size_in_bytes(nodes: DataFrame) -> int:
-    """An upper bound on the size of the scores. A row's JSON is longer than its own columns."""
-    row = F.octet_length(F.to_json(F.struct("*"))) + 64
-    return nodes.select(F.sum(row * _parts())).first()[0] or 0
-
-
 def _first_guess(nodes: DataFrame, graph: str) -> DataFrame:
     """Scores in an undirected graph roughly follow the strengths, and average 1."""
     means = nodes.groupBy(graph).agg(F.avg("strength").alias("mean"))
@@ -94,7 +86,7 @@ def _routes(arcs: DataFrame, nodes: DataFrame, graph: str) -> DataFrame:
     return outward.union(nodes.select(graph, "node", F.lit(0), "node", F.lit(None)))
 
 
-def _stepper(routes: DataFrame, graph: str, broadcast: bool) -> Callable[[DataFrame], DataFrame]:
+def _stepper(routes: DataFrame, graph: str, strategy: str) -> Callable[[DataFrame], DataFrame]:
     """A step puts `guess` into the equation to get `score`, and extrapolates the next guess.
 
     The number of the step is a column, so that all steps run the same generated code.
@@ -119,7 +111,7 @@ def _stepper(routes: DataFrame, graph: str, broadcast: bool) -> Callable[[DataFr
 
     def step(scores: DataFrame) -> DataFrame:
         senders = scores.withColumn("part", part)
-        sent = routes.join(F.broadcast(senders) if broadcast else senders, [graph, "node", "part"])
+        sent = routes.join(senders.hint(strategy), [graph, "node", "part"])
         return sent.groupBy(graph, F.col("target").alias("node")).agg(*columns)
 
     return step

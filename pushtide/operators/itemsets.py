@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushtide.operators.joins import lookup_side
 from pushtide.storage import checkpoint
 
 
@@ -34,7 +35,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, min_percent: int) -> DataF
 
     heads = _take_one(cut, F.col("items"), "a")
     pairs = checkpoint(frequent(heads.withColumn("b", F.explode("items")), "a", "b"))
-    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    partners = lookup_side(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
     fitting = F.array_intersect("items", "partners")
     seconds = _take_one(heads.join(partners, "a"), fitting, "b").drop("partners")
     thirds = seconds.join(partners.withColumnRenamed("a", "b"), "b")

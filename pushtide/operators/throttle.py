@@ -9,43 +9,69 @@ groups as the period has seconds. Only the few rows per second that remain are w
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import MICROS
+from pushtide.functions.clock import MICROS, floor_time, plus_seconds
+from pushtide.operators.dedup import first_by
+from pushtide.operators.grouped import union_all
+from pushtide.storage import checkpoint
+
+# So many periods are decided at once, which bounds the rows that are walked for one key.
+PERIODS_AT_ONCE = 24
 
 
-def throttle(rows: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
-    """Each key's first row, and then each first row at least `seconds` after the last that passed.
+def throttle(
+    rows: DataFrame, key: str, order: tuple[str, str], seconds: int, passed: DataFrame
+) -> DataFrame:
+    """Each row that comes at least `seconds` after the last of its key that passed.
 
-    `rows` has at most one row per key and time.
+    `order` is the time column and one that breaks ties. `passed` holds the rows that passed
+    before any of `rows` came.
     """
+    time, tie_breaker = order
+    starts = rows.select(F.unix_seconds(floor_time(time, seconds))).distinct().collect()
+    results = [rows.limit(0)]
+    for periods in batched(sorted(start for (start,) in starts), PERIODS_AT_ONCE):
+        start, end = (F.timestamp_seconds(F.lit(s)) for s in (periods[0], periods[-1] + seconds))
+        stretch = rows.where((F.col(time) >= start) & (F.col(time) < end))
+        waits = passed.groupBy(key).agg(plus_seconds(F.max(time), seconds).alias("_due"))
+        instants = first_by(stretch, [key, time], [tie_breaker]).join(waits, key, "left")
+        due = instants.where(F.col("_due").isNull() | (F.col(time) >= F.col("_due")))
+        passed = checkpoint(_throttle(due.select(*rows.columns), key, time, seconds))
+        results.append(passed)
+    return union_all(*results)
+
+
+def _throttle(rows: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
     period = seconds * MICROS
     others = [name for name in rows.columns if name != key]
-    timed = rows.select(key, F.struct(F.unix_micros(time).alias("micros"), *others).alias("row"))
+    clock = F.unix_micros(time).alias("micros"), F.unix_seconds(time).alias("second")
+    row = F.struct(*clock, *others)
     in_order = F.sort_array(F.collect_list("row")).alias("rows")
 
-    phase = F.pmod(_second(F.col("row")), F.lit(seconds))
-    phases = timed.groupBy(key, phase).agg(in_order)
+    phase = F.pmod("row.second", F.lit(seconds))
+    phases = rows.select(key, row.alias("row")).groupBy(key, phase).agg(in_order)
     candidates = phases.select(key, F.explode(_may_pass(F.col("rows"), period)).alias("row"))
     keys = candidates.groupBy(key).agg(in_order)
     return keys.select(key, F.inline(_passing(F.col("rows"), period))).select(*rows.columns)
 
 
-def _second(row: Column) -> Column:
-    return (row.micros - F.pmod(row.micros, F.lit(MICROS))) / MICROS
-
-
 def _may_pass(rows: Column, period: int) -> Column:
-    """The ordered rows of one phase that open a second or follow another such row by a period."""
+    """The ordered rows of one phase that open a second or are the first that a kept row lets by."""
+
+    def state(kept: Column, last: Column) -> Column:
+        ends = F.transform(kept.micros, lambda micros: micros + period)
+        next_due = F.array_min(F.filter(ends, lambda end: end > last.micros))
+        return F.struct(kept.alias("kept"), last.second.alias("second"), next_due.alias("due"))
 
-    def keep(kept: Column, index: Column) -> Column:
-        before, row = F.get(rows, index - 1), F.get(rows, index)
-        due = F.exists(kept, lambda k: (k.micros + period).between(before.micros + 1, row.micros))
-        is_candidate = (_second(row) != _second(before)) | due
-        return F.when(is_candidate, F.array_append(kept, row)).otherwise(kept)
+    def keep(so_far: Column, row: Column) -> Column:
+        is_candidate = (row.second != so_far.second) | (row.micros >= so_far.due)
+        return F.when(is_candidate, state(F.array_append(so_far.kept, row), row)).otherwise(so_far)
 
-    thinned = F.aggregate(F.sequence(F.lit(1), F.size(rows) - 1), F.slice(rows, 1, 1), keep)
+    thinned = F.aggregate(rows, state(F.slice(rows, 1, 1), rows[0]), keep).kept
     return F.when(F.size(rows) > 1, thinned).otherwise(rows)
 
 

@@ -18,7 +18,12 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def _response(fields: Sequence[str]) -> Column:
+# A record field whose value is a number with a fraction or exponent, and how Spark respells one.
+_FRACTION_FIELD = rf'([{{,]\s*"(?:{"|".join(RECORD_FIELDS)})"\s*:\s*)(-?\d+[.eE][-+.eE\d]+)'
+_RESPELLED = r"\A-?\d+\.\d+(E-?\d+)?\z"
+
+
+def _response(body: Column, fields: Sequence[str]) -> Column:
     """The body as (incomplete_results, items), or null unless it is a JSON object.
 
     One item that is no object fails the typed parse as a whole. Only bodies that fail it take the
@@ -27,7 +32,7 @@ def _response(fields: Sequence[str]) -> Column:
     items = f"array<{record_schema(fields)}>"
 
     def parse(items_type: str) -> Column:
-        return parse_document("body", f"struct<incomplete_results:variant,items:{items_type}>")
+        return parse_document(body, f"struct<incomplete_results:variant,items:{items_type}>")
 
     def salvage(loose: Column) -> Column:
         return loose.withField("items", F.try_variant_get(loose["items"], "$", items))
@@ -35,14 +40,30 @@ def _response(fields: Sequence[str]) -> Column:
     return F.coalesce(parse(items), let(parse("variant"), salvage))
 
 
-def decode_pages(pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def _verbatim_response(body: Column, fields: Sequence[str]) -> Column:
+    """`_response` with numbers such as 1.50 and 1e3 as written, for which a page is read again."""
+
+    def is_respelled(item: Column) -> Column:
+        return F.array_contains(F.array(*(item[field].rlike(_RESPELLED) for field in fields)), True)
+
+    again = _response(F.regexp_replace(body, _FRACTION_FIELD, '$1"$2"'), fields)
+    return let(
+        _response(body, fields),
+        lambda first: F.when(F.exists(first["items"], is_respelled), again).otherwise(first),
+    )
+
+
+def decode_pages(
+    pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS, verbatim: bool = False
+) -> DataFrame:
     """Each request with its `status`, and `items` if the page is good or else its raw `body`.
 
-    Items hold the given `fields` as text. Nothing is shuffled, so `pages` may be a stream; copies
-    of a page stay copies.
+    Items hold the given `fields` as text; `verbatim` keeps even the spelling of numbers. Nothing is
+    shuffled, so `pages` may be a stream; copies of a page stay copies.
     """
+    read = _verbatim_response if verbatim else _response
     response = F.col("response")
-    return with_decoded(pages, "response", _response(fields)).select(
+    return with_decoded(pages, "response", read(F.col("body"), fields)).select(
         *REQUEST_COLUMNS,
         F.when(response.isNull(), "broken")
         .when(response["items"].isNull(), "api_error")

@@ -39,7 +39,7 @@ class CollectorStream(StreamJob):
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         first = F.min(F.struct(*ITEM_ORDER, "lang", "record")).alias("item")
-        items = new_keys(named_items(decode_pages(rows)), ["full_name"], first)
+        items = new_keys(named_items(decode_pages(rows, verbatim=True)), ["full_name"], first)
         return {
             "items": items.select("item.*"),
             "rejected": rejected_pages(decode_pages(rows, ["full_name"])),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.analytics.repos import named
+from pushtide.analytics.repos import SIGHTING_ORDER, named
 from pushtide.functions.clock import HOUR, plus_seconds
-from pushtide.operators.dedup import first_by
 from pushtide.operators.throttle import throttle
+from pushtide.session import concurrently
 from pushtide.sinks.tables import LogTable, SnapshotTable
 from pushtide.sources.tables import SIGHTINGS
 from pushtide.streaming.job import StreamJob
@@ -33,9 +33,7 @@ class HorizonStream(StreamJob):
         self.horizon = horizon
         self.passed = LogTable(spark, f"{output}/passed", _SCHEMA)
         self.late = LogTable(spark, f"{output}/late", _SCHEMA)
-        self.remembered = SnapshotTable(
-            spark, f"{output}/remembered", "full_name string, passed_at timestamp"
-        )
+        self.remembered = SnapshotTable(spark, f"{output}/remembered", _SCHEMA)
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {"sightings": named(rows).select(*self.passed.schema.names)}
@@ -43,21 +41,21 @@ class HorizonStream(StreamJob):
     def commit(self, batch_id: int, sightings: DataFrame) -> None:
         remembered = self.remembered.read(before=batch_id)
         is_late = (F.col("seen_at") < _newest_pass(remembered)).eqNullSafe(True)
-        self.late.write(sightings.where(is_late), batch_id)
-
-        instants = first_by(sightings.where(~is_late), ["full_name", "seen_at"], ["sighting_id"])
-        suppressed = F.col("seen_at") < plus_seconds("passed_at", self.horizon)
-        due = instants.join(remembered, "full_name", "left").where(~suppressed.eqNullSafe(True))
-        passing = throttle(due.drop("passed_at"), "full_name", "seen_at", self.horizon)
-        self.passed.write(passing, batch_id)
-
-        passes = remembered.union(self.passed.read_newest().select("full_name", "seen_at"))
-        in_force = plus_seconds("passed_at", self.horizon) > _newest_pass(passes)
-        self.remembered.write(passes.where(in_force), batch_id)
+        passing = throttle(
+            sightings.where(~is_late), "full_name", SIGHTING_ORDER, self.horizon, remembered
+        )
+        passes = remembered.unionByName(passing)
+        in_force = plus_seconds("seen_at", self.horizon) > _newest_pass(passes)
+        concurrently(
+            self.spark,
+            lambda: self.passed.write(passing, batch_id),
+            lambda: self.remembered.write(passes.where(in_force), batch_id),
+            lambda: self.late.write(sightings.where(is_late), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
 
 def _newest_pass(passes: DataFrame) -> Column:
-    return passes.select(F.max("passed_at")).scalar()
+    return passes.select(F.max("seen_at")).scalar()

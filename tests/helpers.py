@@ -77,10 +77,13 @@ def _sort_key(row: tuple) -> tuple:
     return [(value is None, value) for value in exact], inexact
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(tuples(table), key=_sort_key)
+    return sorted(tuples(_as_arrow(result)), key=_sort_key)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -93,10 +96,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.columns == expected.column_names
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    assert actual.column_names == expected.column_names
     got, wanted = rows_of(actual), rows_of(expected)
     for left, right in zip(got, wanted):
         assert all(map(_same_value, left, right)), f"{left} != {right}"

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pushtide.operators import centrality as centrality_module
+from pushtide.operators import joins
 from pushtide.operators.bloom import build_filter, surely_absent
 from pushtide.operators.centrality import centrality
 from pushtide.operators.components import component_roots
@@ -95,10 +96,11 @@ def test_throttle_counts_from_the_row_that_last_passed(spark, step):
         due = 0
         for _, time in own:
             if time >= due:
-                expected.append((key, at(time)))
+                expected.append((key, at(time), 1))
                 due = time + period
-    timed = frame(spark, "key string, time timestamp", [(key, at(t)) for key, t in rows])
-    assert rows_of(throttle(timed, "key", "time", period)) == expected
+    tied = [(key, at(time), tie) for key, time in rows for tie in (2, 1)]
+    timed = frame(spark, "key string, time timestamp, tie int", tied)
+    assert rows_of(throttle(timed, "key", ("time", "tie"), period, timed.limit(0))) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -112,7 +114,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_centrality_is_within_its_tolerance(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(centrality_module, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(centrality_module, "EDGES_PER_PART", 40)
     random, possible = Random(7), list(combinations(range(2, 50), 2))
     graphs = {

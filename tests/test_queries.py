@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pushtide.plans.catalog import QUERIES, duckdb_sql
@@ -10,23 +12,33 @@ from tests.helpers import assert_same, data_folder, run_sql
 STATED = [name for name in QUERIES if duckdb_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    expected = run_sql(duckdb_sql(name), odd_dir)
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, odd_dir), expected)
+@pytest.fixture(scope="module")
+def folders(odd_dir, empty_dir) -> dict[str, str]:
+    return {"odd": odd_dir, "empty": empty_dir, "captured": data_folder("sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """A future for each selected test. Small queries mostly plan, so several run side by side."""
 
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["odd", "captured", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_a_captured_day(spark, name):
-    folder = data_folder("sf0.001")
-    assert_same(QUERIES[name](spark, folder), run_sql(duckdb_sql(name), folder))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_same(result, run_sql(duckdb_sql(name), empty_dir))
-    else:
-        assert result.collect() == []
+def test_a_query_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(duckdb_sql(name), folders[tables])
+    assert expected.num_rows > 0 or tables != "odd"
+    assert_same(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
+def test_any_other_query_makes_nothing_of_nothing(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -112,6 +112,16 @@ def test_a_bad_record_gets_its_first_fault_and_spares_its_neighbours(spark):
     assert rows_of(good) == [(7, at(30), 12), (8, None, None)]
 
 
+def test_numbers_can_be_kept_as_written(spark):
+    lookalike = ',"description": 1.50'
+    first = f'{{"stargazers_count" : 1.50, "description": {json.dumps(lookalike)}}}'
+    body = f'{{"items": [{first}, {{"stargazers_count": 1e3, "description": 12}}]}}'
+    landed = frame(spark, PAGES.schema, [(1, 1, at(0), "Go", body)])
+    items = pages.raw_items(pages.decode_pages(landed, verbatim=True))
+    values = items.select("record.stargazers_count", "record.description")
+    assert rows_of(values) == [("1.50", lookalike), ("1e3", "12")]
+
+
 @pytest.mark.parametrize("fmt", ["json", "orc"])
 def test_tables_land_in_other_formats(spark, odd_dir, tmp_path, fmt):
     landed = PAGES.load(spark, odd_dir)

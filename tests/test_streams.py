@@ -188,7 +188,7 @@ def test_the_horizon_forgets_names_and_keeps_late_rows_apart(spark, tmp_path):
         [sighting(3, 3609, "a/x"), sighting(4, 3610, "a/x"), sighting(5, 5, "late/x")],
     )
     assert rows_of(job.result().select("sighting_id")) == [(1,), (2,), (4,)]
-    assert rows_of(job.remembered.read()) == [("a/x", at(3610))]
+    assert rows_of(job.remembered.read()) == [(4, "a/x", at(3610), "Python")]
     assert rows_of(job.late.read().select("sighting_id")) == [(5,)]
 
 
