@@ -1,4 +1,4 @@
-"""Run the command line with `python -m pushtide` or `spark-submit pushtide/__main__.py`."""
+"""Run the command line with `python -m pushtide`."""
 
 from pushtide.cli import main
 

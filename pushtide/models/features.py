@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.functions.clock import MINUTE
-from pushtide.functions.text import keywords
+from pushtide.functions.text import has_words, keywords
 from pushtide.storage import checkpoint
 
-# Terms are hashed into this many features, which fixes a model's size whatever the vocabulary.
+# A model knows at most this many of the commonest terms, which bounds its size.
 FEATURES = 1 << 16
 
 # Repositories first seen in every fifth clock minute are held out.
@@ -18,13 +18,14 @@ HOLD_OUT_EVERY = 5
 
 
 def description_terms() -> Column:
-    """A description's keywords; empty if it has none or is null."""
-    return F.coalesce(keywords(), F.array())
+    """A description's keywords, and one term that says whether there is any text."""
+    wording = F.when(has_words(), "has:words").when(F.col("description").isNull(), "has:nothing")
+    return F.array_append(F.coalesce(keywords(), F.array()), wording.otherwise("has:symbols"))
 
 
-def term_hasher() -> HashingTF:
+def term_features() -> CountVectorizer:
     """The stage that turns column `terms` into binary `features`."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=FEATURES, binary=True)
 
 
 def hold_out(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:

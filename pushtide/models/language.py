@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from pushtide.analytics.words import first_descriptions
 from pushtide.functions.languages import TRACKED_LANGUAGES
 from pushtide.functions.text import has_words
-from pushtide.models.features import description_terms, hold_out, term_hasher
+from pushtide.models.features import description_terms, hold_out, term_features
 from pushtide.operators.grouped import union_all
 from pushtide.session import small_frame
 
-SMOOTHING = 0.1
-
 
 def train(repos: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> PipelineModel:
     """Learn from rows with a `description` and a `lang` that is one of `languages`."""
@@ -32,7 +30,7 @@ def train(repos: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> Pip
         (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label"),
     )
     naming = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=[*languages])
-    return Pipeline(stages=[term_hasher(), NaiveBayes(smoothing=SMOOTHING), naming]).fit(examples)
+    return Pipeline(stages=[term_features(), NaiveBayes(), naming]).fit(examples)
 
 
 def label(model: PipelineModel, repos: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.analytics.stars import starred_firsts
-from pushtide.functions.text import has_words
-from pushtide.models.features import description_terms, hold_out, term_hasher
+from pushtide.models.features import description_terms, hold_out, term_features
+from pushtide.session import small_frame
 
 # A term gets half its raw effect once about this many repositories have used it.
 PRIOR_REPOS = 40
@@ -21,10 +21,7 @@ MAX_ITERATIONS = 15
 
 
 def _terms() -> Column:
-    """The keywords, the language, and whether there is a description at all."""
-    wording = F.when(has_words(), "has:words").when(F.col("description").isNull(), "has:nothing")
-    facts = F.array(F.concat(F.lit("lang:"), "lang"), wording.otherwise("has:symbols"))
-    return F.concat(description_terms(), facts)
+    return F.array_append(description_terms(), F.concat(F.lit("lang:"), "lang"))
 
 
 def train(repos: DataFrame) -> PipelineModel:
@@ -32,14 +29,15 @@ def train(repos: DataFrame) -> PipelineModel:
     examples = repos.select(_terms().alias("terms"), F.log1p("stargazers_count").alias("label"))
     count = examples.count()
     if count == 0:
-        examples = repos.sparkSession.createDataFrame([([], 0.0)], examples.schema)
+        examples = small_frame(repos.sparkSession, [(["unknown"], 0.0)], examples.schema)
     ridge = LinearRegression(
         predictionCol="predicted",
         regParam=PRIOR_REPOS / max(count, 1),
         standardization=False,
+        solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
     )
-    return Pipeline(stages=[term_hasher(), ridge]).fit(examples)
+    return Pipeline(stages=[term_features(), ridge]).fit(examples)
 
 
 def score(model: PipelineModel, repos: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,18 @@ from pushtide.storage import FreshFolder, glob, read_folders
 KEPT_STATES = 10
 
 
-class Table:
+def _complete_commits(spark: SparkSession, path: str) -> list[str]:
+    return [dirname(marker) for marker in glob(spark, f"{path}/commit=*/_SUCCESS")]
+
+
+def _newest_partitions(spark: SparkSession, path: str, commits: list[str]) -> list[str]:
+    """Each partition's folder in the newest of the given commits that has one."""
+    complete = set(commits)
+    folders = (f for f in glob(spark, f"{path}/commit=*/*=*") if dirname(f) in complete)
+    return list({basename(folder): folder for folder in folders}.values())
+
+
+class Table(ABC):
     """A folder of numbered commits. Subclasses say which of them make up the table."""
 
     def __init__(
@@ -44,7 +56,7 @@ class Table:
 
     def commits(self, before: int | None = None) -> dict[int, str]:
         """The folder of each complete commit by number, in rising order."""
-        folders = map(dirname, glob(self.spark, f"{self.path}/commit=*/_SUCCESS"))
+        folders = _complete_commits(self.spark, self.path)
         numbered = {int(basename(f).removeprefix("commit=").split("-")[0]): f for f in folders}
         return {n: folder for n, folder in numbered.items() if before is None or n < before}
 
@@ -94,8 +106,9 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    @abstractmethod
     def _live_folders(self, commits: list[str]) -> list[str]:
-        raise NotImplementedError
+        """The folders that hold the table after the given commits."""
 
 
 class LogTable(Table):
@@ -165,21 +178,16 @@ class PartitionedTable(Table):
         """The stored partitions that `changes` have rows for, at the cost of a pass over them."""
         touched = changes.select(self._partition.cast("string")).distinct().collect()
         names = {f"{self._partition_name}={value}" for (value,) in touched}
-        return self._load(self._live_folders(list(self.commits(before).values()), names))
+        live = self._live_folders(list(self.commits(before).values()))
+        return self._load([folder for folder in live if basename(folder) in names])
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small partitions into one file each and splits large ones.
         placed = rows.withColumn(self._partition_name, self._partition)
         return placed.hint("rebalance", self._partition_name)
 
-    def _live_folders(self, commits: list[str], only: Collection[str] | None = None) -> list[str]:
-        complete = set(commits)
-        newest = {
-            basename(folder): folder
-            for folder in glob(self.spark, f"{self.path}/commit=*/{self._partition_name}=*")
-            if dirname(folder) in complete
-        }
-        return [folder for name, folder in newest.items() if only is None or name in only]
+    def _live_folders(self, commits: list[str]) -> list[str]:
+        return _newest_partitions(self.spark, self.path, commits)
 
 
 def by_day(time: str) -> tuple[str, Column]:
@@ -202,7 +210,15 @@ def publish(
 
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The newest complete state of a table that is replaced as a whole."""
-    markers = glob(spark, f"{path}/commit=*/_SUCCESS")
-    if not markers:
+    return _read(spark, path, _complete_commits(spark, path)[-1:], fmt)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current state of a table that is replaced partition by partition."""
+    return _read(spark, path, _newest_partitions(spark, path, _complete_commits(spark, path)))
+
+
+def _read(spark: SparkSession, path: str, folders: list[str], fmt: str = "parquet") -> DataFrame:
+    if not folders:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.format(fmt).load(dirname(markers[-1]))
+    return spark.read.load(folders, fmt)

@@ -56,6 +56,7 @@ def test_only_the_touched_partitions_are_rewritten(spark, tmp_path):
     table.upsert(rows(spark, (12, 7)), ["key"])
     table.write(rows(spark, (21, 9)))
     assert rows_of(table.read()) == [(1, 1), (11, 6), (12, 7), (13, 5), (21, 9)]
+    assert rows_of(tables.read_partitioned(spark, str(tmp_path))) == rows_of(table.read())
     assert len(list(tmp_path.glob("commit=*/tens=0"))) == 1
 
 
