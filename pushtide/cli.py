@@ -161,7 +161,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    languages = getattr(args, "languages", None) or ()
+    if len(set(languages)) < len(languages):
+        parser.error("--languages names a language twice")
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.show:
         result.show(args.show, truncate=False)

@@ -19,20 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pushtide.functions.clock import utc_date
-from pushtide.storage import FreshFolder, glob, read_folders
+from pushtide.storage import FreshFolder, glob, literal, read_folders
 
 # How many of a table's latest states stay readable, for replays and for readers in mid-scan.
 KEPT_STATES = 10
 
 
 def _complete_commits(spark: SparkSession, path: str) -> list[str]:
-    return [dirname(marker) for marker in glob(spark, f"{path}/commit=*/_SUCCESS")]
+    return [dirname(marker) for marker in glob(spark, path, "commit=*/_SUCCESS")]
 
 
 def _newest_partitions(spark: SparkSession, path: str, commits: list[str]) -> list[str]:
     """Each partition's folder in the newest of the given commits that has one."""
     complete = set(commits)
-    folders = (f for f in glob(spark, f"{path}/commit=*/*=*") if dirname(f) in complete)
+    folders = (f for f in glob(spark, path, "commit=*/*=*") if dirname(f) in complete)
     return list({basename(folder): folder for folder in folders}.values())
 
 
@@ -71,7 +71,7 @@ class Table(ABC):
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Commit `rows` under the next or the given number, unless that is already committed."""
         label = f"commit={self.next_number() if number is None else number:010d}"
-        if glob(self.spark, f"{self.path}/{label}-*/_SUCCESS"):
+        if glob(self.spark, self.path, f"{label}-*/_SUCCESS"):
             return
         folder = FreshFolder(self.spark, self.path, label)
         (
@@ -117,7 +117,7 @@ class LogTable(Table):
     @property
     def pattern(self) -> str:
         """The path under which another stream can follow the log."""
-        return f"{self.path}/commit=*"
+        return f"{literal(self.path)}/commit=*"
 
     def read_newest(self) -> DataFrame:
         """The rows that the newest commit added."""
@@ -221,4 +221,4 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 def _read(spark: SparkSession, path: str, folders: list[str], fmt: str = "parquet") -> DataFrame:
     if not folders:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.load(folders, fmt)
+    return read_folders(spark, folders, None, fmt)

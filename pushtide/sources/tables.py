@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pushtide.storage import is_file, literal
 
 FORMATS = ("parquet", "orc", "json", "text")
 
@@ -29,10 +32,15 @@ class LandedTable:
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds all tables."""
-        return self.read(spark, self.path_in(data_dir))
+        return self._open(spark.read, self.path_in(data_dir), "parquet")
 
     def read(self, spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
         """Read the table from a file, folder or glob pattern."""
+        if fmt in ("parquet", "orc"):
+            # Under an explicit schema, the columns that another table lacks would read as null.
+            stored = spark.read.load(path, fmt).columns
+            if missing := [c for c in StructType.fromDDL(self.schema).names if c not in stored]:
+                raise ValueError(f"{path} is not {self.name}: it lacks {', '.join(missing)}")
         return self._open(spark.read, path, fmt)
 
     def stream(
@@ -46,9 +54,11 @@ class LandedTable:
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a single file only if it is written as a pattern.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        return self._open(reader, f"{parent}{slash}{{{name}}}", fmt)
+        if is_file(spark, path):
+            # A file stream takes a single file only if it is written as a pattern.
+            parent, slash, name = path.rpartition("/")
+            path = f"{literal(parent)}{slash}{{{literal(name)}}}"
+        return self._open(reader, path, fmt)
 
     def _open(self, reader, path: str, fmt: str) -> DataFrame:
         if fmt == "text":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -19,19 +20,34 @@ def _hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
-    file_system, location = _hadoop_path(spark, pattern)
+def literal(path: str) -> str:
+    """The glob pattern that matches exactly `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names one existing file."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a Hadoop glob pattern, sorted."""
+    file_system, location = _hadoop_path(spark, f"{literal(folder)}/{pattern}")
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
 
 
 def read_folders(
-    spark: SparkSession, folders: Sequence[str], schema: StructType, fmt: str = "parquet", **options
+    spark: SparkSession,
+    folders: Sequence[str],
+    schema: StructType | None,
+    fmt: str = "parquet",
+    **options: str,
 ) -> DataFrame:
-    """The rows in the given folders; an empty table if there are no folders."""
+    """The rows in the given folders; an empty table of the schema if there are no folders."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.load(list(folders), fmt, schema, **options)
+    return spark.read.load([literal(folder) for folder in folders], fmt, schema, **options)
 
 
 class FreshFolder:
@@ -82,6 +98,6 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     folder = FreshFolder(spark, shared_folder(spark), "staged")
     try:
         rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield read_folders(spark, [folder.path], rows.schema)
     finally:
         folder.remove()

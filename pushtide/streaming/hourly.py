@@ -36,7 +36,7 @@ class HourlyLog:
 
     def read(self, schema: StructType, wanted: Callable[[int], bool], before: int) -> DataFrame:
         """What the batches before an id added to the wanted hours. No other hour is listed."""
-        hours = glob(self._spark, f"{self._path}/hour=*")
+        hours = glob(self._spark, self._path, "hour=*")
         folders = [hour for hour in hours if wanted(int(basename(hour).removeprefix("hour=")))]
         stamped = StructType(schema.fields[:]).add("batch_id", "long")
         rows = read_folders(self._spark, folders, stamped, basePath=self._path)

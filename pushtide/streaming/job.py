@@ -88,8 +88,8 @@ class StreamJob(ABC):
 
     def _check_same_run(self, checkpoint: str) -> None:
         """Batch ids mean something only to the output that was written with this checkpoint."""
-        written = glob(self.spark, f"{self.output}/*/commit=*")
-        if written and not glob(self.spark, f"{checkpoint}/offsets/[0-9]*"):
+        written = glob(self.spark, self.output, "*/commit=*")
+        if written and not glob(self.spark, checkpoint, "offsets/[0-9]*"):
             raise ValueError(f"{self.output} was not written with the checkpoint {checkpoint}")
-        if not written and glob(self.spark, f"{checkpoint}/commits/[0-9]*"):
+        if not written and glob(self.spark, checkpoint, "commits/[0-9]*"):
             raise ValueError(f"{self.output} lacks the batches that {checkpoint} has processed")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pushtide import cli
 from pushtide.sinks.tables import read_published
@@ -49,6 +50,16 @@ def test_a_query_takes_its_moment(spark, odd_dir, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path)).select("as_of").distinct()) == [(at(0),)]
 
 
+def test_mistaken_arguments_fail_instead_of_giving_zeros(pages, tmp_path):
+    output = f"--output {tmp_path}/output"
+    with pytest.raises(ValueError, match="is not repo_sightings"):
+        cli.main(f"batch report --sightings {pages} {output}".split())
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        cli.main(f"stream totals --input {pages}-x --checkpoint {tmp_path}/c {output}".split())
+    with pytest.raises(SystemExit):
+        cli.main(f"batch dashboard --pages {pages} {output} --languages Go Go".split())
+
+
 @pytest.mark.parametrize("kind, targets", [("batch", cli.BATCH_JOBS), ("stream", cli.STREAMS)])
 def test_every_parameter_is_an_option(kind, targets, capsys):
     parser = cli.build_parser()

@@ -49,6 +49,12 @@ def test_a_number_is_committed_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
+def test_a_table_may_lie_under_any_name(spark, tmp_path):
+    table = by_tens(spark, tmp_path / "out [x] {a,b} 100%")
+    table.write(rows(spark, (1, 1)))
+    assert rows_of(table.read()) == [(1, 1)]
+
+
 def test_only_the_touched_partitions_are_rewritten(spark, tmp_path):
     table = by_tens(spark, tmp_path)
     table.write(rows(spark, (1, 1), (11, 1), (12, 1), (21, 1), (22, 1)))
