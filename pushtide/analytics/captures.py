@@ -37,13 +37,12 @@ def collected_lines(decoded: DataFrame) -> DataFrame:
     """One feed line per good page, holding those of its items that no earlier item names."""
     firsts = first_by(named_items(decoded), ["full_name"], ITEM_ORDER)
     kept = firsts.groupBy("page_id").agg(records_by("item_no"))
-    good = decoded.where(is_good_page()).select("page_id", "lang").distinct()
+    good = decoded.where(is_good_page()).select("page_id", "fetched_at", "lang").distinct()
     lines = good.join(kept, "page_id", "left").withColumn(
         "records", F.coalesce("records", F.array())
     )
     return lines.select(
-        "page_id",
-        "lang",
+        *good.columns,
         F.size("records").cast("bigint").alias("kept"),
         F.concat_ws(",", "records.full_name").alias("kept_names"),
         feed_line("lang", "records").alias("line"),

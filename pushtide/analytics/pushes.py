@@ -97,23 +97,25 @@ def pushed_as_of(sightings: DataFrame, as_of: datetime | None = None) -> DataFra
     )
 
 
+def fill_ticks(pushed: DataFrame, span: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Push counts for each of the languages at every tick of a span, 0 where there are none."""
+    grid = every_tick(span).withColumn("lang", F.explode(F.lit(list(languages))))
+    return grid.join(pushed, ["tick", "lang"], "left").withColumn("pushed", or_zero("pushed"))
+
+
 def push_grid(sightings: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> DataFrame:
     """`pushed` for each of the languages at every tick of the table, empty ticks included."""
-    grid = every_tick(tick_span(sightings, "seen_at")).withColumn(
-        "lang", F.explode(F.lit(list(languages)))
-    )
     pushed = count_pushed(recent_pushes(sightings).where(F.col("lang").isin(*languages)))
-    return grid.join(pushed, ["tick", "lang"], "left").withColumn("pushed", or_zero("pushed"))
+    return fill_ticks(pushed, tick_span(sightings, "seen_at"), languages)
 
 
-def push_series(sightings: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> DataFrame:
-    """The line chart: one labelled point per tick, with the languages side by side."""
+def line_chart(grid: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> DataFrame:
+    """A grid of push counts as one labelled point per tick, with the languages side by side."""
     lines = [
         F.max(F.when(F.col("lang") == lang, F.col("pushed"))).alias(column_for(lang, "pushed"))
         for lang in languages
     ]
-    label = time_label("tick").alias("time_label")
-    return push_grid(sightings, languages).groupBy("tick", label).agg(*lines)
+    return grid.groupBy("tick", time_label("tick").alias("time_label")).agg(*lines)
 
 
 def push_spikes(

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, tick_of
+from pushtide.functions.clock import HOUR, MICROS, floor_time, micros_between, tick_of
 from pushtide.functions.numbers import or_zero, ratio, wide
 from pushtide.functions.text import words
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import sum_by, union_all
-from pushtide.operators.ordered import so_far
+from pushtide.operators.ordered import slice_widths, so_far
 from pushtide.operators.runs import runs
 
 SIGHTING_ORDER = ("seen_at", "sighting_id")
@@ -92,8 +92,10 @@ def listed_totals(sightings: DataFrame, languages: DataFrame) -> DataFrame:
 def change_history(sightings: DataFrame) -> DataFrame:
     """The versions of each repository's language and description, and when each was valid."""
     values = ["lang", "description"]
-    rows = named(sightings).select("full_name", *SIGHTING_ORDER, *values).distinct()
-    return runs(rows, "full_name", SIGHTING_ORDER, floor_time("seen_at", MINUTE), values).select(
+    rows = named(sightings).select("full_name", *SIGHTING_ORDER, *values)
+    sized = rows.distinct().join(slice_widths(rows, "full_name", "seen_at"), "full_name", "left")
+    slice_ = or_zero(F.floor(F.unix_micros("seen_at") / F.col("slice_micros")))
+    return runs(sized, "full_name", SIGHTING_ORDER, slice_, values).select(
         "full_name",
         F.col("run_no").alias("version_no"),
         *values,
@@ -132,6 +134,7 @@ def state_growth(sightings: DataFrame) -> DataFrame:
         firsts.select("hour_start", F.lit(1).alias("new_repos")),
         first_uses.select("hour_start", F.lit(1).alias("new_words")),
     )
+    # The running sums see one row per hour.
     history = so_far([], ["hour_start"])
     return sum_by(counts, "hour_start").withColumns(
         {

@@ -20,6 +20,7 @@ from pushtide.session import build_session
 from pushtide.sinks.tables import publish
 from pushtide.sources.tables import FEED, FORMATS, LANGUAGES, PAGES, POSTS, SIGHTINGS
 from pushtide.streaming.boards import BoardStream
+from pushtide.streaming.chart import PushChartStream
 from pushtide.streaming.collector import CollectorStream, PollGapStream
 from pushtide.streaming.dashboard import DashboardStream, LiveDashboard
 from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
@@ -58,6 +59,7 @@ STREAMS = {
     "collect": CollectorStream,
     "dashboard": DashboardStream,
     "live": LiveDashboard,
+    "chart": PushChartStream,
     "boards": BoardStream,
     "ingest": FeedIngestStream,
     "trusting-totals": TrustingTotalsStream,

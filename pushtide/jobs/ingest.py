@@ -7,31 +7,41 @@ from pyspark.sql import functions as F
 
 from pushtide.analytics.captures import collected_lines, merged_captures, packed_lines
 from pushtide.analytics.languages import with_bucket
+from pushtide.session import concurrently
 from pushtide.sinks.tables import publish
 from pushtide.sources.feed import ENTRY_KEY, decode_lines, good_records, rejected_entries
 from pushtide.sources.pages import decode_pages, is_good_page, rejected_pages, typed_items
-from pushtide.storage import checkpoint, staged
+from pushtide.storage import staged
 
 
 def collect_pages(pages: DataFrame, output: str) -> DataFrame:
     """Turn search responses into feed lines that hold only repositories not seen before.
 
-    Writes the text table `feed`, and the error and broken pages to `quarantine`.
+    Writes them as text to `feed` and with their times to `feed_lines`. Error and broken pages go
+    to `quarantine`.
     """
     with staged(decode_pages(pages, verbatim=True)) as decoded:
-        publish(rejected_pages(decoded).distinct(), f"{output}/quarantine")
-        return _export(collected_lines(decoded), output)
+        lines, _ = concurrently(
+            pages.sparkSession,
+            lambda: _export(collected_lines(decoded), "page_id", "fetched_at", output),
+            lambda: publish(rejected_pages(decoded).distinct(), f"{output}/quarantine"),
+        )
+    return lines.drop("fetched_at")
 
 
 def export_sightings(sightings: DataFrame, output: str) -> DataFrame:
-    """Export stored sightings to the text table `feed`, so that a stream can replay history."""
-    return _export(packed_lines(sightings), output)
+    """Export stored sightings as feed lines, so that a stream can replay history.
+
+    Writes them as text to `feed` and with their ticks to `feed_lines`.
+    """
+    return _export(packed_lines(sightings), "first_id", "tick", output)
 
 
-def _export(lines: DataFrame, output: str) -> DataFrame:
-    lines = checkpoint(lines)
-    publish(lines.select("line"), f"{output}/feed", "text")
-    return lines
+def _export(lines: DataFrame, line_id: str, received_at: str, output: str) -> DataFrame:
+    as_landed = lines.withColumns({"line_id": F.col(line_id), "received_at": F.col(received_at)})
+    stored = publish(as_landed, f"{output}/feed_lines")
+    publish(stored.select("line"), f"{output}/feed", "text")
+    return stored.select(*lines.columns)
 
 
 def load_page_items(pages: DataFrame, output: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pushtide.functions.clock import TICK, tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES
 from pushtide.functions.numbers import or_zero
 from pushtide.operators.ticks import every_tick, last_period, tick_span
+from pushtide.session import concurrently
 from pushtide.sinks.formats import dashboard_document, log_line, log_line_end, report_lines
 from pushtide.sinks.tables import LogTable, publish
 from pushtide.sources.pages import decode_pages, page_sightings, rejected_items, rejected_pages
@@ -30,9 +31,13 @@ def pages_to_dashboard(
     """
     with staged(decode_pages(pages)) as decoded:
         rejected = rejected_pages(decoded).unionByName(rejected_items(decoded))
-        publish(rejected.distinct(), f"{output}/quarantine")
         board = current_board(page_sightings(decoded), requests=(pages, "fetched_at"))
-        return publish(as_text(for_languages(board, languages)), f"{output}/dashboard")
+        stored, _ = concurrently(
+            pages.sparkSession,
+            lambda: publish(as_text(for_languages(board, languages)), f"{output}/dashboard"),
+            lambda: publish(rejected.distinct(), f"{output}/quarantine"),
+        )
+    return stored
 
 
 def show_results(board: DataFrame) -> DataFrame:

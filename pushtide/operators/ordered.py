@@ -13,7 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pushtide.functions.clock import micros_between
 from pushtide.operators.grouped import with_known
+from pushtide.operators.joins import lookup_side
+
+# A key is busy if it has more than BUSY_ROWS rows and more than one in BUSY_KEYS of all rows, which
+# fewer than BUSY_KEYS keys can.
+BUSY_ROWS = 250
+BUSY_KEYS = 100_000
+
+# A busy key gets a slice for every so many rows, up to as many as one task can put in order.
+ROWS_PER_SLICE = 100
+MAX_SLICES = 1_000_000
 
 
 def so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -22,6 +33,16 @@ def so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def slice_widths(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The busy keys, each with the `slice_micros` that suit its row count and time span."""
+    span = micros_between(F.min(time), F.max(time))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), span.alias("span"))
+    busy = F.col("rows") > max(BUSY_ROWS, rows.count() // BUSY_KEYS)
+    slices = F.least(F.col("rows") / ROWS_PER_SLICE, F.lit(MAX_SLICES))
+    width = (F.floor(F.col("span") / slices) + 1).alias("slice_micros")
+    return lookup_side(sizes.where(busy).select(key, width))
+
+
 def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],

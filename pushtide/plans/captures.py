@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pushtide.analytics import captures, pollers
 from pushtide.jobs import ingest
-from pushtide.plans.common_sql import FEED_RECORDS, PAGE_ITEMS
+from pushtide.plans.common_sql import FEED_RECORDS, NAMED, PAGE_ITEMS
+from pushtide.sources.feed import decode_lines, good_records
 from pushtide.sources.tables import FEED, PAGES, SIGHTINGS
 from pushtide.storage import scratch_folder
 
@@ -21,6 +22,25 @@ def envelope_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.export_sightings(SIGHTINGS.load(spark, data_dir), scratch_folder(spark, "export"))
 
 
+def envelope_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a replay of history delivers: the sightings packed and decoded again."""
+    packed = captures.packed_lines(SIGHTINGS.load(spark, data_dir))
+    lines = packed.selectExpr("first_id AS line_id", "tick AS received_at", "line")
+    return good_records(decode_lines(lines))
+
+
+ENVELOPE_ROUNDTRIP_SQL = f"""
+WITH {NAMED}
+SELECT first(sighting_id) OVER (PARTITION BY tick, lang, n // 50 ORDER BY n) AS line_id, lang,
+       n % 50 + 1 AS record_no, tick AS received_at, full_name,
+       date_trunc('second', pushed_at) AS pushed_at, stargazers_count, description
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY tick, lang ORDER BY seen_at, sighting_id) - 1 AS n
+    FROM named
+)
+"""
+
+
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all search responses as a typed table."""
     return ingest.load_page_items(PAGES.load(spark, data_dir), scratch_folder(spark, "items"))

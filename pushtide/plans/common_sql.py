@@ -39,6 +39,14 @@ pushed AS (
     FROM named WHERE pushed_at BETWEEN tick AND tick + INTERVAL 60 SECOND GROUP BY ALL
 )"""
 
+# Needs PUSHED and ticks().
+LINE_CHART = """
+SELECT tick, strftime(tick, '%H:%M:%S') AS time_label,
+       coalesce(max(pushed) FILTER (lang = 'Python'), 0) AS python_pushed,
+       coalesce(max(pushed) FILTER (lang = 'Java'), 0) AS java_pushed,
+       coalesce(max(pushed) FILTER (lang = 'Go'), 0) AS go_pushed
+FROM ticks LEFT JOIN pushed USING (tick) GROUP BY tick"""
+
 
 def ticks(table: str = "repo_sightings", time: str = "seen_at") -> str:
     """Every clock minute of a table."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pushtide.analytics import pushes
 from pushtide.jobs.history import roll_up_activity
-from pushtide.plans.common_sql import FIRSTS, NAMED, PUSHED, ticks
+from pushtide.plans.common_sql import FIRSTS, LINE_CHART, NAMED, PUSHED, ticks
 from pushtide.sources.tables import SIGHTINGS
 from pushtide.storage import scratch_folder
 
@@ -59,16 +59,12 @@ GROUP BY lang, as_of
 
 def push_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart: one point per tick with the tracked languages' pushes side by side."""
-    return pushes.push_series(SIGHTINGS.load(spark, data_dir))
+    return pushes.line_chart(pushes.push_grid(SIGHTINGS.load(spark, data_dir)))
 
 
 PUSH_SERIES_SQL = f"""
 WITH {NAMED}, {PUSHED}, {ticks()}
-SELECT tick, strftime(tick, '%H:%M:%S') AS time_label,
-       coalesce(max(pushed) FILTER (lang = 'Python'), 0) AS python_pushed,
-       coalesce(max(pushed) FILTER (lang = 'Java'), 0) AS java_pushed,
-       coalesce(max(pushed) FILTER (lang = 'Go'), 0) AS go_pushed
-FROM ticks LEFT JOIN pushed USING (tick) GROUP BY tick
+{LINE_CHART}
 """
 
 

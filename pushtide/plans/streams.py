@@ -10,15 +10,19 @@ from pushtide.plans.common_sql import (
     FEED_RECORDS,
     FIRSTS,
     LEADERS,
+    LINE_CHART,
     NAMED,
     PAGE_ITEMS,
+    PUSHED,
     TOKENS,
     USABLE_POSTS,
     board,
     posted,
+    ticks,
 )
 from pushtide.storage import scratch_folder
 from pushtide.streaming.boards import BoardStream
+from pushtide.streaming.chart import PushChartStream
 from pushtide.streaming.collector import CollectorStream, PollGapStream
 from pushtide.streaming.dashboard import DashboardStream, LiveDashboard
 from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
@@ -52,14 +56,15 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_result(DashboardStream, spark, data_dir)
 
 
-STREAM_DASHBOARD_SQL = f"""
-WITH {FEED_RECORDS},
+_FEED_SIGHTINGS = f"""{FEED_RECORDS},
 repo_sightings AS (
     SELECT * REPLACE ({_ROUTED}), received_at AS seen_at,
            [line_id, array_no, record_no] AS sighting_id
     FROM records WHERE fault IS NULL
-),
-{board("feed_lines", "received_at")}
+)"""
+
+STREAM_DASHBOARD_SQL = f"""
+WITH {_FEED_SIGHTINGS}, {board("feed_lines", "received_at")}
 SELECT * FROM board WHERE top_words IS NOT NULL
 """
 
@@ -72,6 +77,17 @@ def stream_live_console(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LIVE_CONSOLE_SQL = STREAM_DASHBOARD_SQL
 
 
+def stream_push_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line chart kept live from the feed: the tracked languages' pushes in every tick."""
+    return _final_result(PushChartStream, spark, data_dir)
+
+
+STREAM_PUSH_CHART_SQL = f"""
+WITH {_FEED_SIGHTINGS}, {NAMED}, {PUSHED}, {ticks("pushed WHERE lang <> 'other'", "tick")}
+{LINE_CHART}
+"""
+
+
 def stream_collect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository of the search pages, forwarded once."""
     return _final_result(CollectorStream, spark, data_dir)

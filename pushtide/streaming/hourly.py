@@ -32,7 +32,7 @@ class HourlyLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows that have an `hour` number."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        stamped.hint("rebalance", "hour").write.parquet(self._path, "append", partitionBy="hour")
+        stamped.write.parquet(self._path, "append", partitionBy="hour")
 
     def read(self, schema: StructType, wanted: Callable[[int], bool], before: int) -> DataFrame:
         """What the batches before an id added to the wanted hours. No other hour is listed."""

@@ -130,7 +130,7 @@ class ActivityStream(StreamJob):
             new = checkpoint(new.where(F.col("mask") != 0))
         concurrently(
             self.spark,
-            lambda: self._members.append(new, batch_id),
+            lambda: self._members.append(new.hint("rebalance", "hour"), batch_id),
             lambda: self.windows.merge(checkpoint(_window_counts(new)), _add_up_windows, batch_id),
         )
 

@@ -44,6 +44,15 @@ def test_the_collected_text_feeds_the_dashboard_stream(pages, tmp_path, capsys):
     assert "|other|2    |0     |3.0      |(gem,2)  |" in capsys.readouterr().out
 
 
+def test_collected_lines_replay_with_their_own_times(pages, tmp_path, capsys):
+    cli.main(f"batch collect --pages {pages} --output {tmp_path}/collected".split())
+    cli.main(
+        f"stream chart --input {tmp_path}/collected/feed_lines/commit=* --languages Ruby --once "
+        f"--output {tmp_path}/chart --checkpoint {tmp_path}/progress --show 5".split()
+    )
+    assert "|09:00:00  |2          |" in capsys.readouterr().out
+
+
 def test_a_query_takes_its_moment(spark, odd_dir, tmp_path):
     moment = "2022-03-14T11:00+02:00"
     cli.main(f"query pushed_asof --data-dir {odd_dir} --as-of {moment} --output {tmp_path}".split())

@@ -17,6 +17,7 @@ from pushtide.plans.common_sql import NAMED, PAGE_ITEMS, USABLE_POSTS
 from pushtide.sinks.tables import Table, read_published
 from pushtide.sources.tables import PAGES, SIGHTINGS
 from pushtide.streaming.boards import BoardStream
+from pushtide.streaming.chart import PushChartStream
 from pushtide.streaming.collector import CollectorStream, PollGapStream
 from pushtide.streaming.dashboard import DashboardStream, LiveDashboard
 from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
@@ -73,6 +74,7 @@ IN_ORDER = {SIGHTINGS: lambda row: (row[1], row[0]), PAGES: lambda row: (row[2],
         (TotalsStream, "stream_total_repos", False),
         (TopWordsStream, "stream_top10", False),
         (TrustingTotalsStream, "stream_feed_totals_compat", False),
+        (PushChartStream, "stream_push_chart", False),
         (ActivityStream, "stream_active_sliding", False),
         (PushSessionStream, "stream_push_sessions", False),
         (PollGapStream, "stream_poll_gaps", True),
