@@ -18,7 +18,7 @@ from pushtide.storage import checkpoint
 def with_bucket(rows: DataFrame, languages: DataFrame) -> DataFrame:
     """Add `lang_bucket`: the language if the language list tracks it, else 'other'."""
     bucket = F.when(F.col("tracked"), F.col("lang")).otherwise(OTHER).alias("lang_bucket")
-    return rows.join(languages, "lang", "left").select(*rows.columns, bucket)
+    return rows.join(lookup_side(languages), "lang", "left").select(*rows.columns, bucket)
 
 
 def hourly_shares(sightings: DataFrame) -> DataFrame:

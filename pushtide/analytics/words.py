@@ -16,8 +16,10 @@ from pushtide.functions.numbers import or_zero, wide
 from pushtide.functions.text import distinct_words, has_words, keywords, neighbour_pairs, words
 from pushtide.operators.centrality import centrality
 from pushtide.operators.itemsets import frequent_sets
+from pushtide.operators.joins import lookup_side
 from pushtide.operators.ranking import top_k
 from pushtide.operators.ticks import first_period
+from pushtide.storage import checkpoint
 
 TOP_WORDS = 10
 
@@ -31,6 +33,19 @@ def _each(rows: DataFrame, word_list: Column) -> DataFrame:
     return rows.withColumn("word", F.explode(word_list))
 
 
+def _each_and_whole(rows: DataFrame) -> DataFrame:
+    """A row per distinct word, and one with a null word, whose group is the whole language."""
+    return _each(rows, F.array_append(F.coalesce(distinct_words(), F.array()), F.lit(None)))
+
+
+def _beside_whole(groups: DataFrame, **wholes: str) -> DataFrame:
+    """Each word's row with columns of its language's null word, as in `lang_size="repos"`."""
+    groups = checkpoint(groups)
+    renamed = [F.col(column).alias(name) for name, column in wholes.items()]
+    languages = groups.where(F.col("word").isNull()).select("lang", *renamed)
+    return groups.where(F.col("word").isNotNull()).join(lookup_side(languages), "lang")
+
+
 def tokens(firsts: DataFrame) -> DataFrame:
     """One row per occurrence of a word, with its position from 1."""
     placed = firsts.select("full_name", "lang", F.posexplode(words()).alias("position", "word"))
@@ -74,19 +89,15 @@ def distinctive_words(firsts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     With p the share of the language's described repositories that hold a word and q the share of
     all described repositories, the score is p * ln(p / q).
     """
-    # Each described repository also holds a null word, whose counts are the two totals.
-    held = _each(firsts, F.when(has_words(), F.array_append(distinct_words(), F.lit(None))))
     counts = (
-        held.groupBy("lang", "word")
+        _each_and_whole(firsts.where(has_words()))
+        .groupBy("lang", "word")
         .agg(F.count("*").alias("repos"))
         .withColumn("everywhere", F.sum("repos").over(Window.partitionBy("word")))
     )
-    totals = counts.where(F.col("word").isNull()).select(
-        "lang", F.col("repos").alias("lang_size"), F.col("everywhere").alias("size")
-    )
     p, q = F.col("repos") / F.col("lang_size"), F.col("everywhere") / F.col("size")
     scored = (
-        counts.join(totals, "lang")
+        _beside_whole(counts, lang_size="repos", size="everywhere")
         .where(wide("repos") * F.col("size") > wide("everywhere") * F.col("lang_size"))
         .select("lang", "word", "repos", (p * F.ln(p / q)).alias("score"))
     )
@@ -144,11 +155,7 @@ def frequent_word_sets(firsts: DataFrame, min_repos: int = 5, min_percent: int =
 
 def word_star_means(sightings: DataFrame, min_repos: int = 10) -> DataFrame:
     """The mean stars of the repositories that use a word, beside their language's mean."""
-    firsts = starred_firsts(sightings, "description")
-    per_word = language_totals(_each(firsts, distinct_words()), F.col("word"))
-    per_language = language_totals(firsts).select("lang", mean_stars().alias("lang_avg_stars"))
-    return (
-        per_word.where(F.col("repos") >= min_repos)
-        .select("lang", "word", "repos", mean_stars())
-        .join(per_language, "lang")
-    )
+    held = _each_and_whole(starred_firsts(sightings, "description"))
+    common = language_totals(held, F.col("word")).where(F.col("repos") >= min_repos)
+    means = common.select("lang", "word", "repos", mean_stars())
+    return _beside_whole(means, lang_avg_stars="avg_stars")

@@ -2,7 +2,7 @@
 
 The scores solve `score(a) = 0.15 + 0.85 * sum(score(b) * weight(a, b) / strength(b))` over the
 neighbours b of a, where a node's strength is the sum of its weights. An undirected graph has real
-eigenvalues, so Chebyshev extrapolation applies; it needs a third of the steps of plain iteration.
+eigenvalues, so Chebyshev extrapolation applies; it cuts the error by 44% a step instead of 15%.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.operators.grouped import with_group_values
-from pushtide.operators.joins import fits_broadcast
+from pushtide.operators.joins import fits_broadcast, lookup_side
 from pushtide.storage import checkpoint
 
 DAMPING = 0.85
@@ -61,7 +61,7 @@ def _first_guess(nodes: DataFrame, graph: str) -> DataFrame:
     """Scores in an undirected graph roughly follow the strengths, and average 1."""
     means = nodes.groupBy(graph).agg(F.avg("strength").alias("mean"))
     guess = 1 - DAMPING + DAMPING * F.col("strength") / F.col("mean")
-    return nodes.join(means, graph).withColumns(
+    return nodes.join(lookup_side(means), graph).withColumns(
         {"guess": guess, "last_guess": guess, "steps": F.lit(0)}
     )
 
@@ -125,9 +125,9 @@ def _is_within(scores: DataFrame, graph: str, tolerance: float) -> bool:
     residual below `slack` times the two together leaves an error below `slack * (truth + guess)`.
     """
     slack = tolerance / (2 + tolerance)
+    residual = F.abs(F.col("score") - F.col("last_guess")) / (slack * (1 - DAMPING))
     scales = scores.groupBy(graph).agg(
-        F.min(F.col("last_guess") / F.col("strength")).alias("scale")
+        F.max((residual - 1) / F.col("strength")).alias("needed"),
+        F.min(F.col("last_guess") / F.col("strength")).alias("allowed"),
     )
-    allowed = slack * (1 - DAMPING) * (1 + F.greatest("scale", F.lit(0.0)) * F.col("strength"))
-    residual = F.abs(F.col("score") - F.col("last_guess"))
-    return scores.join(scales, graph).where(residual > allowed).isEmpty()
+    return scales.where(F.col("needed") > F.greatest("allowed", F.lit(0.0))).isEmpty()

@@ -34,11 +34,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least node around it."""
     around = with_group_values(_both_ways(edges), ["centre"], "other", least=(F.min, "other"))
-    return (
-        around.where(F.col("other") > F.col("centre"))
-        .select(F.col("other").alias("node"), F.least("centre", "least").alias("root"))
-        .distinct()
-    )
+    greater = around.where(F.col("other") > F.col("centre"))
+    return greater.select(F.col("other").alias("node"), F.least("centre", "least").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

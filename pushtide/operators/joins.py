@@ -1,4 +1,9 @@
-"""Broadcasts that rest on a measured size instead of the optimizer's guess."""
+"""Broadcasts that rest on a measured size.
+
+Left to itself, Spark guesses sizes from those of the input, and at run time it declines to
+broadcast a side that fills few shuffle partitions. A table with a row per language is such a side,
+and joining it by a shuffle would send each language to one task.
+"""
 
 from __future__ import annotations
 

@@ -14,8 +14,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import MICROS, floor_time, plus_seconds
-from pushtide.operators.dedup import first_by
+from pushtide.functions.clock import MICROS, floor_time
+from pushtide.operators.dedup import first_by, last_by
 from pushtide.operators.grouped import union_all
 from pushtide.storage import checkpoint
 
@@ -37,10 +37,13 @@ def throttle(
     for periods in batched(sorted(start for (start,) in starts), PERIODS_AT_ONCE):
         start, end = (F.timestamp_seconds(F.lit(s)) for s in (periods[0], periods[-1] + seconds))
         stretch = rows.where((F.col(time) >= start) & (F.col(time) < end))
-        waits = passed.groupBy(key).agg(plus_seconds(F.max(time), seconds).alias("_due"))
-        instants = first_by(stretch, [key, time], [tie_breaker]).join(waits, key, "left")
-        due = instants.where(F.col("_due").isNull() | (F.col(time) >= F.col("_due")))
-        passed = checkpoint(_throttle(due.select(*rows.columns), key, time, seconds))
+        # A key's last pass goes in as its first row, and so suppresses what follows too soon.
+        both = union_all(
+            last_by(passed, [key], order).withColumn("_new", F.lit(False)),
+            stretch.withColumn("_new", F.lit(True)),
+        )
+        instants = first_by(both, [key, time], ["_new", tie_breaker])
+        passed = checkpoint(_throttle(instants, key, time, seconds).where("_new").drop("_new"))
         results.append(passed)
     return union_all(*results)
 

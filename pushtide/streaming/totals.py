@@ -14,6 +14,7 @@ from pushtide.analytics.repos import SIGHTING_ORDER, in_order, language_totals,
 from pushtide.analytics.words import top_words, vocabulary
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import sum_by
+from pushtide.operators.joins import lookup_side
 from pushtide.session import concurrently
 from pushtide.sinks.tables import SnapshotTable
 from pushtide.sources.tables import SIGHTINGS
@@ -69,7 +70,8 @@ class RunningFigures:
         if since is None:
             return added
         logged = self._counted.read(counted.schema, lambda hour: hour >= since, before=batch_id)
-        displaced = first_by(logged.join(late, "full_name", "semi"), ["full_name"], SIGHTING_ORDER)
+        earlier = logged.join(lookup_side(late.select("full_name")), "full_name", "semi")
+        displaced = first_by(earlier, ["full_name"], SIGHTING_ORDER)
         return added.unionByName(checkpoint(displaced).withColumn("sign", F.lit(-1)))
 
     def add_totals(self, changes: DataFrame, batch_id: int) -> DataFrame:

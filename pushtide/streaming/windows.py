@@ -124,6 +124,7 @@ class ActivityStream(StreamJob):
         with staged(_window_masks(sightings), self.spark) as masks:
             hours = {row.hour for row in masks.select("hour").distinct().collect()}
             logged = self._members.read(masks.schema, lambda hour: hour in hours, before=batch_id)
+            logged = logged.join(masks, _MEMBER, "semi")
             known = logged.groupBy(*_MEMBER).agg(F.bit_or("mask").alias("known"))
             compared = masks.join(known, _MEMBER, "left")
             new = compared.select(*_MEMBER, bits_without("mask", "known").alias("mask"))

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pushtide.analytics.repos import SIGHTING_ORDER
+from pushtide.analytics.words import word_star_means
+from pushtide.operators.throttle import throttle
 from pushtide.plans.catalog import QUERIES
 from pushtide.sources import feed, pages
-from pushtide.sources.tables import FEED, PAGES, POSTS, SIGHTINGS
+from pushtide.sources.tables import FEED, LANGUAGES, PAGES, POSTS, SIGHTINGS
+from tests.helpers import frame
 
 ROWS = 30_000
 TASKS = 16
@@ -63,20 +68,40 @@ def hot_dir(spark, tmp_path_factory) -> str:
     return folder
 
 
-def stages_so_far(spark) -> int:
-    return spark.sparkContext._jsc.sc().dagScheduler().nextStageId()
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory) -> str:
+    """Sightings of many repositories with one owner, language and instant, and a word in common."""
+    folder = str(tmp_path_factory.mktemp("crowded"))
+    spark.range(0, ROWS, 1, 4).selectExpr(
+        "id * 100 AS sighting_id",
+        "timestamp_seconds(0) AS seen_at",
+        "'Go' AS lang",
+        "'bot/' || id AS full_name",
+        "timestamp_seconds(-id) AS pushed_at",
+        "id AS stargazers_count",
+        "'hub ' || translate(id, '0123456789', 'abcdefghij') AS description",
+    ).write.parquet(SIGHTINGS.path_in(folder))
+    frame(spark, LANGUAGES.schema, [("Go", True)]).write.parquet(LANGUAGES.path_in(folder))
+    return folder
 
 
-def shuffle_reads(spark, first_stage: int) -> list[int]:
-    """The rows that each task since a stage read from a shuffle."""
+def assert_spread(spark, build: Callable[[SparkSession], DataFrame]) -> None:
+    """No task reads a large part of the rows, even without Spark's own remedies for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", TASKS)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    build(session).write.format("noop").mode("append").save()
     context.listenerBus().waitUntilEmpty()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    return [
+    reads = [
         task.taskMetrics().get().shuffleReadMetrics().recordsRead()
-        for stage in range(first_stage, stages_so_far(spark))
+        for stage in range(first_stage, context.dagScheduler().nextStageId())
         for task in as_list(context.statusStore().taskList(stage, 0, 1000))
     ]
+    assert 0 < max(reads) < ROWS / 4
 
 
 @pytest.mark.parametrize(
@@ -98,9 +123,36 @@ def shuffle_reads(spark, first_stage: int) -> list[int]:
     ],
 )
 def test_no_task_receives_a_hot_key(spark, hot_dir, name):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", TASKS)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    first_stage = stages_so_far(spark)
-    QUERIES[name](session, hot_dir).write.format("noop").mode("append").save()
-    assert 0 < max(shuffle_reads(spark, first_stage)) < ROWS / 4
+    assert_spread(spark, lambda session: QUERIES[name](session, hot_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_history",
+        "distinctive_words",
+        "keyword_rank",
+        "language_route",
+        "envelope_pack",
+        "collection_lag",
+        "owner_leaderboard",
+        "stream_active_sliding",
+    ],
+)
+def test_no_task_receives_a_whole_language(spark, crowded_dir, monkeypatch, name):
+    # The whole table is smaller than one part of a real hub.
+    monkeypatch.setattr("pushtide.operators.centrality.EDGES_PER_PART", ROWS // 60)
+    assert_spread(spark, lambda session: QUERIES[name](session, crowded_dir))
+
+
+def test_no_task_receives_the_star_means_of_a_whole_language(spark, crowded_dir):
+    assert_spread(spark, lambda session: word_star_means(SIGHTINGS.load(session, crowded_dir), 1))
+
+
+def test_a_hot_key_is_also_spread_when_it_has_passed_before(spark, hot_dir):
+    def later_batch(session):
+        rows = SIGHTINGS.load(session, hot_dir)
+        passed = rows.where("sighting_id = 0").distinct()
+        return throttle(rows, "full_name", SIGHTING_ORDER, 3600, passed)
+
+    assert_spread(spark, later_batch)
