@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pushtide.analytics.repos import in_order, named, starred
 from pushtide.functions.numbers import bits_without, single_bit
 from pushtide.operators.grouped import union_all
-from pushtide.sinks.tables import PartitionedTable, SnapshotTable, by_hash
+from pushtide.session import concurrently
+from pushtide.sinks.tables import HASH_BUCKETS, PartitionedTable, SnapshotTable, by_hash
 from pushtide.storage import checkpoint
 
 _ORDER = "seen_at:timestamp,sighting_id:bigint"
@@ -25,10 +26,14 @@ _SCHEMA = (
 
 
 class Registry:
-    """The tables `registry` and `loaded_ids` under an output folder."""
+    """The tables `registry` and `loaded_ids` under an output folder.
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._repos = PartitionedTable(spark, f"{output}/registry", _SCHEMA, by_hash("full_name"))
+    A load rewrites the hash `buckets` that its names fall into. Their number must never change.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, buckets: int = HASH_BUCKETS):
+        by_name = by_hash("full_name", buckets)
+        self._repos = PartitionedTable(spark, f"{output}/registry", _SCHEMA, by_name)
         self._ids = SnapshotTable(spark, f"{output}/loaded_ids", "block bigint, bits bigint")
 
     def load(self, increment: DataFrame) -> None:
@@ -38,25 +43,14 @@ class Registry:
         # so a load that dies in between leaves no trace.
         loaded = self._ids.read(before=self._repos.next_number())
         number = self._ids.next_number()
-        ids = checkpoint(
-            increment.groupBy("full_name", F.shiftright("sighting_id", 6).alias("block")).agg(
-                F.bit_or(single_bit(F.col("sighting_id"))).alias("new_bits")
-            )
-        )
-        all_ids = loaded.union(ids.select("block", "new_bits"))
-        self._ids.write(all_ids.groupBy("block").agg(F.bit_or("bits").alias("bits")), number)
-
-        unseen = F.bit_count(bits_without("new_bits", "bits"))
-        compared = ids.join(loaded, "block", "left")
-        counts = compared.groupBy("full_name").agg(F.sum(unseen).alias("sightings"))
-        values = increment.select(
-            "full_name",
-            in_order("lang").alias("first"),
-            in_order("lang", "description").alias("last"),
-            starred().alias("starred"),
-            F.col("pushed_at").alias("last_pushed_at"),
+        ids = checkpoint(_id_bitmaps(increment))
+        all_ids = loaded.union(ids.select("block", "new_bits")).groupBy("block")
+        changes, _ = concurrently(
+            increment.sparkSession,
+            lambda: checkpoint(_combine(union_all(_values(increment), _counts(ids, loaded)))),
+            lambda: self._ids.write(all_ids.agg(F.bit_or("bits").alias("bits")), number),
         )
-        self._repos.merge(checkpoint(_combine(union_all(values, counts))), _combine, number)
+        self._repos.merge(changes, _combine, number)
 
     def read(self) -> DataFrame:
         """The current row of every repository."""
@@ -73,6 +67,29 @@ class Registry:
         )
 
 
+def _id_bitmaps(sightings: DataFrame) -> DataFrame:
+    """Each repository's sighting ids as `new_bits` in blocks of 64."""
+    blocks = sightings.groupBy("full_name", F.shiftright("sighting_id", 6).alias("block"))
+    return blocks.agg(F.bit_or(single_bit(F.col("sighting_id"))).alias("new_bits"))
+
+
+def _counts(ids: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each repository's number of `sightings` that were not loaded before."""
+    unseen = F.sum(F.bit_count(bits_without("new_bits", "bits"))).alias("sightings")
+    return ids.join(loaded, "block", "left").groupBy("full_name").agg(unseen)
+
+
+def _values(sightings: DataFrame) -> DataFrame:
+    """Each sighting as the registry row that it would make on its own, without the count."""
+    return sightings.select(
+        "full_name",
+        in_order("lang").alias("first"),
+        in_order("lang", "description").alias("last"),
+        starred().alias("starred"),
+        F.col("pushed_at").alias("last_pushed_at"),
+    )
+
+
 def _combine(rows: DataFrame) -> DataFrame:
     return rows.groupBy("full_name").agg(
         F.min("first").alias("first"),

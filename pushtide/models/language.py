@@ -42,7 +42,10 @@ def label(model: PipelineModel, repos: DataFrame) -> DataFrame:
 def train_and_check(
     sightings: DataFrame, output: str, languages: Sequence[str] = TRACKED_LANGUAGES
 ) -> DataFrame:
-    """Learn languages from descriptions, save the model and label the held-out repositories."""
+    """Learn languages from descriptions, save the model and label the held-out repositories.
+
+    `output` becomes the model's folder and must not exist yet.
+    """
     described = first_descriptions(sightings).where(F.col("lang").isin(*languages) & has_words())
     training, held_out = hold_out(described)
     model = train(training, languages)

@@ -46,7 +46,10 @@ def score(model: PipelineModel, repos: DataFrame) -> DataFrame:
 
 
 def train_and_check(sightings: DataFrame, output: str) -> DataFrame:
-    """Learn what stars to expect, save the model and score the held-out repositories."""
+    """Learn what stars to expect, save the model and score the held-out repositories.
+
+    `output` becomes the model's folder and must not exist yet.
+    """
     counted = starred_firsts(sightings, "description").where(F.col("stargazers_count") >= 0)
     training, held_out = hold_out(counted)
     model = train(training)

@@ -1,4 +1,7 @@
-"""Queries that run a streaming job over all that has landed and return its final result."""
+"""Queries that run a streaming job over all that has landed and return its final result.
+
+All files are taken as one batch, so the result does not depend on the order in which they lie.
+"""
 
 from __future__ import annotations
 

@@ -24,6 +24,8 @@ from pushtide.storage import FreshFolder, glob, literal, read_folders
 # How many of a table's latest states stay readable, for replays and for readers in mid-scan.
 KEPT_STATES = 10
 
+HASH_BUCKETS = 8
+
 
 def _complete_commits(spark: SparkSession, path: str) -> list[str]:
     return [dirname(marker) for marker in glob(spark, path, "commit=*/_SUCCESS")]
@@ -195,7 +197,7 @@ def by_day(time: str) -> tuple[str, Column]:
     return "day", utc_date(time)
 
 
-def by_hash(key: str, buckets: int = 8) -> tuple[str, Column]:
+def by_hash(key: str, buckets: int = HASH_BUCKETS) -> tuple[str, Column]:
     """Partitions by the hash of a key. The number of buckets is fixed for a table's life."""
     return "bucket", F.pmod(F.xxhash64(key), F.lit(buckets))
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from pushtide.session import build_session
+from tests.helpers import data_folder
 from tests.odd_tables import odd_rows, write_tables
 
 
@@ -33,3 +34,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["odd", "sf0.01"])
+def folder(request, odd_dir) -> str:
+    """The odd tables, and a captured day."""
+    return odd_dir if request.param == "odd" else data_folder(request.param)

@@ -1,3 +1,5 @@
+"""The command line. The pages here, the damaged ones included, are made up for the tests."""
+
 from __future__ import annotations
 
 import inspect

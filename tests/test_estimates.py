@@ -21,11 +21,6 @@ from tests.helpers import assert_same, at, data_folder, frame, rows_of, run_sql,
 HELD_OUT = "minute(seen_at) % 5 = 0"
 
 
-@pytest.fixture(params=["odd", "sf0.01"])
-def folder(request, odd_dir) -> str:
-    return odd_dir if request.param == "odd" else data_folder(request.param)
-
-
 def exact(sql, folder):
     return rows_of(run_sql(f"WITH {FIRSTS}, {NAMED}, {TOKENS} {sql}", folder))
 
@@ -126,6 +121,25 @@ def test_words_are_ranked_by_their_neighbours(spark):
     assert [row[3] for row in result] == pytest.approx([*leaves, hub], rel=0.01)
 
 
+def test_word_ranks_match_plain_iteration(spark, folder):
+    arcs = exact(
+        """SELECT a.lang, a.word, b.word, count(*) FROM tokens a JOIN tokens b USING (full_name)
+           WHERE abs(a.word_no - b.word_no) = 1 AND a.word <> b.word GROUP BY ALL""",
+        folder,
+    )
+    neighbours = Counter(arc[:2] for arc in arcs)
+    number = {node: n for n, node in enumerate(neighbours)}
+    source, target, weight = np.array(
+        [(number[lang, a], number[lang, b], n) for lang, a, b, n in arcs]
+    ).T
+    share, truth = weight / np.bincount(source, weight)[source], np.ones(len(number))
+    for _ in range(150):
+        truth = 0.15 + 0.85 * np.bincount(target, truth[source] * share)
+    result = rows_of(keyword_rank(first_descriptions(SIGHTINGS.load(spark, folder))))
+    assert [row[:3] for row in result] == [(*node, n) for node, n in neighbours.items()]
+    np.testing.assert_allclose([row[3] for row in result], truth, rtol=0.01)
+
+
 def test_languages_are_learned_and_the_saved_model_labels_alike(spark, folder, tmp_path):
     sightings, model = SIGHTINGS.load(spark, folder), str(tmp_path / "model")
     result = language.train_and_check(sightings, model)

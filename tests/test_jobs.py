@@ -106,21 +106,21 @@ def test_the_rounded_mean_drifts(spark):
     assert (result[0], result[1], result[-1]) == ((3, 0.3, 1 / 3), (4, 0.2, 0.25), (100, 0.2, 0.01))
 
 
-def test_the_rounded_mean_matches_a_plain_loop(odd_dir, sightings):
+def test_the_rounded_mean_matches_a_plain_loop(spark, folder):
     sql = f"""
         WITH {FIRSTS}
         SELECT lang, date_trunc('minute', seen_at), list(stargazers_count)
         FROM firsts WHERE stargazers_count IS NOT NULL GROUP BY ALL ORDER BY 1, 2
     """
     expected = []
-    for lang, ticks in groupby(tuples(run_sql(sql, odd_dir)), lambda row: row[0]):
+    for lang, ticks in groupby(tuples(run_sql(sql, folder)), lambda row: row[0]):
         mean, earlier = None, []
         for _, tick, stars in ticks:
             n, c, m = len(earlier), len(stars), round(sum(stars) / len(stars), 1)
             mean = round((round(mean * n, 1) + round(m * c, 1)) / (n + c), 1) if n else m
             earlier += stars
             expected.append((lang, tick, n + c, mean, sum(earlier) / (n + c)))
-    assert rows_of(rounded_running_mean(sightings)) == expected
+    assert rows_of(rounded_running_mean(SIGHTINGS.load(spark, folder))) == expected
 
 
 def test_the_minute_up_to_a_moment_includes_both_ends(spark):
