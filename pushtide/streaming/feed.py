@@ -20,14 +20,9 @@ from pushtide.streaming.arrivals import new_rows
 from pushtide.streaming.job import StreamJob
 
 
-def _lines_and_new_ids(lines: DataFrame, max_delay: int | None) -> dict[str, DataFrame]:
-    """Only the ids pass through the state store; the text goes around it."""
-    ids = lines.select("line_id", "received_at")
-    return {"lines": lines, "new_ids": new_rows(ids, "received_at", max_delay)}
-
-
-def _new_entries(lines: DataFrame, new_ids: DataFrame) -> DataFrame:
-    return feed.decode_lines(lines.dropDuplicates(["line_id"]).join(new_ids, "line_id", "semi"))
+def _new_ids(lines: DataFrame, max_delay: int | None) -> DataFrame:
+    """The ids of lines not delivered before. Only they pass through the state store, not text."""
+    return new_rows(lines.select("line_id", "received_at"), "received_at", max_delay)
 
 
 class FeedIngestStream(StreamJob):
@@ -49,10 +44,11 @@ class FeedIngestStream(StreamJob):
         )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return _lines_and_new_ids(rows, self.max_delay)
+        return {"lines": rows, "new_ids": _new_ids(rows, self.max_delay)}
 
     def commit(self, batch_id: int, lines: DataFrame, new_ids: DataFrame) -> None:
-        with staged(_new_entries(lines, new_ids)) as entries:
+        new_lines = lines.dropDuplicates(["line_id"]).join(new_ids, "line_id", "semi")
+        with staged(feed.decode_lines(new_lines)) as entries:
             bad_line = F.col("reason") == "bad_line"
             counts = entries.groupBy(tick_of("received_at").alias("tick")).agg(
                 F.count_if(feed.opens_line()).alias("line_count"),
@@ -98,15 +94,19 @@ class TrustingTotalsStream(StreamJob):
         )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return _lines_and_new_ids(rows, self.max_delay)
+        in_arrays = feed.decode_lines(rows).where(F.col("lang").isNotNull())
+        return {
+            "entries": in_arrays.drop("full_name", "description", "line"),
+            "new_ids": _new_ids(rows, self.max_delay),
+        }
 
-    def commit(self, batch_id: int, lines: DataFrame, new_ids: DataFrame) -> None:
+    def commit(self, batch_id: int, entries: DataFrame, new_ids: DataFrame) -> None:
         good = feed.is_good_record()
         stars = F.when(good, F.col("stargazers_count"))
         recent = good & (F.col("pushed_at") >= tick_of("received_at"))
         added = (
-            _new_entries(lines, new_ids)
-            .where(F.col("lang").isNotNull())
+            entries.distinct()
+            .join(new_ids, "line_id", "semi")
             .groupBy(route(self.languages, default=self.languages[-1]).alias("lang"))
             .agg(
                 F.count_if(good).alias("repos"),
