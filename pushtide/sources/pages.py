@@ -17,9 +17,9 @@ QUARANTINE_SCHEMA = (
     "reason string, text string"
 )
 
-
 # A record field whose value is a number with a fraction or exponent, and how Spark respells one.
-_FRACTION_FIELD = rf'([{{,]\s*"(?:{"|".join(RECORD_FIELDS)})"\s*:\s*)(-?\d+[.eE][-+.eE\d]+)'
+_ANY_FIELD = "|".join(RECORD_FIELDS)
+_FRACTION_FIELD = rf'([{{,]\s*"(?:{_ANY_FIELD})"\s*:\s*)(-?\d+[.eE][-+.eE\d]+)'
 _RESPELLED = r"\A-?\d+\.\d+(E-?\d+)?\z"
 
 

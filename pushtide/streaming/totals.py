@@ -22,6 +22,7 @@ from pushtide.storage import checkpoint
 from pushtide.streaming.arrivals import sole_batch, touched_keys
 from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
+from pushtide.streaming.vocabulary import RunningVocabulary
 
 
 def changed_firsts(sightings: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +41,7 @@ def changed_firsts(sightings: DataFrame, *columns: str) -> DataFrame:
 
 
 class RunningFigures:
-    """The tables `counted`, `totals` and `vocabulary` that are folded from changed firsts."""
+    """The totals and word counts that are folded from changed firsts."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._counted = HourlyLog(spark, f"{output}/counted")
@@ -49,9 +50,7 @@ class RunningFigures:
             f"{output}/totals",
             "lang string, repos bigint, star_sum decimal(38,0), star_count bigint",
         )
-        self.vocabulary = SnapshotTable(
-            spark, f"{output}/vocabulary", "lang string, word string, n bigint"
-        )
+        self._vocabulary = RunningVocabulary(spark, output)
 
     def signed_changes(self, firsts: DataFrame, batch_id: int) -> DataFrame:
         """A batch's changed firsts with `sign` 1, and the sightings they displace with -1.
@@ -80,10 +79,8 @@ class RunningFigures:
         return self.totals.replace(sum_by(both, "lang").where(F.col("repos") > 0), batch_id)
 
     def add_words(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Commit and return the vocabulary after the batch."""
-        both = self.vocabulary.read(before=batch_id).unionByName(vocabulary(changes, sign="sign"))
-        counts = sum_by(both, "lang", "word").where(F.col("n") > 0)
-        return self.vocabulary.replace(counts, batch_id)
+        """Commit the batch's words and return counts from which the top words follow."""
+        return self._vocabulary.add(vocabulary(changes, sign="sign"), batch_id)
 
 
 class TotalsStream(StreamJob):

@@ -6,12 +6,14 @@ The damaged lines here are made up for the tests.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pushtide.analytics.words import top_words
 from pushtide.plans.catalog import duckdb_sql
 from pushtide.plans.common_sql import NAMED, PAGE_ITEMS, USABLE_POSTS
 from pushtide.sinks.tables import Table, read_published
@@ -24,8 +26,20 @@ from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
 from pushtide.streaming.horizon import HorizonStream
 from pushtide.streaming.milestones import MilestoneStream
 from pushtide.streaming.totals import TopWordsStream, TotalsStream
+from pushtide.streaming.vocabulary import RunningVocabulary
 from pushtide.streaming.windows import ActivityStream, PushSessionStream, PushWindowStream
-from tests.helpers import assert_same, at, land, line, record, rows_of, run_sql, sighting, to_arrow
+from tests.helpers import (
+    assert_same,
+    at,
+    frame,
+    land,
+    line,
+    record,
+    rows_of,
+    run_sql,
+    sighting,
+    to_arrow,
+)
 from tests.odd_tables import odd_rows
 
 
@@ -184,6 +198,30 @@ def test_the_live_dashboard_prints_logs_and_posts_on_a_timer(spark, tmp_path, ca
     assert spark.read.text(str(tmp_path / "output/run_log")).count() == 3
 
 
+def test_top_words_stay_exact_though_the_vocabulary_is_seldom_settled(spark, tmp_path):
+    batches = [
+        {f"w{n:02}": 1000 - n if n < 10 else 50 - n for n in range(30)},
+        {"w03": 7, "w25": 500, "new": 3, "w29": -21},
+        # A word outside the leaders gets in, but only with its count from before.
+        {"w25": 480},
+        {"w25": 40},
+        # Leaders are taken back, and words that no batch has touched since move up.
+        {"w01": -999, "w02": -998, "w04": -996},
+        {"w05": 1},
+    ]
+    running, truth = RunningVocabulary(spark, str(tmp_path), leaders=12), Counter()
+    for batch_id, batch in enumerate(batches):
+        truth.update(batch)
+        rows = [("C", "few", 1), *(("Go", word, n) for word, n in batch.items())]
+        counts = running.add(frame(spark, "lang string, word string, n bigint", rows), batch_id)
+        best = sorted(truth.items(), key=lambda entry: (-entry[1], entry[0]))[:10]
+        assert rows_of(top_words(counts)) == [
+            ("C", 1, "few", batch_id + 1),
+            *(("Go", rank, *entry) for rank, entry in enumerate(best, 1)),
+        ]
+    assert list(running.settled.commits()) == [0, 2, 4]
+
+
 def test_the_horizon_forgets_names_and_keeps_late_rows_apart(spark, tmp_path):
     job = Deployment(spark, HorizonStream, tmp_path).deliver(
         [sighting(1, 0, "old/x"), sighting(2, 10, "a/x")],
