@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.sources.tables import LandedTable
-from pushtide.storage import read_folders, scratch_folder
+from pushtide.storage import read_folders, scratch_folder, staged
 
 DOCUMENTS = LandedTable(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )
 LABELS = LandedTable("labels", "doc_id bigint, quality int, toxic int")
+CONVERSATIONS = LandedTable(
+    "conversations", "conv_id bigint, turn bigint, role string, text string"
+)
 
 FOLDS = 5
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def in_fold(fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id is in no fold."""
@@ -52,16 +59,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(spare)[name] for name in fields}).drop(spare)
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """One row per `doc_id`: the one with the greatest text. Rows without an id are left out.
+def one_per_id(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per id: the one with the greatest text. Rows without an id are left out.
 
     The ids are checked first, so that the texts of a sound table are not shuffled for nothing.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
+    docs = docs.where(F.col(key).isNotNull())
+    if docs.groupBy(key).count().where("count > 1").count() == 0:
         return docs
     row = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
-    return docs.groupBy("doc_id").agg(row.alias("row")).select("row.*")
+    return docs.groupBy(key).agg(row.alias("row")).select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -81,6 +88,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+@contextmanager
+def staging() -> Iterator[Stage]:
+    """A function that keeps rows as a table in the shared folder until the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back, for a result to be built on."""
     spark = rows.sparkSession

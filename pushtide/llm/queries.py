@@ -6,15 +6,89 @@ query is a DuckDB statement for the columns that SQL can state.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.llm import byte_bpe, packing, quality_rules
-from pushtide.llm.corpus import DOCUMENTS, tokenizer_file
+from pushtide.llm import (
+    byte_bpe,
+    context_mixing,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    suffix_trees,
+    toxicity,
+)
+from pushtide.llm.corpus import DOCUMENTS, LABELS, in_fold, labelled_sample, tokenizer_file
+from pushtide.llm.string_kernel import Machine
+from pushtide.llm.unigrams import unigram_scores
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# The folds of documents that the classifiers and the language model do not learn from.
+CLASSIFIER_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
+
+
+def _training_rows(spark: SparkSession, data_dir: str, label: str, max_rows: int) -> DataFrame:
+    labels = LABELS.load(spark, data_dir).where(~in_fold(CLASSIFIER_TEST_FOLD))
+    return labelled_sample(DOCUMENTS.load(spark, data_dir), labels, label, max_rows)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> np.ndarray:
+    """The quality classifier that the folder's labelled documents teach, less the test fold."""
+    rows = _training_rows(spark, data_dir, "quality", quality_classifier.TRAINING_ROWS)
+    return quality_classifier.train(rows)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> Machine:
+    """The toxicity classifier that the folder's labelled documents teach, less the test fold."""
+    rows = _training_rows(spark, data_dir, "toxic", toxicity.TRAINING_ROWS)
+    return toxicity.train(toxicity.labelled_sentences(rows))
+
+
+def _predictions(classified: DataFrame) -> DataFrame:
+    held_out = in_fold(CLASSIFIER_TEST_FOLD).alias("held_out")
+    return classified.select("doc_id", held_out, "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chance that it is of good quality, and whether it was held out."""
+    model = quality_model(spark, data_dir)
+    return _predictions(quality_classifier.classify(DOCUMENTS.load(spark, data_dir), model))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how toxic its worst word is, and whether it was held out."""
+    model = toxicity_model(spark, data_dir)
+    return _predictions(toxicity.classify(DOCUMENTS.load(spark, data_dir), model))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability by context mixing, beside that by word frequencies."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    docs = docs.select("doc_id", in_fold(LANGUAGE_MODEL_TEST_FOLD).alias("held_out"), "text")
+    training = docs.where("not held_out")
+    scored = unigram_scores(context_mixing.score(docs, context_mixing.train(training)), training)
+    baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words repeat an earlier passage, and a digest of the others."""
+    rest = suffix_trees.remove_repeats(DOCUMENTS.load(spark, data_dir).select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates by four-word shingles, and whether it stays."""
+    similarity = near_duplicates.Similarity(shingle_words=4)
+    return near_duplicates.near_duplicate_groups(DOCUMENTS.load(spark, data_dir), similarity)
+
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of byte-level tokens, and digests of the ids and their decoding."""
@@ -36,6 +110,34 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *report, (short | repetitive).alias("base_failed"), "kept")
 
 
+TEXT_MEASURES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+    ) AS phrase
+    FROM placed
+),
+twins AS (FROM windows QUALIFY len(phrase) = 8 AND count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+repeats AS (
+    SELECT doc_id, count(DISTINCT covered) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS covered FROM twins) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its ids and its place in a training sequence."""
     docs = DOCUMENTS.load(spark, data_dir)
