@@ -38,7 +38,8 @@ from pushtide.llm.tasks import (
 )
 from pushtide.llm.words import split_words
 
-ORDERS = (1, 2, 3, 5)
+# The lengths of the contexts in bytes, rising, and at most 7.
+ORDERS = (1, 2, 3, 4)
 TABLE_BITS = 22
 
 # The counts at which a context passes from one level of confidence to the next.

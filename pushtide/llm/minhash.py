@@ -57,9 +57,9 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarr
     seeds, tried = np.arange(1, bins + 1, dtype=np.uint64)[:, None] * GOLDEN, 0
     while len(waiting):
         attempts = int(np.clip(_PROBES_AT_ONCE // len(waiting), 1, bins))
-        probes = (mix(seeds + np.arange(tried, tried + attempts, dtype=np.uint64)) % bins).astype(int)
+        probes = mix(seeds + np.arange(tried, tried + attempts, dtype=np.uint64)) % bins
         own_bins = waiting % bins
-        donors = probes[own_bins] + (waiting - own_bins)[:, None]
+        donors = probes.view(np.int64)[own_bins] + (waiting - own_bins)[:, None]
         donors = donors[np.arange(len(waiting)), filled[donors].argmax(1)]
         found = filled[donors]
         least[waiting[found]] = least[donors[found]]

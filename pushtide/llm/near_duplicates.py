@@ -75,7 +75,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
         nodes = stage(equal_sets.agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys")))
         entries = nodes.select("node", F.explode("keys").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
+        centre, n = F.min("node").alias("centre"), F.count("*").alias("n")
+        buckets = entries.groupBy("bucket").agg(centre, n)
         members = stage(entries.join(stage(buckets.where("n > 1").drop("n")), "bucket"))
         sets = stage(_sets(docs, members.select("node").distinct(), similarity))
 
@@ -128,10 +129,10 @@ def _sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 def _links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of `node` and `centre` whose full sets are similar enough."""
     centres = sets.toDF("centre", "centre_shingles", "centre_size")
-    pairs = candidates.select("node", "centre").distinct().join(sets, "node").join(centres, "centre")
+    pairs = candidates.select("node", "centre").distinct().join(sets, "node")
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
     linked = similarity.reached(common, F.col("size"), F.col("centre_size"))
-    return pairs.where(linked).select("node", "centre")
+    return pairs.join(centres, "centre").where(linked).select("node", "centre")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

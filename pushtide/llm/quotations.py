@@ -40,7 +40,7 @@ def without_quotes(text: Column) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """A text's distinct sentences as structs of a quote `level` (0: its own) and a normal `form`."""
+    """A text's distinct sentences, each with its quote `level` (0: its own) and normal `form`."""
 
     def parsed(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))

@@ -33,7 +33,7 @@ TRAINING_ROWS = 20_000
 LANDMARKS = 512
 
 # The machine is fitted on the driver, on a working set of at most WORKING_WORDS witnesses and as
-# many clean words. Each of the searches adds as many again: the clean words that it gets most wrong.
+# many clean words. Each search adds as many again: the clean words that it gets most wrong.
 WORKING_WORDS = 1_500
 SEARCHES = 3
 
@@ -47,7 +47,7 @@ _USES = "text string, clean bigint, doc_id bigint, sentence bigint"
 
 
 def labelled_sentences(labelled: DataFrame) -> DataFrame:
-    """The sentences of labelled texts, each as a `text` with its document's `doc_id` and `label`."""
+    """Each sentence of labelled documents as a `text`, with their `doc_id` and `label`."""
     sentences = F.explode(F.array_distinct(F.split("text", _SENTENCE_END)))
     return labelled.select("doc_id", "label", sentences.alias("text"))
 
@@ -168,7 +168,7 @@ def _letters(words: pa.Array) -> pa.Array:
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their number of `clean` uses, and with 0 there for each use in a toxic sentence."""
+    """Words with their number of `clean` uses, and with 0 for each use in a toxic sentence."""
     for block in blocks(batches, LARGE_BLOCK):
         words = _spoken_words(block["text"])
         coded, rows = words.strings().dictionary_encode(), owners(words.offsets)

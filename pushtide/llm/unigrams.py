@@ -29,7 +29,7 @@ _END = b""
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """How often (`n`) each `token` occurs: the words with A-Z in lower case, and each text's end."""
+    """How often (`n`) each `token` occurs: words with A-Z in lower case, and each text's end."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 2 * LARGE_BLOCK):

@@ -70,7 +70,8 @@ def test_the_kernel_is_the_sum_over_shared_subsequences():
         return sum(weight * subsequences(other)[key] for key, weight in subsequences(one).items())
 
     words = ["idiot", "idxiot", "iiiiii", "a", "überübel", "radio"]
-    expected = [product(a, b) / math.sqrt(product(a, a) * product(b, b)) for a in words for b in words]
+    norms = {word: math.sqrt(product(word, word)) for word in words}
+    expected = [product(a, b) / norms[a] / norms[b] for a in words for b in words]
     assert string_kernel.kernel(words, words).ravel() == pytest.approx(expected)
 
 

@@ -23,7 +23,7 @@ def test_words_are_those_of_the_pattern(texts):
 
 def test_hashes_tell_apart_rows_that_differ_in_one_byte_or_in_length():
     rows = {b"\0" * length for length in range(40)}
-    rows |= {b"a" * at + b"b" + b"a" * (length - at) for length in range(40) for at in range(length)}
+    rows |= {b"a" * at + b"b" + b"a" * (n - at) for n in range(40) for at in range(n)}
     hashes = row_hashes(pa.array([*rows, *rows]))
     assert len(set(hashes)) == len(rows)
 

@@ -46,7 +46,8 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 @settings(deadline=None, database=None, max_examples=60)
 @given(st.lists(st.integers(1, 12), min_size=1, max_size=6))
 def test_the_bound_lies_between_the_volume_and_the_optimum(lengths):
-    optimum = 1 + min(packing.best_fit(np.array(p), 12)[0].max() for p in set(permutations(lengths)))
+    orders = map(np.array, set(permutations(lengths)))
+    optimum = 1 + min(packing.best_fit(order, 12)[0].max() for order in orders)
     assert sum(lengths) / 12 <= packing.lower_bound(np.array(lengths), 12) <= optimum
 
 
@@ -80,7 +81,7 @@ def test_odd_texts_become_whole_sequences(spark):
     assert rows_of(packed.drop("sequence_id", "offset")) == expected_pieces(docs, 64)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}
     for piece in packed.collect():
-        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        assert sequences[piece.sequence_id].token_ids.startswith(piece.token_ids, 4 * piece.offset)
     assert packing.pack_pieces(packing.tokenize_pieces(docs_of(spark, []), path)).collect() == []
 
 

@@ -39,7 +39,11 @@ def repetitive_corpus(window: int) -> list[str | None]:
 
 @pytest.mark.parametrize(
     "window, tuning",
-    [(20, {}), (20, {"subtree_suffixes": 7, "waves": 3}), (3, {"subtree_suffixes": 90, "waves": 1})],
+    [
+        (20, {}),
+        (20, {"subtree_suffixes": 7, "waves": 3}),
+        (3, {"subtree_suffixes": 90, "waves": 1}),
+    ],
 )
 def test_repeats_are_those_that_brute_force_finds(spark, window, tuning):
     texts = repetitive_corpus(window)
@@ -58,9 +62,11 @@ def test_spans_are_maximal(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(-5, "a b c", 1, 1, 1)] * 2 + [(7, "x\na b  c\ny", 2, None, 2), (None, "a b c", 3, 3, 3)]
+    first = (-5, "a b c", 1, 1, 1)
+    rows = [first, first, (7, "x\na b  c\ny", 2, None, 2), (None, "a b c", 3, 3, 3)]
     docs = frame(spark, f"{DOCS}, start int, _spare int, n_words int", rows)
-    assert rows_of(remove_repeats(docs, 3)) == [(-5, "a b c", 1, 1, 3, 0), (7, "x\ny", 2, None, 5, 3)]
+    result = rows_of(remove_repeats(docs, 3))
+    assert result == [(-5, "a b c", 1, 1, 3, 0), (7, "x\ny", 2, None, 5, 3)]
 
 
 def test_no_documents(spark):
