@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from pushtide.functions.clock import MINUTE
 from pushtide.functions.text import has_words, keywords
 from pushtide.storage import checkpoint
 
-# A model knows at most this many of the commonest terms, which bounds its size.
+# Every term is hashed to one of this many features, which fixes the size of a model.
 FEATURES = 1 << 16
 
 # Repositories first seen in every fifth clock minute are held out.
@@ -23,9 +23,9 @@ def description_terms() -> Column:
     return F.array_append(F.coalesce(keywords(), F.array()), wording.otherwise("has:symbols"))
 
 
-def term_features() -> CountVectorizer:
+def term_features() -> HashingTF:
     """The stage that turns column `terms` into binary `features`."""
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=FEATURES, binary=True)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
 
 
 def hold_out(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtide.analytics.pushes import push_grid
-from pushtide.functions.clock import TICK, plus_seconds
 from pushtide.functions.languages import TRACKED_LANGUAGES
-from pushtide.functions.numbers import or_zero
+from pushtide.operators.fold import with_fold
 
 # The weights that the competing smoothers give to the newest tick.
-SMOOTHING_RATES = (0.05, 0.1, 0.2, 0.4, 0.7, 0.9)
+SMOOTHING_RATES = (0.01, 0.05, 0.1, 0.2, 0.4, 0.7, 0.9)
 
-# A smoother looks this many ticks back, and is judged by its errors over this many.
-MEMORY_TICKS = 90
-TRIAL_TICKS = 240
+# What is left of a smoother's past errors after each tick.
+ERROR_FADING = 0.995
+
+_STATE = "state struct<forecast:double,levels:array<double>,errors:array<double>>"
 
 
 def forecast_pushes(
@@ -26,33 +26,22 @@ def forecast_pushes(
     """The last `ticks` ticks of each language, each with the `forecast` made just before it.
 
     A quiet series is mostly noise and wants heavy smoothing; a busy one wants little. So several
-    exponential smoothers run side by side, and each tick takes the one that did best lately.
+    exponential smoothers run side by side over the whole series, and each tick takes the one that
+    did best lately.
     """
-    series = Window.partitionBy("lang").orderBy("tick")
-    recent = F.collect_list("pushed").over(series.rowsBetween(-MEMORY_TICKS, -1))
-    last_tick = F.max("tick").over(Window.partitionBy("lang"))
-    smoothers = {f"smoother{i}": _smoothed("recent", r) for i, r in enumerate(SMOOTHING_RATES)}
-
-    def trial(name: str) -> Column:
-        errors = F.sum((F.col(name) - F.col("pushed")) ** 2)
-        lately = errors.over(series.rowsBetween(-TRIAL_TICKS, -1))
-        return F.struct(lately.alias("error"), F.col(name).alias("forecast"))
-
-    def among_last(count: int) -> Column:
-        return F.col("tick") > plus_seconds("last_tick", -count * TICK)
-
-    return (
-        push_grid(sightings, languages)
-        .withColumns({"recent": recent, "last_tick": last_tick})
-        .where(among_last(ticks + TRIAL_TICKS))
-        .withColumns(smoothers)
-        .withColumn("forecast", F.least(*map(trial, smoothers))["forecast"])
-        .where(among_last(ticks))
-        .select("lang", "tick", "pushed", "forecast")
-    )
-
-
-def _smoothed(values: str, rate: float) -> Column:
-    """The exponentially smoothed level at the end of an array, 0 if it is empty."""
-    start = or_zero(F.get(values, 0)).cast("double")
-    return F.aggregate(values, start, lambda level, value: (1 - rate) * level + rate * value)
+
+    def step(state: dict | None, tick: dict) -> dict:
+        pushed, count = float(tick["pushed"]), len(SMOOTHING_RATES)
+        if state is None:
+            return {"forecast": 0.0, "levels": [pushed] * count, "errors": [0.0] * count}
+        smoothers = list(zip(state["errors"], state["levels"], SMOOTHING_RATES))
+        return {
+            "forecast": min(smoothers)[1],
+            "levels": [level + rate * (pushed - level) for _, level, rate in smoothers],
+            "errors": [ERROR_FADING * past + (pushed - level) ** 2 for past, level, _ in smoothers],
+        }
+
+    series = with_fold(push_grid(sightings, languages), "lang", "tick", _STATE, step)
+    age = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("tick")))
+    newest = series.withColumn("age", age).where(F.col("age") <= ticks)
+    return newest.select("lang", "tick", "pushed", "state.forecast")

@@ -20,6 +20,9 @@ from pushtide.models.features import description_terms, hold_out, term_features
 from pushtide.operators.grouped import union_all
 from pushtide.session import small_frame
 
+# Added to the count of every feature. Many are unused, so a whole 1 would drown a small language.
+SMOOTHING = 0.1
+
 
 def train(repos: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> PipelineModel:
     """Learn from rows with a `description` and a `lang` that is one of `languages`."""
@@ -30,7 +33,8 @@ def train(repos: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> Pip
         (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("label"),
     )
     naming = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=[*languages])
-    return Pipeline(stages=[term_features(), NaiveBayes(), naming]).fit(examples)
+    stages = [term_features(), NaiveBayes(smoothing=SMOOTHING), naming]
+    return Pipeline(stages=stages).fit(examples)
 
 
 def label(model: PipelineModel, repos: DataFrame) -> DataFrame:

@@ -3,80 +3,153 @@
 A description has too few words to reveal a mixture of topics on its own, which is what LDA relies
 on. Topics are instead read from which words stand near each other across all descriptions (Yan et
 al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation
-Matrix", 2013). That takes two aggregations of the texts, and then a matrix of fixed size.
+Matrix", 2013).
+
+The matrix A of associations is a table with a row per pair of words, and the loadings L are a table
+with a row per word and a column per topic. Alternating least squares brings L Lᵀ near A with one
+join and one aggregation a step. Only sums of the size of topics × topics leave the executors.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import combinations_with_replacement
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushtide.functions.numbers import or_zero
 from pushtide.functions.text import keywords, neighbour_pairs
-from pushtide.session import small_frame
+from pushtide.operators.joins import fits_broadcast, ready_to_join
+from pushtide.operators.ranking import top_k
 from pushtide.storage import checkpoint
 
-# The model knows this many of the commonest keywords, which fixes its size.
-MODEL_WORDS = 2_000
-
 # Two keywords are near if they are at most this many places apart.
 REACH = 5
 
+# The pairs of a word with more neighbours than this are spread over several tasks.
+PAIRS_PER_PART = 50_000
+
 # Added to observed and expected counts alike, so that a rare pair proves little.
 _PRIOR_PAIRS = 3
 
-_FACTORING_STEPS = 200
+# How strongly a step is tied to the last loadings, as a share of a topic's mean weight.
+_DAMPING = 0.3
 
+STEPS = 10
 
-def description_topics(firsts: DataFrame, topics: int = 12, leading_words: int = 8) -> DataFrame:
-    """Each topic with its `leading_words`, and its `share` of the keywords of every language."""
-    texts = checkpoint(firsts.select("lang", keywords().alias("terms")))
-    uses = checkpoint(texts.withColumn("word", F.explode("terms")).groupBy("lang", "word").count())
-    commonest = uses.groupBy("word").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "word")
-    known = [row.word for row in commonest.limit(MODEL_WORDS).collect()]
-
-    loadings = _factor(_association(_near_counts(texts, known)), topics)
-    labels = [
-        " ".join(known[i] for i in np.argsort(-column)[:leading_words] if column[i] > 0)
-        for column in loadings.T
-    ]
-    mixes = [(word, (row / row.sum()).tolist()) for word, row in zip(known, loadings) if row.any()]
-    model = small_frame(firsts.sparkSession, mixes, "word string, mix array<double>")
+_NUMBERS = "array<array<double>>"
 
-    parts = uses.join(F.broadcast(model), "word").select(
-        "lang", "count", F.posexplode("mix").alias("topic", "part")
+
+def description_topics(
+    firsts: DataFrame, topics: int = 12, leading_words: int = 8, steps: int = STEPS
+) -> DataFrame:
+    """Each topic with its `leading_words`, and its `share` of all keywords of every language.
+
+    A keyword that belongs to no topic is shared evenly, so a language's shares add up to 1.
+    """
+    texts = checkpoint(firsts.select("lang", keywords().alias("terms")))
+    names = [f"topic{number}" for number in range(topics)]
+    loadings = _factor(_near_counts(texts), names, steps)
+
+    whole = sum(map(F.col, names))
+    mix = F.array(*(F.coalesce(F.try_divide(name, whole), F.lit(1 / topics)) for name in names))
+    uses = texts.withColumn("word", F.explode("terms")).groupBy("lang", "word").count()
+    parts = uses.join(loadings, "word", "left").select(
+        "lang", "count", F.posexplode(mix).alias("topic", "part")
     )
     share = F.sum(F.col("count") * F.col("part")) / F.sum("count")
-    label = F.get(F.lit(labels), F.col("topic")).alias("leading_words")
-    topic = F.col("topic").cast("bigint").alias("topic")
-    return parts.groupBy(topic, label, "lang").agg(share.alias("share"))
+    shares = parts.groupBy("topic", "lang").agg(share.alias("share"))
+
+    cells = loadings.select("word", F.posexplode(F.array(*names)).alias("topic", "loading"))
+    order = [F.desc("loading"), "word"]
+    leaders = top_k(cells.where("loading > 0"), ["topic"], order, leading_words, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = leaders.groupBy("topic").agg(in_order.alias("words"))
+    return shares.join(labels, "topic", "left").select(
+        F.col("topic").cast("bigint"),
+        F.concat_ws(" ", "words").alias("leading_words"),
+        "lang",
+        "share",
+    )
 
 
-def _near_counts(texts: DataFrame, known: list[str]) -> np.ndarray:
-    """How often each two of the known words stand near each other."""
+def _near_counts(texts: DataFrame) -> DataFrame:
+    """How often each `word` stands near each `other`, with a row for either direction."""
     spaced = texts.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(REACH))))
     pairs = spaced.select(F.inline(neighbour_pairs(F.col("terms"), F.col("distance"))))
-    for side in ("left", "right"):
-        index = small_frame(texts.sparkSession, enumerate(known), f"{side}_no int, {side} string")
-        pairs = pairs.join(F.broadcast(index), side)
-    cells = pairs.groupBy("left_no", "right_no").count().toArrow()
-    left, right, count = (column.to_numpy() for column in cells.columns)
-    matrix = np.zeros((len(known), len(known)))
-    matrix[left, right] = count
-    return matrix + matrix.T
+    both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("word", "other")
+    return checkpoint(pairs.select(both_ways).groupBy("word", "other").count())
 
 
-def _association(counts: np.ndarray) -> np.ndarray:
+def _associations(counts: DataFrame, words: DataFrame, strategy: str) -> DataFrame:
     """Positive pointwise mutual information: how much more often than by chance a pair occurs."""
-    totals = counts.sum(axis=0)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1)
-    return np.log((counts + _PRIOR_PAIRS) / (expected + _PRIOR_PAIRS)).clip(min=0)
-
-
-def _factor(association: np.ndarray, topics: int) -> np.ndarray:
-    """Non-negative loadings L, a row per word and a column per topic, with L Lᵀ near the matrix."""
-    loadings = np.random.default_rng(1).random((len(association), topics))
-    for _ in range(_FACTORING_STEPS):
-        fitted = loadings @ (loadings.T @ loadings)
-        loadings *= 0.5 + 0.5 * (association @ loadings) / (fitted + 1e-12)
-    return loadings * association.any(axis=1, keepdims=True)
+    others = words.select(F.col("word").alias("other"), F.col("total").alias("other_total"))
+    pairs = counts.join(words.hint(strategy), "word").join(others.hint(strategy), "other")
+    expected = F.col("total") / words.select(F.sum("total")).scalar() * F.col("other_total")
+    weight = F.log((F.col("count") + _PRIOR_PAIRS) / (expected + _PRIOR_PAIRS))
+    part = F.pmod(F.xxhash64("other"), "parts").alias("part")
+    positive = pairs.select("word", part, "other", weight.alias("weight")).where("weight > 0")
+    return checkpoint(positive)
+
+
+def _factor(counts: DataFrame, names: list[str], steps: int) -> DataFrame:
+    """Non-negative loadings for each word that is associated with any other."""
+    parts = F.ceil(F.count("*") / PAIRS_PER_PART).alias("parts")
+    words = checkpoint(counts.groupBy("word").agg(F.sum("count").alias("total"), parts))
+
+    def at_random(name: str) -> Column:
+        """Mostly near 0, so that topics start from different words."""
+        return (F.xxhash64("word", F.lit(name)) / 2.0**63) ** 8
+
+    loadings = words.select("word", "parts", *(at_random(name).alias(name) for name in names))
+    strategy = "broadcast" if fits_broadcast(loadings) else "merge"
+    # A pair without a weight carries a word's own loadings through the aggregation.
+    own = words.select("word", F.lit(0), "word", F.lit(None))
+    pairs = _associations(counts, words, strategy).union(own)
+
+    def carried(name: str) -> Column:
+        return F.max(F.when(F.col("weight").isNull(), F.col(name))).alias(name)
+
+    pulls = [f"pull_{name}" for name in names]
+    figures = [
+        *map(carried, ["parts", *names]),
+        *(or_zero(F.sum(F.col("weight") * F.col(n))).alias(p) for n, p in zip(names, pulls)),
+    ]
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    with ready_to_join(pairs, ["word", "part"], strategy) as pairs:
+        for _ in range(steps):
+            sent = pairs.join(loadings.withColumn("part", part).hint(strategy), ["word", "part"])
+            pulled = checkpoint(sent.groupBy(F.col("other").alias("word")).agg(*figures))
+            loadings = _least_squares(pulled, names, pulls)
+    return loadings
+
+
+def _least_squares(pulled: DataFrame, names: list[str], pulls: list[str]) -> DataFrame:
+    """From the columns of L and A L, the next loadings: (A L + d L)(Lᵀ L + d)⁻¹, cut off at 0."""
+    size = len(names)
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(names, 2)]
+    agreement = " + ".join(f"{name} * {pull}" for name, pull in zip(names, pulls))
+    terms = pulled.selectExpr(f"posexplode(array({', '.join([*products, agreement])}))")
+    sums = [total for _, total in sorted(terms.groupBy("pos").sum("col").collect())]
+    if not sums or sums[-1] <= 0:
+        return pulled.select("word", "parts", *(F.lit(0.0).alias(name) for name in names))
+    gram = np.zeros((size, size))
+    gram[np.triu_indices(size)] = gram.T[np.triu_indices(size)] = sums[:-1]
+
+    # L is first scaled to the length at which it fits A best.
+    scale = math.sqrt(sums[-1] / np.square(gram).sum())
+    damping = _DAMPING * scale**2 * gram.trace() / size
+    solver = scale * np.linalg.inv(scale**2 * gram + damping * np.eye(size))
+
+    # The numbers go in as data, so that all steps run the same generated code.
+    numbers = F.from_json(F.lit(str([[*solver.ravel().tolist(), float(damping)]])), _NUMBERS)
+    damped = [f"({pull} + numbers[{size**2}] * {name})" for name, pull in zip(names, pulls)]
+
+    def solved(topic: int) -> str:
+        terms = (f"{term} * numbers[{size * row + topic}]" for row, term in enumerate(damped))
+        return f"greatest(0D, {' + '.join(terms)}) AS {names[topic]}"
+
+    with_numbers = pulled.withColumn("numbers", F.explode(numbers))
+    return with_numbers.selectExpr("word", "parts", *map(solved, range(size)))

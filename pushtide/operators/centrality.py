@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.operators.grouped import with_group_values
-from pushtide.operators.joins import fits_broadcast, lookup_side
+from pushtide.operators.joins import fits_broadcast, lookup_side, ready_to_join
 from pushtide.storage import checkpoint
 
 DAMPING = 0.85
@@ -48,13 +48,15 @@ def centrality(edges: DataFrame, graph: str, tolerance: float = 0.01) -> DataFra
     nodes = arcs.select(graph, "node", "neighbours", "strength").distinct()
     scores = checkpoint(_first_guess(nodes, graph))
     routes = checkpoint(_routes(arcs, scores, graph))
-    step = _stepper(routes, graph, "broadcast" if fits_broadcast(scores) else "merge")
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores)
-        scores = checkpoint(scores)
-        if _is_within(scores, graph, tolerance):
-            return scores.select(graph, "node", "neighbours", "score")
+    strategy = "broadcast" if fits_broadcast(scores) else "merge"
+    with ready_to_join(routes, [graph, "node", "part"], strategy) as routes:
+        step = _stepper(routes, graph, strategy)
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = step(scores)
+            scores = checkpoint(scores)
+            if _is_within(scores, graph, tolerance):
+                return scores.select(graph, "node", "neighbours", "score")
 
 
 def _first_guess(nodes: DataFrame, graph: str) -> DataFrame:

@@ -7,6 +7,9 @@ and joining it by a shuffle would send each language to one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +28,20 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join. It is broadcast if it fits, and shuffled otherwise."""
     rows = checkpoint(rows)
     return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
+
+
+@contextmanager
+def ready_to_join(rows: DataFrame, keys: Sequence[str], strategy: str) -> Iterator[DataFrame]:
+    """The large side of a join that is repeated. For a merge join it is shuffled and sorted once.
+
+    A cache keeps that arrangement, which a checkpoint forgets. A lost part is made again from
+    `rows`, so those should be stored.
+    """
+    if strategy == "broadcast":
+        yield rows
+        return
+    arranged = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield arranged
+    finally:
+        arranged.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -179,6 +180,18 @@ def test_stars_are_learned_and_the_saved_model_scores_alike(spark, folder, tmp_p
     assert_same(later.join(result, "full_name", "semi"), result.drop("log_stars"))
 
 
+def test_on_a_large_table_stars_are_estimated_two_percent_better_than_by_the_mean(spark):
+    folder = data_folder("sf0.1")
+    ((count, mean),) = exact(
+        f"""SELECT count(*), avg(ln(1 + stargazers_count))
+            FROM firsts WHERE stargazers_count >= 0 AND NOT {HELD_OUT}""",
+        folder,
+    )
+    scored = rows_of(estimates.star_count_model(spark, folder))
+    error = root_mean_square(value - guess for _, value, guess in scored)
+    assert count >= 10_000 and error <= 0.98 * root_mean_square(row[1] - mean for row in scored)
+
+
 def test_held_out_rows_do_not_reach_a_model(spark, tmp_path):
     rows = [sighting(n, 60, f"t/{n}", "Go", stars=1, description="word") for n in range(3)]
     rows += [sighting(n, 0, f"h/{n}", "Java", stars=999, description="word") for n in range(3, 30)]
@@ -206,6 +219,18 @@ def test_a_forecast_uses_only_earlier_ticks(spark):
     assert [row[3] for row in rows_of(result)] == pytest.approx([0, 1, 1, 1, 1])
 
 
+def test_a_forecast_draws_on_the_whole_series(spark):
+    def last_forecast(opening: int) -> float:
+        ticks = [*[0] * opening, *range(2, 700, 2)]
+        rows = [sighting(n, 60 * tick, f"a/{n}", pushed=60 * tick) for n, tick in enumerate(ticks)]
+        sightings = frame(spark, SIGHTINGS.schema, rows)
+        return forecast.forecast_pushes(sightings, ["Python"], ticks=1).first().forecast
+
+    # The two series differ only in their first tick, 698 ticks before the forecast.
+    one, other = last_forecast(1), last_forecast(2)
+    assert one != other and (one, other) == pytest.approx((0.5, 0.5), abs=0.02)
+
+
 def test_repositories_pushed_again_outscore_the_others(spark, folder):
     truth = exact(
         """SELECT full_name, count(*) FILTER (seen_at >= cut AND pushed_at >= cut) > 0
@@ -247,3 +272,15 @@ def test_topics_separate_two_vocabularies(spark):
         own = sorted((row for row in result if row.lang == lang), key=lambda row: -row.share)
         assert set(own[0].leading_words.split()) == set(words)
         assert sum(row.share for row in own) == pytest.approx(1)
+
+
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
+    random, theme = Random(4), ["quark", "gluon", "boson", "lepton"]
+    common = ["x" + "".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    rows = [("Go", word) for word in common * 20]
+    rows += [("Forth", " ".join(random.sample(theme, 3))) for _ in range(16)]
+    firsts = frame(spark, "lang string, description string", rows)
+    result = topics.description_topics(firsts, topics=1, steps=3).collect()
+    assert len(common) > 2_000
+    assert {(row.lang, row.share) for row in result} == {("Go", 1), ("Forth", 1)}
+    assert set(result[0].leading_words.split()) == set(theme)

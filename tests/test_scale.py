@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from pushtide.analytics.repos import SIGHTING_ORDER
 from pushtide.analytics.words import word_star_means
+from pushtide.operators.joins import ready_to_join
 from pushtide.operators.throttle import throttle
 from pushtide.plans.catalog import QUERIES
 from pushtide.sources import feed, pages
 from pushtide.sources.tables import FEED, LANGUAGES, PAGES, POSTS, SIGHTINGS
+from pushtide.storage import checkpoint
 from tests.helpers import frame
 
 ROWS = 30_000
@@ -47,6 +49,15 @@ def test_documents_are_parsed_once(spark, odd_dir):
         assert sum("from_json" in node for node in plan_of(rows).splitlines()) == 1
 
 
+def test_the_large_side_of_a_repeated_join_is_not_shuffled_again(spark):
+    rows = checkpoint(spark.range(ROWS).selectExpr("id % 1000 AS key", "id"))
+    with ready_to_join(rows, ["key"], "merge") as arranged:
+        for _ in range(2):
+            joined = arranged.join(spark.range(10).toDF("key").hint("merge"), "key")
+            reads = shuffle_reads(spark, joined.collect)
+    assert sum(reads) == 10
+
+
 @pytest.fixture(scope="module")
 def hot_dir(spark, tmp_path_factory) -> str:
     """Tables with two hot spots: copies of one row, and one key that has all other rows."""
@@ -91,17 +102,22 @@ def assert_spread(spark, build: Callable[[SparkSession], DataFrame]) -> None:
     session.conf.set("spark.sql.shuffle.partitions", TASKS)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    reads = shuffle_reads(spark, lambda: build(session).write.format("noop").mode("append").save())
+    assert 0 < max(reads) < ROWS / 4
+
+
+def shuffle_reads(spark, action: Callable[[], object]) -> list[int]:
+    """The number of shuffled rows that each task of an action reads."""
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
-    build(session).write.format("noop").mode("append").save()
+    action()
     context.listenerBus().waitUntilEmpty()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    reads = [
+    return [
         task.taskMetrics().get().shuffleReadMetrics().recordsRead()
         for stage in range(first_stage, context.dagScheduler().nextStageId())
         for task in as_list(context.statusStore().taskList(stage, 0, 1000))
     ]
-    assert 0 < max(reads) < ROWS / 4
 
 
 @pytest.mark.parametrize(
