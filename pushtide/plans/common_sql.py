@@ -101,7 +101,7 @@ checked_lines AS (
         SELECT line_id FROM members
         WHERE json_type(member) <> 'ARRAY'
            OR len(list_filter(json_type(member, '$[*]'), lambda t: t <> 'OBJECT')) > 0
-    ) AS good
+    ) AND list_unique(json_keys(doc)) = len(json_keys(doc)) AS good
     FROM parsed_lines
 ),
 arrays AS (FROM members SEMI JOIN (FROM checked_lines WHERE good) USING (line_id)),
@@ -144,6 +144,21 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY board_id ORDER BY posted_at DESC, post_id DESC) = 1
 )"""
 
+# Needs USABLE_POSTS.
+RUNS = """
+runs AS (
+    SELECT *, 1 + count(*) FILTER (fell) OVER (PARTITION BY board_id ORDER BY place) AS run_no
+    FROM (
+        SELECT *, row_number() OVER posts AS place, total < lag(total) OVER posts AS fell
+        FROM (
+            SELECT *, coalesce(list_sum(try_cast(doc ->> '$.countrepository[*]' AS BIGINT[])), 0)
+                AS total
+            FROM usable
+        )
+        WINDOW posts AS (PARTITION BY board_id ORDER BY posted_at, total, post_id)
+    )
+)"""
+
 
 def posted(key: str, lang: str, sql_type: str = "BIGINT") -> str:
     """A usable post's entry of an array at the first position of a language, 0 if missing."""

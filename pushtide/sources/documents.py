@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 
+# The key that follows a document. It is drawn at random, so that no text can bring its own.
+_END = uuid.uuid4().hex
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body uses it."""
@@ -25,10 +29,10 @@ def parse_document(text: Column | str, schema: str) -> Column:
     On its own, `from_json` ignores whatever follows the first value and keeps parts of a value that
     does not fit. Wrapping the text makes the parser read on past it and report any misfit.
     """
-    wrapped = F.concat(F.lit('{"parts":{"document":'), text, F.lit(',"end of document":null}}'))
+    wrapped = F.concat(F.lit('{"parts":{"document":'), text, F.lit(f',"{_END}":null}}}}'))
 
     def if_whole(read: Column) -> Column:
-        nothing_else = F.map_keys(read["parts"]) == F.lit(["document", "end of document"])
+        nothing_else = F.map_keys(read["parts"]) == F.lit(["document", _END])
         return F.when(read["_misfit"].isNull() & nothing_else, read["parts"]["document"])
 
     wrapper = f"parts map<string,{schema}>, _misfit string"

@@ -1,6 +1,6 @@
 """The feed: text lines such as `{"Go": [record, ...]}`.
 
-A line is good if it is a JSON object that maps languages to arrays of objects.
+A line is good if it is a JSON object that maps languages, each once, to arrays of objects.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ def envelope(line: Column | str = "line", fields: Sequence[str] = RECORD_FIELDS)
     def has_hole(records: Column) -> Column:
         return records.isNull() | F.exists(records, F.isnull)
 
-    return let(
-        parse_document(line, f"map<string,array<{record_schema(fields)}>>"),
-        lambda arrays: F.when(~F.exists(F.map_values(arrays), has_hole), arrays),
-    )
+    def if_sound(arrays: Column) -> Column:
+        each_once = F.size(F.array_distinct(F.map_keys(arrays))) == F.size(arrays)
+        return F.when(each_once & ~F.exists(F.map_values(arrays), has_hole), arrays)
+
+    return let(parse_document(line, f"map<string,array<{record_schema(fields)}>>"), if_sound)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -118,3 +118,31 @@ def rejected_items(decoded: DataFrame) -> DataFrame:
         F.col("fault").alias("reason"),
         F.to_json("record").alias("text"),
     )
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """Pages in the shape of decoded feed lines, so that the same streams run on them.
+
+    There is one entry per item, empty page or bad page, each with its `poller_id`. A page's id and
+    time stand for a line's, and the `line` of a bad item is its unchecked fields as JSON.
+    """
+    decoded = decode_pages(pages)
+    items = decoded.select(
+        *REQUEST_COLUMNS,
+        "body",
+        F.when(~is_good_page(), F.col("status")).alias("failure"),
+        F.posexplode_outer("items").alias("position", "record"),
+    )
+    reason = F.when(F.col("position").isNull(), F.col("failure")).otherwise(F.col("fault"))
+    entry = F.struct(
+        "poller_id",
+        F.col("page_id").alias("line_id"),
+        F.col("fetched_at").alias("received_at"),
+        "lang",
+        F.lit(0).alias("array_no"),
+        F.coalesce(F.col("position") + 1, F.lit(0)).cast("bigint").alias("record_no"),
+        *RECORD_FIELDS,
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.coalesce("body", F.to_json("record"))).alias("line"),
+    )
+    return with_decoded(with_typed_fields(items), "entry", entry).select("entry.*")

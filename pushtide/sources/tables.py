@@ -5,8 +5,11 @@ The growing tables are delivered at least once: rows that share an id are copies
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,18 +72,33 @@ class LandedTable:
 class FeedTable(LandedTable):
     """The feed, which may also land as plain text files.
 
-    A text line counts as received when its file was written. Its id is a hash of file and text,
-    so equal lines of one file are copies.
+    A text line counts as received when its file was written. Its id is a hash of the file plus its
+    position there, so every line counts, in the order of the file.
     """
 
     def _open(self, reader, path: str, fmt: str) -> DataFrame:
         if fmt != "text":
             return super()._open(reader, path, fmt)
-        return reader.text(path).select(
-            F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+
+        def numbered(batches):
+            """Count the lines of each block of a file, which a task reads in order."""
+            counts = Counter()
+            for batch in batches:
+                ids = batch["line_id"].to_numpy().copy()
+                blocks = np.unique(ids, return_index=True, return_counts=True)
+                for block, start, length in zip(*blocks):
+                    ids[start : start + length] += counts[block] + np.arange(length)
+                    counts[block] += length
+                yield batch.set_column(0, "line_id", pa.array(ids))
+
+        # A block has at most one line more than it has bytes, so doubled offsets leave enough room.
+        file = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
+        lines = reader.text(path).select(
+            (file + 2 * F.col("_metadata.file_block_start")).alias("line_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("line"),
         )
+        return lines.mapInArrow(numbered, self.schema)
 
 
 SIGHTINGS = LandedTable(

@@ -22,6 +22,8 @@ START = datetime(2022, 3, 14, 9, tzinfo=timezone.utc)
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

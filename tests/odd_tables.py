@@ -32,6 +32,8 @@ BAD_LINES = [
     'me": "a/b"}]}',
     '{"Go": []} trailing',
     '{"Go": []}]}',
+    '{"Go": [{"full_name": "a/b"}]},"end of document":null}} junk',
+    '{"Go": [{"full_name": "a/b"}], "Go": [{"full_name": "c/d"}]}',
     '{"Go": null}',
     '{"Go": [null]}',
     '{"Go": [{"full_name": "a/b"}, 3]}',

@@ -135,3 +135,13 @@ def test_only_the_feed_lands_as_plain_text(spark, tmp_path):
     assert rows_of(entries.select("full_name", "reason")) == [("a/x", None), (None, "bad_line")]
     with pytest.raises(ValueError, match="plain text"):
         SIGHTINGS.read(spark, str(tmp_path), "text")
+
+
+def test_equal_lines_of_a_text_file_all_count_in_their_order(spark, tmp_path):
+    texts = [f"line {n % 3}" * (n % 5 > 0) for n in range(600)]
+    (tmp_path / "lines.txt").write_text("".join(f"{text}\n" for text in texts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    lines = dict(rows_of(FEED.read(session, str(tmp_path), "text").drop("received_at")))
+    assert list(lines.values()) == texts
