@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import MINUTE, floor_time
+from pushtide.functions.clock import HOUR, MICROS, MINUTE, TICK, floor_time, micros_between, tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES, column_for
-from pushtide.functions.numbers import or_zero
+from pushtide.functions.numbers import one_decimal, or_zero, wide
 from pushtide.operators.dedup import last_by
-from pushtide.operators.ordered import with_position
+from pushtide.operators.ordered import with_position, with_previous, with_running_total
 from pushtide.sinks.formats import time_label
 from pushtide.sources.posts import decode_posts, is_usable_post, posted_figure
 from pushtide.sources.records import parse_integer
@@ -19,6 +19,9 @@ from pushtide.storage import checkpoint
 
 POST_ORDER = ("posted_at", "post_id")
 
+# Posts of one instant go by their totals, so that a tie is not taken for a restart.
+RUN_ORDER = ("posted_at", "all_repos", "post_id")
+
 
 def usable_posts(posts: DataFrame) -> DataFrame:
     """The posts that a board can show."""
@@ -30,14 +33,16 @@ def latest_posts(usable: DataFrame) -> DataFrame:
     return last_by(usable, ["board_id"], POST_ORDER)
 
 
-def shown_figures(latest: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES) -> DataFrame:
+def shown_figures(
+    latest: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES, label: str = "post_id"
+) -> DataFrame:
     """Each post's numbers for each of the languages, found by name and 0 where missing."""
     figures = ("repos", "pushed", "avg_stars")
     cells = decode_posts(latest, *figures).withColumn("lang", F.explode(F.lit(list(languages))))
     return cells.select(
         "board_id",
         "lang",
-        "post_id",
+        label,
         *(or_zero(posted_figure(figure, F.col("lang"))).alias(figure) for figure in figures),
     )
 
@@ -73,3 +78,90 @@ def chart_points(posts: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES)
     return with_position(points, ["board_id"], POST_ORDER, [minute], "point_no").select(
         "post_id", "board_id", "point_no", time_label("posted_at").alias("time_label"), *lines
     )
+
+
+def with_total(decoded: DataFrame) -> DataFrame:
+    """The usable posts with `all_repos`, the total of their repository counters."""
+    total = F.aggregate("arrays.repos", wide(F.lit(0)), lambda sum_, n: wide(sum_ + or_zero(n)))
+    return decoded.where(is_usable_post()).withColumn("all_repos", or_zero(total))
+
+
+def with_run_numbers(posts: DataFrame) -> DataFrame:
+    """Each post once, with its `run_no`: an installation has restarted wherever the total falls."""
+    minute = floor_time("posted_at", MINUTE)
+    following = with_previous(checkpoint(posts.distinct()), ["board_id"], RUN_ORDER, minute)
+    opens = F.coalesce(F.expr("all_repos < previous.all_repos"), F.lit(True)).cast("bigint")
+    marked = checkpoint(following.select(*posts.columns, opens.alias("opens")))
+    numbered = with_running_total(marked, ["board_id"], RUN_ORDER, [minute], "opens")
+    return numbered.select(*posts.columns, F.col("through").alias("run_no"))
+
+
+def counter_increments(posts: DataFrame) -> DataFrame:
+    """What each post added to each language's accumulated counters, and in how many seconds.
+
+    Counters start from 0 in every run, and a missed post's part goes to the next one.
+    """
+
+    def counters(lang: Column) -> Column:
+        figures = (or_zero(posted_figure(name, lang)).alias(name) for name in ("repos", "pushed"))
+        return F.struct(lang.alias("lang"), *figures)
+
+    def growth(name: str) -> Column:
+        return F.try_subtract(name, or_zero(f"previous.{name}"))
+
+    listed = F.transform(F.array_distinct(F.array_compact("arrays.lang")), counters)
+    usable = with_total(decode_posts(posts, "repos", "pushed"))
+    runs = with_run_numbers(usable.select("board_id", *RUN_ORDER, listed.alias("listed")))
+    cells = checkpoint(runs.select("board_id", "run_no", *RUN_ORDER, F.inline("listed")))
+    series, minute = ["board_id", "run_no", "lang"], floor_time("posted_at", MINUTE)
+    return with_previous(cells, series, RUN_ORDER, minute, "repos", "pushed").select(
+        "post_id",
+        "lang",
+        "board_id",
+        "run_no",
+        "posted_at",
+        growth("repos").alias("new_repos"),
+        growth("pushed").alias("pushed"),
+        (micros_between("previous.posted_at", "posted_at") / MICROS).alias("span_seconds"),
+    )
+
+
+def report_body(languages: Sequence[str] = TRACKED_LANGUAGES, k: int = 10) -> Column:
+    """The lines of a run report that a decoded post gives: the totals, then the word lists."""
+
+    def pair(entry: Column) -> Column:
+        return F.concat(F.lit("("), F.get(entry, 0), F.lit(","), F.get(entry, 1), F.lit(")"))
+
+    def totals(lang: Column) -> Column:
+        repos, stars = (or_zero(posted_figure(name, lang)) for name in ("repos", "avg_stars"))
+        return F.concat_ws(":", lang, repos, one_decimal(stars))
+
+    def words(lang: Column) -> Column:
+        pairs = F.transform(F.slice(posted_figure("top_words", lang), 1, k), pair)
+        return F.concat_ws(":", lang, F.concat_ws(",", pairs))
+
+    return F.concat(*(F.transform(F.lit(list(languages)), line) for line in (totals, words)))
+
+
+def _ends(posts: DataFrame, *by: Column) -> DataFrame:
+    """The `first` and the `last` post of each run, or of each of its parts."""
+    post = F.struct(*RUN_ORDER, "body")
+    runs = with_run_numbers(posts).groupBy("board_id", "run_no", *by)
+    return runs.agg(F.min(post).alias("first"), F.max(post).alias("last"))
+
+
+def turning_posts(posts: DataFrame) -> DataFrame:
+    """The first and last post of each run in each hour, which alone give the same runs.
+
+    Whether a post is one of them depends on its own hour only.
+    """
+    ends = _ends(posts, floor_time("posted_at", HOUR))
+    return ends.select("board_id", F.inline(F.array_distinct(F.array("first", "last"))))
+
+
+def run_reports(posts: DataFrame) -> DataFrame:
+    """The numbered lines of each run's report, from posts with `all_repos` and a `body`."""
+    start, end = (F.unix_seconds(tick_of(f"{post}.posted_at")) for post in ("first", "last"))
+    lines = F.concat(F.array(F.concat_ws(":", start - TICK, end)), "last.body")
+    report = _ends(posts).select("board_id", "run_no", F.posexplode(lines).alias("line_no", "line"))
+    return report.withColumn("line_no", (F.col("line_no") + 1).cast("bigint"))

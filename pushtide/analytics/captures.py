@@ -36,8 +36,13 @@ def records_by(position: str) -> Column:
 def collected_lines(decoded: DataFrame) -> DataFrame:
     """One feed line per good page, holding those of its items that no earlier item names."""
     firsts = first_by(named_items(decoded), ["full_name"], ITEM_ORDER)
-    kept = firsts.groupBy("page_id").agg(records_by("item_no"))
     good = decoded.where(is_good_page()).select("page_id", "fetched_at", "lang").distinct()
+    return page_lines(good, firsts)
+
+
+def page_lines(good: DataFrame, items: DataFrame) -> DataFrame:
+    """Each page with a feed `line` of those of the items that are on it, even if there are none."""
+    kept = items.groupBy("page_id").agg(records_by("item_no"))
     lines = good.join(kept, "page_id", "left").withColumn(
         "records", F.coalesce("records", F.array())
     )
@@ -51,20 +56,15 @@ def collected_lines(decoded: DataFrame) -> DataFrame:
 
 def packed_lines(sightings: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """The sightings of each tick and language, in order, as feed lines of `size` records."""
-    rows = (
-        named(sightings)
-        .distinct()
-        .select(
-            tick_of("seen_at").alias("tick"),
-            "lang",
-            *SIGHTING_ORDER,
-            F.struct(*RECORD_FIELDS).alias("record"),
-        )
-    )
+    # Only the keys are numbered. The records, with their long descriptions, join them afterwards.
+    rows = named(sightings)
+    keys = rows.select("lang", *SIGHTING_ORDER).distinct().withColumn("tick", tick_of("seen_at"))
+    records = rows.select("sighting_id", F.struct(*RECORD_FIELDS).alias("record"))
     # Ranges of ids split even a burst of sightings that all carry the same time.
     id_range = F.shiftright("sighting_id", 16).alias("ids")
     slices = [floor_time("seen_at", SECOND), F.struct("seen_at", id_range)]
-    numbered = with_position(rows, ["tick", "lang"], SIGHTING_ORDER, slices, "position")
+    numbered = with_position(keys, ["tick", "lang"], SIGHTING_ORDER, slices, "position")
+    numbered = numbered.join(records.dropDuplicates(["sighting_id"]).hint("merge"), "sighting_id")
     chunk_no = F.ceil(F.col("position") / size).alias("chunk_no")
     chunks = numbered.groupBy("tick", "lang", chunk_no).agg(
         F.count("*").alias("record_count"),

@@ -18,7 +18,7 @@ from pushtide.functions.languages import TRACKED_LANGUAGES, column_for
 from pushtide.functions.numbers import or_zero
 from pushtide.functions.text import word_list_text
 from pushtide.operators.fold import with_fold
-from pushtide.operators.grouped import union_all
+from pushtide.operators.grouped import sum_by, union_all
 from pushtide.operators.ordered import so_far
 from pushtide.operators.ticks import last_period
 from pushtide.session import small_frame
@@ -85,18 +85,26 @@ def board_history(sightings: DataFrame, languages: Sequence[str] = TRACKED_LANGU
     tick = tick_of("seen_at").alias("tick")
     firsts = first_sightings(sightings, "stargazers_count", "description")
     firsts = firsts.where(F.col("lang").isin(*languages))
-    changes = (
-        push_grid(sightings, languages)
-        .join(language_totals(firsts, tick), ["tick", "lang"], "left")
-        .join(_leaders_by_tick(vocabulary(firsts, tick)), ["tick", "lang"], "left")
+    grid = push_grid(sightings, languages)
+    board = running_board(grid, language_totals(firsts, tick), vocabulary(firsts, tick))
+    return with_words_only(board)
+
+
+def running_board(grid: DataFrame, totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """The board at each row of a grid of push counts, from what each tick added."""
+    keys, running = ["lang", "tick"], ["repos", "star_sum", "star_count"]
+    parts = union_all(grid, totals, _leaders_by_tick(sum_by(counts, *keys, "word")))
+    changes = parts.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("pushed", *running)),
+        F.max("leaders").alias("leaders"),
     )
     history = so_far(["lang"], ["tick"])
-    sums = {name: F.sum(name).over(history) for name in ("repos", "star_sum", "star_count")}
+    sums = {name: or_zero(F.sum(name).over(history)) for name in running}
     board = changes.withColumns(
         {**sums, "top_words": F.last("leaders", ignorenulls=True).over(history)}
     )
-    board = with_words_only(board).withColumn("avg_stars", mean_stars())
-    return board.select("tick", "lang", *FIGURES)
+    on_grid = board.where(F.col("pushed").isNotNull())
+    return on_grid.withColumn("avg_stars", mean_stars()).select("tick", "lang", *FIGURES)
 
 
 def _leaders_by_tick(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
@@ -112,5 +120,5 @@ def _leaders_by_tick(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
         return sorted(latest.values(), key=lambda entry: (-entry["n"], entry["word"]))[:k]
 
     cumulative = counts.withColumn("n", F.sum("n").over(so_far(["lang", "word"], ["tick"])))
-    contenders = top_word_lists(cumulative, "tick", k=k)
+    contenders = top_word_lists(cumulative.where("n > 0"), "tick", k=k)
     return with_fold(contenders, "lang", "tick", f"leaders {WORD_LIST}", step).drop("top_words")

@@ -194,10 +194,9 @@ def activity_summaries(sightings: DataFrame) -> DataFrame:
     rows = named(sightings).withColumn("tick", tick_of("seen_at"))
     counted = rows.groupBy("lang", "tick").agg(F.count_distinct("sighting_id").alias("sightings"))
 
-    def each(figure: str, *member: str) -> DataFrame:
-        days = with_known(rows, *member).groupBy("lang", floor_time("tick", DAY), *member)
-        seen = days.agg(F.collect_set("tick").alias("ticks"))
-        return seen.select("lang", "ticks", F.lit(1).alias(figure))
+    repo, ticks = ["lang", "day", "full_name"], F.collect_set("tick").alias("ticks")
+    pushes = rows.withColumn("day", floor_time("tick", DAY)).groupBy(*repo, "pushed_at").agg(ticks)
+    repos = pushes.select(*repo, F.explode("ticks").alias("tick")).groupBy(*repo).agg(ticks)
 
     def periods(grain: str) -> Column:
         starts = F.transform("ticks", lambda tick: floor_time(tick, GRAINS[grain]))
@@ -206,8 +205,8 @@ def activity_summaries(sightings: DataFrame) -> DataFrame:
     figures = ["sightings", "repos", "pushes"]
     members = union_all(
         counted.select("lang", F.array("tick").alias("ticks"), "sightings"),
-        each("repos", "full_name"),
-        each("pushes", *PUSH),
+        repos.select("lang", "ticks", F.lit(1).alias("repos")),
+        pushes.select("lang", "ticks", F.col("pushed_at").isNotNull().cast("int").alias("pushes")),
     )
     spread = members.select("lang", *figures, F.inline(F.array(*map(periods, GRAINS)))).select(
         "grain", F.explode("starts").alias("period_start"), "lang", *figures

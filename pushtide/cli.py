@@ -19,14 +19,17 @@ from pushtide.plans.catalog import QUERIES
 from pushtide.session import build_session
 from pushtide.sinks.tables import publish
 from pushtide.sources.tables import FEED, FORMATS, LANGUAGES, PAGES, POSTS, SIGHTINGS
-from pushtide.streaming.boards import BoardStream
+from pushtide.streaming.boards import BoardStream, RunReportStream
 from pushtide.streaming.chart import PushChartStream
 from pushtide.streaming.collector import CollectorStream, PollGapStream
-from pushtide.streaming.dashboard import DashboardStream, LiveDashboard
+from pushtide.streaming.dashboard import DashboardStream, PageDashboardStream
 from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
 from pushtide.streaming.horizon import HorizonStream
+from pushtide.streaming.installations import InstallationsStream
+from pushtide.streaming.live import LiveDashboard, MinuteAnalyses
 from pushtide.streaming.milestones import MilestoneStream
 from pushtide.streaming.totals import TopWordsStream, TotalsStream
+from pushtide.streaming.warm_start import WarmStartStream
 from pushtide.streaming.windows import ActivityStream, PushSessionStream, PushWindowStream
 
 BATCH_JOBS = {
@@ -58,9 +61,14 @@ BATCH_JOBS = {
 STREAMS = {
     "collect": CollectorStream,
     "dashboard": DashboardStream,
+    "page-dashboard": PageDashboardStream,
     "live": LiveDashboard,
+    "minutes": MinuteAnalyses,
+    "warm-start": WarmStartStream,
+    "installations": InstallationsStream,
     "chart": PushChartStream,
     "boards": BoardStream,
+    "run-reports": RunReportStream,
     "ingest": FeedIngestStream,
     "trusting-totals": TrustingTotalsStream,
     "totals": TotalsStream,
@@ -88,7 +96,10 @@ _VALUES = {
     "day": {"type": date.fromisoformat, "help": "only this UTC day, as YYYY-MM-DD"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment, in UTC unless it has a zone"},
     "horizon": {"type": int, "help": "seconds until a repository may pass again"},
-    "max_delay": {"type": int, "help": "bound the state: ignore rows more seconds late than this"},
+    "max_delay": {"type": int, "help": "bound the state: set aside rows more seconds late"},
+    "history": {"required": True, "help": "path of the repo_sightings to start from"},
+    "board_id": {"type": int, "help": "the board to post to"},
+    "echo": {"type": int, "help": "print up to this many feed lines of each batch"},
 }
 
 

@@ -13,48 +13,42 @@ from pyspark.sql import functions as F
 from pushtide.analytics.repos import in_order, named, starred
 from pushtide.functions.numbers import bits_without, single_bit
 from pushtide.operators.grouped import union_all
-from pushtide.session import concurrently
-from pushtide.sinks.tables import HASH_BUCKETS, PartitionedTable, SnapshotTable, by_hash
+from pushtide.sinks.tables import FoldedTable
 from pushtide.storage import checkpoint
 
 _ORDER = "seen_at:timestamp,sighting_id:bigint"
 _SCHEMA = (
     f"full_name string, first struct<{_ORDER},lang:string>, "
     f"last struct<{_ORDER},lang:string,description:string>, "
-    f"starred struct<{_ORDER},stars:bigint>, last_pushed_at timestamp, sightings bigint"
+    f"starred struct<{_ORDER},stars:bigint>, last_pushed_at timestamp, sightings bigint, "
+    "block bigint, bits bigint"
 )
 
 
 class Registry:
-    """The tables `registry` and `loaded_ids` under an output folder.
+    """The table `registry` under an output folder, to which each load appends what it brought.
 
-    A load rewrites the hash `buckets` that its names fall into. Their number must never change.
+    A row has either a `full_name` and its values, or a `block` of loaded ids and their `bits`. Both
+    kinds are in one commit, so a load that dies leaves no trace.
     """
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = HASH_BUCKETS):
-        by_name = by_hash("full_name", buckets)
-        self._repos = PartitionedTable(spark, f"{output}/registry", _SCHEMA, by_name)
-        self._ids = SnapshotTable(spark, f"{output}/loaded_ids", "block bigint, bits bigint")
+    def __init__(self, spark: SparkSession, output: str, fold_every: int = 24):
+        self._table = FoldedTable(spark, f"{output}/registry", _SCHEMA, _combine, fold_every)
 
     def load(self, increment: DataFrame) -> None:
         """Insert the increment's new repositories and update the known ones."""
         increment = named(increment)
-        # Ids are committed first but count only once the registry has a commit of their number,
-        # so a load that dies in between leaves no trace.
-        loaded = self._ids.read(before=self._repos.next_number())
-        number = self._ids.next_number()
         ids = checkpoint(_id_bitmaps(increment))
-        all_ids = loaded.union(ids.select("block", "new_bits")).groupBy("block")
-        changes, _ = concurrently(
-            increment.sparkSession,
-            lambda: checkpoint(_combine(union_all(_values(increment), _counts(ids, loaded)))),
-            lambda: self._ids.write(all_ids.agg(F.bit_or("bits").alias("bits")), number),
-        )
-        self._repos.merge(changes, _combine, number)
+        # Ids are given in rising order, so their range lets the scan skip most of what is stored.
+        lowest, highest = ids.select(F.min("block"), F.max("block")).first()
+        stored = self._table.parts().where(F.col("block").between(lowest, highest))
+        loaded = stored.groupBy("block").agg(F.bit_or("bits").alias("bits"))
+        new_ids = ids.select("block", F.col("new_bits").alias("bits"))
+        self._table.add(union_all(_values(increment), _counts(ids, loaded), new_ids))
 
     def read(self) -> DataFrame:
         """The current row of every repository."""
-        return self._repos.read().select(
+        return named(self._table.read()).select(
             "full_name",
             F.col("first.seen_at").alias("first_seen_at"),
             F.col("first.lang").alias("first_lang"),
@@ -91,10 +85,11 @@ def _values(sightings: DataFrame) -> DataFrame:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("full_name").agg(
+    return rows.groupBy("full_name", "block").agg(
         F.min("first").alias("first"),
         *(F.max(name).alias(name) for name in ("last", "starred", "last_pushed_at")),
         F.sum("sightings").alias("sightings"),
+        F.bit_or("bits").alias("bits"),
     )
 
 

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushtide.analytics.dashboard import as_text, current_board, for_languages, with_words_only
+from pushtide.analytics.dashboard import (
+    FIGURES,
+    as_text,
+    current_board,
+    for_languages,
+    with_words_only,
+)
 from pushtide.functions.clock import TICK, tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES
 from pushtide.functions.numbers import or_zero
@@ -49,6 +55,14 @@ def show_results(board: DataFrame) -> DataFrame:
     return results
 
 
+def show_analyses(board: DataFrame) -> None:
+    """Print the four analyses of a computed board one by one, and then their join."""
+    for figure in FIGURES:
+        known = as_text(board.where(F.col(figure).isNotNull()))
+        known.select("lang", figure).orderBy("lang").show(PRINTED_ROWS, truncate=False)
+    show_results(board)
+
+
 def show_dashboard(sightings: DataFrame) -> DataFrame:
     """Compute the dashboard of every language, open it to SQL and print it."""
     return show_results(checkpoint(current_board(sightings)))
@@ -58,7 +72,7 @@ def publish_document(
     sightings: DataFrame, output: str, languages: Sequence[str] = TRACKED_LANGUAGES
 ) -> DataFrame:
     """Replace the text table `document` by the JSON that the dashboard's web page reads."""
-    board = with_words_only(current_board(sightings)).where(F.col("lang").isin(*languages))
+    board = current_board(sightings).where(F.col("lang").isin(*languages))
     tick = last_period(sightings, "seen_at", TICK).alias("tick")
     document = checkpoint(dashboard_document(board).select(tick, "payload"))
     publish(document.select("payload"), f"{output}/document", "text")
@@ -70,9 +84,7 @@ def write_report(
 ) -> DataFrame:
     """Write a run's time span, totals and top words as the one file of the text table `report`."""
     board = for_languages(current_board(sightings), languages)
-    lines = report_lines(board, tick_span(sightings, "seen_at"), languages)
-    # A report has two lines per language, so one task can write it.
-    lines = checkpoint(lines.repartition(1).sortWithinPartitions("line_no"))
+    lines = checkpoint(report_lines(board, tick_span(sightings, "seen_at"), languages))
     publish(lines.select("line"), f"{output}/report", "text")
     return lines
 

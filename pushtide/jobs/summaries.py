@@ -2,53 +2,62 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.analytics.repos import first_sightings, named
+from pushtide.analytics.repos import first_sightings, in_order, named
 from pushtide.analytics.sketches import distinct_repos_by_hour, name_sketches
-from pushtide.analytics.words import first_descriptions, vocabulary
+from pushtide.analytics.words import vocabulary
 from pushtide.functions.clock import DAY, utc_date
 from pushtide.operators.bloom import build_filter, surely_absent
-from pushtide.operators.grouped import sum_by
+from pushtide.operators.grouped import sum_by, union_all
 from pushtide.operators.ticks import last_period_now
-from pushtide.sinks.tables import PartitionedTable, SnapshotTable, by_day, publish
+from pushtide.sinks.tables import LogTable, PartitionedTable, SnapshotTable, by_day, publish
 from pushtide.storage import checkpoint
 
 
 class StoredVocabulary:
     """The table `vocabulary`: word counts per language, with the newest day's part kept apart.
 
-    Keeping it apart lets a day be merged again, unchanged or grown, without counting twice.
+    The log `counted` holds the first sightings behind the counts with `sign` 1, and with -1 those
+    that a late row has displaced. A merge adds to the log and then applies to the vocabulary all
+    that it lacks, so merges may overlap, come in any order, or die half-way and be run again.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        schema = "lang string, word string, n_before bigint, n_added bigint, day date"
-        self._table = SnapshotTable(spark, f"{output}/vocabulary", schema)
-
-    def newest_day(self) -> date | None:
-        """The day of the last merge, if there was one."""
-        row = self._table.read().first()
-        return row and row.day
-
-    def merge(self, counts: DataFrame, day: date) -> None:
-        """Merge counts per `day` up to the given one.
-
-        They must include the day of the last merge, which is counted anew. Earlier days are
-        settled, and their counts are not read again.
-        """
-        merged_day = self.newest_day()
-        if merged_day and day < merged_day:
-            raise ValueError(f"cannot merge {day}: the vocabulary already holds {merged_day}")
-        added = F.when(F.col("day") == day, F.col("n")).otherwise(0)
-        increment = _from_day(counts.where(F.col("day") <= day), merged_day).select(
-            "lang", "word", (F.col("n") - added).alias("n_before"), added.alias("n_added")
+        self._table = SnapshotTable(
+            spark,
+            f"{output}/vocabulary",
+            "lang string, word string, n_before bigint, n_added bigint, day date",
+        )
+        # A row without a name says only how far the sightings of its merge reached.
+        self._counted = LogTable(
+            spark,
+            f"{output}/counted",
+            "full_name string, seen_at timestamp, sighting_id bigint, lang string, "
+            "description string, sign int",
         )
-        settled = self._table.read().where(F.col("n_before") > 0).withColumn("n_added", F.lit(0))
-        merged = sum_by(settled.drop("day").unionByName(increment), "lang", "word")
-        self._table.write(merged.withColumn("day", F.lit(day)))
+
+    def is_empty(self) -> bool:
+        return not self._table.commits()
+
+    def merge(self, sightings: DataFrame) -> None:
+        """Count the words of the sightings that are new repositories' first, or earlier firsts."""
+        number = self._counted.next_number()
+        reach = sightings.select(F.max("seen_at").alias("seen_at"))
+        self._counted.write(union_all(self._changes(sightings), reach), number)
+
+        reaches = self._counted.read().where(F.col("full_name").isNull())
+        day = reaches.select(utc_date(F.max("seen_at"))).scalar()
+        pending = self._counted.read_between(self._table.last_number())
+        counts = vocabulary(pending, utc_date("seen_at").alias("day"), sign="sign")
+        both = union_all(self._table.read(), counts.withColumnRenamed("n", "n_added")).fillna(0)
+        added = F.when(F.col("day") == day, F.col("n_added")).otherwise(0)
+        aged = both.withColumns(
+            {"n_before": F.col("n_before") + F.col("n_added") - added, "n_added": added}
+        )
+        merged = sum_by(aged.drop("day"), "lang", "word").where("n_before + n_added > 0")
+        self._table.write(merged.withColumn("day", day), number)
 
     def read(self) -> DataFrame:
         """Every word with its total `n` and the `outcome` that the newest day had for it."""
@@ -56,26 +65,28 @@ class StoredVocabulary:
         outcome = F.when(before == 0, "inserted").when(added == 0, "unchanged").otherwise("updated")
         return self._table.read().drop("day").withColumns({"n": before + added, "outcome": outcome})
 
-
-def _from_day(rows: DataFrame, day: date | None) -> DataFrame:
-    return rows if day is None else rows.where(F.col("day") >= day)
+    def _changes(self, sightings: DataFrame) -> DataFrame:
+        sighting = in_order("lang", "description")
+        sides = {"new": sightings, "old": self._counted.read()}
+        both = union_all(*(s.select("full_name", sighting.alias(n)) for n, s in sides.items()))
+        firsts = named(both).groupBy("full_name").agg(*(F.min(side).alias(side) for side in sides))
+        signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("sighting", "sign")
+        changes = firsts.where("old IS NULL OR new < old").select("full_name", signed)
+        return changes.where("sighting IS NOT NULL").select("full_name", "sighting.*", "sign")
 
 
 def merge_vocabulary(sightings: DataFrame, output: str) -> DataFrame:
-    """Merge the words of the newest day into the stored vocabulary.
+    """Merge the words of new sightings into the stored vocabulary.
 
-    The first run stores the days before it. Later runs split only the descriptions of the days
-    since the last merge, though all sightings tell which repositories are new.
+    They may be an increment or everything so far: only descriptions that were not counted yet are
+    split. The first run stores the days before the newest, and then merges that.
     """
     stored = StoredVocabulary(sightings.sparkSession, output)
-    newest = sightings.select(utc_date(F.max("seen_at"))).first()[0]
-    if newest is not None:
-        merged_day = stored.newest_day()
-        firsts = first_descriptions(sightings).withColumn("day", utc_date("seen_at"))
-        counts = checkpoint(vocabulary(_from_day(firsts, merged_day), F.col("day")))
-        if merged_day is None:
-            stored.merge(counts, newest - timedelta(days=1))
-        stored.merge(counts, newest)
+    if stored.is_empty():
+        earlier = F.col("seen_at") < last_period_now(sightings, "seen_at", DAY)
+        stored.merge(sightings.where(earlier))
+        sightings = sightings.where(~earlier)
+    stored.merge(sightings)
     return stored.read()
 
 

@@ -9,15 +9,14 @@ groups as the period has seconds. Only the few rows per second that remain are w
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import MICROS, floor_time
+from pushtide.functions.clock import MICROS, micros_between
 from pushtide.operators.dedup import first_by, last_by
 from pushtide.operators.grouped import union_all
-from pushtide.storage import checkpoint
+from pushtide.operators.joins import lookup_side
+from pushtide.storage import checkpoint, staged
 
 # So many periods are decided at once, which bounds the rows that are walked for one key.
 PERIODS_AT_ONCE = 24
@@ -26,28 +25,42 @@ PERIODS_AT_ONCE = 24
 def throttle(
     rows: DataFrame, key: str, order: tuple[str, str], seconds: int, passed: DataFrame
 ) -> DataFrame:
-    """Each row that comes at least `seconds` after the last of its key that passed.
+    """Each row that lies at least `seconds` from every row of its key that passed before it came.
 
-    `order` is the time column and one that breaks ties. `passed` holds the rows that passed
-    before any of `rows` came.
+    `order` is the time column and one that breaks ties. `passed` holds the rows that passed before
+    any of `rows` came; some of `rows` may be older than those.
     """
     time, tie_breaker = order
-    starts = rows.select(F.unix_seconds(floor_time(time, seconds))).distinct().collect()
     results = [rows.limit(0)]
-    for periods in batched(sorted(start for (start,) in starts), PERIODS_AT_ONCE):
-        start, end = (F.timestamp_seconds(F.lit(s)) for s in (periods[0], periods[-1] + seconds))
-        stretch = rows.where((F.col(time) >= start) & (F.col(time) < end))
-        # A key's last pass goes in as its first row, and so suppresses what follows too soon.
-        both = union_all(
-            last_by(passed, [key], order).withColumn("_new", F.lit(False)),
-            stretch.withColumn("_new", F.lit(True)),
-        )
-        instants = first_by(both, [key, time], ["_new", tie_breaker])
-        passed = checkpoint(_throttle(instants, key, time, seconds).where("_new").drop("_new"))
-        results.append(passed)
+    (first,) = rows.select(F.unix_seconds(F.min(time))).first()
+    stretch = F.floor((F.unix_seconds(time) - F.lit(first)) / (PERIODS_AT_ONCE * seconds))
+    free = _out_of_reach(rows, passed, key, time, seconds).withColumn("_stretch", stretch)
+    # Stored in a folder per stretch, the rows are read once however many stretches there are.
+    with staged(free, folders=["_stretch"]) as free:
+        for (number,) in sorted(free.select("_stretch").distinct().collect()):
+            # A key's last pass goes in as its first row, and so suppresses what follows too soon.
+            both = union_all(
+                last_by(results[-1], [key], order).withColumn("_new", F.lit(False)),
+                free.where(F.col("_stretch") == number).withColumn("_new", F.lit(True)),
+            )
+            instants = first_by(both.drop("_stretch"), [key, time], ["_new", tie_breaker])
+            passing = _throttle(instants, key, time, seconds).where("_new")
+            results.append(checkpoint(passing.drop("_new")))
     return union_all(*results)
 
 
+def _out_of_reach(
+    rows: DataFrame, passed: DataFrame, key: str, time: str, seconds: int
+) -> DataFrame:
+    """The rows that no pass suppresses. A pass reaches into the periods next to its own."""
+    period = F.floor(F.unix_seconds(time) / seconds)
+    around = F.explode(F.sequence(period - 1, period + 1)).alias("_period")
+    passes = lookup_side(passed.select(F.col(key).alias("_key"), F.col(time).alias("_at"), around))
+    near = F.abs(micros_between("_at", time)) < seconds * MICROS
+    same = (F.col(key) == F.col("_key")) & (period == F.col("_period"))
+    return rows.join(passes, same & near, "anti")
+
+
 def _throttle(rows: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
     period = seconds * MICROS
     others = [name for name in rows.columns if name != key]

@@ -11,6 +11,7 @@ from pushtide.plans.common_sql import (
     NAMED,
     PAGE_ITEMS,
     PUSHED,
+    RUNS,
     TOKENS,
     USABLE_POSTS,
     board,
@@ -181,3 +182,22 @@ SELECT board_id, lang, word_rank, pair ->> 0 AS word, try_cast(pair ->> 1 AS BIG
 FROM (SELECT *, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS word_rank FROM lists)
 WHERE word_rank <= 10
 """
+
+
+def board_counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new repositories and pushes behind the accumulated counters that installations post."""
+    return boards.counter_increments(POSTS.load(spark, data_dir))
+
+
+BOARD_COUNTER_INCREMENTS_SQL = f"""
+WITH {USABLE_POSTS}, {RUNS},
+cells AS (
+    SELECT *, {posted("countrepository", "lang")} AS repos,
+           {posted("countoneminutepush", "lang")} AS pushes
+    FROM (SELECT *, unnest(list_distinct(langs)) AS lang FROM runs)
+)
+SELECT post_id, lang, board_id, run_no, posted_at, repos - lag(repos, 1, 0) OVER run AS new_repos,
+       pushes - lag(pushes, 1, 0) OVER run AS pushed,
+       (epoch_us(posted_at) - epoch_us(lag(posted_at) OVER run)) / 1e6 AS span_seconds
+FROM cells WINDOW run AS (PARTITION BY board_id, run_no, lang ORDER BY place)
+"""

@@ -17,22 +17,27 @@ from pushtide.plans.common_sql import (
     NAMED,
     PAGE_ITEMS,
     PUSHED,
+    RUNS,
     TOKENS,
     USABLE_POSTS,
     board,
     posted,
     ticks,
 )
+from pushtide.sources.tables import FEED, PAGES, SIGHTINGS
 from pushtide.storage import scratch_folder
-from pushtide.streaming.boards import BoardStream
+from pushtide.streaming.boards import BoardStream, RunReportStream
 from pushtide.streaming.chart import PushChartStream
 from pushtide.streaming.collector import CollectorStream, PollGapStream
-from pushtide.streaming.dashboard import DashboardStream, LiveDashboard
+from pushtide.streaming.dashboard import DashboardStream, PageDashboardStream
 from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
 from pushtide.streaming.horizon import HorizonStream
+from pushtide.streaming.installations import InstallationsStream
 from pushtide.streaming.job import StreamJob
+from pushtide.streaming.live import LiveDashboard, MinuteAnalyses
 from pushtide.streaming.milestones import MilestoneStream
 from pushtide.streaming.totals import TopWordsStream, TotalsStream
+from pushtide.streaming.warm_start import WarmStartStream
 from pushtide.streaming.windows import ActivityStream, PushSessionStream, PushWindowStream
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -47,9 +52,9 @@ def _final_result(job_type: type[StreamJob], spark: SparkSession, data_dir: str)
     return _run(job_type, spark, job_type.source.path_in(data_dir)).result()
 
 
-def _run(job_type: type[Job], spark: SparkSession, path: str) -> Job:
+def _run(job_type: type[Job], spark: SparkSession, path: str, **options) -> Job:
     folder = scratch_folder(spark, "stream")
-    job = job_type(spark, f"{folder}/output")
+    job = job_type(spark, f"{folder}/output", **options)
     job.catch_up(job.source.stream(spark, path), f"{folder}/checkpoint")
     return job
 
@@ -73,20 +78,75 @@ SELECT * FROM board WHERE top_words IS NOT NULL
 
 
 def stream_live_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard stream as deployed: it also prints, logs and posts every batch."""
+    """The dashboard stream as deployed: it also prints, logs, reports and posts every batch."""
     return _final_result(LiveDashboard, spark, data_dir)
 
 
 STREAM_LIVE_CONSOLE_SQL = STREAM_DASHBOARD_SQL
 
 
+def stream_minute_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's four analyses of each tracked language in every tick, quiet ones included."""
+    return _final_result(MinuteAnalyses, spark, data_dir)
+
+
+STREAM_MINUTE_ANALYSES_SQL = f"""
+WITH {_FEED_SIGHTINGS}, {FIRSTS}, {NAMED}, {TOKENS}, {PUSHED}, {ticks("feed_lines", "received_at")},
+grid AS (SELECT tick, unnest(['Python', 'Java', 'Go']) AS lang FROM ticks),
+totals AS (
+    SELECT tick, g.lang, count(full_name) AS repos, coalesce(avg(stargazers_count), 0) AS avg_stars
+    FROM grid g LEFT JOIN firsts f ON f.lang = g.lang AND seen_at < tick + INTERVAL 1 MINUTE
+    GROUP BY ALL
+),
+leaders AS (
+    SELECT tick, g.lang, word, count(*) AS n
+    FROM grid g JOIN tokens t ON t.lang = g.lang AND seen_at < tick + INTERVAL 1 MINUTE
+    GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY tick, g.lang ORDER BY n DESC, word) <= 10
+)
+SELECT tick, lang, repos, coalesce(pushed, 0) AS pushed, avg_stars,
+       coalesce(string_agg('(' || word || ',' || n || ')', ',' ORDER BY n DESC, word), '')
+           AS top_words
+FROM totals LEFT JOIN pushed USING (tick, lang) LEFT JOIN leaders USING (tick, lang) GROUP BY ALL
+"""
+
+
+def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's figures when the feed adds to the repositories of the stored sightings."""
+    history = SIGHTINGS.path_in(data_dir)
+    return _run(WarmStartStream, spark, FEED.path_in(data_dir), history=history).result()
+
+
+STREAM_WARM_START_SQL = f"""
+WITH {FEED_RECORDS},
+firsts AS (
+    FROM (
+        SELECT *, false AS fed, [sighting_id] AS place FROM repo_sightings
+        UNION ALL BY NAME
+        SELECT *, true AS fed, received_at AS seen_at, [line_id, array_no, record_no] AS place
+        FROM records WHERE fault IS NULL
+    )
+    WHERE full_name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY fed, seen_at, place) = 1
+),
+{TOKENS}, {LEADERS}
+SELECT lang, count(*) FILTER (NOT fed) AS stored_repos, count(*) FILTER (fed) AS fed_repos,
+       coalesce(avg(stargazers_count), 0) AS avg_stars,
+       (
+           SELECT coalesce(string_agg('(' || word || ',' || n || ')', ',' ORDER BY word_rank), '')
+           FROM leaders WHERE leaders.lang = firsts.lang
+       ) AS top_words
+FROM firsts GROUP BY lang
+"""
+
+
 def stream_push_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart kept live from the feed: the tracked languages' pushes in every tick."""
     return _final_result(PushChartStream, spark, data_dir)
 
 
 STREAM_PUSH_CHART_SQL = f"""
-WITH {_FEED_SIGHTINGS}, {NAMED}, {PUSHED}, {ticks("pushed WHERE lang <> 'other'", "tick")}
+WITH {_FEED_SIGHTINGS}, {NAMED}, {PUSHED}, {ticks("feed_lines", "received_at")}
 {LINE_CHART}
 """
 
@@ -105,22 +165,57 @@ FROM first_items
 
 
 def stream_pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live system end to end: the collector's feed read by the dashboard stream."""
-    collector = _run(CollectorStream, spark, CollectorStream.source.path_in(data_dir))
-    return _run(DashboardStream, spark, collector.feed.pattern).result()
+    """The dashboard kept live from the search pages themselves, so that every push counts."""
+    return _final_result(PageDashboardStream, spark, data_dir)
 
 
 STREAM_PAGES_TO_DASHBOARD_SQL = f"""
 WITH {PAGE_ITEMS},
 repo_sightings AS (
     SELECT * REPLACE ({_ROUTED}), fetched_at AS seen_at, [page_id, item_no] AS sighting_id
-    FROM first_items WHERE fault IS NULL
+    FROM items WHERE fault IS NULL
 ),
-{board("first_items", "fetched_at")}
+{board("search_pages", "fetched_at")}
 SELECT * FROM board WHERE top_words IS NOT NULL
 """
 
 
+def stream_pages_to_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chain end to end: what each poller's own board showed, minute by minute."""
+    installations = _run(InstallationsStream, spark, PAGES.path_in(data_dir))
+    _run(BoardStream, spark, installations.posts.pattern)
+    return installations.result()
+
+
+STREAM_PAGES_TO_BOARDS_SQL = f"""
+WITH {PAGE_ITEMS},
+kept AS (SELECT *, date_trunc('minute', fetched_at) AS tick FROM items WHERE fault IS NULL),
+firsts AS (
+    FROM kept QUALIFY 1 =
+        row_number() OVER (PARTITION BY poller_id, full_name ORDER BY fetched_at, page_id, item_no)
+),
+pushes AS (
+    SELECT poller_id, tick, lang, count(DISTINCT full_name) AS pushed
+    FROM kept WHERE pushed_at BETWEEN tick AND tick + INTERVAL 60 SECOND GROUP BY ALL
+),
+grid AS (
+    SELECT *, unnest(['Python', 'Java', 'Go']) AS lang
+    FROM (SELECT DISTINCT poller_id, date_trunc('minute', fetched_at) AS tick FROM search_pages)
+),
+totals AS (
+    SELECT g.*, count(*) AS repos, coalesce(avg(stargazers_count), 0) AS mean
+    FROM grid g JOIN firsts f ON f.poller_id = g.poller_id AND f.lang = g.lang AND f.tick <= g.tick
+    GROUP BY ALL HAVING bool_or(regexp_matches(description, '[a-zA-Z]'))
+)
+SELECT poller_id AS board_id, tick + INTERVAL 1 MINUTE AS posted_at, lang,
+       coalesce(repos, 0) AS repos, coalesce(pushed, 0) AS pushed,
+       printf('%.1f', coalesce(mean, 0))::DOUBLE AS avg_stars
+FROM grid LEFT JOIN (
+    FROM totals LEFT JOIN pushes USING (poller_id, tick, lang)
+) USING (poller_id, tick, lang)
+"""
+
+
 def stream_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells longer than one tick in which a poller delivered no usable page for a language."""
     return _final_result(PollGapStream, spark, data_dir)
@@ -188,6 +283,33 @@ FROM (SELECT *, unnest(['Python', 'Java', 'Go']) AS lang FROM latest)
 """
 
 
+def stream_board_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text report of every run of every installation, from what it posted."""
+    return _final_result(RunReportStream, spark, data_dir)
+
+
+STREAM_BOARD_RUN_REPORTS_SQL = f"""
+WITH {USABLE_POSTS}, {RUNS},
+lasts AS (
+    SELECT *, epoch(date_trunc('minute', posted_at))::BIGINT AS minute,
+           min(minute) OVER (PARTITION BY board_id, run_no) - 60 AS start
+    FROM runs QUALIFY place = max(place) OVER (PARTITION BY board_id, run_no)
+),
+cells AS (SELECT *, unnest(['Python', 'Java', 'Go']) AS lang, unnest(range(3)) AS i FROM lasts)
+SELECT board_id, run_no, 1 AS line_no, start || ':' || minute AS line FROM lasts
+UNION ALL
+SELECT board_id, run_no, 2 + i, printf(
+    '%s:%d:%.1f', lang, {posted("countrepository", "lang")},
+    {posted("AverageStar", "lang", "DOUBLE")}
+) FROM cells
+UNION ALL
+SELECT board_id, run_no, 5 + i, concat(lang, ':', array_to_string([
+    '(' || (pair ->> 0) || ',' || (pair ->> 1) || ')'
+    FOR pair IN ((doc -> '$.Toptenwords[*]')[list_position(langs, lang)] -> '$[*]')[:10]
+], ',')) FROM cells
+"""
+
+
 def stream_total_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's repository total and mean stars over a stream of sightings."""
     return _final_result(TotalsStream, spark, data_dir)

@@ -51,8 +51,8 @@ def _json_array(items: Column | str, render: Callable[[Column], Column]) -> Colu
     return F.format_string("[%s]", F.concat_ws(",", F.transform(items, render)))
 
 
-def dashboard_document(board: DataFrame) -> DataFrame:
-    """A dashboard of the tracked languages as one column-oriented JSON `payload`."""
+def dashboard_document(board: DataFrame, *by: str) -> DataFrame:
+    """Each dashboard's languages that have words, as one column-oriented JSON `payload`."""
 
     def pair(entry: Column) -> Column:
         return F.format_string('["%s",%s]', entry.word, entry.n)
@@ -64,11 +64,27 @@ def dashboard_document(board: DataFrame) -> DataFrame:
         "avg_stars": _json_array("rows.avg_stars", one_decimal),
         "top_words": _json_array("rows.top_words", lambda entries: _json_array(entries, pair)),
     }
+    shown = F.col("top_words").isNotNull()
     members = [
         F.concat(F.lit(f'"{key}":'), arrays[figure]) for figure, (key, _) in PAYLOAD_ARRAYS.items()
     ]
-    rows = board.agg(F.sort_array(F.collect_list(F.struct(*PAYLOAD_ARRAYS))).alias("rows"))
-    return rows.select(F.format_string("{%s}", F.concat_ws(",", *members)).alias("payload"))
+    rows = F.sort_array(F.collect_list(F.when(shown, F.struct(*PAYLOAD_ARRAYS)))).alias("rows")
+    payload = F.format_string("{%s}", F.concat_ws(",", *members)).alias("payload")
+    return board.groupBy(*by).agg(rows).select(*by, payload)
+
+
+def dashboard_posts(boards: DataFrame, batch_id: int) -> DataFrame:
+    """A post at the end of each `tick` of each `board_id`.
+
+    If a later batch posts the same tick again, its post has the greater id and so replaces this.
+    """
+    post_id = F.shiftrightunsigned(F.xxhash64("board_id", "tick"), 2) + batch_id
+    return dashboard_document(boards, "board_id", "tick").select(
+        post_id.alias("post_id"),
+        "board_id",
+        plus_seconds("tick", TICK).alias("posted_at"),
+        "payload",
+    )
 
 
 def report_lines(board: DataFrame, span: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -88,4 +104,5 @@ def report_lines(board: DataFrame, span: DataFrame, languages: Sequence[str]) ->
             F.concat_ws(":", "lang", word_list_text("top_words")),
         ).alias("line_no", "line")
     )
-    return header.unionByName(body)
+    # A report has two lines per language, so one task can write it.
+    return header.unionByName(body).repartition(1).sortWithinPartitions("line_no")

@@ -24,8 +24,6 @@ from pushtide.storage import FreshFolder, glob, literal, read_folders
 # How many of a table's latest states stay readable, for replays and for readers in mid-scan.
 KEPT_STATES = 10
 
-HASH_BUCKETS = 8
-
 
 def _complete_commits(spark: SparkSession, path: str) -> list[str]:
     return [dirname(marker) for marker in glob(spark, path, "commit=*/_SUCCESS")]
@@ -62,9 +60,13 @@ class Table(ABC):
         numbered = {int(basename(f).removeprefix("commit=").split("-")[0]): f for f in folders}
         return {n: folder for n, folder in numbered.items() if before is None or n < before}
 
+    def last_number(self, before: int | None = None) -> int:
+        """The number of the newest complete commit, or -1."""
+        return max(self.commits(before), default=-1)
+
     def next_number(self) -> int:
         """The number after that of the newest complete commit."""
-        return max(self.commits(), default=-1) + 1
+        return self.last_number() + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or stood before a commit; empty if nothing was written."""
@@ -125,6 +127,10 @@ class LogTable(Table):
         """The rows that the newest commit added."""
         return self._load(list(self.commits().values())[-1:])
 
+    def read_between(self, after: int, before: int | None = None) -> DataFrame:
+        """The rows that the commits between two numbers added."""
+        return self._load([folder for n, folder in self.commits(before).items() if n > after])
+
     def _live_folders(self, commits: list[str]) -> list[str]:
         return commits
 
@@ -192,16 +198,69 @@ class PartitionedTable(Table):
         return _newest_partitions(self.spark, self.path, commits)
 
 
+class TextFolders(Table):
+    """Lines of text in a folder per key. Each commit replaces the folders that it has lines for.
+
+    The schema is the key and the line. Lines are written in the order in which a task holds them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, "text", StructType.fromDDL(schema).names[:1])
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        key, line = self.schema.fields
+        if not folders:
+            return super()._load(folders)
+        value = F.regexp_extract("_metadata.file_path", rf".*/{key.name}=([^/]*)/", 1)
+        lines = read_folders(self.spark, folders, StructType([line]), "text")
+        return lines.select(value.cast(key.dataType).alias(key.name), line.name)
+
+    def _live_folders(self, commits: list[str]) -> list[str]:
+        return _newest_partitions(self.spark, self.path, commits)
+
+
+class FoldedTable:
+    """A keyed table that is updated by appending, so that a write costs only what it brings.
+
+    Increments go to the log `<path>_increments`, and `combine` reduces them to one state when the
+    table is read. Every `fold_every` commits that state is stored at `<path>`, and readers skip
+    the increments before it. `combine` must be able to combine its own results.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame],
+        fold_every: int = 60,
+    ):
+        self.base = SnapshotTable(spark, path, schema)
+        self.increments = LogTable(spark, f"{path}_increments", schema)
+        self._combine = combine
+        self._fold_every = fold_every
+
+    def add(self, rows: DataFrame, number: int | None = None) -> None:
+        """Commit `rows` under the next or the given number, unless that is already committed."""
+        number = self.increments.next_number() if number is None else number
+        self.increments.write(self._combine(rows), number)
+        if number - self.base.last_number() >= self._fold_every:
+            self.base.write(self._combine(self.parts(number + 1)), number)
+
+    def parts(self, before: int | None = None) -> DataFrame:
+        """The stored rows, not yet combined."""
+        folded = self.base.last_number(before)
+        return self.base.read(folded + 1).union(self.increments.read_between(folded, before))
+
+    def read(self) -> DataFrame:
+        return self._combine(self.parts())
+
+
 def by_day(time: str) -> tuple[str, Column]:
     """Partitions by the UTC day of a column."""
     return "day", utc_date(time)
 
 
-def by_hash(key: str, buckets: int = HASH_BUCKETS) -> tuple[str, Column]:
-    """Partitions by the hash of a key. The number of buckets is fixed for a table's life."""
-    return "bucket", F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 def publish(
     rows: DataFrame, path: str, fmt: str = "parquet", folders: Sequence[str] = ()
 ) -> DataFrame:
@@ -215,6 +274,11 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return _read(spark, path, _complete_commits(spark, path)[-1:], fmt)
 
 
+def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """All complete commits of a table to which each commit adds rows."""
+    return _read(spark, path, _complete_commits(spark, path), fmt)
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The current state of a table that is replaced partition by partition."""
     return _read(spark, path, _newest_partitions(spark, path, _complete_commits(spark, path)))

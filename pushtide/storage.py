@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -64,13 +66,17 @@ class FreshFolder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names; only a local session may go without one."""
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a local session may go without one. It gets a new folder, which goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="pushtide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -88,16 +94,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, spark: SparkSession | None = None, folders: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Keep `rows` as a Parquet table for the length of the block, read back through `spark`.
 
     Unlike a checkpoint, the table is columnar and has a known size, so that each of its readers
-    scans only what it needs and Spark broadcasts it only if it really is small.
+    scans only what it needs and Spark broadcasts it only if it really is small. A filter on the
+    columns in `folders` reads no other folder.
     """
     spark = spark or rows.sparkSession
     folder = FreshFolder(spark, shared_folder(spark), "staged")
     try:
-        rows.write.parquet(folder.path)
+        rows.write.partitionBy(*folders).parquet(folder.path)
         yield read_folders(spark, [folder.path], rows.schema)
     finally:
         folder.remove()

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pushtide.operators.grouped import union_all
+from pushtide.sinks.tables import LogTable
+
 
 def touched_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The aggregates since the start for each key that a batch touches, and the batch's time `now`.
@@ -35,13 +38,32 @@ def new_keys(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     return touched.where(F.col("sole_batch") == F.col("now")).drop("sole_batch", "now")
 
 
-def new_rows(stream: DataFrame, time: str, max_delay: int | None) -> DataFrame:
-    """Each distinct row once.
+class NewRows:
+    """Takes each distinct row of a stream once: `follow` it, and `take` from each of its batches.
 
     Without `max_delay`, rows are remembered for ever and any lateness is fine. With it, a watermark
-    bounds the state: rows whose `time` is more seconds behind the newest are forgotten, and are
-    ignored if they only come then.
+    bounds the state: rows that are more seconds behind the newest are forgotten. One that only
+    comes then may or may not be new, so it is not taken but kept in the table `late`.
     """
-    if max_delay is not None:
-        stream = stream.withWatermark(time, f"{max_delay} seconds")
-    return new_keys(stream, stream.columns)
+
+    def __init__(self, spark: SparkSession, output: str, max_delay: int | None):
+        self._spark = spark
+        self._late_path = f"{output}/late"
+        self._max_delay = max_delay
+
+    def follow(self, stream: DataFrame, time: str) -> DataFrame:
+        """The rows with `is_new`: the state's verdict, or null for a row as it was delivered."""
+        if self._max_delay is None:
+            return new_keys(stream, stream.columns).withColumn("is_new", F.lit(True))
+        watched = stream.withWatermark(time, f"{self._max_delay} seconds")
+        touched = touched_keys(watched, stream.columns, sole_batch().alias("sole_batch"))
+        is_new = F.col("sole_batch").eqNullSafe(F.col("now")).alias("is_new")
+        return union_all(touched.select(*stream.columns, is_new), stream)
+
+    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The new rows of a batch. Those that got no verdict are set aside."""
+        if self._max_delay is not None:
+            delivered = batch.where("is_new IS NULL").drop("is_new")
+            late = delivered.distinct().subtract(batch.where("is_new IS NOT NULL").drop("is_new"))
+            LogTable(self._spark, self._late_path, late.schema).write(late, batch_id)
+        return batch.where("is_new").drop("is_new")

@@ -7,18 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.analytics.boards import latest_posts, shown_figures
+from pushtide.analytics.boards import (
+    latest_posts,
+    report_body,
+    run_reports,
+    shown_figures,
+    turning_posts,
+    with_total,
+)
 from pushtide.functions.languages import TRACKED_LANGUAGES
-from pushtide.sinks.tables import PartitionedTable, SetTable, by_hash
+from pushtide.operators.joins import lookup_side
+from pushtide.session import concurrently
+from pushtide.sinks.tables import FoldedTable, SetTable, TextFolders
 from pushtide.sources.posts import decode_posts, is_usable_post
 from pushtide.sources.tables import POSTS
+from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
 
 
 class BoardStream(StreamJob):
     """Keep each board's newest usable post in `latest`, and the unusable ones in `quarantine`.
 
-    The stored post competes with those of a batch, so an older one that comes late loses.
+    A batch appends its newest post per board. They compete when read, so a late older one loses.
     """
 
     source = POSTS
@@ -28,7 +38,7 @@ class BoardStream(StreamJob):
     ):
         super().__init__(spark, output)
         self.languages = languages
-        self.latest = PartitionedTable(spark, f"{output}/latest", POSTS.schema, by_hash("board_id"))
+        self.latest = FoldedTable(spark, f"{output}/latest", POSTS.schema, latest_posts)
         self.quarantine = SetTable(spark, f"{output}/quarantine", POSTS.schema)
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
@@ -36,7 +46,59 @@ class BoardStream(StreamJob):
 
     def commit(self, batch_id: int, posts: DataFrame) -> None:
         self.quarantine.write(posts.where(~F.col("usable")), batch_id)
-        self.latest.merge(posts.where("usable").drop("usable"), latest_posts, batch_id)
+        self.latest.add(posts.where("usable").drop("usable"), batch_id)
 
     def result(self) -> DataFrame:
         return shown_figures(self.latest.read(), self.languages)
+
+
+class RunReportStream(StreamJob):
+    """Keep the report of every run of every board as text, in a folder per board under `reports`.
+
+    A late post can split or join runs. So posts are logged by their hour, and a batch finds the
+    turning posts of the hours it touches anew. Those alone give the runs, and only the reports of
+    the boards in the batch are written again. Unusable posts go to `quarantine`.
+    """
+
+    source = POSTS
+
+    def __init__(
+        self, spark: SparkSession, output: str, languages: Sequence[str] = TRACKED_LANGUAGES
+    ):
+        super().__init__(spark, output)
+        self.languages = languages
+        self._posts = HourlyLog(spark, f"{output}/posts")
+        self._turning = FoldedTable(
+            spark,
+            f"{output}/turning_posts",
+            "board_id bigint, posted_at timestamp, all_repos decimal(28,0), post_id bigint, "
+            "body array<string>",
+            turning_posts,
+        )
+        self.reports = TextFolders(spark, f"{output}/reports", "board_id bigint, line string")
+        self.quarantine = SetTable(spark, f"{output}/quarantine", POSTS.schema)
+
+    def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
+        decoded = decode_posts(rows, "repos", "avg_stars", "top_words")
+        return {"posts": decoded.withColumn("payload", F.when(~is_usable_post(), F.col("payload")))}
+
+    def commit(self, batch_id: int, posts: DataFrame) -> None:
+        usable = with_total(posts).withColumn("body", report_body(self.languages))
+        hour = hour_number("posted_at").alias("hour")
+        usable = usable.select(*self._turning.base.schema.names, hour)
+        hours = {hour for (hour,) in usable.select("hour").distinct().collect()}
+        boards = lookup_side(usable.select("board_id").distinct())
+        logged = self._posts.read(usable.schema, lambda hour: hour in hours, before=batch_id)
+        in_those_hours = logged.join(boards, "board_id", "semi").unionByName(usable).drop("hour")
+        concurrently(
+            self.spark,
+            lambda: self._turning.add(in_those_hours, batch_id),
+            lambda: self._posts.append(usable.distinct(), batch_id),
+            lambda: self.quarantine.write(posts.where(~is_usable_post()), batch_id),
+        )
+        lines = run_reports(self._turning.parts().join(boards, "board_id", "semi"))
+        in_order = lines.repartition("board_id").sortWithinPartitions(*lines.columns)
+        self.reports.write(in_order, batch_id)
+
+    def result(self) -> DataFrame:
+        return run_reports(self._turning.parts())

@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.analytics.pushes import fill_ticks, line_chart, recent_pushes
+from pushtide.analytics.pushes import fill_ticks, line_chart, pushed_in_own_tick
+from pushtide.functions.clock import tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES
 from pushtide.operators.grouped import sum_by
 from pushtide.operators.ticks import tick_span
 from pushtide.sinks.tables import PartitionedTable, by_day
-from pushtide.sources.feed import decode_lines, feed_sightings
+from pushtide.sources.feed import decode_lines, is_good_record
 from pushtide.sources.tables import FEED
-from pushtide.streaming.arrivals import new_rows
+from pushtide.streaming.arrivals import NewRows
 from pushtide.streaming.job import StreamJob
 
 
 class PushChartStream(StreamJob):
     """Keep the pushes of every tick and tracked language in the table `points`.
 
-    A late line corrects the point of its own tick. The result is the chart from the first push to
+    A late line corrects the point of its own tick. The result is the chart from the first line to
     the last, without gaps.
     """
 
@@ -36,17 +37,24 @@ class PushChartStream(StreamJob):
     ):
         super().__init__(spark, output)
         self.languages = languages
-        self.max_delay = max_delay
+        self._new = NewRows(spark, output, max_delay)
         self.points = PartitionedTable(
             spark, f"{output}/points", "tick timestamp, lang string, pushed bigint", by_day("tick")
         )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
-        tracked = feed_sightings(decode_lines(rows)).where(F.col("lang").isin(*self.languages))
-        return {"pushes": new_rows(recent_pushes(tracked), "tick", self.max_delay)}
+        # Any other entry only marks its tick, under no language and without a name.
+        is_push = is_good_record() & pushed_in_own_tick("received_at")
+        is_push &= F.col("lang").isin(*self.languages)
+        marks = decode_lines(rows).select(
+            tick_of("received_at").alias("tick"),
+            *(F.when(is_push, F.col(name)).alias(name) for name in ("lang", "full_name")),
+        )
+        return {"marks": self._new.follow(marks, "tick")}
 
-    def commit(self, batch_id: int, pushes: DataFrame) -> None:
-        added = pushes.select("tick", "lang", F.lit(1).alias("pushed"))
+    def commit(self, batch_id: int, marks: DataFrame) -> None:
+        pushed = F.col("full_name").isNotNull().cast("bigint").alias("pushed")
+        added = self._new.take(marks, batch_id).select("tick", "lang", pushed)
         self.points.merge(added, lambda rows: sum_by(rows, "tick", "lang"), batch_id)
 
     def result(self) -> DataFrame:

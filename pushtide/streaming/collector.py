@@ -5,28 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.analytics.captures import ITEM_ORDER, named_items, records_by
+from pushtide.analytics.captures import ITEM_ORDER, named_items, page_lines
 from pushtide.analytics.pollers import SEARCH, poll_gaps, request_outcomes
 from pushtide.operators.grouped import with_group_values
 from pushtide.session import concurrently
-from pushtide.sinks.formats import feed_line
 from pushtide.sinks.tables import LogTable, SetTable, SnapshotTable
-from pushtide.sources.pages import QUARANTINE_SCHEMA, decode_pages, rejected_pages
+from pushtide.sources.pages import QUARANTINE_SCHEMA, decode_pages, is_good_page, rejected_pages
 from pushtide.sources.tables import FEED, PAGES
 from pushtide.streaming.arrivals import new_keys
 from pushtide.streaming.job import StreamJob
 
+# The lines of a batch that are printed, unless the job is told otherwise.
+ECHOED_LINES = 1_000
+
+
+class FeedOutlet:
+    """The log `feed`, with one line for every good page, and its echo on the console."""
+
+    def __init__(self, spark: SparkSession, output: str, echo: int):
+        self.table = LogTable(spark, f"{output}/feed", FEED.schema)
+        self._echo = echo
+
+    @staticmethod
+    def new_pages(pages: DataFrame) -> DataFrame:
+        """The stream of the pages that were not delivered before, without their bodies."""
+        return new_keys(pages.select("page_id"), ["page_id"])
+
+    def send(self, good: DataFrame, new_pages: DataFrame, items: DataFrame, batch_id: int) -> None:
+        """Write a line of its `items` for each of a batch's `good` pages that is new."""
+        pages = good.select("page_id", "fetched_at", "lang").distinct()
+        lines = page_lines(pages.join(new_pages, "page_id", "semi"), items)
+        renamed = {"page_id": "line_id", "fetched_at": "received_at"}
+        self.table.write(lines.withColumnsRenamed(renamed), batch_id)
+        if self._echo:
+            sent = self.table.read_between(batch_id - 1, batch_id + 1)
+            shown = sent.orderBy("received_at", "line_id").select("line").head(self._echo + 1)
+            for (line,) in shown[: self._echo]:
+                print(line)
+            if len(shown) > self._echo:
+                print(f"... and {sent.count() - self._echo} more lines in {self.table.path}")
+
 
 class CollectorStream(StreamJob):
     """Forward each repository once, remembering the names across stops and restarts.
 
-    The unchecked records go to `forwarded`, and as lines for the dashboard stream to `feed`. Error
-    and broken pages go to `quarantine`.
+    The unchecked records go to `forwarded`. Every good page becomes a line of `feed`, which is also
+    printed, with just its new records. Error and broken pages go to `quarantine`.
     """
 
     source = PAGES
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, echo: int = ECHOED_LINES):
         super().__init__(spark, output)
         self.forwarded = LogTable(
             spark,
@@ -34,29 +63,27 @@ class CollectorStream(StreamJob):
             "full_name string, page_id bigint, lang string, pushed_at string, "
             "stargazers_count string, description string",
         )
-        self.feed = LogTable(spark, f"{output}/feed", FEED.schema)
+        self.feed = FeedOutlet(spark, output, echo)
         self.quarantine = SetTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         first = F.min(F.struct(*ITEM_ORDER, "lang", "record")).alias("item")
         items = new_keys(named_items(decode_pages(rows, verbatim=True)), ["full_name"], first)
+        outcomes = decode_pages(rows, ["full_name"])
         return {
             "items": items.select("item.*"),
-            "rejected": rejected_pages(decode_pages(rows, ["full_name"])),
+            "pages": outcomes.withColumn("items", F.slice("items", 1, 0)),
+            "new_pages": self.feed.new_pages(rows),
         }
 
-    def commit(self, batch_id: int, items: DataFrame, rejected: DataFrame) -> None:
-        pages = items.groupBy("page_id", "fetched_at", "lang").agg(records_by("item_no"))
-        lines = pages.select(
-            F.col("page_id").alias("line_id"),
-            F.col("fetched_at").alias("received_at"),
-            feed_line("lang", "records").alias("line"),
-        )
+    def commit(
+        self, batch_id: int, items: DataFrame, pages: DataFrame, new_pages: DataFrame
+    ) -> None:
         concurrently(
             self.spark,
             lambda: self.forwarded.write(items.select("page_id", "lang", "record.*"), batch_id),
-            lambda: self.feed.write(lines, batch_id),
-            lambda: self.quarantine.write(rejected, batch_id),
+            lambda: self.feed.send(pages.where(is_good_page()), new_pages, items, batch_id),
+            lambda: self.quarantine.write(rejected_pages(pages), batch_id),
         )
 
     def result(self) -> DataFrame:

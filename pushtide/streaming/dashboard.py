@@ -7,21 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtide.analytics.dashboard import BOARD_SCHEMA, FIGURES, as_text, assemble, with_words_only
+from pushtide.analytics.dashboard import BOARD_SCHEMA, as_text, assemble, with_words_only
 from pushtide.analytics.pushes import count_pushed, pushed_in_own_tick
 from pushtide.functions.clock import TICK, tick_of
 from pushtide.functions.languages import TRACKED_LANGUAGES, route
-from pushtide.jobs.reports import extend_run_log, show_results
-from pushtide.operators.ticks import last_period, tick_span
+from pushtide.operators.ticks import last_period
 from pushtide.session import concurrently
-from pushtide.sinks.formats import dashboard_document
 from pushtide.sinks.tables import SetTable, SnapshotTable
 from pushtide.sources import feed
-from pushtide.sources.tables import FEED
-from pushtide.streaming.job import StreamJob
+from pushtide.sources.pages import page_entries
+from pushtide.sources.tables import FEED, PAGES
+from pushtide.streaming.job import StreamJob, computed_once
 from pushtide.streaming.totals import RunningFigures, changed_firsts
 
 
+def slim_entries(entries: DataFrame) -> DataFrame:
+    """Entries without their values. Only a record pushed in its own tick keeps its name."""
+    just_pushed = feed.is_good_record() & pushed_in_own_tick("received_at")
+    named = entries.withColumn("full_name", F.when(just_pushed, F.col("full_name")))
+    return named.drop("pushed_at", "stargazers_count", "description")
+
+
+class OpenTick:
+    """The names pushed in the newest tick, to which the next batch may still add.
+
+    A *mark* is a `tick`, a `lang` and a `full_name`. One without a name only marks the tick.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        schema = "tick timestamp, lang string, full_name string"
+        self.table = SnapshotTable(spark, f"{output}/last_tick", schema)
+
+    def onwards(self, marks: DataFrame, batch_id: int) -> DataFrame:
+        """All marks of the tick that was open before a batch, and of the ticks after it."""
+        stored = self.table.read(before=batch_id)
+        closed = F.col("tick") < last_period(stored, "tick", TICK)
+        return stored.unionByName(marks.where(~closed.eqNullSafe(True)))
+
+    def advance(self, marks: DataFrame, batch_id: int) -> DataFrame:
+        """Commit and return the marks of the newest tick."""
+        both = self.table.read(before=batch_id).unionByName(marks)
+        newest = both.where(F.col("tick") == last_period(both, "tick", TICK))
+        return self.table.replace(newest.distinct(), batch_id)
+
+
 class DashboardStream(StreamJob):
     """Publish each language's total, recent pushes, mean stars and top words after every batch.
 
@@ -30,6 +59,7 @@ class DashboardStream(StreamJob):
     """
 
     source = FEED
+    decode = staticmethod(feed.decode_lines)
 
     def __init__(
         self, spark: SparkSession, output: str, languages: Sequence[str] = TRACKED_LANGUAGES
@@ -37,70 +67,50 @@ class DashboardStream(StreamJob):
         super().__init__(spark, output)
         self.languages = languages
         self.figures = RunningFigures(spark, output)
+        self.open_tick = OpenTick(spark, output)
         self.quarantine = SetTable(spark, f"{output}/quarantine", feed.QUARANTINE_SCHEMA)
         self.snapshot = SnapshotTable(
             spark, f"{output}/snapshot", f"tick timestamp, {BOARD_SCHEMA}"
         )
-        # The names pushed in the newest tick. A row without a name only marks the tick.
-        self.last_tick = SnapshotTable(
-            spark, f"{output}/last_tick", "tick timestamp, lang string, full_name string"
-        )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
-        entries = feed.decode_lines(rows)
+        entries = computed_once(self.decode(rows))
         sightings = feed.feed_sightings(entries).withColumn("lang", route(self.languages))
-        just_pushed = feed.is_good_record() & pushed_in_own_tick("received_at")
-        entries = entries.withColumn("full_name", F.when(just_pushed, F.col("full_name")))
         return {
             "firsts": changed_firsts(sightings, "stargazers_count", "description"),
-            "entries": entries.drop("pushed_at", "stargazers_count", "description"),
+            "entries": slim_entries(entries),
         }
 
     def commit(self, batch_id: int, firsts: DataFrame, entries: DataFrame) -> None:
-        changes = self.figures.signed_changes(firsts, batch_id)
+        board = self.advance(self.figures.signed_changes(firsts, batch_id), entries, batch_id)
+        self.snapshot.write(with_words_only(board), batch_id)
+
+    def result(self) -> DataFrame:
+        return as_text(self.snapshot.read().drop("tick"))
+
+    def advance(self, changes: DataFrame, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Commit a batch to the state. Returns the board and its `tick`, with all languages."""
         totals, counts, recent, _ = concurrently(
             self.spark,
             lambda: self.figures.add_totals(changes, batch_id),
             lambda: self.figures.add_words(changes, batch_id),
-            lambda: self._advance_tick(entries, batch_id),
+            lambda: self.open_tick.advance(self.marks(entries), batch_id),
             lambda: self.quarantine.write(feed.rejected_entries(entries), batch_id),
         )
-        board = assemble(totals, count_pushed(recent), counts)
-        snapshot = with_words_only(board).withColumn("tick", last_period(recent, "tick", TICK))
-        self.snapshot.write(snapshot, batch_id)
+        board = assemble(totals, count_pushed(recent).where("pushed > 0"), counts)
+        return board.withColumn("tick", last_period(recent, "tick", TICK))
 
-    def result(self) -> DataFrame:
-        return as_text(self.snapshot.read().drop("tick"))
-
-    def _advance_tick(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        marks = entries.select(tick_of("received_at"), route(self.languages), "full_name")
-        both = self.last_tick.read(before=batch_id).union(marks)
-        newest = both.where(F.col("tick") == last_period(both, "tick", TICK))
-        return self.last_tick.replace(newest.distinct(), batch_id)
+    def marks(self, entries: DataFrame) -> DataFrame:
+        tick, lang = tick_of("received_at"), route(self.languages)
+        return entries.select(tick.alias("tick"), lang.alias("lang"), "full_name")
 
 
-class LiveDashboard(DashboardStream):
-    """The dashboard as deployed: every batch is also printed, logged and posted as a document.
+class PageDashboardStream(DashboardStream):
+    """The dashboard straight from search pages, with the last request's minute as its tick.
 
-    The JSON for the web page is the text table `document`, and the log is `run_log`.
+    A collector's feed names each repository only once, so a dashboard behind it cannot see that one
+    is pushed again. This one sees every item.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, languages: Sequence[str] = TRACKED_LANGUAGES
-    ):
-        super().__init__(spark, output, languages)
-        self.document = SnapshotTable(spark, f"{output}/document", "payload string", "text")
-
-    def commit(self, batch_id: int, firsts: DataFrame, entries: DataFrame) -> None:
-        super().commit(batch_id, firsts, entries)
-        board = self.snapshot.read(before=batch_id + 1)
-        tracked = board.where(F.col("lang").isin(*self.languages))
-        concurrently(
-            self.spark,
-            lambda: self.document.write(dashboard_document(tracked), batch_id),
-            lambda: extend_run_log(tick_span(entries, "received_at"), self.output),
-        )
-        print(f"Batch {batch_id}")
-        for figure in FIGURES:
-            as_text(board).select("lang", figure).orderBy("lang").show(truncate=False)
-        show_results(board)
+    source = PAGES
+    decode = staticmethod(page_entries)

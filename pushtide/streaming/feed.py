@@ -16,13 +16,13 @@ from pushtide.sinks.tables import LogTable, PartitionedTable, SnapshotTable, by_
 from pushtide.sources import feed
 from pushtide.sources.tables import FEED
 from pushtide.storage import staged
-from pushtide.streaming.arrivals import new_rows
+from pushtide.streaming.arrivals import NewRows
 from pushtide.streaming.job import StreamJob
 
 
-def _new_ids(lines: DataFrame, max_delay: int | None) -> DataFrame:
-    """The ids of lines not delivered before. Only they pass through the state store, not text."""
-    return new_rows(lines.select("line_id", "received_at"), "received_at", max_delay)
+def _follow_ids(new: NewRows, lines: DataFrame) -> DataFrame:
+    """Only the ids of lines pass through the state store, not their text."""
+    return new.follow(lines.select("line_id", "received_at"), "received_at")
 
 
 class FeedIngestStream(StreamJob):
@@ -32,7 +32,7 @@ class FeedIngestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, max_delay: int | None = None):
         super().__init__(spark, output)
-        self.max_delay = max_delay
+        self._new = NewRows(spark, output, max_delay)
         self.records = LogTable(spark, f"{output}/records", feed.RECORDS_SCHEMA)
         self.quarantine = LogTable(spark, f"{output}/quarantine", feed.QUARANTINE_SCHEMA)
         self.account = PartitionedTable(
@@ -44,9 +44,10 @@ class FeedIngestStream(StreamJob):
         )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return {"lines": rows, "new_ids": _new_ids(rows, self.max_delay)}
+        return {"lines": rows, "ids": _follow_ids(self._new, rows)}
 
-    def commit(self, batch_id: int, lines: DataFrame, new_ids: DataFrame) -> None:
+    def commit(self, batch_id: int, lines: DataFrame, ids: DataFrame) -> None:
+        new_ids = self._new.take(ids, batch_id)
         new_lines = lines.dropDuplicates(["line_id"]).join(new_ids, "line_id", "semi")
         with staged(feed.decode_lines(new_lines)) as entries:
             bad_line = F.col("reason") == "bad_line"
@@ -85,7 +86,7 @@ class TrustingTotalsStream(StreamJob):
     ):
         super().__init__(spark, output)
         self.languages = languages
-        self.max_delay = max_delay
+        self._new = NewRows(spark, output, max_delay)
         self.totals = SnapshotTable(
             spark,
             f"{output}/totals",
@@ -97,10 +98,11 @@ class TrustingTotalsStream(StreamJob):
         in_arrays = feed.decode_lines(rows).where(F.col("lang").isNotNull())
         return {
             "entries": in_arrays.drop("full_name", "description", "line"),
-            "new_ids": _new_ids(rows, self.max_delay),
+            "ids": _follow_ids(self._new, rows),
         }
 
-    def commit(self, batch_id: int, entries: DataFrame, new_ids: DataFrame) -> None:
+    def commit(self, batch_id: int, entries: DataFrame, ids: DataFrame) -> None:
+        new_ids = self._new.take(ids, batch_id)
         good = feed.is_good_record()
         stars = F.when(good, F.col("stargazers_count"))
         recent = good & (F.col("pushed_at") >= tick_of("received_at"))

@@ -1,4 +1,4 @@
-"""De-duplication with bounded memory, over sightings that come in the order they were seen."""
+"""De-duplication with bounded memory."""
 
 from __future__ import annotations
 
@@ -19,8 +19,9 @@ _SCHEMA = "sighting_id bigint, full_name string, seen_at timestamp, lang string"
 class HorizonStream(StreamJob):
     """Let a repository through to the table `passed` again an hour after it last passed.
 
-    `remembered` holds just the passes of the last hour; older ones can suppress nothing. A sighting
-    from before the newest pass is out of order and cannot be judged, so it is kept in `late`.
+    Each name is judged by its own passes. A sighting that comes up to `max_delay` seconds late
+    passes too, unless one of them lies within an hour of it. So `remembered` holds just the passes
+    of that time and the hour before. Later sightings cannot be judged and are kept in `late`.
     Spark's `dropDuplicatesWithinWatermark` is no substitute: when it forgets a name depends on
     where batches end.
     """
@@ -28,9 +29,12 @@ class HorizonStream(StreamJob):
     source = SIGHTINGS
     stages_batches = False
 
-    def __init__(self, spark: SparkSession, output: str, horizon: int = HOUR):
+    def __init__(
+        self, spark: SparkSession, output: str, horizon: int = HOUR, max_delay: int = 2 * HOUR
+    ):
         super().__init__(spark, output)
         self.horizon = horizon
+        self.max_delay = max_delay
         self.passed = LogTable(spark, f"{output}/passed", _SCHEMA)
         self.late = LogTable(spark, f"{output}/late", _SCHEMA)
         self.remembered = SnapshotTable(spark, f"{output}/remembered", _SCHEMA)
@@ -40,12 +44,12 @@ class HorizonStream(StreamJob):
 
     def commit(self, batch_id: int, sightings: DataFrame) -> None:
         remembered = self.remembered.read(before=batch_id)
-        is_late = (F.col("seen_at") < _newest_pass(remembered)).eqNullSafe(True)
+        is_late = (F.col("seen_at") < self._oldest_judged(remembered)).eqNullSafe(True)
         passing = throttle(
             sightings.where(~is_late), "full_name", SIGHTING_ORDER, self.horizon, remembered
         )
         passes = remembered.unionByName(passing)
-        in_force = plus_seconds("seen_at", self.horizon) > _newest_pass(passes)
+        in_force = plus_seconds("seen_at", self.horizon) > self._oldest_judged(passes)
         concurrently(
             self.spark,
             lambda: self.passed.write(passing, batch_id),
@@ -56,6 +60,5 @@ class HorizonStream(StreamJob):
     def result(self) -> DataFrame:
         return self.passed.read()
 
-
-def _newest_pass(passes: DataFrame) -> Column:
-    return passes.select(F.max("seen_at")).scalar()
+    def _oldest_judged(self, passes: DataFrame) -> Column:
+        return passes.select(plus_seconds(F.max("seen_at"), -self.max_delay)).scalar()

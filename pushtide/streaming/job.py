@@ -93,3 +93,13 @@ class StreamJob(ABC):
             raise ValueError(f"{self.output} was not written with the checkpoint {checkpoint}")
         if not written and glob(self.spark, checkpoint, "commits/[0-9]*"):
             raise ValueError(f"{self.output} lacks the batches that {checkpoint} has processed")
+
+
+def computed_once(stream: DataFrame) -> DataFrame:
+    """The stream behind a shuffle, which all its branches then read instead of the input.
+
+    Spark shares a shuffle only between equal plans. Rows therefore cross it as one struct, and a
+    generator keeps each branch's filters from moving below it.
+    """
+    packed = stream.select(F.array(F.struct("*")).alias("row")).hint("repartition")
+    return packed.select(F.inline_outer("row"))

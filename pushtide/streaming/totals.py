@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pushtide.analytics.dashboard import running_board
 from pushtide.analytics.repos import SIGHTING_ORDER, in_order, language_totals, mean_stars, named
 from pushtide.analytics.words import top_words, vocabulary
+from pushtide.functions.clock import tick_of
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import sum_by
-from pushtide.operators.joins import lookup_side
-from pushtide.session import concurrently
 from pushtide.sinks.tables import SnapshotTable
 from pushtide.sources.tables import SIGHTINGS
 from pushtide.storage import checkpoint
-from pushtide.streaming.arrivals import sole_batch, touched_keys
+from pushtide.streaming.arrivals import touched_keys
 from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
 from pushtide.streaming.vocabulary import RunningVocabulary
@@ -28,23 +28,25 @@ from pushtide.streaming.vocabulary import RunningVocabulary
 def changed_firsts(sightings: DataFrame, *columns: str) -> DataFrame:
     """The stream of sightings that become their repository's first, with the given columns.
 
-    `known_since` is null for a new repository, else the time of the batch that first brought it.
+    `original` is null for a new repository, else the sighting that was counted when it was new.
     """
+    sighting = in_order("lang", *columns, "batch_time")
     touched = touched_keys(
         named(sightings),
         ["full_name"],
-        F.min(in_order("lang", *columns, "batch_time")).alias("first"),
-        F.when(sole_batch().isNull(), F.min("batch_time")).alias("known_since"),
+        F.min(sighting).alias("first"),
+        F.min(F.struct("batch_time", sighting.alias("sighting")))["sighting"].alias("original"),
     )
     changed = touched.where(F.col("first.batch_time") == F.col("now"))
-    return changed.select("full_name", "first.*", "known_since")
+    original = F.when(F.col("original.batch_time") != F.col("now"), F.col("original"))
+    return changed.select("full_name", "first.*", original.alias("original"))
 
 
 class RunningFigures:
     """The totals and word counts that are folded from changed firsts."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._counted = HourlyLog(spark, f"{output}/counted")
+        self._late = HourlyLog(spark, f"{output}/late_firsts")
         self.totals = SnapshotTable(
             spark,
             f"{output}/totals",
@@ -55,23 +57,22 @@ class RunningFigures:
     def signed_changes(self, firsts: DataFrame, batch_id: int) -> DataFrame:
         """A batch's changed firsts with `sign` 1, and the sightings they displace with -1.
 
-        Every counted sighting is logged under the hour of its batch. Only a batch that displaces
-        one reads the log, and only the hours since the names in question became known.
+        What a late row displaces is the original, unless another late row did so before. Only late
+        rows are logged, under the hour in which their name became known. So a batch reads the few
+        late rows of its own names' hours, however long the stream has run.
         """
-        counted = firsts.withColumn("hour", hour_number("batch_time"))
-        late = firsts.where(F.col("known_since").isNotNull())
-        _, (since,) = concurrently(
-            firsts.sparkSession,
-            lambda: self._counted.append(counted, batch_id),
-            late.select(hour_number(F.min("known_since"))).first,
-        )
-        added = counted.withColumn("sign", F.lit(1))
-        if since is None:
+        added = firsts.drop("original").withColumn("sign", F.lit(1))
+        late = firsts.where(F.col("original").isNotNull())
+        late = late.withColumn("hour", hour_number("original.batch_time"))
+        hours = {hour for (hour,) in late.select("hour").distinct().collect()}
+        if not hours:
             return added
-        logged = self._counted.read(counted.schema, lambda hour: hour >= since, before=batch_id)
-        earlier = logged.join(lookup_side(late.select("full_name")), "full_name", "semi")
-        displaced = first_by(earlier, ["full_name"], SIGHTING_ORDER)
-        return added.unionByName(checkpoint(displaced).withColumn("sign", F.lit(-1)))
+        originals, late = late.select("full_name", "original.*"), late.drop("original")
+        logged = self._late.read(late.schema, lambda hour: hour in hours, before=batch_id)
+        earlier = logged.drop("hour").join(originals, "full_name", "semi").unionByName(originals)
+        displaced = checkpoint(first_by(earlier, ["full_name"], SIGHTING_ORDER))
+        self._late.append(late, batch_id)
+        return added.unionByName(displaced.withColumn("sign", F.lit(-1)))
 
     def add_totals(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Commit and return the language totals after the batch."""
@@ -82,6 +83,20 @@ class RunningFigures:
         """Commit the batch's words and return counts from which the top words follow."""
         return self._vocabulary.add(vocabulary(changes, sign="sign"), batch_id)
 
+    def tick_by_tick(self, grid: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The board after each tick of a batch, for the rows of a `tick`, `lang`, `pushed` grid.
+
+        What came before the grid, be it in earlier batches or late, is booked on its first tick.
+        """
+        (start,) = grid.select(F.unix_seconds(F.min("tick"))).first()
+        opening = F.timestamp_seconds(F.lit(start))
+        tick = F.greatest(tick_of("seen_at"), opening).alias("tick")
+        totals = self.totals.read(before=batch_id).withColumn("tick", opening)
+        totals = totals.unionByName(language_totals(changes, tick, sign="sign"))
+        counts = checkpoint(vocabulary(changes, tick, sign="sign"))
+        known = self._vocabulary.contenders(counts, batch_id).withColumn("tick", opening)
+        return running_board(grid, totals, counts.unionByName(known))
+
 
 class TotalsStream(StreamJob):
     """Keep each language's repository total and mean stars up to date in the table `totals`."""

@@ -37,10 +37,27 @@ class RunningVocabulary:
         """Commit a batch's counts, which may be negative, and return counts with the exact top."""
         both = union_all(self.recent.read(before=batch_id), counts.withColumnRenamed("n", "added"))
         recent = sum_by(both, "lang", "word")
-        if batch_id % self._every == 0 or self._in_doubt(recent := checkpoint(recent)):
+        last = self.settled.last_number(before=batch_id)
+        is_due = last < 0 or batch_id - last >= self._every
+        if is_due or self._in_doubt(recent := checkpoint(recent)):
             recent = self._settle(recent, batch_id)
-        n = (F.col("settled") + F.col("added")).alias("n")
-        return self.recent.replace(recent, batch_id).select("lang", "word", n).where("n > 0")
+        return _as_counts(self.recent.replace(recent, batch_id)).where("n > 0")
+
+    def contenders(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Counts from before a batch, exact for each word that may be on top at any point of it.
+
+        At worst, the leaders take all their losses in `changes` first and the others their gains.
+        """
+        recent = self.recent.read(before=batch_id)
+        n, zero = F.col("n"), F.lit(0)
+        swings = changes.select(
+            "lang", "word", F.greatest(n, zero).alias("gain"), F.least(n, zero).alias("loss")
+        )
+        swing = F.when(F.col("settled") > 0, F.col("loss")).otherwise(F.col("gain"))
+        worst = sum_by(union_all(recent, swings), "lang", "word")
+        if self._in_doubt(worst.withColumn("added", F.col("added") + swing)):
+            return self._all_counts(recent, batch_id)
+        return _as_counts(recent)
 
     def _in_doubt(self, recent: DataFrame) -> bool:
         settled, added = F.col("settled"), F.col("added")
@@ -54,8 +71,15 @@ class RunningVocabulary:
         within_reach = F.get("leaders", TOP_WORDS - 1) <= F.col("bar")
         return not languages.where(has_others & within_reach).isEmpty()
 
-    def _settle(self, recent: DataFrame, batch_id: int) -> DataFrame:
+    def _all_counts(self, recent: DataFrame, batch_id: int) -> DataFrame:
         both = self.settled.read(before=batch_id).union(recent.select("lang", "word", "added"))
-        counts = self.settled.replace(sum_by(both, "lang", "word").where("n > 0"), batch_id)
+        return sum_by(both, "lang", "word").where("n > 0")
+
+    def _settle(self, recent: DataFrame, batch_id: int) -> DataFrame:
+        counts = self.settled.replace(self._all_counts(recent, batch_id), batch_id)
         leaders = top_words(counts, k=self._leaders)
         return leaders.withColumns({"settled": F.col("n"), "added": F.lit(0)})
+
+
+def _as_counts(recent: DataFrame) -> DataFrame:
+    return recent.select("lang", "word", (F.col("settled") + F.col("added")).alias("n"))

@@ -16,10 +16,10 @@ from pushtide.functions.text import owner_of
 from pushtide.operators.grouped import sum_by
 from pushtide.operators.ordered import so_far
 from pushtide.session import concurrently
-from pushtide.sinks.tables import LogTable, PartitionedTable, SnapshotTable, by_day
+from pushtide.sinks.tables import FoldedTable, PartitionedTable, SnapshotTable, by_day
 from pushtide.sources.tables import SIGHTINGS
 from pushtide.storage import checkpoint, staged
-from pushtide.streaming.arrivals import new_rows
+from pushtide.streaming.arrivals import NewRows
 from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
 
@@ -56,7 +56,7 @@ class PushWindowStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, max_delay: int | None = None):
         super().__init__(spark, output)
-        self.max_delay = max_delay
+        self._new = NewRows(spark, output, max_delay)
         self.windows = PartitionedTable(
             spark,
             f"{output}/windows",
@@ -80,9 +80,10 @@ class PushWindowStream(StreamJob):
             F.when(on_time, dated.full_name).alias("full_name"),
             F.when(~on_time, dated.sighting_id).alias("sighting_id"),
         )
-        return {"members": new_rows(members, "window_start", self.max_delay)}
+        return {"members": self._new.follow(members, "window_start")}
 
     def commit(self, batch_id: int, members: DataFrame) -> None:
+        members = self._new.take(members, batch_id)
         on_time, one = F.col("timeliness") == "on_time", F.lit(1)
         pushed = members.where(on_time).select("window_start", "lang", one.alias("pushed"))
         others = members.where(~on_time).select("timeliness", one.alias("sightings"))
@@ -166,39 +167,47 @@ def _window_counts(masks: DataFrame) -> DataFrame:
 class PushSessionStream(StreamJob):
     """Group each repository's pushes into sessions that end after 30 quiet minutes.
 
-    A late push may join two sessions at any time, so none is ever final. The table `fragments`
-    instead gains one row per batch, repository and half hour with new pushes, and sessions are put
-    together from those. The busiest repository has 48 half hours a day, like any other.
+    A late push may join two sessions at any time, so none is ever final. Each batch appends the
+    sessions of its own new pushes to the table `sessions`, where those that meet are joined.
     """
 
     source = SIGHTINGS
 
     def __init__(self, spark: SparkSession, output: str, max_delay: int | None = None):
         super().__init__(spark, output)
-        self.max_delay = max_delay
-        self.fragments = LogTable(
+        self._new = NewRows(spark, output, max_delay)
+        self.sessions = FoldedTable(
             spark,
-            f"{output}/fragments",
+            f"{output}/sessions",
             "full_name string, session_start timestamp, session_end timestamp, pushes bigint",
+            _sessions,
         )
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         pushes = named(rows).where(_timeliness() == "on_time").select("full_name", "pushed_at")
-        return {"pushes": new_rows(pushes, "pushed_at", self.max_delay)}
+        return {"pushes": self._new.follow(pushes, "pushed_at")}
 
     def commit(self, batch_id: int, pushes: DataFrame) -> None:
-        time = F.col("pushed_at")
+        pushes, time = self._new.take(pushes, batch_id), F.col("pushed_at")
         lone = pushes.withColumns({"session_start": time, "session_end": time, "pushes": F.lit(1)})
-        self.fragments.write(_joined(lone, floor_time(time, SESSION_GAP)), batch_id)
+        self.sessions.add(lone, batch_id)
 
     def result(self) -> DataFrame:
-        slots = _joined(self.fragments.read(), floor_time("session_start", SESSION_GAP))
-        before = F.lag("session_end").over(Window.partitionBy("full_name").orderBy("session_start"))
-        opens = F.col("session_start") > plus_seconds(before, SESSION_GAP)
-        numbered = slots.withColumn("opens", opens).withColumn(
-            "session", F.count_if("opens").over(so_far(["full_name"], ["session_start"]))
-        )
-        return _joined(numbered, F.col("session"))
+        return self.sessions.read()
+
+
+def _sessions(fragments: DataFrame) -> DataFrame:
+    """Join the fragments that lie within the gap of each other.
+
+    Those that start in the same half hour are joined first, so the busiest repository has 48 a day
+    to put in order, like any other.
+    """
+    slots = _joined(fragments, floor_time("session_start", SESSION_GAP))
+    history = so_far(["full_name"], ["session_start"])
+    before = F.max("session_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    marked = slots.withColumn("opens", F.col("session_start") > plus_seconds(before, SESSION_GAP))
+    numbered = marked.withColumn("session", F.count_if("opens").over(history))
+    return _joined(numbered, F.col("session"))
 
 
 def _joined(fragments: DataFrame, group: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pushtide.jobs import history, ingest, reports, summaries
 from pushtide.jobs.registry import Registry
 from pushtide.plans.catalog import duckdb_sql
 from pushtide.plans.common_sql import FIRSTS
-from pushtide.sinks.tables import PartitionedTable, read_published
+from pushtide.sinks.tables import SnapshotTable, Table, read_log, read_published
 from pushtide.sources.feed import decode_lines, good_records
 from pushtide.sources.records import RECORD_FIELDS
 from pushtide.sources.tables import FEED, LANGUAGES, PAGES, SIGHTINGS
@@ -200,21 +200,45 @@ def test_the_registry_ignores_order_overlap_and_failed_loads(spark, odd_dir, tmp
     first, second, third = (
         frame(spark, SIGHTINGS.schema, part) for part in (rows[:500], rows[400:900], rows[900:])
     )
-    registry = Registry(spark, str(tmp_path))
+    registry = Registry(spark, str(tmp_path), fold_every=3)
     registry.load(third)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(PartitionedTable, "write", lambda *_: 1 / 0)
+        broken.setattr(Table, "write", lambda *_: 1 / 0)
         registry.load(first)
     for increment in (second, first, second):
         registry.load(increment)
     assert_same(registry.read(), run_sql(duckdb_sql("repo_registry_upsert"), odd_dir))
 
 
+def test_a_small_load_writes_only_what_it_brought(spark, sightings, tmp_path):
+    registry, log = Registry(spark, str(tmp_path)), str(tmp_path / "registry_increments")
+    registry.load(sightings)
+    before = read_log(spark, log).count()
+    new = [sighting(640_000 + n, 0, f"new/{n}") for n in range(50)]
+    registry.load(frame(spark, SIGHTINGS.schema, new))
+    assert read_log(spark, log).count() - before == 50 + 1
+    assert not (tmp_path / "registry").exists()
+
+
+def test_late_rows_move_words_across_midnight(spark, tmp_path, monkeypatch):
+    def merged(*rows):
+        increment = [sighting(n, MIDNIGHT + s, name, description=text) for n, s, name, text in rows]
+        increment = frame(spark, SIGHTINGS.schema, increment)
+        result = summaries.merge_vocabulary(increment, str(tmp_path))
+        return rows_of(result.select("word", "n_before", "n_added"))
+
+    merged((1, -90, "a/old", "old"), (2, 5, "b/moved", "moved gone"), (3, 9, "c/new", "today old"))
+    late = [(4, -30, "d/late", "late"), (5, -20, "b/moved", "moved")]
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(SnapshotTable, "write", lambda *_: 1 / 0)
+        merged(*late)
+    expected = [("late", 1, 0), ("moved", 1, 0), ("old", 1, 1), ("today", 0, 1)]
+    assert merged(*late) == merged(*late) == expected
+
+
 def test_the_vocabulary_follows_growing_days_and_ignores_a_repeat(odd_dir, sightings, tmp_path):
     first_day = sightings.where(F.col("seen_at") < at(MIDNIGHT - 3600))
     partial = sightings.where(F.col("seen_at") < at(MIDNIGHT + 600))
-    for so_far in (first_day, partial, sightings, sightings):
+    for so_far in (first_day, partial, sightings, sightings, first_day):
         result = summaries.merge_vocabulary(so_far, str(tmp_path))
     assert_same(result, run_sql(duckdb_sql("vocabulary_merge"), odd_dir))
-    with pytest.raises(ValueError, match="already holds"):
-        summaries.merge_vocabulary(first_day, str(tmp_path))

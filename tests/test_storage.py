@@ -97,3 +97,18 @@ def test_default_settings_yield_to_the_session_and_are_undone(spark):
     with default_settings(spark, {own: "3", other: "5"}):
         assert (spark.conf.get(own), spark.conf.get(other)) == ("8", "5")
     assert spark.conf.get(other, None) is None
+
+
+def test_a_log_is_read_without_its_unfinished_commits(spark, tmp_path):
+    LogTable(spark, str(tmp_path), SCHEMA).write(rows(spark, (1, 1)))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows(spark, (2, 2)).write.options(**unmarked).parquet(f"{tmp_path}/commit=0000000001-x")
+    assert rows_of(tables.read_log(spark, str(tmp_path))) == [(1, 1)]
+
+
+def test_a_folded_table_counts_a_replay_once_and_skips_what_it_has_folded(spark, tmp_path):
+    table = tables.FoldedTable(spark, f"{tmp_path}/t", SCHEMA, lambda r: sum_by(r, "key"), 2)
+    for number in (0, 1, 1, 2):
+        table.add(rows(spark, (1, 1), (1, 10)), number)
+    assert rows_of(table.parts()) == [(1, 11), (1, 22)]
+    assert rows_of(table.read()) == [(1, 33)]

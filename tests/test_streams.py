@@ -6,7 +6,9 @@ The damaged lines here are made up for the tests.
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -14,19 +16,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pushtide.analytics.words import top_words
+from pushtide.jobs.reports import pages_to_dashboard
 from pushtide.plans.catalog import duckdb_sql
 from pushtide.plans.common_sql import NAMED, PAGE_ITEMS, USABLE_POSTS
-from pushtide.sinks.tables import Table, read_published
-from pushtide.sources.tables import PAGES, SIGHTINGS
-from pushtide.streaming.boards import BoardStream
+from pushtide.sinks.tables import Table, read_log, read_published
+from pushtide.sources.tables import FEED, PAGES, POSTS, SIGHTINGS
+from pushtide.streaming.boards import BoardStream, RunReportStream
 from pushtide.streaming.chart import PushChartStream
 from pushtide.streaming.collector import CollectorStream, PollGapStream
-from pushtide.streaming.dashboard import DashboardStream, LiveDashboard
+from pushtide.streaming.dashboard import DashboardStream, PageDashboardStream
 from pushtide.streaming.feed import FeedIngestStream, TrustingTotalsStream
 from pushtide.streaming.horizon import HorizonStream
+from pushtide.streaming.installations import InstallationsStream
+from pushtide.streaming.live import LiveDashboard, MinuteAnalyses
 from pushtide.streaming.milestones import MilestoneStream
-from pushtide.streaming.totals import TopWordsStream, TotalsStream
+from pushtide.streaming.totals import RunningFigures, TopWordsStream, TotalsStream
 from pushtide.streaming.vocabulary import RunningVocabulary
+from pushtide.streaming.warm_start import WarmStartStream
 from pushtide.streaming.windows import ActivityStream, PushSessionStream, PushWindowStream
 from tests.helpers import (
     assert_same,
@@ -34,6 +40,7 @@ from tests.helpers import (
     frame,
     land,
     line,
+    page,
     record,
     rows_of,
     run_sql,
@@ -79,7 +86,7 @@ def run_roughly(spark, job_type, folder, order=None):
     return deployment.deliver(rows[two:] + rows[:20])
 
 
-IN_ORDER = {SIGHTINGS: lambda row: (row[1], row[0]), PAGES: lambda row: (row[2], row[0])}
+IN_ORDER = {SIGHTINGS: itemgetter(1, 0), FEED: itemgetter(1, 0), PAGES: itemgetter(2, 0)}
 
 
 @pytest.mark.parametrize(
@@ -91,6 +98,8 @@ IN_ORDER = {SIGHTINGS: lambda row: (row[1], row[0]), PAGES: lambda row: (row[2],
         (PushChartStream, "stream_push_chart", False),
         (ActivityStream, "stream_active_sliding", False),
         (PushSessionStream, "stream_push_sessions", False),
+        (PageDashboardStream, "stream_pages_to_dashboard", False),
+        (MinuteAnalyses, "stream_minute_analyses", True),
         (PollGapStream, "stream_poll_gaps", True),
         (HorizonStream, "stream_dedup_horizon", True),
         (MilestoneStream, "stream_star_milestones", True),
@@ -124,6 +133,101 @@ def test_the_collector_forwards_each_name_once(spark, odd_dir, tmp_path):
     assert_same(job.result(), run_sql(duckdb_sql("stream_collect_pages"), odd_dir))
     bad = run_sql(f"WITH {PAGE_ITEMS} SELECT page_id FROM requests WHERE NOT good", odd_dir)
     assert_same(job.quarantine.read().select("page_id"), bad)
+    assert_a_line_per_good_page(job, odd_dir)
+
+
+def assert_a_line_per_good_page(job, odd_dir):
+    sql = f"WITH {PAGE_ITEMS} SELECT page_id AS line_id FROM requests WHERE good"
+    assert_same(job.feed.table.read().select("line_id"), run_sql(sql, odd_dir))
+
+
+def test_installations_do_not_depend_on_batches(spark, odd_dir, tmp_path):
+    job = run_roughly(spark, InstallationsStream, tmp_path, IN_ORDER[PAGES])
+    assert_same(job.result(), run_sql(duckdb_sql("stream_pages_to_boards"), odd_dir))
+    assert_a_line_per_good_page(job, odd_dir)
+
+
+def test_pages_reach_each_pollers_own_board(spark, tmp_path, capsys):
+    tool = record("a/x", 5, 3, "tool")
+    job = Deployment(spark, InstallationsStream, tmp_path, languages=["Go"], echo=3).deliver(
+        [
+            (1, 7, at(10), "Go", page(tool, record("b/y", 0, 0, None))),
+            (2, 7, at(70), "Go", page(record("a/x", 65, 9, "again"))),
+            (3, 8, at(71), "Go", page(record("b/y", 70, 5, None))),
+            (4, 8, at(130), "Go", page(tool)),
+            (5, 8, at(190), "Go", '{"message": "slow down"}'),
+        ]
+    )
+    assert rows_of(job.result().drop("lang")) == [
+        (7, at(60), 2, 2, 1.5),
+        (7, at(120), 2, 1, 1.5),
+        (8, at(120), 0, 0, 0.0),
+        (8, at(180), 2, 0, 4.0),
+        (8, at(240), 2, 0, 4.0),
+    ]
+    first, second, _, rest = capsys.readouterr().out.splitlines()
+    assert json.loads(first)["Go"][0] == tool and second == '{"Go":[]}' and "1 more" in rest
+    boards = BoardStream(spark, str(tmp_path / "boards"), ["Go"])
+    boards.catch_up(POSTS.stream(spark, job.posts.pattern), str(tmp_path / "following"))
+    shown = boards.result().drop("post_id", "lang")
+    assert rows_of(shown) == [(7, 2, 1, 1.5), (8, 2, 0, 4.0)]
+
+
+def test_the_page_dashboard_counts_like_the_batch_job(spark, tmp_path):
+    """An invalid first item, a second push, and a last minute without a new name."""
+    batches = [
+        [(1, 1, at(10), "Go", page(record("a/x", 5, 2, "tool"), record("b/y", 5, "n/a", "bad")))],
+        [(2, 1, at(70), "Go", page(record("b/y", 65, 4, "good")))],
+        [(3, 1, at(130), "Go", page(record("a/x", 125, 9, "again")))],
+    ]
+    deployment = Deployment(spark, PageDashboardStream, tmp_path)
+    deployment.deliver(*batches[:2])
+    live = deployment.deliver(batches[2]).result()
+    assert rows_of(live) == [("Go", 2, 1, 3.0, "(good,1),(tool,1)")]
+    pages = PAGES.read(spark, str(tmp_path / "input"))
+    assert_same(live, pages_to_dashboard(pages, str(tmp_path / "batch"), ["Go"]))
+
+
+def test_run_reports_follow_late_posts_and_are_kept_as_text(spark, odd_dir, tmp_path):
+    job = run_roughly(spark, RunReportStream, tmp_path)
+    expected = run_sql(duckdb_sql("stream_board_run_reports"), odd_dir)
+    assert_same(job.result(), expected)
+    written = sorted(map(tuple, job.reports.read().collect()), key=itemgetter(0))
+    assert written == [(board_id, text) for board_id, _, _, text in rows_of(expected)]
+
+
+def test_a_warm_start_takes_over_the_history_once(spark, tmp_path):
+    history = tmp_path / "history"
+    stored = [sighting(1, 900, "a/x", "Go", stars=1, description="old"), sighting(2, 0, None)]
+    land(to_arrow(SIGHTINGS.schema, stored), history)
+    deployment = Deployment(spark, WarmStartStream, tmp_path, history=str(history))
+    known_and_new = line(Go=[record("a/x", 0, 9, "new"), record("b/y", 0, 4, "tool")])
+    job = deployment.deliver([(1, at(50), known_and_new), (2, at(51), "not json")])
+    assert rows_of(job.snapshot.read(before=1).drop("top_words")) == [("Go", 1, 0, 1.0)]
+    assert rows_of(job.result()) == [("Go", 1, 1, 2.5, "(old,1),(tool,1)")]
+
+    land(to_arrow(SIGHTINGS.schema, [sighting(3, 0, "never/read")]), history)
+    job = deployment.deliver([(3, at(5), line(C=[record("b/y", 0, None, None)]))])
+    assert rows_of(job.result()) == [("C", 0, 1, 0.0, ""), ("Go", 1, 0, 1.0, "(old,1)")]
+    assert rows_of(job.quarantine.read().select("line_id")) == [(2,)]
+
+
+def test_a_displacement_reads_only_the_late_rows_of_its_names_hour(spark, tmp_path):
+    fields = "seen_at timestamp, sighting_id bigint, lang string, batch_time timestamp"
+    schema = f"full_name string, {fields}, original struct<{fields}>"
+    figures = RunningFigures(spark, str(tmp_path))
+
+    def displace(batch_id, lang, hours):
+        late = (at(-batch_id), 0, lang, at(10**6 + batch_id))
+        rows = [(f"a/{hour}", *late, (at(9), 0, "C", at(3600 * hour))) for hour in hours]
+        changes = figures.signed_changes(frame(spark, schema, rows), batch_id)
+        return rows_of(changes.select("lang", "sign").distinct())
+
+    assert displace(0, "Go", range(30)) == [("C", -1), ("Go", 1)]
+    # Every hour but the first is made unreadable on purpose.
+    for file in sorted(tmp_path.glob("late_firsts/hour=*/*.parquet"))[1:]:
+        file.write_text("damaged")
+    assert displace(1, "Java", [0]) == [("Go", -1), ("Java", 1)]
 
 
 def test_a_late_post_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
@@ -179,6 +283,13 @@ def test_the_dashboard_tick_by_tick(spark, tmp_path, monkeypatch):
     assert published() == [("Go", 1, 0, 7.0, "(Old,1)"), after_two[1]]
 
 
+def test_the_dashboard_reads_each_line_once(spark, odd_dir, tmp_path):
+    job, lines = DashboardStream(spark, str(tmp_path / "output")), FEED.path_in(odd_dir)
+    query = job.start(FEED.stream(spark, lines), str(tmp_path / "checkpoint"), every=None)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == len(odd_rows()[FEED])
+
+
 def test_the_live_dashboard_prints_logs_and_posts_on_a_timer(spark, tmp_path, capsys):
     job = LiveDashboard(spark, str(tmp_path / "output"))
     landing = tmp_path / "input"
@@ -188,14 +299,48 @@ def test_the_live_dashboard_prints_logs_and_posts_on_a_timer(spark, tmp_path, ca
         for n in (0, 2):
             text = line(Go=[record(f"a/{n}", 60 * n, n, "tool")])
             land(to_arrow(job.source.schema, [(n, at(60 * n), text)]), landing)
-            query.processAllAvailable()
+            wait_for(query, lambda: len(job.heard.commits()) > n // 2)
+        wait_for(query, lambda: job.report.last_number() > job.heard.last_number())
     finally:
         query.stop()
     printed = capsys.readouterr().out
     assert "Batch 0" in printed and "|Go  |2    |1     |1.0      |(tool,2) |" in printed
     document = read_published(spark, str(tmp_path / "output/document"), "text").first().value
     assert json.loads(document)["Toptenwords"] == [[["tool", 2]]]
-    assert spark.read.text(str(tmp_path / "output/run_log")).count() == 3
+    assert read_log(spark, str(tmp_path / "output/run_log"), "text").count() == 3
+    assert [row.line for row in job.report.read().collect()] == [
+        "1647248400:1647248580",
+        *("Python:0:0.0", "Java:0:0.0", "Go:2:1.0"),
+        *("Python:", "Java:", "Go:(tool,2)"),
+    ]
+
+
+def wait_for(query, condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+
+def test_an_outage_is_printed_logged_and_posted_as_minutes_without_pushes(spark, tmp_path, capsys):
+    job = MinuteAnalyses(spark, str(tmp_path / "output"), ["Go", "Java"], board_id=4)
+    text = line(Go=[record("a/x", 58, 1, "tool")], Java=[record("b/y", 58, 7, None)])
+    land(to_arrow(FEED.schema, [(1, at(59), text)]), tmp_path / "input")
+    query = job.start(FEED.stream(spark, str(tmp_path / "input")), str(tmp_path / "checkpoint"), 1)
+    try:
+        wait_for(query, lambda: query.lastProgress and query.lastProgress.batchId >= 2)
+    finally:
+        query.stop()
+    first, *_, quiet = capsys.readouterr().out.split("Batch ")[1:4]
+    # Without words, Java is in three of the analyses but not in the fourth or in the join.
+    assert (first.count("|Java|"), first.count("|Go  |")) == (3, 5)
+    assert "20220314090100:20220314090200" in quiet and "|Go  |1    |0     |1.0 " in quiet
+    assert read_log(spark, str(tmp_path / "output/run_log"), "text").count() == 2
+    assert rows_of(job.minutes.read().where("lang = 'Java'").select("tick", "repos", "pushed")) == [
+        (at(0), 1, 1),
+        (at(60), 1, 0),
+    ]
+    posted = job.posts.read().select("board_id", "posted_at").distinct()
+    assert rows_of(posted) == [(4, at(60)), (4, at(120))]
 
 
 def test_top_words_stay_exact_though_the_vocabulary_is_seldom_settled(spark, tmp_path):
@@ -221,20 +366,28 @@ def test_top_words_stay_exact_though_the_vocabulary_is_seldom_settled(spark, tmp
         ]
     assert list(running.settled.commits()) == [0, 2, 4]
 
+    # The count of a word outside the leaders is fetched only if it could reach the top.
+    for rise, fetched in ((1, []), (30, [("Go", "w28", 22)])):
+        changes = frame(spark, "lang string, word string, n bigint", [("Go", "w28", rise)])
+        assert rows_of(running.contenders(changes, len(batches)).where("word = 'w28'")) == fetched
+
 
-def test_the_horizon_forgets_names_and_keeps_late_rows_apart(spark, tmp_path):
+def test_the_horizon_judges_late_rows_per_name_and_forgets_names(spark, tmp_path):
     job = Deployment(spark, HorizonStream, tmp_path).deliver(
         [sighting(1, 0, "old/x"), sighting(2, 10, "a/x")],
         [sighting(3, 3609, "a/x"), sighting(4, 3610, "a/x"), sighting(5, 5, "late/x")],
+        [sighting(6, 11_000, "a/x")],
+        # Less than an hour before a pass, exactly an hour before it, and over two hours late.
+        [sighting(7, 7401, "a/x"), sighting(8, 7400, "a/x"), sighting(9, 3799, "too/late")],
     )
-    assert rows_of(job.result().select("sighting_id")) == [(1,), (2,), (4,)]
-    assert rows_of(job.remembered.read()) == [(4, "a/x", at(3610), "Python")]
-    assert rows_of(job.late.read().select("sighting_id")) == [(5,)]
+    assert rows_of(job.result().select("sighting_id")) == [(1,), (2,), (4,), (5,), (6,), (8,)]
+    assert rows_of(job.remembered.read().select("sighting_id")) == [(4,), (6,), (8,)]
+    assert rows_of(job.late.read().select("sighting_id")) == [(9,)]
 
 
-def test_a_max_delay_ignores_what_comes_later(spark, tmp_path):
-    def push(n, time):
-        return sighting(n, time, f"a/{n}", pushed=time)
+def test_a_max_delay_sets_aside_what_comes_later(spark, tmp_path):
+    def push(n, seen):
+        return sighting(n, seen, f"a/{n}", pushed=seen)
 
     job = Deployment(spark, PushWindowStream, tmp_path, max_delay=600).deliver(
         [push(1, 0), push(2, 3600), sighting(3, 3600, "a/future", pushed=10**7)],
@@ -243,6 +396,8 @@ def test_a_max_delay_ignores_what_comes_later(spark, tmp_path):
     )
     counts = job.result().select("window_start", F.col("pushed"))
     assert rows_of(counts) == [(at(0), 1), (at(3300), 1), (at(3600), 2)]
+    late = read_log(spark, str(tmp_path / "output/late"))
+    assert rows_of(late.select("full_name")) == [("a/1",), ("a/5",)]
 
 
 def test_output_and_checkpoint_must_belong_together(spark, tmp_path):
