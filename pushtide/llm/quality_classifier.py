@@ -66,12 +66,12 @@ class Ftrl:
 def train(labelled: DataFrame, learner: Ftrl = Ftrl(), shard_rows: int = SHARD_ROWS) -> np.ndarray:
     """The weights that rows of `text` and `label` (0 or 1) teach.
 
-    Rows without a label are ignored, a null text counts as empty, and a repeated row counts again.
+    Rows without a label are ignored, a null text counts as empty, and copies of a row count once.
     Without rows all weights are 0, which scores every text 0.5.
     """
     rows = labelled.where(F.col("label").isNotNull()).select(utf8(), F.col("label").cast("int"))
     state = np.zeros((2, _BIAS + 1), np.float32)
-    with staged(rows.withColumn("turn", F.xxhash64(F.monotonically_increasing_id()))) as rows:
+    with staged(rows.distinct().withColumn("turn", F.xxhash64("text", "label"))) as rows:
         shards = max(1, -(-rows.count() // shard_rows))
         for _ in range(PASSES):
             state = state + _pass(rows, shards, learner, state) / shards

@@ -37,15 +37,19 @@ def _training_rows(spark: SparkSession, data_dir: str, label: str, max_rows: int
     return labelled_sample(DOCUMENTS.load(spark, data_dir), labels, label, max_rows)
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> np.ndarray:
-    """The quality classifier that the folder's labelled documents teach, less the test fold."""
-    rows = _training_rows(spark, data_dir, "quality", quality_classifier.TRAINING_ROWS)
+def quality_model(
+    spark: SparkSession, data_dir: str, max_rows: int = quality_classifier.TRAINING_ROWS
+) -> np.ndarray:
+    """The quality classifier of at most `max_rows` labelled documents outside the test fold."""
+    rows = _training_rows(spark, data_dir, "quality", max_rows)
     return quality_classifier.train(rows)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> Machine:
-    """The toxicity classifier that the folder's labelled documents teach, less the test fold."""
-    rows = _training_rows(spark, data_dir, "toxic", toxicity.TRAINING_ROWS)
+def toxicity_model(
+    spark: SparkSession, data_dir: str, max_rows: int = toxicity.TRAINING_ROWS
+) -> Machine:
+    """The toxicity classifier of at most `max_rows` labelled documents outside the test fold."""
+    rows = _training_rows(spark, data_dir, "toxic", max_rows)
     return toxicity.train(toxicity.labelled_sentences(rows))
 
 

@@ -32,7 +32,7 @@ TRAINING_ROWS = 20_000
 
 LANDMARKS = 512
 
-# The machine is fitted on the driver, on a working set of at most WORKING_WORDS witnesses and as
+# The machine is fitted in one process, on a working set of at most WORKING_WORDS witnesses and as
 # many clean words. Each search adds as many again: the clean words that it gets most wrong.
 WORKING_WORDS = 1_500
 SEARCHES = 3
@@ -52,13 +52,20 @@ def labelled_sentences(labelled: DataFrame) -> DataFrame:
     return labelled.select("doc_id", "label", sentences.alias("text"))
 
 
-def train(sentences: DataFrame, landmarks: int = LANDMARKS) -> Machine:
+def train(
+    sentences: DataFrame, landmarks: int = LANDMARKS, working_words: int = WORKING_WORDS
+) -> Machine:
     """The machine that sentences with a `doc_id`, a `text` and a `label` (1 if toxic) teach.
 
     Of the toxic sentences of one `doc_id`, only one has to be so, which lets documents pass their
     labels on. Null texts and labels teach nothing, and copies of a toxic sentence count once.
     Without a word that witnesses two different sentences, the machine finds nothing toxic.
     """
+
+    def strongest(words: DataFrame, strength: Column) -> dict[str, float]:
+        top = words.select("text", strength).orderBy(strength.desc(), "text")
+        return dict(top.limit(working_words).collect())
+
     rows = sentences.where(F.col("label").isNotNull()).select(
         F.col("doc_id").cast("long"), (F.col("label") > 0).alias("toxic"), utf8()
     )
@@ -66,15 +73,15 @@ def train(sentences: DataFrame, landmarks: int = LANDMARKS) -> Machine:
         uses = stage(rows.mapInArrow(_word_uses, _USES))
         clean = stage(uses.where("clean > 0").groupBy("text").agg(F.sum("clean").alias("clean")))
         witnesses = _witnesses(uses.where("clean = 0").drop("clean"), clean)
-        insults = _strongest(witnesses, F.col("votes"))
+        insults = strongest(witnesses, F.col("votes"))
         if not insults:
             return Machine()
         clean = clean.where(~F.col("text").isin(list(insults)))
-        innocent = list(_strongest(clean, F.col("clean")))
+        innocent = list(strongest(clean, F.col("clean")))
         machine = _fit(insults, innocent, Machine(list(insults), [1.0] * len(insults)), landmarks)
         for _ in range(SEARCHES):
             judged = clean.withColumn("margin", _worst_margin(rows.sparkSession, machine))
-            wrong = _strongest(judged.where(F.col("margin") > BIAS), F.col("margin"))
+            wrong = strongest(judged.where(F.col("margin") > BIAS), F.col("margin"))
             if wrong.keys() <= set(innocent):
                 break
             innocent = list(dict.fromkeys([*innocent, *wrong]))
@@ -115,11 +122,6 @@ def _witnesses(toxic: DataFrame, clean: DataFrame) -> DataFrame:
     return ballots.groupBy("text").agg(votes, support).where("support >= 2")
 
 
-def _strongest(words: DataFrame, strength: Column) -> dict[str, float]:
-    top = words.select("text", strength).orderBy(strength.desc(), "text").limit(WORKING_WORDS)
-    return dict(top.collect())
-
-
 def _fit(insults: dict[str, float], innocent: list[str], last: Machine, landmarks: int) -> Machine:
     """Refit. Landmarks are the best witnesses, then the clean words that `last` liked least."""
     suspicion = margins(innocent, fold_landmarks(*last))
