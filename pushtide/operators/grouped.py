@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.functions.numbers import or_zero
@@ -57,8 +57,9 @@ def with_group_values(
     parts = salted.groupBy(*keys, "_salt").agg(
         *(aggregate(column).alias(name) for name, (aggregate, column) in values.items())
     )
-    group = Window.partitionBy(*keys)
-    wholes = parts.withColumns(
-        {name: aggregate(name).over(group) for name, (aggregate, _) in values.items()}
+    wholes = parts.groupBy(*keys).agg(
+        F.collect_list("_salt").alias("_salt"),
+        *(aggregate(name).alias(name) for name, (aggregate, _) in values.items()),
     )
+    wholes = wholes.withColumn("_salt", F.explode("_salt"))
     return salted.join(wholes.hint("merge"), [*keys, "_salt"]).drop("_salt")
