@@ -219,6 +219,20 @@ class TextFolders(Table):
         return _newest_partitions(self.spark, self.path, commits)
 
 
+class _Increments(LogTable):
+    """A log whose commits are superseded once two states of its base table hold them."""
+
+    def __init__(self, base: SnapshotTable):
+        super().__init__(base.spark, f"{base.path}_increments", base.schema)
+        self._base = base
+
+    def superseded(self) -> list[str]:
+        folded_twice = self._base.last_number(before=self._base.last_number())
+        return list(self.commits(before=folded_twice + 1).values())
+
+    _retire = Table._retire
+
+
 class FoldedTable:
     """A keyed table that is updated by appending, so that a write costs only what it brings.
 
@@ -236,7 +250,7 @@ class FoldedTable:
         fold_every: int = 60,
     ):
         self.base = SnapshotTable(spark, path, schema)
-        self.increments = LogTable(spark, f"{path}_increments", schema)
+        self.increments = _Increments(self.base)
         self._combine = combine
         self._fold_every = fold_every
 

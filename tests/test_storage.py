@@ -112,3 +112,12 @@ def test_a_folded_table_counts_a_replay_once_and_skips_what_it_has_folded(spark,
         table.add(rows(spark, (1, 1), (1, 10)), number)
     assert rows_of(table.parts()) == [(1, 11), (1, 22)]
     assert rows_of(table.read()) == [(1, 33)]
+
+
+def test_a_folded_table_removes_its_own_old_increments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_STATES", 2)
+    table = tables.FoldedTable(spark, f"{tmp_path}/t", SCHEMA, lambda r: sum_by(r, "key"), 2)
+    for _ in range(5):
+        table.add(rows(spark, (1, 1)))
+    assert list(table.increments.commits()) == [2, 3, 4]
+    assert rows_of(table.read()) == [(1, 5)]
