@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtide.functions.clock import HOUR, MICROS, MINUTE, TICK, floor_time, micros_between, tick_of
+from pushtide.functions.clock import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    TICK,
+    floor_time,
+    micros_between,
+    plus_seconds,
+    tick_of,
+)
 from pushtide.functions.languages import TRACKED_LANGUAGES, column_for
 from pushtide.functions.numbers import one_decimal, or_zero, wide
 from pushtide.operators.dedup import last_by
-from pushtide.operators.ordered import with_position, with_previous, with_running_total
+from pushtide.operators.ordered import so_far, with_position, with_previous, with_running_total
 from pushtide.sinks.formats import time_label
 from pushtide.sources.posts import decode_posts, is_usable_post, posted_figure
 from pushtide.sources.records import parse_integer
@@ -147,20 +156,31 @@ def _ends(posts: DataFrame, *by: Column) -> DataFrame:
     """The `first` and the `last` post of each run, or of each of its parts."""
     post = F.struct(*RUN_ORDER, "body")
     runs = with_run_numbers(posts).groupBy("board_id", "run_no", *by)
-    return runs.agg(F.min(post).alias("first"), F.max(post).alias("last"))
+    reach = F.max("reach").alias("reach")
+    return runs.agg(F.min(post).alias("first"), F.max(post).alias("last"), reach)
 
 
 def turning_posts(posts: DataFrame) -> DataFrame:
-    """The first and last post of each run in each hour, which alone give the same runs.
+    """The posts at the ends of a run or next to a silent hour, which alone give the same runs.
 
-    Whether a post is one of them depends on its own hour only.
+    The neighbours of any post are among these, or else at most a clock hour away from it. A post's
+    `reach` is the hour up to which every hour is known to have posts; at first that is its own.
     """
-    ends = _ends(posts, floor_time("posted_at", HOUR))
-    return ends.select("board_id", F.inline(F.array_distinct(F.array("first", "last"))))
+    in_run = so_far(["board_id", "run_no"], ["hour"])
+    reached = F.max("reach").over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (
+        _ends(posts, floor_time("posted_at", HOUR).alias("hour"))
+        .withColumn("resumes", F.col("hour") > plus_seconds(reached, HOUR))
+        .withColumn("stretch", F.count_if("resumes").over(in_run))
+        .groupBy("board_id", "run_no", "stretch")
+        .agg(F.array_distinct(F.array(F.min("first"), F.max("last"))), F.max("hour"))
+        .toDF("board_id", "run_no", "stretch", "ends", "reach")
+    )
+    return stretches.select("board_id", F.inline("ends"), "reach")
 
 
 def run_reports(posts: DataFrame) -> DataFrame:
-    """The numbered lines of each run's report, from posts with `all_repos` and a `body`."""
+    """The numbered lines of each run's report, from its turning posts."""
     start, end = (F.unix_seconds(tick_of(f"{post}.posted_at")) for post in ("first", "last"))
     lines = F.concat(F.array(F.concat_ws(":", start - TICK, end)), "last.body")
     report = _ends(posts).select("board_id", "run_no", F.posexplode(lines).alias("line_no", "line"))

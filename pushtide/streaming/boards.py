@@ -15,7 +15,9 @@ from pushtide.analytics.boards import (
     turning_posts,
     with_total,
 )
+from pushtide.functions.clock import HOUR, floor_time
 from pushtide.functions.languages import TRACKED_LANGUAGES
+from pushtide.operators.grouped import union_all
 from pushtide.operators.joins import lookup_side
 from pushtide.session import concurrently
 from pushtide.sinks.tables import FoldedTable, SetTable, TextFolders
@@ -24,6 +26,9 @@ from pushtide.sources.tables import POSTS
 from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
 
+# The reports of a board that restarts more often than this are spread over several files.
+RUNS_PER_FILE = 1_000
+
 
 class BoardStream(StreamJob):
     """Keep each board's newest usable post in `latest`, and the unusable ones in `quarantine`.
@@ -55,9 +60,9 @@ class BoardStream(StreamJob):
 class RunReportStream(StreamJob):
     """Keep the report of every run of every board as text, in a folder per board under `reports`.
 
-    A late post can split or join runs. So posts are logged by their hour, and a batch finds the
-    turning posts of the hours it touches anew. Those alone give the runs, and only the reports of
-    the boards in the batch are written again. Unusable posts go to `quarantine`.
+    Of each run, little more than its first and last post is kept at hand. A late post can split a
+    run, so all posts are also logged by their hour, and a batch reads the hours around its late
+    ones. Only its own boards' reports are written again. Unusable posts go to `quarantine`.
     """
 
     source = POSTS
@@ -68,11 +73,11 @@ class RunReportStream(StreamJob):
         super().__init__(spark, output)
         self.languages = languages
         self._posts = HourlyLog(spark, f"{output}/posts")
-        self._turning = FoldedTable(
+        self.turning = FoldedTable(
             spark,
             f"{output}/turning_posts",
             "board_id bigint, posted_at timestamp, all_repos decimal(28,0), post_id bigint, "
-            "body array<string>",
+            "body array<string>, reach timestamp",
             turning_posts,
         )
         self.reports = TextFolders(spark, f"{output}/reports", "board_id bigint, line string")
@@ -83,22 +88,30 @@ class RunReportStream(StreamJob):
         return {"posts": decoded.withColumn("payload", F.when(~is_usable_post(), F.col("payload")))}
 
     def commit(self, batch_id: int, posts: DataFrame) -> None:
-        usable = with_total(posts).withColumn("body", report_body(self.languages))
-        hour = hour_number("posted_at").alias("hour")
-        usable = usable.select(*self._turning.base.schema.names, hour)
-        hours = {hour for (hour,) in usable.select("hour").distinct().collect()}
-        boards = lookup_side(usable.select("board_id").distinct())
-        logged = self._posts.read(usable.schema, lambda hour: hour in hours, before=batch_id)
-        in_those_hours = logged.join(boards, "board_id", "semi").unionByName(usable).drop("hour")
+        parts = {"body": report_body(self.languages), "reach": floor_time("posted_at", HOUR)}
+        usable = with_total(posts).withColumns(parts)
+        usable = usable.select(*self.turning.base.schema.names, hour_number("reach").alias("hour"))
         concurrently(
             self.spark,
-            lambda: self._turning.add(in_those_hours, batch_id),
+            lambda: self.turning.add(self._with_neighbours(usable, batch_id), batch_id),
             lambda: self._posts.append(usable.distinct(), batch_id),
             lambda: self.quarantine.write(posts.where(~is_usable_post()), batch_id),
         )
-        lines = run_reports(self._turning.parts().join(boards, "board_id", "semi"))
-        in_order = lines.repartition("board_id").sortWithinPartitions(*lines.columns)
-        self.reports.write(in_order, batch_id)
+        boards = lookup_side(usable.select("board_id").distinct())
+        lines = run_reports(self.turning.parts().join(boards, "board_id", "semi"))
+        files = lines.repartition("board_id", F.floor(F.col("run_no") / RUNS_PER_FILE))
+        self.reports.write(files.sortWithinPartitions(*lines.columns), batch_id)
 
     def result(self) -> DataFrame:
-        return run_reports(self._turning.parts())
+        return run_reports(self.turning.parts())
+
+    def _with_neighbours(self, posts: DataFrame, batch_id: int) -> DataFrame:
+        """The posts, and for boards that got a late one the logged posts of the hours around."""
+        stored = self.turning.parts(before=batch_id).withColumnRenamed("posted_at", "stored_at")
+        is_late = (F.min("posted_at") <= F.max("stored_at")).alias("is_late")
+        boards = union_all(posts, stored).groupBy("board_id").agg(is_late)
+        late = lookup_side(boards.where("is_late"))
+        own_hours = posts.join(late, "board_id", "semi").select("hour").distinct().collect()
+        hours = {hour + step for (hour,) in own_hours for step in (-1, 0, 1)}
+        logged = self._posts.read(posts.schema, lambda hour: hour in hours, before=batch_id)
+        return logged.join(late, "board_id", "semi").unionByName(posts).drop("hour")

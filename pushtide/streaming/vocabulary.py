@@ -1,9 +1,10 @@
 """Exact top words over a stream, without touching the whole vocabulary in every batch.
 
-The full `vocabulary` is brought up to date only now and then. In between, `recent_words` holds
-each language's leading words as of then, and all changes since. Any other word had at most the
-count of the last leader, so the top is certain as long as enough leaders stay above that count plus
-the greatest rise of another word. A batch after which that is in doubt settles the vocabulary.
+Every batch appends its counts to `vocabulary`, but that is seldom read. The table `recent_words`
+holds each language's leading words as of the last reading, and all changes since. Any other word
+had at most the count of the last leader, so the top is certain as long as enough leaders stay above
+that count plus the greatest rise of another word. Only a language for which that is in doubt has
+its leaders chosen anew.
 """
 
 from __future__ import annotations
@@ -13,20 +14,20 @@ from pyspark.sql import functions as F
 
 from pushtide.analytics.words import TOP_WORDS, top_words
 from pushtide.operators.grouped import sum_by, union_all
-from pushtide.sinks.tables import SnapshotTable
+from pushtide.operators.joins import lookup_side
+from pushtide.sinks.tables import FoldedTable, SnapshotTable
 from pushtide.storage import checkpoint
 
 
 class RunningVocabulary:
-    """Word counts that follow `leaders` words per language and settle at least `every` batches."""
+    """Word counts that follow `leaders` words per language, chosen at least `every` batches."""
 
     def __init__(self, spark: SparkSession, output: str, leaders: int = 200, every: int = 60):
         self._leaders = leaders
-        self._every = every
-        self.settled = SnapshotTable(
-            spark, f"{output}/vocabulary", "lang string, word string, n bigint"
+        self.counts = FoldedTable(
+            spark, f"{output}/vocabulary", "lang string, word string, n bigint", _added_up, every
         )
-        # `settled` is 0 for a word that is no leader.
+        # `settled` is a leader's count when it was chosen, and 0 for any other word.
         self.recent = SnapshotTable(
             spark,
             f"{output}/recent_words",
@@ -35,12 +36,16 @@ class RunningVocabulary:
 
     def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
         """Commit a batch's counts, which may be negative, and return counts with the exact top."""
-        both = union_all(self.recent.read(before=batch_id), counts.withColumnRenamed("n", "added"))
-        recent = sum_by(both, "lang", "word")
-        last = self.settled.last_number(before=batch_id)
-        is_due = last < 0 or batch_id - last >= self._every
-        if is_due or self._in_doubt(recent := checkpoint(recent)):
-            recent = self._settle(recent, batch_id)
+        self.counts.add(counts, batch_id)
+        if not self.recent.commits(before=batch_id) or self.counts.base.last_number() == batch_id:
+            recent = self._chosen(self.counts.read())
+        else:
+            added = self.counts.increments.read_newest().withColumnRenamed("n", "added")
+            both = union_all(self.recent.read(before=batch_id), added)
+            recent = checkpoint(sum_by(both, "lang", "word"))
+            if (doubtful := self._in_doubt(recent)) is not None:
+                leaders = self._chosen(self._all_counts(doubtful, batch_id + 1))
+                recent = recent.join(doubtful, "lang", "anti").union(leaders)
         return _as_counts(self.recent.replace(recent, batch_id)).where("n > 0")
 
     def contenders(self, changes: DataFrame, batch_id: int) -> DataFrame:
@@ -55,30 +60,36 @@ class RunningVocabulary:
         )
         swing = F.when(F.col("settled") > 0, F.col("loss")).otherwise(F.col("gain"))
         worst = sum_by(union_all(recent, swings), "lang", "word")
-        if self._in_doubt(worst.withColumn("added", F.col("added") + swing)):
-            return self._all_counts(recent, batch_id)
-        return _as_counts(recent)
+        doubtful = self._in_doubt(worst.withColumn("added", F.col("added") + swing))
+        if doubtful is None:
+            return _as_counts(recent)
+        certain = _as_counts(recent.join(doubtful, "lang", "anti"))
+        return certain.union(self._all_counts(doubtful, batch_id))
 
-    def _in_doubt(self, recent: DataFrame) -> bool:
+    def _in_doubt(self, recent: DataFrame) -> DataFrame | None:
+        """The languages in which a word that is no leader may be on top, if there are any."""
         settled, added = F.col("settled"), F.col("added")
         leads = settled > 0
         languages = recent.groupBy("lang").agg(
             F.sort_array(F.collect_list(F.when(leads, settled + added)), False).alias("leaders"),
             (F.min(F.when(leads, settled)) + F.max(F.when(leads, 0).otherwise(added))).alias("bar"),
         )
-        # A language with fewer leaders has no other settled words.
+        # A language with fewer leaders had no other words.
         has_others = F.size("leaders") == self._leaders
         within_reach = F.get("leaders", TOP_WORDS - 1) <= F.col("bar")
-        return not languages.where(has_others & within_reach).isEmpty()
+        doubtful = languages.where(has_others & within_reach).select("lang")
+        return None if doubtful.isEmpty() else lookup_side(doubtful)
 
-    def _all_counts(self, recent: DataFrame, batch_id: int) -> DataFrame:
-        both = self.settled.read(before=batch_id).union(recent.select("lang", "word", "added"))
-        return sum_by(both, "lang", "word").where("n > 0")
+    def _all_counts(self, languages: DataFrame, before: int) -> DataFrame:
+        return _added_up(self.counts.parts(before).join(languages, "lang", "semi"))
 
-    def _settle(self, recent: DataFrame, batch_id: int) -> DataFrame:
-        counts = self.settled.replace(self._all_counts(recent, batch_id), batch_id)
+    def _chosen(self, counts: DataFrame) -> DataFrame:
         leaders = top_words(counts, k=self._leaders)
-        return leaders.withColumns({"settled": F.col("n"), "added": F.lit(0)})
+        return leaders.select("lang", "word", F.col("n").alias("settled"), F.lit(0).alias("added"))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return sum_by(counts, "lang", "word").where("n != 0")
 
 
 def _as_counts(recent: DataFrame) -> DataFrame:

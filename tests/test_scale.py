@@ -131,6 +131,9 @@ def shuffle_reads(spark, action: Callable[[], object]) -> list[int]:
         "rate_limit_audit",
         "repo_rename_groups",
         "board_push_chart",
+        "board_counter_increments",
+        "stream_board_run_reports",
+        "stream_pages_to_boards",
         "stream_total_repos",
         "stream_feed_ingest",
         "stream_dedup_horizon",

@@ -196,6 +196,24 @@ def test_run_reports_follow_late_posts_and_are_kept_as_text(spark, odd_dir, tmp_
     assert written == [(board_id, text) for board_id, _, _, text in rows_of(expected)]
 
 
+def test_late_posts_split_a_run_of_which_only_the_ends_were_kept(spark, tmp_path):
+    def post(minute, total):
+        payload = json.dumps({"LanguageName": ["Go"], "countrepository": [total]})
+        return minute, 1, at(60 * minute), payload
+
+    def run_ends():
+        return rows_of(job.result().where("line_no = 2").select("run_no", "line"))
+
+    deployment = Deployment(spark, RunReportStream, tmp_path, languages=["Go"])
+    steady = [post(m, m) for m in (*range(0, 400, 20), *range(900, 1000, 20))]
+    job = deployment.deliver(steady[:8], steady[8:])
+    assert rows_of(job.turning.read().select("post_id")) == [(0,), (380,), (900,), (980,)]
+
+    # One fits in, one is the last of its hour, and one lies in a silence of many hours.
+    job = deployment.deliver([post(179, 170), post(239, 300), post(600, 370)])
+    assert run_ends() == [(1, "Go:300:0.0"), (2, "Go:380:0.0"), (3, "Go:980:0.0")]
+
+
 def test_a_warm_start_takes_over_the_history_once(spark, tmp_path):
     history = tmp_path / "history"
     stored = [sighting(1, 900, "a/x", "Go", stars=1, description="old"), sighting(2, 0, None)]
@@ -343,7 +361,7 @@ def test_an_outage_is_printed_logged_and_posted_as_minutes_without_pushes(spark,
     assert rows_of(posted) == [(4, at(60)), (4, at(120))]
 
 
-def test_top_words_stay_exact_though_the_vocabulary_is_seldom_settled(spark, tmp_path):
+def test_top_words_stay_exact_though_the_vocabulary_is_seldom_read(spark, tmp_path):
     batches = [
         {f"w{n:02}": 1000 - n if n < 10 else 50 - n for n in range(30)},
         {"w03": 7, "w25": 500, "new": 3, "w29": -21},
@@ -364,7 +382,8 @@ def test_top_words_stay_exact_though_the_vocabulary_is_seldom_settled(spark, tmp
             ("C", 1, "few", batch_id + 1),
             *(("Go", rank, *entry) for rank, entry in enumerate(best, 1)),
         ]
-    assert list(running.settled.commits()) == [0, 2, 4]
+        unchanged = running.recent.read().groupBy("lang").agg(F.every(F.col("added") == 0))
+        assert rows_of(unchanged) == [("C", batch_id == 0), ("Go", batch_id in (0, 2, 4))]
 
     # The count of a word outside the leaders is fetched only if it could reach the top.
     for rise, fetched in ((1, []), (30, [("Go", "w28", 22)])):
