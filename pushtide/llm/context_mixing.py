@@ -95,7 +95,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     A null or empty text is its end alone. Rows are scored one by one, so repeated rows stay.
     """
-    shared = per_worker(docs.sparkSession, Model, *model)
+    return with_fields(docs, likelihood(docs.sparkSession, model))
+
+
+def likelihood(spark: SparkSession, model: Model) -> Column:
+    """The two figures of `score` as a struct."""
+    shared = per_worker(spark, Model, *model)
 
     def scored(texts: pa.Array) -> dict:
         events, event_of_byte, offsets = _events(texts)
@@ -104,8 +109,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         bits_per_byte = total / math.log(2) / np.diff(offsets)
         return {"score": -total / math.log(10), "bits_per_byte": bits_per_byte}
 
-    returns = "score double, bits_per_byte double"
-    return with_fields(docs, per_block(scored, returns, utf8(), size=LARGE_BLOCK))
+    return per_block(scored, "score double, bits_per_byte double", utf8(), size=LARGE_BLOCK)
 
 
 def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushtide.llm.arrays import changes, mix, owners, per_row, run_offsets, sigmoid
+from pushtide.llm.corpus import staging
 from pushtide.llm.tasks import SMALL_BLOCK, STRIPES, blocks, per_block, stripes, utf8, vector_sum
 from pushtide.llm.words import Words, gram_hashes, gram_starts, split_words
-from pushtide.storage import staged
 
 GRAM_SIZES = (1, 2)
 FEATURE_BITS = 20
@@ -71,7 +71,8 @@ def train(labelled: DataFrame, learner: Ftrl = Ftrl(), shard_rows: int = SHARD_R
     """
     rows = labelled.where(F.col("label").isNotNull()).select(utf8(), F.col("label").cast("int"))
     state = np.zeros((2, _BIAS + 1), np.float32)
-    with staged(rows.distinct().withColumn("turn", F.xxhash64("text", "label"))) as rows:
+    with staging() as stage:
+        rows = stage(rows.distinct().withColumn("turn", F.xxhash64("text", "label")))
         shards = max(1, -(-rows.count() // shard_rows))
         for _ in range(PASSES):
             state = state + _pass(rows, shards, learner, state) / shards

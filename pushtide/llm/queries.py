@@ -75,9 +75,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = DOCUMENTS.load(spark, data_dir)
     docs = docs.select("doc_id", in_fold(LANGUAGE_MODEL_TEST_FOLD).alias("held_out"), "text")
     training = docs.where("not held_out")
-    scored = unigram_scores(context_mixing.score(docs, context_mixing.train(training)), training)
+    mixed = context_mixing.likelihood(spark, context_mixing.train(training))
+    scored = unigram_scores(docs, training, mixed=mixed)
     baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
-    return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
+    return scored.select("doc_id", "held_out", *baseline, "mixed.*")
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.functions.numbers import or_zero
 from pushtide.llm.arrays import offsets_of, per_row
-from pushtide.llm.corpus import spare_name, stored
+from pushtide.llm.corpus import spare_name, staging, stored
 from pushtide.llm.tasks import LARGE_BLOCK, blocks, per_block, utf8
 from pushtide.llm.words import split_words
-from pushtide.storage import staged
 
 # A word is common if it is short and makes up more than one in COMMON_WORDS tokens, which fewer
 # than COMMON_WORDS words can. Common words are broadcast. All others are joined, and none of those
@@ -42,45 +41,56 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 
 def unigram_scores(
-    docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS
+    docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS, **also: Column
 ) -> DataFrame:
     """The rows without their `text`, with `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
     The score is the sum of log10((c + 0.5) / (N + 0.5 (V + 1))) over a text's tokens, for a token
     seen c times among N training tokens of V kinds. A null text is its end alone. Every row is
     scored and counted, repeated ones too, and the added columns replace any of the same name.
+    Columns in `also`, such as another model's score, are added in the same pass and worker.
     """
-    with staged(token_counts(training)) as counts:
+    with staging() as stage:
+        counts = stage(token_counts(training))
         total, kinds = counts.agg(or_zero(F.sum("n")), F.count("*")).first()
         short = F.octet_length("token") <= _COMMON_WORD_BYTES
         is_common = short & (F.col("n") > total // common_words) | (F.col("token") == _END)
-        table = counts.where(is_common).toArrow()
-        common = docs.sparkSession.sparkContext.broadcast(
-            (table["token"].combine_chunks(), np.log10(2 * table["n"].to_numpy() + 1))
-        )
 
-        def look_up_common(texts: pa.Array) -> dict:
-            return _common_part(texts, *common.value)
-
-        returns = "n_tokens bigint, known bigint, gain double, rare array<binary>"
-        part = spare_name(docs)
-        rows = docs.withColumn(part, per_block(look_up_common, returns, utf8(), size=LARGE_BLOCK))
+        common = spare_name(docs)
+        rows = docs.withColumns({**also, common: _look_up(counts.where(is_common))}).drop("text")
         row = spare_name(rows)
-        with staged(rows.drop("text").withColumn(row, F.monotonically_increasing_id())) as rows:
-            rest = spare_name(rows)
-            rare = rows.select(row, F.explode(F.col(part)["rare"]).alias("token"))
-            gain = F.sum(F.log10(2 * F.col("n") + 1))
-            sums = F.struct(F.count("*").alias("known"), gain.alias("gain")).alias(rest)
-            rare = rare.join(counts.where(~is_common), "token").groupBy(row).agg(sums)
-            known, gain = (F.col(part)[n] + or_zero(F.col(rest)[n]) for n in ("known", "gain"))
-            n_tokens = F.col(part)["n_tokens"]
-            scores = {
-                "n_tokens": n_tokens,
-                "n_known": known,
-                "train_tokens": F.lit(total).cast("long"),
-                "base_score": gain - n_tokens * math.log10(2 * total + kinds + 1),
-            }
-            return stored(rows.join(rare, row, "left").withColumns(scores).drop(row, part, rest))
+        rows = stage(rows.withColumn(row, F.monotonically_increasing_id()))
+
+        rare = spare_name(rows)
+        uses = rows.select(row, F.explode(F.col(common)["rare"]).alias("token"))
+        sums = F.struct(F.count("*").alias("known"), F.sum(_gain()).alias("gain")).alias(rare)
+        rare_sums = uses.join(counts.where(~is_common), "token").groupBy(row).agg(sums)
+
+        known, gain = (F.col(common)[n] + or_zero(F.col(rare)[n]) for n in ("known", "gain"))
+        n_tokens = F.col(common)["n_tokens"]
+        scores = {
+            "n_tokens": n_tokens,
+            "n_known": known,
+            "train_tokens": F.lit(total).cast("long"),
+            "base_score": gain - n_tokens * math.log10(2 * total + kinds + 1),
+        }
+        return stored(rows.join(rare_sums, row, "left").withColumns(scores).drop(row, common, rare))
+
+
+def _gain() -> Column:
+    """How much likelier a token is than an unseen one, in log10."""
+    return F.log10(2 * F.col("n") + 1)
+
+
+def _look_up(common: DataFrame) -> Column:
+    tokens, gains = common.select("token", _gain()).toArrow().columns
+    shared = common.sparkSession.sparkContext.broadcast((tokens.combine_chunks(), gains.to_numpy()))
+
+    def look_up_common(texts: pa.Array) -> dict:
+        return _common_part(texts, *shared.value)
+
+    returns = "n_tokens bigint, known bigint, gain double, rare array<binary>"
+    return per_block(look_up_common, returns, utf8(), size=LARGE_BLOCK)
 
 
 def _common_part(texts: pa.Array, tokens: pa.Array, gains: np.ndarray) -> dict:
