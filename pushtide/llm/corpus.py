@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushtide.session import default_settings
 from pushtide.sources.tables import LandedTable
 from pushtide.storage import read_folders, scratch_folder, staged
 
@@ -22,6 +23,8 @@ CONVERSATIONS = LandedTable(
 
 FOLDS = 5
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -90,9 +93,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
 
 @contextmanager
 def staging() -> Iterator[Stage]:
-    """A function that keeps rows as a table in the shared folder until the block ends."""
+    """A function that keeps rows as a table in the shared folder until the block ends.
+
+    The shuffle files behind a table are freed once it is written, not when Spark gets around to it.
+    """
+
+    def stage(rows: DataFrame) -> DataFrame:
+        with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+            return tables.enter_context(staged(rows))
+
     with ExitStack() as tables:
-        yield lambda rows: tables.enter_context(staged(rows))
+        yield stage
 
 
 def stored(rows: DataFrame) -> DataFrame:

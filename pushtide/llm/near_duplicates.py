@@ -6,10 +6,10 @@ connected component of the links.
 1. Documents with equal sets are one node, however many they are.
 2. Nodes that agree in a band of their signatures share a bucket. Each is compared, on its full set,
    with the bucket's least node only. So a bucket of n nodes costs n - 1 comparisons.
-3. A star misses links among nodes that are unlike its centre. Buckets that still hold several
-   components therefore get further stars, until every pair in them is connected, compared or ruled
-   out. Ruled out is a node with too few shingles that occur outside its own component: that
-   removes, in linear time, the crowds that merely share a long passage.
+3. A star misses links among nodes that are unlike its centre. So the nodes of buckets that still
+   hold several components go into new buckets, by their rarest shingles. Every link between two
+   components lies in one of those (Xiao et al., 2008), while nodes that merely share a long passage
+   or descend from one text do not meet. These buckets get stars until each holds one component.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pushtide.llm.corpus import Stage, one_per_id, staging, stored, with_fields
 from pushtide.llm.minhash import band_keys, set_digests, shingle_sets, signatures
 from pushtide.llm.tasks import per_block, utf8
 from pushtide.operators.components import component_roots
-from pushtide.operators.grouped import with_group_values
 from pushtide.operators.joins import lookup_side
 
 # How many further stars a bucket gets at once: at first, and at most. Spark picks up to a thousand
@@ -73,18 +72,17 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with staging() as stage:
         sketches = stage(_sketches(docs, similarity))
         equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
-        nodes = stage(equal_sets.agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys")))
-        entries = nodes.select("node", F.explode("keys").alias("bucket"))
-        centre, n = F.min("node").alias("centre"), F.count("*").alias("n")
-        buckets = entries.groupBy("bucket").agg(centre, n)
-        members = stage(entries.join(stage(buckets.where("n > 1").drop("n")), "bucket"))
+        same = (F.first(name).alias(name) for name in ("n_shingles", "keys"))
+        nodes = stage(equal_sets.agg(F.min("doc_id").alias("node"), *same))
+        members = _bucket_members(nodes, stage)
         sets = stage(_sets(docs, members.select("node").distinct(), similarity))
 
         rays = members.where("node != centre")
-        roots = component_roots(_links(rays, sets, similarity), "node", "centre")
-        roots = _settle_buckets(rays.drop("centre"), roots, sets, similarity, stage)
+        roots = component_roots(stage(_links(rays, sets, similarity)), "node", "centre")
+        unsettled = stage(_unsettled(rays, roots, stage).join(sets, "node"))
+        roots = _further_stars(unsettled, roots, similarity, stage)
 
-        groups = _with_component(nodes.drop("keys"), roots)
+        groups = _with_component(nodes.select("digest", "node"), roots)
         component = F.coalesce("component", "doc_id")
         return stored(
             sketches.join(groups, "digest", "left").select(
@@ -112,6 +110,18 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return with_fields(docs, per_block(sketch, returns, utf8())).drop("text")
 
 
+def _bucket_members(nodes: DataFrame, stage: Stage) -> DataFrame:
+    """Each `node` in each `bucket` that it shares, with the `centre` and `smallest` size there."""
+    entries = nodes.select("node", "n_shingles", F.explode("keys").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("centre"),
+        F.min("n_shingles").alias("smallest"),
+        F.count("*").alias("n"),
+    )
+    shared = stage(buckets.where("n > 1").drop("n"))
+    return stage(entries.drop("n_shingles").join(shared, "bucket"))
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The full set of `shingles` and its `size` for each given node."""
     size = similarity.shingle_words
@@ -128,6 +138,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 
 def _links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of `node` and `centre` whose full sets are similar enough."""
+    sets = sets.select("node", "shingles", "size")
     centres = sets.toDF("centre", "centre_shingles", "centre_size")
     pairs = candidates.select("node", "centre").distinct().join(sets, "node")
     common = F.size(F.array_intersect("shingles", "centre_shingles"))
@@ -140,56 +151,60 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _settle_buckets(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity, stage: Stage
-) -> DataFrame:
-    """Complete `roots` by the links among the members of a bucket that were not yet a centre."""
-    stars = _FIRST_STARS
-    while True:
-        members = _in_mixed_buckets(_with_component(members.select("bucket", "node"), roots), stage)
-        if members.isEmpty():
-            return roots
-        prospects = _prospects(members.select("node", "component").distinct(), sets, stage)
-        shared, size = F.col("shared"), F.col("size")
-        prospects = prospects.where(similarity.reached(shared, size, shared))
-        members = _in_mixed_buckets(members.select("bucket", "node").join(prospects, "node"), stage)
-        if members.isEmpty():
-            return roots
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("spans")
 
-        # Nodes of small components go first. When they are through, a bucket holds one component
-        # and is settled, so that a large component is never compared within itself.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("kin", "node"))
-        centres = members.withColumn("turn", turn).where(F.col("turn") <= stars)
-        centres = stage(centres.select("bucket", F.struct("*").alias("hub")))
-        hub = F.col("hub")
-        possible = similarity.reached(F.least(shared, hub["shared"]), size, hub["size"])
-        rays = members.join(centres, "bucket").where(F.col("component") != hub["component"])
-        rays = rays.where(possible).select(
-            F.greatest("node", hub["node"]).alias("node"),
-            F.least("node", hub["node"]).alias("centre"),
-        )
-        links = stage(_links(rays, sets, similarity))
-        if not links.isEmpty():
-            roots = component_roots(roots.union(links), "node", "root")
-        members = members.join(centres.select("bucket", "hub.node"), ["bucket", "node"], "anti")
-        stars = min(4 * stars, _MOST_STARS)
 
+def _unsettled(rays: DataFrame, roots: DataFrame, stage: Stage) -> DataFrame:
+    """The nodes that share a bucket with another component, and the `smallest` size in those."""
+    members = stage(_with_component(rays, roots))
+    mixed = stage(members.groupBy("bucket").agg(_spans_components()).where("spans"))
+    nodes = members.join(mixed, "bucket", "semi").groupBy("node", "component")
+    return nodes.agg(F.min("smallest").alias("smallest"))
 
-def _in_mixed_buckets(members: DataFrame, stage: Stage) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
-    members = stage(members)
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return stage(members.join(stage(mixed.where("mixed")), "bucket", "semi"))
 
+def _rare_buckets(nodes: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """Each node under those shingles that could be the rarest it shares with a linked node.
+
+    Only shingles of several components count. From a shingle on, a node has the `rest` of them to
+    share, and that must be enough for a link.
+    """
+    uses = nodes.select("*", F.explode("shingles").alias("bucket")).drop("shingles")
+    counts = uses.groupBy("bucket").agg(F.count("*").alias("uses"), _spans_components())
+    from_commonest = Window.partitionBy("node").orderBy(F.desc("uses"), "bucket")
+    ranked = uses.join(stage(counts.where("spans")), "bucket")
+    ranked = ranked.withColumn("rest", F.row_number().over(from_commonest))
+    enough = similarity.reached(F.col("rest"), F.col("size"), F.greatest("rest", "smallest"))
+    return ranked.where(enough).select("bucket", "node", "size", "rest")
 
-def _prospects(nodes: DataFrame, sets: DataFrame, stage: Stage) -> DataFrame:
-    """Per node: its `size`, its shingles `shared` with other components, and its `kin` among these.
 
-    No link to another component can have more than the shared shingles in common.
+def _further_stars(
+    nodes: DataFrame, roots: DataFrame, similarity: Similarity, stage: Stage
+) -> DataFrame:
+    """Complete `roots` by the links between the components of the unsettled nodes.
+
+    Centres come from outside a bucket's largest component. When they are through, the bucket is
+    settled, so a large group of near copies is never compared within itself.
     """
-    uses = stage(nodes.join(sets, "node"))
-    uses = uses.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("bridges"))
-    bridging = uses.join(stage(spread.where("bridges")), "shingle", "semi")
-    counted = stage(bridging.groupBy("node", "component", "size").agg(F.count("*").alias("shared")))
-    return with_group_values(counted, ["component"], "node", kin=(F.sum, F.lit(1)))
+    members, stars = _rare_buckets(nodes, similarity, stage), _FIRST_STARS
+    while True:
+        members = stage(_with_component(members.drop("component", "largest"), roots))
+        parts = members.groupBy("bucket", "component").count().groupBy("bucket")
+        largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+        mixed = stage(parts.agg(largest, _spans_components()).where("spans").drop("spans"))
+        if mixed.isEmpty():
+            return roots
+        members = stage(members.join(mixed, "bucket"))
+
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        centres = members.where("component != largest").withColumn("turn", turn)
+        centres = centres.where(F.col("turn") <= stars).select("bucket", F.struct("*").alias("hub"))
+        centres, hub = stage(centres), F.col("hub")
+        possible = similarity.reached(F.least("rest", hub["rest"]), F.col("size"), hub["size"])
+        rays = members.join(centres, "bucket").where("component != hub.component").where(possible)
+        ends = (F.greatest("node", hub["node"]), F.least("node", hub["node"]))
+        links = stage(_links(rays.select(*ends).toDF("node", "centre"), nodes, similarity))
+        if not links.isEmpty():
+            roots = component_roots(roots.union(links), "node", "root")
+        members = members.join(centres.select("bucket", "hub.node"), ["bucket", "node"], "anti")
+        stars = min(4 * stars, _MOST_STARS)
