@@ -42,7 +42,6 @@ from pushtide.llm.corpus import (
 from pushtide.llm.tasks import SMALL_BLOCK, STRIPES, blocks, per_block, stripes, utf8, vector_sum
 from pushtide.llm.words import Words, gram_hashes, gram_starts, split_words
 from pushtide.operators.grouped import union_all
-from pushtide.session import default_settings
 
 WINDOW = 20
 STEM = 5
@@ -52,9 +51,8 @@ SUBTREE_SUFFIXES = 50_000
 _SUBTREES_PER_TASK = 10
 
 # The groups are built in this many waves, each with a scan and a shuffle of its own. The disks then
-# hold one wave at a time, which for two waves is about one and a half times the raw text.
-WAVES = 2
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# hold one wave at a time, which for three waves is about the size of the raw text.
+WAVES = 3
 
 # The census has this many hashed counters per prefix length, whatever the size of the corpus.
 # Prefixes that share a counter can only seem more crowded than they are.
@@ -113,8 +111,7 @@ def _repeated_spans(
         return grouped.sortWithinPartitions("path").mapInArrow(search, _FINDINGS)
 
     with staging() as stage:
-        with default_settings(spark, _FREE_SHUFFLES):
-            found = union_all(*(stage(findings(wave)) for wave in range(waves)))
+        found = union_all(*(stage(findings(wave)) for wave in range(waves)))
         # A window comes here at most once from each subtree.
         place = F.row_number().over(Window.partitionBy("undecided").orderBy("doc_id", "start"))
         late = found.where("undecided is not null").withColumn("place", place).where("place > 1")
