@@ -17,6 +17,11 @@ from pushtide.llm.arrays import pack, row_hashes, unpack
 SMALL_BLOCK = 1 << 19
 LARGE_BLOCK = 1 << 22
 
+# The JVM and the worker each hold several copies of a batch, outside the heap. By default a batch
+# of texts may have 64 MB; two large blocks are enough.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * LARGE_BLOCK - SMALL_BLOCK
+
 STRIPES = "stripe int, numbers binary"
 _STRIPE_LENGTH = 1 << 15
 _TASKS_PER_SUM = 1_000
@@ -27,6 +32,12 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit. The setting stays, since a plan may be run at any time."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def block_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut binary rows into runs of at most `size` bytes. A longer row is a run of its own."""
     # Rows weigh something by themselves, so that a run of empty ones is bounded too.
@@ -73,6 +84,7 @@ def per_block(
         for batch in batches:
             yield from results(batch)
 
+    _limit_batches(SparkSession.active())
     runner = by_block if bulky else by_batch
     runner.__name__ = getattr(function, "func", function).__name__
     # Spark would copy a deterministic function into every filter on its result and run it twice.
@@ -160,6 +172,7 @@ def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def vector_sum(parts: DataFrame, length: int) -> np.ndarray:
     """Add up the tasks' vectors in a tree. Only the `length` sums are collected."""
+    _limit_batches(parts.sparkSession)
     branch = F.floor(F.spark_partition_id() / _TASKS_PER_SUM)
     branches = parts.withColumn("branch", branch).groupBy("stripe", "branch")
     sums = branches.applyInArrow(_add_stripes, STRIPES).groupBy("stripe")
