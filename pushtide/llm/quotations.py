@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pushtide.functions.numbers import or_zero
 from pushtide.llm.corpus import Stage, let, one_per_id, staging, stored
 from pushtide.operators.dedup import first_by
+from pushtide.operators.grouped import union_all
 from pushtide.operators.ordered import with_position
 
 TURN_FORMAT = "<|%s|>\n%s<|end|>\n"
@@ -128,16 +129,18 @@ def _parents(messages: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _paths_to_roots(parents: DataFrame, stage: Stage) -> DataFrame:
-    """Add each reply's `root` and `depth`. Pointers double, so a chain of n takes log n passes."""
-    paths = parents.withColumns({"root": F.col("parent_id"), "depth": F.lit(1).cast("long")})
-    while True:
-        hops = paths.select("message_id", "root", "depth").toDF("root", "beyond", "further")
-        jumped = stage(paths.join(hops, "root", "left"))
-        if jumped.where(F.col("beyond").isNotNull()).isEmpty():
-            return paths
-        paths = jumped.select(
-            "message_id",
-            "parent_id",
-            F.coalesce("beyond", "root").alias("root"),
-            (F.col("depth") + or_zero(F.col("further"))).alias("depth"),
+    """Add each reply's `root` and `depth`.
+
+    Pointers double, so a chain of n takes log n passes. A reply that has found its root is done,
+    so one long chain does not drag all others through those passes.
+    """
+    waiting = parents.withColumns({"root": F.col("parent_id"), "depth": F.lit(1).cast("long")})
+    done = []
+    while not waiting.isEmpty():
+        hops = union_all(waiting, *done).drop("parent_id").toDF("root", "beyond", "further")
+        jumped = stage(waiting.join(hops, "root", "left"))
+        done.append(jumped.where("beyond IS NULL").select(*waiting.columns))
+        waiting = jumped.where("beyond IS NOT NULL").selectExpr(
+            "message_id", "parent_id", "beyond AS root", "depth + further AS depth"
         )
+    return union_all(waiting, *done)
