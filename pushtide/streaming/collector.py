@@ -13,7 +13,7 @@ from pushtide.sinks.tables import LogTable, SetTable, SnapshotTable
 from pushtide.sources.pages import QUARANTINE_SCHEMA, decode_pages, is_good_page, rejected_pages
 from pushtide.sources.tables import FEED, PAGES
 from pushtide.streaming.arrivals import new_keys
-from pushtide.streaming.job import StreamJob
+from pushtide.streaming.job import StreamJob, computed_once
 
 # The lines of a batch that are printed, unless the job is told otherwise.
 ECHOED_LINES = 1_000
@@ -68,11 +68,10 @@ class CollectorStream(StreamJob):
 
     def streams(self, rows: DataFrame) -> dict[str, DataFrame]:
         first = F.min(F.struct(*ITEM_ORDER, "lang", "record")).alias("item")
-        items = new_keys(named_items(decode_pages(rows, verbatim=True)), ["full_name"], first)
-        outcomes = decode_pages(rows, ["full_name"])
+        pages = computed_once(decode_pages(rows, verbatim=True))
         return {
-            "items": items.select("item.*"),
-            "pages": outcomes.withColumn("items", F.slice("items", 1, 0)),
+            "items": new_keys(named_items(pages), ["full_name"], first).select("item.*"),
+            "pages": pages.withColumn("items", F.slice("items", 1, 0)),
             "new_pages": self.feed.new_pages(rows),
         }
 

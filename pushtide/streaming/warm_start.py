@@ -17,7 +17,7 @@ from pushtide.sources import feed
 from pushtide.sources.records import as_sightings
 from pushtide.sources.tables import FEED, SIGHTINGS
 from pushtide.storage import glob, literal
-from pushtide.streaming.job import StreamJob
+from pushtide.streaming.job import StreamJob, computed_once
 from pushtide.streaming.totals import RunningFigures, changed_firsts
 
 
@@ -87,4 +87,5 @@ def _entries(history: DataFrame, lines: DataFrame) -> DataFrame:
     """Decoded lines, and each stored sighting as a line of one record that was not `fed`."""
     stored = history.withColumnsRenamed({"sighting_id": "line_id", "seen_at": "received_at"})
     stored = stored.withColumns({"array_no": F.lit(0), "record_no": F.lit(1), "fed": F.lit(False)})
-    return union_all(stored, feed.decode_lines(lines).withColumn("fed", F.lit(True)))
+    fed = computed_once(feed.decode_lines(lines)).withColumn("fed", F.lit(True))
+    return union_all(stored, fed)

@@ -308,6 +308,22 @@ def test_the_dashboard_reads_each_line_once(spark, odd_dir, tmp_path):
     assert query.lastProgress.numInputRows == len(odd_rows()[FEED])
 
 
+def test_a_warm_start_reads_each_line_once(spark, odd_dir, tmp_path):
+    job = WarmStartStream(spark, str(tmp_path / "output"), SIGHTINGS.path_in(odd_dir))
+    lines = FEED.stream(spark, FEED.path_in(odd_dir))
+    query = job.start(lines, str(tmp_path / "checkpoint"), every=None)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == len(odd_rows()[FEED])
+
+
+def test_the_collector_reads_pages_once_for_ids_and_once_for_bodies(spark, odd_dir, tmp_path):
+    job = CollectorStream(spark, str(tmp_path / "output"), echo=0)
+    pages = PAGES.stream(spark, PAGES.path_in(odd_dir))
+    query = job.start(pages, str(tmp_path / "checkpoint"), every=None)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 2 * len(odd_rows()[PAGES])
+
+
 def test_the_live_dashboard_prints_logs_and_posts_on_a_timer(spark, tmp_path, capsys):
     job = LiveDashboard(spark, str(tmp_path / "output"))
     landing = tmp_path / "input"
