@@ -94,9 +94,9 @@ def _repeated_spans(
     census = _take_census(texts, window)
     total = int(census[0].sum(dtype=np.float64))
     tasks = max(shuffle_partitions(docs), total // (waves * _SUBTREES_PER_TASK * subtree_suffixes))
-    # A prefix is crowded if it outweighs a subtree or a task's share, and the counters can tell.
-    room = max(min(subtree_suffixes, total // (waves * tasks)), 8 * total // _COUNTERS, 8)
-    parts = spark.sparkContext.broadcast(np.ceil(census / room).astype(np.uint16))
+    # A prefix is crowded if it outweighs a subtree or a task's share.
+    room = max(min(subtree_suffixes, total // (waves * tasks)), 8)
+    parts = spark.sparkContext.broadcast(subtrees_needed(census, room))
 
     def findings(wave: int) -> DataFrame:
         def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,19 @@ def _take_census(texts: DataFrame, window: int) -> np.ndarray:
             np.add.at(counts, _counters(suffixes.prefixes).ravel(), 1)
         yield from stripes(counts)
 
-    return vector_sum(texts.mapInArrow(census, STRIPES), STEM * _COUNTERS).reshape(STEM, -1)
+    counts = vector_sum(texts.mapInArrow(census, STRIPES), STEM * _COUNTERS)
+    return counts.reshape(STEM, -1)[:window]
+
+
+def subtrees_needed(census: np.ndarray, room: int) -> np.ndarray:
+    """How many subtrees the suffixes of each counter fill. A row is a prefix length, stems last.
+
+    In a large corpus every counter exceeds the `room`. A short prefix is then simply made longer.
+    Spreading a stem is costly, so its counter must also stand far above the mean.
+    """
+    rooms = np.full((len(census), 1), float(room))
+    rooms[-1] = max(room, 8 * census[-1].mean(dtype=np.float64))
+    return np.ceil(census / rooms).clip(max=np.iinfo(np.uint16).max).astype(np.uint16)
 
 
 def _leaves(

@@ -3,10 +3,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from pushtide.llm import queries
-from pushtide.llm.suffix_trees import remove_repeats, repeated_spans
+from pushtide.llm.suffix_trees import remove_repeats, repeated_spans, subtrees_needed
 from tests.helpers import data_folder, frame, rows_of
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, docs_of, prose, table_rows, words
 
@@ -56,6 +57,20 @@ def test_repeats_are_those_that_brute_force_finds(spark, window, tuning):
         assert row["n_removed"] or row["text"] == texts[doc_id]
 
 
+def test_a_small_census_splits_only_what_exceeds_the_room():
+    census = np.zeros((2, 1_000), np.float32)
+    census[:, :3] = 100, 101, 350
+    assert subtrees_needed(census, 100)[:, :4].tolist() == [[1, 2, 4, 0]] * 2
+
+
+def test_a_huge_census_lengthens_all_prefixes_and_spreads_only_outstanding_stems():
+    census = np.full((3, 1_000), 100 * 2**16, np.float32)
+    census[:, 0] *= 500
+    crowded = subtrees_needed(census, 100) > 1
+    assert crowded[:-1].all()
+    assert np.flatnonzero(crowded[-1]).tolist() == [0]
+
+
 def test_spans_are_maximal(spark):
     docs = docs_of(spark, ["a b c d e f", "x a b c d y z d e f", "a b c d e f"])
     assert rows_of(repeated_spans(docs, 3)) == [(1, 1, 5), (1, 7, 10), (2, 0, 6)]
