@@ -17,9 +17,7 @@ from pushtide.llm.corpus import spare_name, staging, stored
 from pushtide.llm.tasks import LARGE_BLOCK, blocks, per_block, utf8
 from pushtide.llm.words import split_words
 
-# A word is common if it is short and makes up more than one in COMMON_WORDS tokens, which fewer
-# than COMMON_WORDS words can. Common words are broadcast. All others are joined, and none of those
-# can be a hot key of the training texts.
+# Common words are broadcast, in at most so many slots of so many bytes. All others are joined.
 COMMON_WORDS = 1 << 22
 _COMMON_WORD_BYTES = 32
 
@@ -40,6 +38,16 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def common_token(total: int, slots: int) -> Column:
+    """Whether a row of `token_counts` is the end, or a word that is worth broadcasting.
+
+    A word takes a slot for every 32 bytes, and earns one for each `slots`th of all tokens that it
+    makes up. So the slots suffice, and even a long address is no hot key of the join.
+    """
+    taken = F.ceil(F.octet_length("token") / _COMMON_WORD_BYTES)
+    return (F.col("n") > taken * (total / slots)) | (F.col("token") == _END)
+
+
 def unigram_scores(
     docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS, **also: Column
 ) -> DataFrame:
@@ -53,8 +61,7 @@ def unigram_scores(
     with staging() as stage:
         counts = stage(token_counts(training))
         total, kinds = counts.agg(or_zero(F.sum("n")), F.count("*")).first()
-        short = F.octet_length("token") <= _COMMON_WORD_BYTES
-        is_common = short & (F.col("n") > total // common_words) | (F.col("token") == _END)
+        is_common = common_token(total, common_words)
 
         common = spare_name(docs)
         rows = docs.withColumns({**also, common: _look_up(counts.where(is_common))}).drop("text")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pushtide.llm import context_mixing, queries
-from pushtide.llm.unigrams import unigram_scores
+from pushtide.llm.unigrams import common_token, token_counts, unigram_scores
 from tests.helpers import data_folder, frame
 from tests.llm.corpora import (
     DOCS,
@@ -100,3 +100,10 @@ def test_the_query_learns_from_four_folds(spark):
         assert result[doc_id]["held_out"] == (fold(doc_id) == 1)
         assert [result[doc_id][name] for name in BASELINE] == expected(text)
     assert np.median([row["bits_per_byte"] for row in result.values() if row["held_out"]]) < 2.5
+
+
+def test_a_long_word_is_broadcast_if_its_count_pays_for_its_length(spark):
+    hot, lukewarm = "h" * 90, "l" * 90
+    texts = [hot] * 60 + [lukewarm] * 20 + ["short"] * 20
+    common = token_counts(docs_of(spark, texts)).where(common_token(total=200, slots=20))
+    assert {bytes(row.token) for row in common.collect()} == {b"", hot.encode(), b"short"}
