@@ -11,6 +11,7 @@ joined. That undoes "I.d.i.o.t" and "i d i o t". The kernel copes with "idxiot"
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,10 @@ _SLOPE = 4.0
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _USES = "text string, clean bigint, doc_id bigint, sentence bigint"
 
+# For each byte: the length of a UTF-8 character that starts with it, and whether it is punctuation.
+_CHARACTER_BYTES = (1 + np.digitize(np.arange(256), [0xC0, 0xE0, 0xF0])).astype(np.uint8)
+_IS_MARK = np.isin(np.arange(256), list(punctuation.encode()))
+
 
 def labelled_sentences(labelled: DataFrame) -> DataFrame:
     """Each sentence of labelled documents as a `text`, with their `doc_id` and `label`."""
@@ -153,9 +158,13 @@ def _word_scorer(landmarks: list[str], weights: list[float]) -> Memo:
 
 
 def _spoken_words(texts: pa.Array) -> Words:
-    """The words, with each run of three or more single characters taken as one."""
+    """The words, with each run of three or more single characters taken as one.
+
+    Such a character may be of any script, and may have a punctuation mark after it.
+    """
     words = split_words(texts)
-    single = words.ends - words.starts == 1
+    further = words.ends - words.starts - _CHARACTER_BYTES[words.data[words.starts]]
+    single = further <= _IS_MARK[words.data[words.ends - 1]]
     follows = np.zeros(len(single) + 1, bool)
     follows[1:-1] = single[1:] & single[:-1]
     follows[words.offsets] = False

@@ -96,6 +96,16 @@ def test_disguised_insults_are_found_in_texts_of_any_length(spark):
     assert [n for n in sorted(result) if result[n]["predicted"]] == list(range(len(toxic)))
 
 
+def test_spelled_out_insults_score_like_plain_ones_in_any_script(spark):
+    machine = string_kernel.Machine(["crétin", "дурак", "scum"], [2.0] * 3)
+    plain = ["Quel crétin alors", "Ты дурак же", "You scum again", "You scum again"]
+    spelled = ["Quel c r é t i n alors", "Ты д у р а к же", "You s c u m! again", "s. c. u. m."]
+    result = by_id(toxicity.classify(docs_of(spark, [*plain, *spelled, "s c", "u m"]), machine))
+    scores = [result[n]["score"] for n in sorted(result)]
+    assert scores[4:8] == pytest.approx(scores[:4])
+    assert [result[n]["predicted"] for n in sorted(result)] == [1] * 8 + [0] * 2
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = data_folder("sf0.1")
     assert held_out_f1(by_id(queries.toxicity_scores(spark, folder)), folder, "toxic", 1) > 0.9
