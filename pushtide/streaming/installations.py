@@ -23,7 +23,7 @@ from pushtide.storage import checkpoint
 from pushtide.streaming.collector import ECHOED_LINES, FeedOutlet
 from pushtide.streaming.dashboard import OpenTick, slim_entries
 from pushtide.streaming.job import StreamJob, computed_once
-from pushtide.streaming.totals import RunningFigures, changed_firsts
+from pushtide.streaming.totals import SparseFigures, changed_firsts
 
 
 def _own(board_id: Column | str, value: Column | str) -> Column:
@@ -45,6 +45,8 @@ class InstallationsStream(StreamJob):
     The board stream can follow the log `posts`. A minute that goes on in the next batch is posted
     again. Every good page also becomes a printed line of `feed`, with the valid records that its
     poller had not seen. Bad pages and items go to `quarantine`. Pages are expected in time order.
+
+    A batch works out and writes the figures of its own boards only, however many others are idle.
     """
 
     source = PAGES
@@ -58,7 +60,7 @@ class InstallationsStream(StreamJob):
     ):
         super().__init__(spark, output)
         self.languages = languages
-        self.figures = RunningFigures(spark, output)
+        self.figures = SparseFigures(spark, output)
         self.open_tick = OpenTick(spark, output)
         self.feed = FeedOutlet(spark, output, echo)
         self.posts = LogTable(spark, f"{output}/posts", POSTS.schema)
@@ -98,7 +100,9 @@ class InstallationsStream(StreamJob):
         )
 
     def _post(self, changes: DataFrame, marks: DataFrame, batch_id: int) -> None:
-        pushed = count_pushed(self.open_tick.onwards(marks, batch_id))
+        active = marks.groupBy(_board_of("lang").alias("board")).agg(F.min("tick").alias("since"))
+        touched = (_board_of("lang") == F.col("board")) & (F.col("tick") >= F.col("since"))
+        pushed = count_pushed(self.open_tick.onwards(marks, batch_id)).join(active, touched, "semi")
         cells = pushed.withColumn("tracked", F.explode(F.lit(list(self.languages))))
         lang = _own(_board_of("lang"), "tracked")
         own_pushes = F.when(F.col("lang") == lang, F.col("pushed")).otherwise(0)

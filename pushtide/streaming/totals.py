@@ -16,13 +16,14 @@ from pushtide.analytics.words import top_words, vocabulary
 from pushtide.functions.clock import tick_of
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import sum_by
-from pushtide.sinks.tables import SnapshotTable
+from pushtide.operators.joins import lookup_side
+from pushtide.sinks.tables import FoldedTable, SnapshotTable
 from pushtide.sources.tables import SIGHTINGS
 from pushtide.storage import checkpoint
 from pushtide.streaming.arrivals import touched_keys
 from pushtide.streaming.hourly import HourlyLog, hour_number
 from pushtide.streaming.job import StreamJob
-from pushtide.streaming.vocabulary import RunningVocabulary
+from pushtide.streaming.vocabulary import RunningVocabulary, SparseVocabulary
 
 
 def changed_firsts(sightings: DataFrame, *columns: str) -> DataFrame:
@@ -91,12 +92,36 @@ class RunningFigures:
         (start,) = grid.select(F.unix_seconds(F.min("tick"))).first()
         opening = F.timestamp_seconds(F.lit(start))
         tick = F.greatest(tick_of("seen_at"), opening).alias("tick")
-        totals = self.totals.read(before=batch_id).withColumn("tick", opening)
-        totals = totals.unionByName(language_totals(changes, tick, sign="sign"))
         counts = checkpoint(vocabulary(changes, tick, sign="sign"))
-        known = self._vocabulary.contenders(counts, batch_id).withColumn("tick", opening)
+        before = self._before(grid, counts, batch_id)
+        totals, known = (figures.withColumn("tick", opening) for figures in before)
+        totals = totals.unionByName(language_totals(changes, tick, sign="sign"))
         return running_board(grid, totals, counts.unionByName(known))
 
+    def _before(self, grid: DataFrame, counts: DataFrame, batch_id: int) -> tuple[DataFrame, ...]:
+        """The totals and the word counts from which the grid's languages start."""
+        return self.totals.read(before=batch_id), self._vocabulary.contenders(counts, batch_id)
+
+
+class SparseFigures(RunningFigures):
+    """Figures for so many languages that a batch concerns few. It appends what it changes."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.totals = FoldedTable(
+            spark, self.totals.path, self.totals.schema, lambda rows: sum_by(rows, "lang")
+        )
+        self._vocabulary = SparseVocabulary(spark, output)
+
+    def add_totals(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        self.totals.add(language_totals(changes, sign="sign"), batch_id)
+        return self.totals.read().where(F.col("repos") > 0)
+
+    def _before(self, grid: DataFrame, counts: DataFrame, batch_id: int) -> tuple[DataFrame, ...]:
+        languages = lookup_side(grid.select("lang").distinct())
+        totals = self.totals.parts(before=batch_id).join(languages, "lang", "semi")
+        return totals, self._vocabulary.contenders(counts, batch_id, languages)
+
 
 class TotalsStream(StreamJob):
     """Keep each language's repository total and mean stars up to date in the table `totals`."""

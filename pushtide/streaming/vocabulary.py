@@ -41,19 +41,22 @@ class RunningVocabulary:
             recent = self._chosen(self.counts.read())
         else:
             added = self.counts.increments.read_newest().withColumnRenamed("n", "added")
-            both = union_all(self.recent.read(before=batch_id), added)
+            both = union_all(self._recent(batch_id), added)
             recent = checkpoint(sum_by(both, "lang", "word"))
             if (doubtful := self._in_doubt(recent)) is not None:
                 leaders = self._chosen(self._all_counts(doubtful, batch_id + 1))
                 recent = recent.join(doubtful, "lang", "anti").union(leaders)
         return _as_counts(self.recent.replace(recent, batch_id)).where("n > 0")
 
-    def contenders(self, changes: DataFrame, batch_id: int) -> DataFrame:
+    def contenders(
+        self, changes: DataFrame, batch_id: int, languages: DataFrame | None = None
+    ) -> DataFrame:
         """Counts from before a batch, exact for each word that may be on top at any point of it.
 
         At worst, the leaders take all their losses in `changes` first and the others their gains.
+        If `languages` are given, only theirs are returned.
         """
-        recent = self.recent.read(before=batch_id)
+        recent = self._recent(batch_id, languages)
         n, zero = F.col("n"), F.lit(0)
         swings = changes.select(
             "lang", "word", F.greatest(n, zero).alias("gain"), F.least(n, zero).alias("loss")
@@ -66,6 +69,9 @@ class RunningVocabulary:
         certain = _as_counts(recent.join(doubtful, "lang", "anti"))
         return certain.union(self._all_counts(doubtful, batch_id))
 
+    def _recent(self, before: int, languages: DataFrame | None = None) -> DataFrame:
+        return _only(self.recent.read(before), languages)
+
     def _in_doubt(self, recent: DataFrame) -> DataFrame | None:
         """The languages in which a word that is no leader may be on top, if there are any."""
         settled, added = F.col("settled"), F.col("added")
@@ -88,6 +94,47 @@ class RunningVocabulary:
         return leaders.select("lang", "word", F.col("n").alias("settled"), F.lit(0).alias("added"))
 
 
+class SparseVocabulary(RunningVocabulary):
+    """Word counts for so many languages that a batch concerns few of them.
+
+    A batch appends to `recent_words` what it changes there. Other languages are neither shuffled
+    nor written again, except when all leaders are chosen anew.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, leaders: int = 200, every: int = 60):
+        super().__init__(spark, output, leaders, every)
+        self.recent = FoldedTable(spark, self.recent.path, self.recent.schema, _netted, every)
+
+    def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Commit a batch's counts, and return counts with the exact top of its languages."""
+        self.counts.add(counts, batch_id)
+        added = self.counts.increments.read_newest().withColumnRenamed("n", "added")
+        changes = added.withColumn("settled", F.lit(0))
+        languages = lookup_side(changes.select("lang").distinct())
+        chosen = self.recent.base
+        if not chosen.commits(before=batch_id) or self.counts.base.last_number() == batch_id:
+            chosen.write(self._chosen(self.counts.read()), batch_id)
+        else:
+            recent = checkpoint(_netted(union_all(self._recent(batch_id, languages), changes)))
+            if (doubtful := self._in_doubt(recent)) is not None:
+                undone = {name: -F.col(name) for name in ("settled", "added")}
+                leaders = self._chosen(self._all_counts(doubtful, batch_id + 1))
+                changes = union_all(changes, _only(recent, doubtful).withColumns(undone), leaders)
+            self.recent.add(changes, batch_id)
+        return _as_counts(self._recent(batch_id + 1, languages)).where("n > 0")
+
+    def _recent(self, before: int, languages: DataFrame | None = None) -> DataFrame:
+        return _netted(_only(self.recent.parts(before), languages))
+
+
+def _only(rows: DataFrame, languages: DataFrame | None) -> DataFrame:
+    return rows if languages is None else rows.join(languages, "lang", "semi")
+
+
+def _netted(recent: DataFrame) -> DataFrame:
+    return sum_by(recent, "lang", "word").where("settled != 0 OR added != 0")
+
+
 def _added_up(counts: DataFrame) -> DataFrame:
     return sum_by(counts, "lang", "word").where("n != 0")
 

@@ -31,7 +31,7 @@ from pushtide.streaming.installations import InstallationsStream
 from pushtide.streaming.live import LiveDashboard, MinuteAnalyses
 from pushtide.streaming.milestones import MilestoneStream
 from pushtide.streaming.totals import RunningFigures, TopWordsStream, TotalsStream
-from pushtide.streaming.vocabulary import RunningVocabulary
+from pushtide.streaming.vocabulary import RunningVocabulary, SparseVocabulary
 from pushtide.streaming.warm_start import WarmStartStream
 from pushtide.streaming.windows import ActivityStream, PushSessionStream, PushWindowStream
 from tests.helpers import (
@@ -173,6 +173,20 @@ def test_pages_reach_each_pollers_own_board(spark, tmp_path, capsys):
     assert rows_of(shown) == [(7, 2, 1, 1.5), (8, 2, 0, 4.0)]
 
 
+def test_a_batch_writes_nothing_for_idle_boards(spark, tmp_path):
+    job = Deployment(spark, InstallationsStream, tmp_path, languages=["Go"], echo=0).deliver(
+        [(n, n, at(10), "Go", page(record("a/x", 5, 3, "old tool"))) for n in range(30)],
+        [(30, 7, at(70), "Go", page(record("b/y", 65, 5, "tool")))],
+    )
+    output = tmp_path / "output"
+    assert rows_of(job.figures.totals.increments.read_newest()) == [("7:Go", 1, 5, 1)]
+    assert rows_of(read_log(spark, f"{output}/recent_words_increments")) == [("7:Go", "tool", 0, 1)]
+    (post,) = job.posts.read_newest().collect()
+    shown = json.loads(post.payload)
+    assert (shown["countrepository"], shown["AverageStar"]) == ([2], [4.0])
+    assert shown["Toptenwords"] == [[["tool", 2], ["old", 1]]]
+
+
 def test_the_page_dashboard_counts_like_the_batch_job(spark, tmp_path):
     """An invalid first item, a second push, and a last minute without a new name."""
     batches = [
@@ -407,6 +421,32 @@ def test_top_words_stay_exact_though_the_vocabulary_is_seldom_read(spark, tmp_pa
         assert rows_of(running.contenders(changes, len(batches)).where("word = 'w28'")) == fetched
 
 
+def test_appended_word_changes_keep_the_top_exact(spark, tmp_path):
+    start = {f"w{n:02}": 1000 - n if n < 10 else 50 - n for n in range(30)}
+    batches = [
+        {"Go": start, "C": start},
+        {"Go": {"w25": 500}},
+        # A word outside the leaders gets in, but only with its count from before.
+        {"Go": {"w25": 480}},
+        # All leaders are chosen anew; then a language that was idle throughout loses three.
+        {"Go": {"w03": 7}},
+        {"C": {"w01": -999, "w02": -998, "w04": -996}},
+    ]
+    running = SparseVocabulary(spark, str(tmp_path), leaders=12, every=4)
+    truth = {"Go": Counter(), "C": Counter()}
+    for batch_id, batch in enumerate(batches):
+        rows = [(lang, *entry) for lang, words in batch.items() for entry in words.items()]
+        changes, expected = frame(spark, "lang string, word string, n bigint", rows), []
+        for lang, words in sorted(batch.items()):
+            truth[lang].update(words)
+            best = sorted(truth[lang].items(), key=lambda entry: (-entry[1], entry[0]))[:10]
+            expected += [(lang, rank, *entry) for rank, entry in enumerate(best, 1)]
+        replays = int(batch_id == 2)
+        for _ in range(1 + replays):
+            assert rows_of(top_words(running.add(changes, batch_id))) == expected
+    assert list(running.recent.base.commits()) == [0, 3]
+
+
 def test_the_horizon_judges_late_rows_per_name_and_forgets_names(spark, tmp_path):
     job = Deployment(spark, HorizonStream, tmp_path).deliver(
         [sighting(1, 0, "old/x"), sighting(2, 10, "a/x")],
