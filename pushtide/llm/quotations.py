@@ -33,6 +33,8 @@ _PASSAGE_END = r"[.!?]\s|\n[ \t\r]*\n"
 # A level of a conversation is cut into this many spans of time, which are numbered side by side.
 _TIME_SLICES = 4_096
 
+_PLACE = ("conversation_id", "position", "depth", "parent_id")
+
 
 def without_quotes(text: Column) -> Column:
     """What a message says itself: no quoted lines, and no "... wrote:" line before them."""
@@ -79,25 +81,24 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     messages = one_per_id(messages, "message_id")
     with staging() as stage:
         paths = _paths_to_roots(stage(_parents(messages, stage)), stage)
+        places = stage(_places(messages.select("message_id", "sent"), paths, stage))
         turns = messages.withColumn("text", without_quotes(F.col("text")))
-        turns = turns.join(paths, "message_id", "left").withColumns(
-            {"root": F.coalesce("root", "message_id"), "depth": or_zero(F.col("depth"))}
-        )
-        turns = stage(turns)
-        earliest, latest = turns.agg(or_zero(F.min("sent")), or_zero(F.max("sent"))).first()
-        period = F.floor(F.col("sent") / ((latest - earliest) // _TIME_SLICES + 1))
-        order, slices = ["depth", "sent", "message_id"], [F.col("depth"), period]
         chat = F.format_string(TURN_FORMAT, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "text")
-        return stored(
-            with_position(turns, ["root"], order, slices, "position").select(
-                F.col("root").alias("conversation_id"),
-                "position",
-                "depth",
-                "parent_id",
-                *messages.columns,
-                chat.alias("chat"),
-            )
-        )
+        threaded = turns.join(places, "message_id")
+        return stored(threaded.select(*_PLACE, *messages.columns, chat.alias("chat")))
+
+
+def _places(times: DataFrame, paths: DataFrame, stage: Stage) -> DataFrame:
+    """Where each `message_id` stands. It is found without the texts, so those move only once."""
+    placed = times.join(paths, "message_id", "left").withColumns(
+        {"conversation_id": F.coalesce("root", "message_id"), "depth": or_zero(F.col("depth"))}
+    )
+    placed = stage(placed.drop("root"))
+    earliest, latest = placed.agg(or_zero(F.min("sent")), or_zero(F.max("sent"))).first()
+    period = F.floor(F.col("sent") / ((latest - earliest) // _TIME_SLICES + 1))
+    order, slices = ["depth", "sent", "message_id"], [F.col("depth"), period]
+    numbered = with_position(placed, ["conversation_id"], order, slices, "position")
+    return numbered.select("message_id", *_PLACE)
 
 
 def _parents(messages: DataFrame, stage: Stage) -> DataFrame:
