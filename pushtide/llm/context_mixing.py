@@ -1,13 +1,14 @@
 """A language model by logistic context mixing (Mahoney, 2005).
 
-A text is predicted bit by bit. For each of several orders, the bytes before are hashed to counters
+A text is predicted bit by bit. For each of several orders, the bytes before have their own counters
 of the zeros and ones that followed them. Their log-odds are mixed by a set of weights, which a gate
 selects by the bit's position and by how well the long contexts are known. A last stage adds a
 correction that is learned for each partial byte and range of the mixed log-odds.
 
 Every task learns online from its texts: it predicts, adapts the weights to its errors, and only
-then counts. The tasks' counts are added and their weights averaged, so the model has a fixed size
-and has seen every training text. It is frozen for scoring: a score depends on no other scored text.
+then counts. The tasks' weights are averaged, and their counts are added up in a table with a row
+per context, which grows with the input. Its most frequent contexts are broadcast and all others are
+joined. The model is frozen for scoring: a score depends on no other scored text.
 
 What is predicted is the normal form of a text: A-Z in lower case, the words joined by one space,
 and a line feed as its end.
@@ -16,16 +17,18 @@ and a line feed as its end.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pushtide.llm.arrays import GOLDEN, mix, per_row, sigmoid, unpack
-from pushtide.llm.corpus import with_fields
+from pushtide.functions.numbers import or_zero
+from pushtide.llm.arrays import per_row, sigmoid, unpack
+from pushtide.llm.corpus import spare_name, staging, stored
 from pushtide.llm.tasks import (
     LARGE_BLOCK,
     STRIPES,
@@ -40,8 +43,13 @@ from pushtide.llm.words import split_words
 
 # The lengths of the contexts in bytes, rising, and at most 7.
 ORDERS = (1, 2, 3, 4)
+
+# 2 ** TABLE_BITS pairs of counters are broadcast, 16 for each context. No score depends on it.
 TABLE_BITS = 22
 
+# A task that holds more contexts than this passes the counts of the rarer ones on to the table.
+TASK_CONTEXTS = 1 << 18
+
 # The counts at which a context passes from one level of confidence to the next.
 _CONFIDENCE_STEPS = (1, 4, 32)
 _LEVELS = len(_CONFIDENCE_STEPS) + 1
@@ -52,6 +60,7 @@ _CELLS = 256 * (2 * _MAX_LOG_ODDS + 1)
 _PRIOR_COUNT = 0.4
 _FIRST_WEIGHT = 0.3
 _STEP_EVENTS = 2_048
+_LOOKUP_EVENTS = 1 << 16
 _FIRST_STEP_BYTES = 4_096
 
 # Weights take damped Newton steps of a limited length, on a curvature that fades.
@@ -59,35 +68,56 @@ _FADING, _DAMPING, _LONGEST_STEP = 0.7, 20.0, 0.1
 
 _POSITIONS = np.arange(8)[:, None]
 
+# Joined costs are whole numbers, so that their sum does not depend on their order.
+_UNITS_PER_NAT = 1 << 24
+
+# A task's rows hold either a count or a stripe of its weights.
+_LEARNED = f"tally struct<context: bigint, half: bigint, n: bigint>, weights struct<{STRIPES}>"
+
 
 class Model(NamedTuple):
-    """Counts of zeros and ones by hashed context, weights by order and gate, and corrections."""
+    """Frequent contexts with their `_bit_counts`, weights by order and gate, and corrections.
 
+    `rest` is the table of all other contexts, if there are any.
+    """
+
+    contexts: np.ndarray
     counts: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    rest: DataFrame | None = None
 
 
-def train(docs: DataFrame, table_bits: int = TABLE_BITS) -> Model:
+def train(
+    docs: DataFrame, table_bits: int = TABLE_BITS, task_contexts: int = TASK_CONTEXTS
+) -> Model:
     """Learn from every `text`, repeated ones as often as they come; null counts as empty.
 
-    Without documents, the model gives each bit even odds. The counts do not depend on how the rows
-    are partitioned; the weights do, slightly.
+    Without documents, the model gives each bit even odds. The counts are exact. The weights are
+    learned against the counts that a task holds, so they depend slightly on how the rows are
+    partitioned and on `task_contexts`.
     """
     if not 4 < table_bits <= 26:
-        raise ValueError("table_bits must be from 5 to 26, as the table is broadcast")
+        raise ValueError("table_bits must be from 5 to 26, as so many counters are broadcast")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner = _Learner(table_bits)
+        learner = _Learner(task_contexts)
         for batch in batches:
-            learner.read(batch["text"])
-        yield from stripes(learner.summary())
-
-    sizes = (2 << table_bits, len(ORDERS) * _GATES, _GATES, _CELLS, _CELLS)
-    total = vector_sum(docs.select(utf8()).mapInArrow(learn, STRIPES), sum(sizes))
-    counts, weights, gate_uses, corrections, cell_uses = np.split(total, np.cumsum(sizes)[:-1])
+            yield from (_learned(tally=rows) for rows in learner.read(batch["text"]))
+        yield _learned(tally=learner.pass_on(keep=0))
+        yield from (_learned(weights=rows) for rows in stripes(learner.summary()))
+
+    sizes = (len(ORDERS) * _GATES, _GATES, _CELLS, _CELLS)
+    with staging() as stage:
+        learned = stage(docs.select(utf8()).mapInArrow(learn, _LEARNED))
+        total = vector_sum(learned.where("weights IS NOT NULL").select("weights.*"), sum(sizes))
+        table = stage(_context_table(learned.where("tally IS NOT NULL").select("tally.*")))
+        head, rest = _split(table, 1 << table_bits - 4)
+    weights, gate_uses, corrections, cell_uses = np.split(total, np.cumsum(sizes)[:-1])
     weights = _FIRST_WEIGHT + weights.reshape(-1, _GATES) / np.maximum(gate_uses, 1)
-    return Model(counts, weights, corrections / np.maximum(cell_uses, 1))
+    corrections = corrections / np.maximum(cell_uses, 1)
+    counts = _bit_counts(_unpacked(head["followers"].combine_chunks()))
+    return Model(head["context"].to_numpy(), counts, weights, corrections, rest)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -95,21 +125,115 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     A null or empty text is its end alone. Rows are scored one by one, so repeated rows stay.
     """
-    return with_fields(docs, likelihood(docs.sparkSession, model))
+    part = spare_name(docs)
+    return finish_scores(docs.withColumn(part, common_part(docs.sparkSession, model)), part, model)
 
 
-def likelihood(spark: SparkSession, model: Model) -> Column:
-    """The two figures of `score` as a struct."""
-    shared = per_worker(spark, Model, *model)
+def common_part(spark: SparkSession, model: Model) -> Column:
+    """What the bytes of `text` in frequent contexts cost, and the events that are left to join."""
+    shared, complete = _broadcast(spark, model), model.rest is None
 
     def scored(texts: pa.Array) -> dict:
         events, event_of_byte, offsets = _events(texts)
-        nats = np.concatenate([Forecast(shared(), events[step]).nats() for step in _steps(events)])
-        total = per_row(np.add, nats[event_of_byte], offsets)
-        bits_per_byte = total / math.log(2) / np.diff(offsets)
-        return {"score": -total / math.log(10), "bits_per_byte": bits_per_byte}
+        nats, known = np.empty(len(events)), np.empty(len(events), bool)
+        for some in _steps(events, _LOOKUP_EVENTS):
+            rows = _rows(shared().contexts, events[some])
+            known[some] = complete | (rows >= 0).all((0, 1))
+            nats[some] = _nats(shared(), events[some], rows) * known[some]
+        rare = np.flatnonzero(~known[event_of_byte])
+        left = events[event_of_byte[rare]].view(np.int64)
+        return {
+            "n_bytes": np.diff(offsets),
+            "nats": per_row(np.add, nats[event_of_byte], offsets),
+            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), left),
+        }
+
+    returns = "n_bytes bigint, nats double, rare array<bigint>"
+    return per_block(scored, returns, utf8(), size=LARGE_BLOCK)
+
+
+def finish_scores(rows: DataFrame, part: str, model: Model) -> DataFrame:
+    """Replace the column `part`, which holds a `common_part`, by the two figures of `score`."""
+
+    def figures(further: Column) -> dict[str, Column]:
+        nats = F.col(part)["nats"] + further
+        bits_per_byte = nats / math.log(2) / F.col(part)["n_bytes"]
+        return {"score": -nats / math.log(10), "bits_per_byte": bits_per_byte}
+
+    if model.rest is None:
+        return rows.withColumns(figures(F.lit(0))).drop(part)
+    with staging() as stage:
+        row = spare_name(rows)
+        rows = stage(rows.withColumn(row, F.monotonically_increasing_id()))
+        rare = spare_name(rows)
+        uses = rows.select(row, F.explode(F.col(part)["rare"]).alias("event"))
+        costs = stage(_costs(uses.select("event").distinct(), model))
+        sums = uses.join(costs.hint("merge"), "event").groupBy(row).agg(F.sum("cost").alias(rare))
+        joined = rows.withColumn(part, F.col(part).dropFields("rare")).join(sums, row, "left")
+        scored = joined.withColumns(figures(or_zero(F.col(rare)) / _UNITS_PER_NAT))
+        return stored(scored.drop(row, part, rare))
+
+
+def _learned(**given: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of `_LEARNED` that fill one of its two columns."""
+    ((name, rows),) = given.items()
+    types = {
+        "tally": pa.struct(dict.fromkeys(("context", "half", "n"), pa.int64())),
+        "weights": pa.struct({"stripe": pa.int32(), "numbers": pa.binary()}),
+    }
+    empty = {column: pa.nulls(len(rows), kind) for column, kind in types.items()}
+    return pa.record_batch(empty | {name: rows.to_struct_array()})
+
+
+def _context_table(tallies: DataFrame) -> DataFrame:
+    """Each `context`, its count `n`, and its `followers`: half a byte plus 16 times its count."""
+    sums = tallies.repartition("context").groupBy("context", "half").agg(F.sum("n").alias("n"))
+    followers = F.collect_list(16 * F.col("n") + F.col("half")).alias("followers")
+    return sums.groupBy("context").agg(F.sum("n").alias("n"), followers)
+
+
+def _split(table: DataFrame, room: int) -> tuple[pa.Table, DataFrame | None]:
+    """At most `room` of the most frequent contexts, collected, and the others, stored."""
+    grade = F.floor(8 * F.log2("n"))
+    for value, size in sorted(table.groupBy(grade).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return table.where(grade > value).toArrow(), stored(table.where(grade <= value))
+    return table.toArrow(), None
+
+
+def _broadcast(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    return per_worker(spark, Model, *model._replace(rest=None))
+
+
+def _costs(events: DataFrame, model: Model) -> DataFrame:
+    """The `cost` of each distinct `event` that has a context outside the broadcast ones."""
+    shared = _broadcast(events.sparkSession, model)
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch["event"].to_numpy().view(np.uint64)
+            missing = _rows(shared().contexts, some) < 0
+            order, half, event = np.nonzero(missing)
+            columns = [batch["event"].take(event), 2 * order + half, _contexts(some)[missing]]
+            yield pa.record_batch(columns, ["event", "place", "context"])
 
-    return per_block(scored, "score double, bits_per_byte double", utf8(), size=LARGE_BLOCK)
+    def priced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch["event"].to_numpy().view(np.uint64)
+            rows = _rows(shared().contexts, some)
+            counts = shared().counts[rows.ravel()]
+            place, followers = batch["found"].flatten().flatten()
+            event = batch["found"].value_parent_indices().to_numpy()
+            counts[place.to_numpy() * len(some) + event] = _bit_counts(_unpacked(followers))[:-1]
+            own_rows = np.arange(rows.size).reshape(rows.shape)
+            cost = _UNITS_PER_NAT * _nats(shared()._replace(counts=counts), some, own_rows)
+            yield pa.record_batch({"event": batch["event"], "cost": cost.round().astype(np.int64)})
+
+    needs = events.mapInArrow(wanted, "event bigint, place bigint, context bigint")
+    found = needs.join(model.rest.hint("merge"), "context", "left").groupBy("event")
+    found = found.agg(F.collect_list(F.struct("place", "followers")).alias("found"))
+    return found.mapInArrow(priced, "event bigint, cost bigint")
 
 
 def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,18 +255,62 @@ def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, coded.indices.to_numpy(), offsets - 7 * np.arange(len(offsets))
 
 
-def _steps(events: np.ndarray) -> Iterator[slice]:
-    return (slice(at, at + _STEP_EVENTS) for at in range(0, len(events), _STEP_EVENTS))
+def _steps(events: np.ndarray, size: int = _STEP_EVENTS) -> Iterator[slice]:
+    return (slice(at, at + size) for at in range(0, len(events), size))
+
+
+def _halves(events: np.ndarray) -> np.ndarray:
+    return np.stack([events >> 60, events >> 56 & 15]).view(np.int64)
+
+
+def _contexts(events: np.ndarray) -> np.ndarray:
+    """The context for each order, half of the byte and event, as a number that is its alone.
+
+    That is a 1 and the bytes before, and for the second half another 1 and the first half.
+    """
+    orders = np.array(ORDERS, np.uint64)[:, None]
+    before = (events << 8 >> 64 - 8 * orders | 1 << 8 * orders) << 5
+    return np.stack([before, before | 16 | events >> 60], 1).view(np.int64)
+
+
+def _rows(known: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """Where each of the events' `_contexts` stands among the known ones, or -1."""
+    contexts = _contexts(events)
+    rows = pc.index_in(contexts.ravel(), pa.array(known)).fill_null(-1)
+    return rows.to_numpy().astype(np.int64).reshape(contexts.shape)
+
+
+def _unpacked(followers: pa.ListArray) -> np.ndarray:
+    """The table's `followers` as a count for each of the 16 half bytes; zeros for null."""
+    packed = followers.flatten().to_numpy()
+    tallies = np.zeros((len(followers), 16), np.float32)
+    tallies[followers.value_parent_indices().to_numpy(), packed & 15] = packed >> 4
+    return tallies
+
+
+def _bit_counts(tallies: np.ndarray) -> np.ndarray:
+    """Per context, the zeros and ones after each start of a half byte. Row -1 is an unseen one."""
+    counts = np.zeros((len(tallies) + 1, 32), np.float32)
+    counts[:-1, 16:] = tallies
+    for width in (8, 4, 2):
+        below = counts[:, 2 * width : 4 * width]
+        counts[:, width : 2 * width] = below[:, ::2] + below[:, 1::2]
+    return counts
 
 
 class Forecast:
-    """The model's view of some events. Arrays end in the axes (bit of the byte, event)."""
+    """The view of some events from the counts in memory, of which `rows` may name those to use.
+
+    Arrays end in the axes (bit of the byte, event).
+    """
 
-    def __init__(self, model: Model, events: np.ndarray):
+    def __init__(self, model: Model, events: np.ndarray, rows: np.ndarray | None = None):
+        rows = _rows(model.contexts, events) if rows is None else rows
         byte = (events >> 56).view(np.int64)
         self.bits = (byte >> 7 - _POSITIONS & 1).astype(np.int8)
-        self.slots = _slots(events, byte, len(model.counts) // 2)
-        pairs = model.counts.view(np.complex64).take(self.slots)
+        so_far = (_halves(events) | 16)[:, None] >> 4 - _POSITIONS[:4]
+        slots = (16 * rows[:, :, None] + so_far).reshape(len(ORDERS), 8, -1)
+        pairs = model.counts.view(np.complex64).take(slots)
         zeros, ones = pairs.real + _PRIOR_COUNT, pairs.imag + _PRIOR_COUNT
         self.inputs = np.log(ones / zeros)
         seen = zeros[-2:] + ones[-2:]
@@ -160,14 +328,9 @@ class Forecast:
         return np.log1p(np.exp(against)).sum(0, np.float64)
 
 
-def _slots(events: np.ndarray, byte: np.ndarray, size: int) -> np.ndarray:
-    """Each order's counter for each bit. The 15 counters of half a byte lie side by side."""
-    orders = np.array(ORDERS, np.uint64)[:, None]
-    high = mix((events << 8 >> 64 - 8 * orders) + orders * GOLDEN)
-    low = mix(high + (events >> 60))
-    buckets = (np.stack([high, low], 1) & size - 16).view(np.int64)
-    so_far = (np.stack([byte >> 4, byte & 15]) | 16)[:, None] >> 4 - _POSITIONS[:4]
-    return (buckets[:, :, None] + so_far).reshape(len(ORDERS), 8, -1)
+def _nats(model: Model, events: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    parts = [Forecast(model, events[step], rows[..., step]).nats() for step in _steps(events)]
+    return np.concatenate(parts)
 
 
 class _Adaptive:
@@ -195,36 +358,61 @@ class _Adaptive:
 
 
 class _Learner:
-    """The model of one task."""
+    """The model of one task. Counts that it has no room for are passed on, so none is lost."""
 
-    def __init__(self, table_bits: int):
-        self._counts = np.zeros(2 << table_bits, np.float32)
+    def __init__(self, room: int):
+        self._room = room
+        self._contexts, self._tallies = np.zeros(0, np.int64), np.zeros((0, 16), np.int64)
         self._mixer = _Adaptive(len(ORDERS), _GATES, _FIRST_WEIGHT)
         self._refiner = _Adaptive(1, _CELLS, 0.0)
         self._bytes_read = 0
 
-    def read(self, texts: pa.Array) -> None:
+    def read(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """Learn from texts in blocks that double in size, so that few texts train the mixer too."""
         while len(texts):
             size = min(LARGE_BLOCK, max(_FIRST_STEP_BYTES, self._bytes_read))
             block = next(block_slices(texts, size))
-            self._read_block(texts[block])
+            yield from self._read_block(texts[block])
             texts = texts[block.stop :]
 
-    def _read_block(self, texts: pa.Array) -> None:
+    def _read_block(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         events, event_of_byte, _ = _events(texts)
         order = np.random.default_rng(0).permutation(len(events))
-        events, times = events[order], np.bincount(event_of_byte)[order].astype(np.float32)
-        model = Model(self._counts.copy(), self._mixer.values, self._refiner.values[0])
-        unit = np.ones((1, 1, 1), np.float32)
-        for step in _steps(events):
-            seen = Forecast(model, events[step])
-            self._mixer.learn(seen.gates, seen.inputs, seen.mixed, seen.bits, times[step])
-            self._refiner.learn(seen.cells, unit, seen.refined, seen.bits, times[step])
-            counters = (2 * seen.slots + seen.bits).ravel()
-            np.add.at(self._counts, counters, np.tile(times[step], 8 * len(ORDERS)))
+        events, times = events[order], np.bincount(event_of_byte)[order]
+        self._adapt(events, times.astype(np.float32))
+        for some in _steps(events, _LOOKUP_EVENTS):
+            self._count(events[some], times[some])
+            if len(self._contexts) > self._room:
+                yield self.pass_on(keep=self._room * 3 // 4)
         self._bytes_read += len(event_of_byte)
 
+    def _adapt(self, events: np.ndarray, times: np.ndarray) -> None:
+        counts = _bit_counts(self._tallies)
+        model = Model(self._contexts, counts, self._mixer.values, self._refiner.values[0])
+        unit = np.ones((1, 1, 1), np.float32)
+        for some in _steps(events, _LOOKUP_EVENTS):
+            rows = _rows(self._contexts, events[some])
+            for step in _steps(events[some]):
+                seen, uses = Forecast(model, events[some][step], rows[..., step]), times[some][step]
+                self._mixer.learn(seen.gates, seen.inputs, seen.mixed, seen.bits, uses)
+                self._refiner.learn(seen.cells, unit, seen.refined, seen.bits, uses)
+
+    def _count(self, events: np.ndarray, times: np.ndarray) -> None:
+        contexts, known = _contexts(events), len(self._contexts)
+        coded = pa.array(np.append(self._contexts, contexts)).dictionary_encode()
+        self._contexts = coded.dictionary.to_numpy()
+        self._tallies.resize((len(self._contexts), 16), refcheck=False)
+        rows = coded.indices.to_numpy()[known:].reshape(contexts.shape)
+        counters = (16 * rows + _halves(events)).ravel()
+        np.add.at(self._tallies.reshape(-1), counters, np.tile(times, 2 * len(ORDERS)))
+
+    def pass_on(self, keep: int) -> pa.RecordBatch:
+        """Give up the counts of all but the `keep` most frequent contexts."""
+        kept, gone = np.split(np.argsort(-self._tallies.sum(1), kind="stable"), [keep])
+        rows, halves = np.nonzero(self._tallies[gone])
+        columns = [self._contexts[gone[rows]], halves, self._tallies[gone[rows], halves]]
+        self._contexts, self._tallies = self._contexts[kept], self._tallies.take(kept, axis=0)
+        return pa.record_batch(columns, ["context", "half", "n"])
+
     def summary(self) -> np.ndarray:
-        parts = [self._counts, self._mixer.summary(), self._refiner.summary()]
-        return np.concatenate(parts, dtype=np.float32)
+        return np.concatenate([self._mixer.summary(), self._refiner.summary()], dtype=np.float32)

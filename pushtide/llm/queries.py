@@ -75,10 +75,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = DOCUMENTS.load(spark, data_dir)
     docs = docs.select("doc_id", in_fold(LANGUAGE_MODEL_TEST_FOLD).alias("held_out"), "text")
     training = docs.where("not held_out")
-    mixed = context_mixing.likelihood(spark, context_mixing.train(training))
-    scored = unigram_scores(docs, training, mixed=mixed)
+    model = context_mixing.train(training)
+    scored = unigram_scores(docs, training, mixed=context_mixing.common_part(spark, model))
+    scored = context_mixing.finish_scores(scored, "mixed", model)
     baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
-    return scored.select("doc_id", "held_out", *baseline, "mixed.*")
+    return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,33 @@ def test_unseen_prose_costs_less_than_noise_and_mixing_has_learned(spark, model)
     assert by_id(context_mixing.score(docs, plain))[0]["score"] < scored[0]["score"]
 
 
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark):
+    rng = random.Random(3)
+    training = docs_of(spark, [sentences(rng, 20) for _ in range(40)]).coalesce(1)
+    docs = docs_of(spark, [*ODD_TEXTS, sentences(rng, 30)])
+    small, large = (context_mixing.train(training, table_bits) for table_bits in (12, 20))
+    joined, broadcast = (by_id(context_mixing.score(docs, model)) for model in (small, large))
+    assert joined.keys() == broadcast.keys()
+    for doc_id, row in broadcast.items():
+        for figure in ("score", "bits_per_byte"):
+            assert joined[doc_id][figure] == pytest.approx(row[figure], rel=1e-6)
+    assert 0 < len(small.contexts) <= 256 and large.rest is None
+    assert len(small.contexts) + small.rest.count() == len(large.contexts)
+
+
+def test_a_task_that_runs_out_of_room_loses_no_count(spark):
+    rng = random.Random(4)
+    texts = [sentences(rng, 10).lower() for _ in range(40)]
+    expected = Counter()
+    for text in texts:
+        data = f"\n\n\n\n{text}\n".encode()
+        for at in range(4, len(data)):
+            for order in context_mixing.ORDERS:
+                expected.update((data[at - order : at], half) for half in (None, data[at] >> 4))
+    model = context_mixing.train(docs_of(spark, texts).repartition(2), task_contexts=100)
+    assert sorted(model.counts[:-1, 16:].sum(1)) == sorted(expected.values())
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     untrained = context_mixing.train(docs_of(spark, []), table_bits=8)
     docs = frame(spark, f"{DOCS}, score string", [(None, text, "x") for text in ODD_TEXTS * 2])
