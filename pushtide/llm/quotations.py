@@ -2,7 +2,8 @@
 
 Mail and forum archives often say who answers whom only by quoting, with one ">" per level. Quoted
 passages are normalised and hashed, which undoes re-wrapping and changes of case or punctuation, and
-joined to the message that wrote them first. A message answers the one that it quotes most directly.
+joined to the messages that wrote them. A message answers the one that it quotes most directly. Of
+several that wrote the same, that is the one whose own quote it repeats, and otherwise the latest.
 
 Messages have the columns `message_id`, `topic`, `sent` (a number that rises with time), `role` and
 `text`; others are ignored. Quotes are looked for within a topic, such as a subject or a whole list,
@@ -13,14 +14,14 @@ greatest text, and rows without an id are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtide.functions.numbers import or_zero
 from pushtide.llm.corpus import Stage, let, one_per_id, staging, stored
-from pushtide.operators.dedup import first_by
+from pushtide.operators.dedup import last_by
 from pushtide.operators.grouped import union_all
-from pushtide.operators.ordered import with_position
+from pushtide.operators.ordered import so_far, with_position
 
 TURN_FORMAT = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
@@ -94,39 +95,102 @@ def _places(times: DataFrame, paths: DataFrame, stage: Stage) -> DataFrame:
         {"conversation_id": F.coalesce("root", "message_id"), "depth": or_zero(F.col("depth"))}
     )
     placed = stage(placed.drop("root"))
-    earliest, latest = placed.agg(or_zero(F.min("sent")), or_zero(F.max("sent"))).first()
-    period = F.floor(F.col("sent") / ((latest - earliest) // _TIME_SLICES + 1))
-    order, slices = ["depth", "sent", "message_id"], [F.col("depth"), period]
+    order, slices = ["depth", "sent", "message_id"], [F.col("depth"), _period(placed, "sent")]
     numbered = with_position(placed, ["conversation_id"], order, slices, "position")
     return numbered.select("message_id", *_PLACE)
 
 
-def _parents(messages: DataFrame, stage: Stage) -> DataFrame:
-    """Each `message_id` that quotes an earlier one, with that `parent_id`.
+def _period(rows: DataFrame, time: str) -> Column:
+    earliest, latest = rows.agg(or_zero(F.min(time)), or_zero(F.max(time))).first()
+    return F.floor(F.col(time) / ((latest - earliest) // _TIME_SLICES + 1))
 
-    The shallowest level with a known source decides, then the quoted length, in which a passage
-    that several messages wrote counts for less, and then the later source.
-    """
-    found = messages.select("message_id", "topic", "sent", F.inline(passages(F.col("text"))))
+
+def _hashed(found: Column) -> Column:
+    """`passages` as hashes, each with one of all that is `nested` a level deeper, or null."""
+
+    def forms(level: Column) -> Column:
+        return F.filter(found, lambda passage: passage["level"] == level)["form"]
+
+    def of_level(level: Column) -> Column:
+        def rows(nested: Column) -> Column:
+            return F.transform(
+                forms(level),
+                lambda form: F.struct(
+                    level.alias("level"),
+                    F.xxhash64(form).alias("passage"),
+                    F.length(form).alias("length"),
+                    nested.alias("nested"),
+                ),
+            )
+
+        return let(let(forms(level + 1), lambda x: F.when(F.size(x) > 0, F.xxhash64(x))), rows)
+
+    return F.flatten(F.transform(F.array_distinct(found["level"]), of_level))
+
+
+def _parents(messages: DataFrame, stage: Stage) -> DataFrame:
+    """Each `message_id` that quotes an earlier one, with that `parent_id`."""
     found = stage(
-        found.select(
+        messages.select(
             F.struct("sent", "message_id").alias("message"),
-            "level",
-            F.xxhash64("topic", "form").alias("passage"),
-            F.length("form").alias("length"),
+            F.xxhash64("topic").alias("topic"),
+            F.inline(let(passages(F.col("text")), _hashed)),
         )
     )
+    period = _period(found, "message.sent")
+    in_topic = found.withColumn("passage", F.xxhash64("topic", "passage"))
+    best = _best_sources(in_topic, period, stage)
+    return best.select("message_id", F.col("source.message_id").alias("parent_id"))
+
+
+def _best_sources(found: DataFrame, period: Column, stage: Stage) -> DataFrame:
+    """For each `message_id`, the earlier `source` that best explains its quotes, and their `level`.
+
+    A quote votes for its first writer, its latest, and the latest with the same nested quote. The
+    shallowest level with a known source decides, then the quoted length, in which a passage that
+    several messages wrote counts for less, then the nested quote, and then the later source.
+    """
     # One row per passage, however many wrote it. Staged, it joins as a plain shuffle, of which
     # Spark splits the partition of a much quoted passage.
     own = found.where("level = 0").groupBy("passage")
     sources = stage(own.agg(F.min("message").alias("source"), F.count("*").alias("authors")))
-    quotes = found.where("level > 0").join(sources, "passage").where("source < message")
-    votes = quotes.groupBy("message.message_id", "level", "source").agg(
-        (-F.sum(F.expr("1000L * length div authors"))).alias("weakness")
-    )
-    order = ["level", "weakness", "age", "source"]
-    best = first_by(votes.withColumn("age", F.bitwise_not("source.sent")), ["message_id"], order)
-    return best.select("message_id", F.col("source.message_id").alias("parent_id"))
+    uses = found.drop("topic").join(sources, "passage")
+    firsts = uses.where("level > 0 AND source < message")
+    shared = stage(uses.where("authors > 1").drop("source"))
+    latest = _latest_writers(shared, ["passage"], period)
+    alike = _latest_writers(shared.where("nested IS NOT NULL"), ["passage", "nested"], period)
+
+    candidate = ["message_id", "level", "source"]
+    weight = F.expr("1000L * length div authors").alias("weight")
+    confirmed = F.max("confirmed").alias("confirmed")
+
+    def ballots(quotes: DataFrame, same_nested: bool) -> DataFrame:
+        proof = F.lit(same_nested).alias("confirmed")
+        return quotes.select("message.message_id", "level", "source", "passage", weight, proof)
+
+    cast = union_all(ballots(firsts, False), ballots(latest, False), ballots(alike, True))
+    once = cast.repartition("message_id").groupBy(*candidate, "passage", "weight").agg(confirmed)
+    votes = once.groupBy(*candidate).agg(F.sum("weight").alias("weight"), confirmed)
+    order = ["nearness", "weight", "confirmed", "source"]
+    return last_by(votes.withColumn("nearness", -F.col("level")), ["message_id"], order)
+
+
+def _latest_writers(uses: DataFrame, keys: list[str], period: Column) -> DataFrame:
+    """The quotes among `uses`, each with the latest earlier writer of its `keys` as `source`.
+
+    A passage's uses are put in order within each period. Across periods, only one row each is.
+    """
+    group = [*keys, "period"]
+    writer = F.when(F.col("level") == 0, F.col("message"))
+    uses = uses.withColumns({"period": period, "writer": writer})
+    before = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = uses.groupBy(*group).agg(F.max("writer").alias("last"))
+    handovers = lasts.withColumn("last", F.max("last").over(before))
+    # A message's quotes come before its own passages, so that it is not its own source.
+    in_period = F.max("writer").over(so_far(group, ["message", F.desc("level")]))
+    joined = uses.join(handovers.hint("merge"), group)
+    sourced = joined.withColumn("source", F.coalesce(in_period, "last"))
+    return sourced.where("level > 0 AND source IS NOT NULL")
 
 
 def _paths_to_roots(parents: DataFrame, stage: Stage) -> DataFrame:

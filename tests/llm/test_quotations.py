@@ -26,6 +26,23 @@ ROWS = [
     *((10 + n, "thanks", n, "bo", "Thank you very much.") for n in range(4)),
     (14, "thanks", 4, "cy", "Thank you very much. See you."),
     (15, "thanks", 5, "ann", "> Thank you very much. See you.\nBye."),
+    # Two turns of one conversation say the same.
+    (30, "story", 0, "ann", "Tell a story."),
+    (31, "story", 1, "bo", "A fox woke.\n> Tell a story."),
+    (32, "story", 2, "ann", "Go on.\n> A fox woke.\n> > Tell a story."),
+    (33, "story", 3, "bo", "It ran.\n> Go on.\n> > A fox woke."),
+    (34, "story", 4, "ann", "Go on.\n> It ran.\n> > Go on."),
+    (35, "story", 5, "bo", "It slept.\n> Go on.\n> > It ran."),
+    # Of four equal answers the second is meant, then the latest so far. The last comes much later.
+    *((40 + n, "poll", n, "ann", f"Is day {n} free?") for n in range(3)),
+    *((43 + n, "poll", 3 + n, "bo", f"Yes.\n> Is day {n} free?") for n in range(3)),
+    (46, "poll", 6, "ann", "Booked.\n> Yes.\n> > Is day 1 free?"),
+    (47, "poll", 50_000, "cy", "Good.\n> Yes."),
+    (48, "poll", 90_000, "cy", "Yes.\n> Is day 1 free?"),
+    # A later writer of only a part of the quote does not take the link.
+    (50, "part", 0, "ann", "The long way round is safer. Go left."),
+    (51, "part", 1, "bo", "The long way round is safer."),
+    (52, "part", 2, "cy", "Fine.\n> The long way round is safer. Go left."),
     # Nulls, a tie in time, a repeated row, and a very long text.
     (20, None, None, None, None),
     (21, None, None, "bo", "word " * 40_000),
@@ -70,6 +87,16 @@ def test_a_common_passage_does_not_mislead(turns):
     assert turns[15].parent_id == 14
 
 
+def test_a_message_that_only_repeats_earlier_sentences_can_be_a_parent(turns):
+    assert [place(turns[30 + n]) for n in range(1, 6)] == [
+        (30, n + 1, n, 29 + n) for n in range(1, 6)
+    ]
+
+
+def test_the_nested_quote_tells_writers_apart_and_otherwise_the_latest_is_meant(turns):
+    assert [turns[n].parent_id for n in (46, 47, 52)] == [44, 45, 50]
+
+
 def test_odd_rows(turns):
     assert (turns[20].text, place(turns[20])) == ("", (20, 1, 0, None))
     assert (turns[22].text, place(turns[22])) == ("", (21, 2, 1, 21))
