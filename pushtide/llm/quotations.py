@@ -6,9 +6,9 @@ joined to the messages that wrote them. A message answers the one that it quotes
 several that wrote the same, that is the one whose own quote it repeats, and otherwise the latest.
 
 Messages have the columns `message_id`, `topic`, `sent` (a number that rises with time), `role` and
-`text`; others are ignored. Quotes are looked for within a topic, such as a subject or a whole list,
-and null is a topic like any other. A null text is empty and a null time is 0. Of two messages sent
-at once, the smaller id is the earlier. Rows that share an id are one message, the one with the
+`text`; others are ignored. Quotes are first looked for within a topic, such as a subject or a whole
+list, and null is a topic like any other. A null text is empty and a null time is 0. Of two messages
+sent at once, the smaller id is the earlier. Rows that share an id are one message, the one with the
 greatest text, and rows without an id are left out.
 """
 
@@ -69,19 +69,22 @@ def _without_attributions(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), _ATTRIBUTION, "")
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, across_topics: bool = False) -> DataFrame:
     """Every message in its conversation, without its quotes.
 
     Adds `parent_id`, `conversation_id` (the id of the message that began it), `depth` from 0,
     `position` from 1 in the order of depth and time, and `chat`, the turn as a trainer reads it.
     A message that quotes nothing, or nothing earlier in its topic, begins a conversation.
+
+    Set `across_topics` if a reply can change its topic, as it can a subject. A level of quotes that
+    has no source in its topic is then looked for in all messages.
     """
     messages = messages.select(
         "message_id", "topic", or_zero(F.col("sent").cast("long")).alias("sent"), "role", "text"
     )
     messages = one_per_id(messages, "message_id")
     with staging() as stage:
-        paths = _paths_to_roots(stage(_parents(messages, stage)), stage)
+        paths = _paths_to_roots(stage(_parents(messages, across_topics, stage)), stage)
         places = stage(_places(messages.select("message_id", "sent"), paths, stage))
         turns = messages.withColumn("text", without_quotes(F.col("text")))
         chat = F.format_string(TURN_FORMAT, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "text")
@@ -128,7 +131,7 @@ def _hashed(found: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(found["level"]), of_level))
 
 
-def _parents(messages: DataFrame, stage: Stage) -> DataFrame:
+def _parents(messages: DataFrame, across_topics: bool, stage: Stage) -> DataFrame:
     """Each `message_id` that quotes an earlier one, with that `parent_id`."""
     found = stage(
         messages.select(
@@ -140,9 +143,26 @@ def _parents(messages: DataFrame, stage: Stage) -> DataFrame:
     period = _period(found, "message.sent")
     in_topic = found.withColumn("passage", F.xxhash64("topic", "passage"))
     best = _best_sources(in_topic, period, stage)
+    if across_topics:
+        best = _with_other_topics(stage(best), found, period, stage)
     return best.select("message_id", F.col("source.message_id").alias("parent_id"))
 
 
+def _with_other_topics(
+    best: DataFrame, found: DataFrame, period: Column, stage: Stage
+) -> DataFrame:
+    """Look everywhere for the quotes that are more direct than any that `best` explains."""
+    explained = best.select("message_id", F.col("level").alias("explained"))
+    quotes = found.where("level > 0").withColumn("message_id", F.col("message.message_id"))
+    quotes = quotes.join(explained, "message_id", "left")
+    lost = stage(quotes.where("explained IS NULL OR level < explained").select(*found.columns))
+    if lost.isEmpty():
+        return best
+    writers = found.where("level = 0").join(lost.select("passage").distinct(), "passage", "semi")
+    elsewhere = _best_sources(stage(union_all(lost, writers)), period, stage)
+    return last_by(union_all(best, elsewhere), ["message_id"], ["nearness"])
+
+
 def _best_sources(found: DataFrame, period: Column, stage: Stage) -> DataFrame:
     """For each `message_id`, the earlier `source` that best explains its quotes, and their `level`.
 

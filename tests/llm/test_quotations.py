@@ -83,6 +83,22 @@ def test_only_an_earlier_message_of_the_topic_is_a_parent(turns):
     assert [place(turns[n]) for n in (6, 7, 8)] == [(n, 1, 0, None) for n in (6, 7, 8)]
 
 
+def test_a_reply_under_another_subject_keeps_its_link_across_topics(spark):
+    rows = [
+        (1, "tea", 1, "ann", "Steep it briefly."),
+        (2, "was: tea", 2, "bo", "How briefly?\n> Steep it briefly."),
+        (3, "tea", 3, "ann", "A minute.\n> How briefly?\n> > Steep it briefly."),
+        # A source in the topic goes before a later one elsewhere, and no later message is a source.
+        (4, "eggs", 4, "cy", "A minute."),
+        (5, "tea", 5, "bo", "Thanks.\n> A minute."),
+        (6, "jam", 6, "bo", "No.\n> Sugar keeps it."),
+        (7, "eggs", 7, "cy", "Sugar keeps it."),
+    ]
+    messages = frame(spark, MESSAGES, [(*row, "clash") for row in rows])
+    threaded = thread_messages(messages, across_topics=True).orderBy("message_id").collect()
+    assert [turn.parent_id for turn in threaded] == [None, 1, 2, None, 3, None, None]
+
+
 def test_a_common_passage_does_not_mislead(turns):
     assert turns[15].parent_id == 14
 
