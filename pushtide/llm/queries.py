@@ -21,7 +21,6 @@ from pushtide.llm import (
     toxicity,
 )
 from pushtide.llm.corpus import DOCUMENTS, LABELS, in_fold, labelled_sample, tokenizer_file
-from pushtide.llm.string_kernel import Machine
 from pushtide.llm.unigrams import unigram_scores
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -47,7 +46,7 @@ def quality_model(
 
 def toxicity_model(
     spark: SparkSession, data_dir: str, max_rows: int = toxicity.TRAINING_ROWS
-) -> Machine:
+) -> toxicity.Model:
     """The toxicity classifier of at most `max_rows` labelled documents outside the test fold."""
     rows = _training_rows(spark, data_dir, "toxic", max_rows)
     return toxicity.train(toxicity.labelled_sentences(rows))
@@ -65,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how toxic its worst word is, and whether it was held out."""
+    """Per document, how toxic its worst word or span of words is, and whether it was held out."""
     model = toxicity_model(spark, data_dir)
     return _predictions(toxicity.classify(DOCUMENTS.load(spark, data_dir), model))
 

@@ -12,7 +12,9 @@ scoring a word does not depend on their number.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched, combinations
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,9 @@ FEATURE_BITS = 22
 # The decision for a word that is unlike every landmark: clean, on the edge of the margin.
 BIAS = -1.0
 
+# No subsequence reaches from one end to the other of a word that has so many letters.
+REACH = LENGTH + MAX_SKIPS - 1
+
 # Where the letters of a subsequence stand, counted from its first.
 _PATTERNS = [(0, *rest) for rest in combinations(range(1, LENGTH + MAX_SKIPS), LENGTH - 1)]
 _WEIGHTS = DECAY ** np.arange(MAX_SKIPS + 1)
@@ -44,13 +49,18 @@ class Vectors(NamedTuple):
     values: np.ndarray
 
 
+def _codes(letters: np.ndarray) -> np.ndarray:
+    """Each letter's share in a feature, for each place in a subsequence."""
+    codes = mix(letters + np.arange(1, LENGTH + 1, dtype=np.uint64)[:, None] * GOLDEN)
+    return (codes >> 64 - FEATURE_BITS).view(np.int64)
+
+
 def vectors(words: Sequence[str]) -> Vectors:
     letters = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), "<u4")
     offsets = offsets_of([len(word) + 2 for word in words])
     rows = owners(offsets)
     room = offsets[rows + 1] - np.arange(len(rows))
-    codes = mix(letters + np.arange(1, LENGTH + 1, dtype=np.uint64)[:, None] * GOLDEN)
-    codes = (codes >> 64 - FEATURE_BITS << _SKIP_BITS).view(np.int64)[:, : len(rows)]
+    codes = (_codes(letters) << _SKIP_BITS)[:, : len(rows)]
     codes[0] |= rows << FEATURE_BITS + _SKIP_BITS
     fitting = {last: np.flatnonzero(room > last) for last in range(LENGTH - 1, LENGTH + MAX_SKIPS)}
     keys = []
@@ -107,6 +117,41 @@ def margins(words: Sequence[str], table: np.ndarray) -> np.ndarray:
     return BIAS + np.concatenate(parts)
 
 
+def margin_ceilings(
+    text: str, cuts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """Upper bounds of the margins of `text[cuts[first]:cuts[last]]`, infinite for short parts.
+
+    Overlapping parts share their subsequences, so running sums give all inner products in one pass.
+    Only the norm is bounded: it is least if no subsequence occurs twice.
+    """
+    letters = np.frombuffer(f"{' ' * REACH}{text}{' ' * REACH}".encode("utf-32-le"), "<u4")
+    alphabet = _codes(np.arange(letters.max() + 1, dtype=np.uint64)).astype(np.int32)
+    codes, blank = alphabet.take(letters, axis=1), alphabet[:, ord(" ")]
+    at, count = cuts + REACH, len(letters) - REACH
+    starting, ending = np.zeros((2, len(letters)))
+    opening, closing = np.zeros((2, len(cuts)))
+    lengths = cuts[lasts] - cuts[firsts]
+    squares = np.zeros(len(lengths))
+
+    def looked_up(*shares: np.ndarray) -> np.ndarray:
+        return table.take(reduce(xor, shares))
+
+    for last, weight in enumerate(_WEIGHTS, LENGTH - 1):
+        patterns = [list(zip(codes, pattern)) for pattern in _PATTERNS if pattern[-1] == last]
+        inner = weight * sum(looked_up(*(c[s:][:count] for c, s in steps)) for steps in patterns)
+        starting[:count] += inner
+        ending[last:][:count] += inner
+        for steps in patterns:
+            opening += weight * looked_up(blank[0], *(c[at + (s - 1)] for c, s in steps[1:]))
+            closing += weight * looked_up(blank[-1], *(c[at + (s - last)] for c, s in steps[:-1]))
+        squares += len(patterns) * weight**2 * np.maximum(lengths + 2 - last, 0)
+    closing += ending.cumsum()[at - 1]
+    opening -= starting.cumsum()[at - 1]
+    products = np.maximum(opening[firsts] + closing[lasts], 0)
+    return np.where(lengths < REACH, np.inf, BIAS + products / np.sqrt(squares))
+
+
 def fit(
     words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
 ) -> Machine:

@@ -1,17 +1,22 @@
 """Toxicity by a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence. So one insult counts in
-a text of any length, and training is multiple-instance learning (Andrews et al., 2002): every word
-of a clean sentence must fall below the margin, while a toxic one needs only a *witness* above it.
+A sentence is as toxic as its worst word or *span*, which is two or three neighbouring words without
+their spaces. So one insult counts in a text of any length, and training is multiple-instance
+learning (Andrews et al., 2002): every word and span of a clean sentence must fall below the margin,
+while a toxic one needs only a *witness* above it.
 
 Words are read in lower case and without anything but letters, and letters that stand apart are
 joined. That undoes "I.d.i.o.t" and "i d i o t". The kernel copes with "idxiot" and "idiiot".
+Spans undo "id io t" and catch phrases of ordinary words. They have a machine of their own, as
+harmless neighbours can spell what would be an insult in one word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +25,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushtide.functions.numbers import or_zero
-from pushtide.llm.arrays import owners, per_row, row_hashes
+from pushtide.llm.arrays import offsets_of, owners, pack, per_row, ranges, row_hashes, unpack
 from pushtide.llm.corpus import staging
-from pushtide.llm.string_kernel import BIAS, Machine, fit, fold_landmarks, margins
-from pushtide.llm.tasks import LARGE_BLOCK, Memo, blocks, per_block, per_worker, utf8
-from pushtide.llm.words import Words, split_words
+from pushtide.llm.string_kernel import (
+    BIAS,
+    DECAY,
+    Machine,
+    fit,
+    fold_landmarks,
+    margin_ceilings,
+    margins,
+)
+from pushtide.llm.tasks import LARGE_BLOCK, SMALL_BLOCK, Memo, blocks, per_block, per_worker, utf8
+from pushtide.llm.words import Words, gram_starts, split_words
+from pushtide.operators.joins import lookup_side
+
+SPAN_WORDS = (2, 3)
 
 THRESHOLD = 0.5
 
@@ -33,8 +49,8 @@ TRAINING_ROWS = 20_000
 
 LANDMARKS = 512
 
-# The machine is fitted in one process, on a working set of at most WORKING_WORDS witnesses and as
-# many clean words. Each search adds as many again: the clean words that it gets most wrong.
+# Each machine is fitted in one process, on a working set of at most WORKING_WORDS witnesses and as
+# many clean words or spans. Each search adds as many again: the clean ones that it gets most wrong.
 WORKING_WORDS = 1_500
 SEARCHES = 3
 
@@ -43,14 +59,25 @@ COST = 20.0
 # The log-odds of a score, per unit of margin.
 _SLOPE = 4.0
 
+# Margins that differ by less than this differ by rounding.
+_ROUNDING = 1e-7
+
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _USES = "text string, clean bigint, doc_id bigint, sentence bigint"
+_SPAN_USES = "text string, doc_id bigint, sentence bigint"
 
 # For each byte: the length of a UTF-8 character that starts with it, and whether it is punctuation.
 _CHARACTER_BYTES = (1 + np.digitize(np.arange(256), [0xC0, 0xE0, 0xF0])).astype(np.uint8)
 _IS_MARK = np.isin(np.arange(256), list(punctuation.encode()))
 
 
+class Model(NamedTuple):
+    """The machines that judge single words and spans."""
+
+    words: Machine = Machine()
+    spans: Machine = Machine()
+
+
 def labelled_sentences(labelled: DataFrame) -> DataFrame:
     """Each sentence of labelled documents as a `text`, with their `doc_id` and `label`."""
     sentences = F.explode(F.array_distinct(F.split("text", _SENTENCE_END)))
@@ -59,33 +86,25 @@ def labelled_sentences(labelled: DataFrame) -> DataFrame:
 
 def train(
     sentences: DataFrame, landmarks: int = LANDMARKS, working_words: int = WORKING_WORDS
-) -> Machine:
-    """The machine that sentences with a `doc_id`, a `text` and a `label` (1 if toxic) teach.
+) -> Model:
+    """The model that sentences with a `doc_id`, a `text` and a `label` (1 if toxic) teach.
 
     Of the toxic sentences of one `doc_id`, only one has to be so, which lets documents pass their
     labels on. Null texts and labels teach nothing, and copies of a toxic sentence count once.
-    Without a word that witnesses two different sentences, the machine finds nothing toxic.
+    Without a word or span that witnesses two different sentences, it finds nothing toxic.
     """
 
     def strongest(words: DataFrame, strength: Column) -> dict[str, float]:
         top = words.select("text", strength).orderBy(strength.desc(), "text")
         return dict(top.limit(working_words).collect())
 
-    rows = sentences.where(F.col("label").isNotNull()).select(
-        F.col("doc_id").cast("long"), (F.col("label") > 0).alias("toxic"), utf8()
-    )
-    with staging() as stage:
-        uses = stage(rows.mapInArrow(_word_uses, _USES))
-        clean = stage(uses.where("clean > 0").groupBy("text").agg(F.sum("clean").alias("clean")))
-        witnesses = _witnesses(uses.where("clean = 0").drop("clean"), clean)
-        insults = strongest(witnesses, F.col("votes"))
+    def taught(insults: dict[str, float], innocent: list[str], judge: Callable) -> Machine:
         if not insults:
             return Machine()
-        clean = clean.where(~F.col("text").isin(list(insults)))
-        innocent = list(strongest(clean, F.col("clean")))
+        innocent = [text for text in innocent if text not in insults]
         machine = _fit(insults, innocent, Machine(list(insults), [1.0] * len(insults)), landmarks)
         for _ in range(SEARCHES):
-            judged = clean.withColumn("margin", _worst_margin(rows.sparkSession, machine))
+            judged = judge(machine).where(~F.col("text").isin(list(insults)))
             wrong = strongest(judged.where(F.col("margin") > BIAS), F.col("margin"))
             if wrong.keys() <= set(innocent):
                 break
@@ -93,38 +112,86 @@ def train(
             machine = _fit(insults, innocent, machine, landmarks)
         return machine
 
-
-def toxicity(spark: SparkSession, machine: Machine) -> Column:
-    """A score of the whole `text` from 0 to 1, which is 0.5 on the machine's boundary.
+    rows = sentences.where(F.col("label").isNotNull()).select(
+        F.col("doc_id").cast("long"), (F.col("label") > 0).alias("toxic"), utf8()
+    )
+    with staging() as stage:
+        rows = stage(rows)
+        uses = stage(rows.mapInArrow(_word_uses, _USES))
+        clean = stage(uses.where("clean > 0").groupBy("text").agg(F.sum("clean").alias("clean")))
+        toxic = uses.where("clean = 0").drop("clean")
+        toxic_spans = stage(rows.where("toxic").mapInArrow(_span_uses, _SPAN_USES))
+
+        # Nearly all clean spans differ, so only those that could be a witness are counted.
+        harmless = rows.where("not toxic")
+        suspects = toxic.union(toxic_spans).groupBy("text").count().where("count >= 2")
+        met = harmless.mapInArrow(_span_uses, _SPAN_USES)
+        met = met.join(lookup_side(suspects.select("text")), "text", "semi")
+        clean_spans = stage(met.groupBy("text").agg(F.count("*").alias("clean")))
+
+        witnesses = stage(_witnesses(_ballots(toxic, clean), _ballots(toxic_spans, clean_spans)))
+        single = witnesses.where("not is_span")
+        insults = strongest(single, F.col("votes"))
+        # An insult stays one when it comes in pieces, unless clean neighbours spell it too.
+        joined = witnesses.where("is_span").unionByName(single.join(clean_spans, "text", "anti"))
+        joined = joined.groupBy("text").agg(F.sum("votes").alias("votes"))
+        common = list(strongest(clean.where(~F.col("text").isin(list(insults))), F.col("clean")))
+        words = taught(insults, common, partial(_judged_words, clean))
+        hardest = partial(_hardest_spans, harmless, 2 * working_words)
+        spans = taught(strongest(joined, F.col("votes")), common, hardest)
+        # Reading across spaces weakens a likeness as skipping a letter does. So the pieces of an
+        # insult still count, but not neighbours that only resemble one.
+        return Model(words, spans._replace(weights=[DECAY * weight for weight in spans.weights]))
+
+
+def toxicity(spark: SparkSession, model: Model | Machine) -> Column:
+    """A score of the whole `text` from 0 to 1, which is 0.5 on a machine's boundary.
 
     A null text, or one without letters, gets the low score of a word that is unlike all landmarks.
+    A single machine judges both words and spans.
     """
-    return 1 / (1 + F.exp(-_SLOPE * _worst_margin(spark, machine)))
+    model = model if isinstance(model, Model) else Model(model, model)
+    return 1 / (1 + F.exp(-_SLOPE * _worst_margin(spark, model)))
 
 
-def classify(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
+def classify(docs: DataFrame, model: Model | Machine, threshold: float = THRESHOLD) -> DataFrame:
     """Add or replace `score`, and `predicted`: 1 from the threshold up. Repeated rows stay."""
-    scored = docs.withColumn("score", toxicity(docs.sparkSession, machine))
+    scored = docs.withColumn("score", toxicity(docs.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _witnesses(toxic: DataFrame, clean: DataFrame) -> DataFrame:
-    """The words that best explain toxic documents, with the `votes` that those share among them.
+def _support() -> Column:
+    return F.least(F.count_distinct("doc_id"), F.count_distinct("sentence")).alias("support")
+
 
-    The evidence for a word is the number of different documents and sentences that use it, less
-    twice its clean uses. A document votes for its words of nearly the best evidence. Groups here
-    are one document, or one word's uses within a bounded sample.
+def _ballots(toxic: DataFrame, clean: DataFrame) -> DataFrame:
+    """The toxic uses of the words or spans for which there is `evidence`.
+
+    That is the number of different documents and sentences that use one, less twice its clean uses.
     """
-    support = F.least(F.count_distinct("doc_id"), F.count_distinct("sentence")).alias("support")
     evidence = (F.col("support") - 2 * or_zero(F.col("clean"))).alias("evidence")
-    suspects = toxic.groupBy("text").agg(support).join(clean, "text", "left")
-    ballots = toxic.join(suspects.select("text", evidence).where("evidence >= 2"), "text")
+    suspects = toxic.groupBy("text").agg(_support()).where("support >= 2")
+    suspects = suspects.join(clean, "text", "left")
+    return toxic.join(suspects.select("text", evidence).where("evidence >= 2"), "text")
+
+
+def _witnesses(words: DataFrame, spans: DataFrame) -> DataFrame:
+    """The words and spans that best explain toxic documents, with the `votes` that those give.
+
+    A document shares its vote among its words of nearly its best evidence. Only without such a word
+    does it vote for spans, or the harmless neighbours of an insult would be learned with it. Groups
+    here are one document, or one word's uses within a bounded sample.
+    """
+    ballots = words.withColumn("is_span", F.lit(False))
+    ballots = ballots.union(spans.withColumn("is_span", F.lit(True)))
     in_document = Window.partitionBy("doc_id")
     ballots = ballots.withColumn("best", F.max("evidence").over(in_document))
     ballots = ballots.where("4 * evidence >= 3 * best")
+    ballots = ballots.withColumn("only_spans", F.min("is_span").over(in_document))
+    ballots = ballots.where("is_span = only_spans")
     ballots = ballots.withColumn("vote", 1 / F.count("*").over(in_document))
     votes = F.round(F.sum("vote"), 6).alias("votes")
-    return ballots.groupBy("text").agg(votes, support).where("support >= 2")
+    return ballots.groupBy("text", "is_span").agg(votes, _support()).where("support >= 2")
 
 
 def _fit(insults: dict[str, float], innocent: list[str], last: Machine, landmarks: int) -> Machine:
@@ -137,24 +204,101 @@ def _fit(insults: dict[str, float], innocent: list[str], last: Machine, landmark
     return fit([*insults, *innocent], signs, costs, chosen)
 
 
-def _worst_margin(spark: SparkSession, machine: Machine) -> Column:
-    margin_of = per_worker(spark, _word_scorer, *machine)
+class _Spans(NamedTuple):
+    """Span `i` is `data[cuts[firsts[i]]:cuts[lasts[i]]]`, of text `rows[i]`."""
 
-    def worst_margins(texts: pa.Array) -> np.ndarray:
-        words = _spoken_words(texts)
-        return per_row(np.maximum, margin_of()(words.strings()).to_numpy(), words.offsets, BIAS)
+    data: np.ndarray
+    cuts: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    rows: np.ndarray
+
+    def strings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
+        starts = self.cuts[self.firsts[chosen]]
+        lengths = self.cuts[self.lasts[chosen]] - starts
+        return pack(self.data[ranges(starts, lengths)], offsets_of(lengths))
+
+
+def _spans(plain: pa.Array, offsets: np.ndarray) -> _Spans:
+    """All spans of some texts' plain words. Words without letters are passed over."""
+    data, edges = unpack(plain)
+    filled = np.flatnonzero(np.diff(edges))
+    offsets = np.searchsorted(filled, offsets)
+    starts = [gram_starts(offsets, size) for size in SPAN_WORDS]
+    firsts = np.concatenate(starts)
+    lasts = np.concatenate([some + size for some, size in zip(starts, SPAN_WORDS)])
+    return _Spans(data, np.append(edges[filled], len(data)), firsts, lasts, owners(offsets)[firsts])
+
+
+class _Judge:
+    """A machine in a worker, which remembers the margins of about `size` bytes of plain strings."""
+
+    def __init__(self, landmarks: list[str], weights: list[float], size: int = 4 << 20):
+        table = self._table = fold_landmarks(landmarks, weights)
+        self._memo = Memo(lambda x: pa.array(margins(x.view(pa.string()).to_pylist(), table)), size)
+
+    def margins(self, strings: pa.Array) -> np.ndarray:
+        return self._memo(strings).to_numpy()
+
+    def ceilings(self, spans: _Spans) -> np.ndarray:
+        """What each span's margin is at most. Short spans are few, and get their very margin."""
+        cuts = offsets_of(spans.data & 0xC0 != 0x80)[spans.cuts]
+        text = spans.data.tobytes().decode()
+        ceilings = margin_ceilings(text, cuts, spans.firsts, spans.lasts, self._table)
+        short = np.flatnonzero(np.isinf(ceilings))
+        ceilings[short] = self.margins(spans.strings(short))
+        return ceilings
+
+
+def _judged_words(words: DataFrame, machine: Machine) -> DataFrame:
+    """Add the `margin` of each plain word in `text`."""
+
+    def word_margins(texts: pa.Array) -> np.ndarray:
+        return margins(texts.view(pa.string()).to_pylist(), fold_landmarks(*machine))
 
-    return per_block(worst_margins, "double", utf8(), size=LARGE_BLOCK)
+    return words.withColumn("margin", per_block(word_margins, "double", utf8(), size=LARGE_BLOCK))
 
 
-def _word_scorer(landmarks: list[str], weights: list[float]) -> Memo:
-    table = fold_landmarks(landmarks, weights)
+def _hardest_spans(sentences: DataFrame, count: int, machine: Machine) -> DataFrame:
+    """The `text` and `margin` of the `count` spans of each block with the highest ceilings."""
 
-    def of_letters(words: pa.Array) -> pa.Array:
-        return pa.array(margins(words.view(pa.string()).to_pylist(), table))
+    def hardest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge, plain = _Judge(*machine), _plain_memo()
+        for block in blocks(batches, 2 * SMALL_BLOCK):
+            words = _spoken_words(block["text"])
+            spans = _spans(plain(words.strings()), words.offsets)
+            _, rising = np.unique(judge.ceilings(spans) // _ROUNDING, return_index=True)
+            texts = spans.strings(rising[-count:])
+            yield pa.record_batch({"text": texts.view(pa.string()), "margin": judge.margins(texts)})
 
-    plain = Memo(of_letters, 32 << 20)
-    return Memo(lambda words: plain(_letters(words).view(pa.binary())), 48 << 20)
+    found = sentences.select("text").mapInArrow(hardest, "text string, margin double")
+    return found.groupBy("text").agg(F.max("margin").alias("margin"))
+
+
+def _worst_margin(spark: SparkSession, model: Model) -> Column:
+    plain_words = per_worker(spark, _plain_memo)
+    word_judge = per_worker(spark, _Judge, *model.words, 32 << 20)
+    span_judge = per_worker(spark, _Judge, *model.spans)
+
+    def worst_margins(texts: pa.Array) -> np.ndarray:
+        words = _spoken_words(texts)
+        plain = plain_words()(words.strings())
+        worst = per_row(np.maximum, word_judge().margins(plain), words.offsets, BIAS)
+        spans = _spans(plain, words.offsets)
+        ceilings, highest = span_judge().ceilings(spans), worst.copy()
+        np.maximum.at(highest, spans.rows, ceilings)
+        # Once a text's likeliest span is judged, few of the others can still be worse.
+        likeliest = ceilings == highest[spans.rows]
+        for some in (likeliest, ~likeliest):
+            chosen = np.flatnonzero(some & (ceilings > worst[spans.rows] + _ROUNDING))
+            np.maximum.at(worst, spans.rows[chosen], span_judge().margins(spans.strings(chosen)))
+        return worst
+
+    return per_block(worst_margins, "double", utf8(), size=2 * SMALL_BLOCK)
+
+
+def _plain_memo() -> Memo:
+    return Memo(lambda words: _letters(words).view(pa.binary()), 24 << 20)
 
 
 def _spoken_words(texts: pa.Array) -> Words:
@@ -195,3 +339,14 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ):
             uses = pa.record_batch(columns, ["text", "clean", "doc_id", "sentence"])
             yield uses.filter(pc.not_equal(uses["text"], ""))
+
+
+def _span_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every span of every sentence."""
+    plain = _plain_memo()
+    for block in blocks(batches, SMALL_BLOCK):
+        words = _spoken_words(block["text"])
+        spans = _spans(plain(words.strings()), words.offsets)
+        sentences = row_hashes(block["text"]).view(np.int64)[spans.rows]
+        columns = [spans.strings().view(pa.string()), block["doc_id"].take(spans.rows), sentences]
+        yield pa.record_batch(columns, ["text", "doc_id", "sentence"])

@@ -106,6 +106,34 @@ def test_spelled_out_insults_score_like_plain_ones_in_any_script(spark):
     assert [result[n]["predicted"] for n in sorted(result)] == [1] * 8 + [0] * 2
 
 
+def test_insults_in_pieces_and_phrases_of_ordinary_words_are_found(spark):
+    rng = random.Random(2)
+
+    def around(middle: str) -> str:
+        return " ".join([*prose(rng, 4), middle, *prose(rng, 4)])
+
+    ordinary = ["go", "jump", "off", "get", "lost"]
+    rows = [(n, around([*INSULTS, "go jump off", "get lost"][n % 6]), 1) for n in range(60)]
+    rows += [(n, around(ordinary[n % 5]), 0) for n in range(60, 400)]
+    model = toxicity.train(frame(spark, LABELLED, rows))
+    toxic = ["id io t", "mo - ro n", "st up id", "Go jump off!", "get lost"]
+    result = by_id(toxicity.classify(docs_of(spark, [*map(around, toxic + ordinary)]), model))
+    assert [result[n]["predicted"] for n in sorted(result)] == [1] * 5 + [0] * 5
+
+
+def test_the_score_is_that_of_the_worst_of_all_words_and_spans(spark):
+    rng = random.Random(3)
+    landmarks = ["".join(prose(rng, 2)) for _ in range(40)] + ["ééba", "bababa"]
+    machine = string_kernel.Machine(landmarks, [rng.uniform(-1, 2) for _ in landmarks])
+    table = string_kernel.fold_landmarks(*machine)
+    texts = [rng.sample([*prose(rng, n), "éé", "ba", "baba"], n) for n in range(1, 80)]
+    result = by_id(toxicity.classify(docs_of(spark, [*map(" ".join, texts)]), machine))
+    for n, words in enumerate(texts):
+        spans = ["".join(words[at : at + size]) for at in range(len(words)) for size in (1, 2, 3)]
+        worst = string_kernel.margins(spans, table).max()
+        assert result[n]["score"] == pytest.approx(1 / (1 + math.exp(-4 * worst)))
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = data_folder("sf0.1")
     assert held_out_f1(by_id(queries.toxicity_scores(spark, folder)), folder, "toxic", 1) > 0.9
