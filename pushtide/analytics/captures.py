@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtide.analytics.repos import SIGHTING_ORDER, named
-from pushtide.functions.clock import SECOND, floor_time, tick_of
+from pushtide.functions.clock import tick_of
+from pushtide.operators.chunks import ordered_chunks
 from pushtide.operators.components import component_roots
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import union_all, with_group_values
-from pushtide.operators.ordered import with_position
 from pushtide.sinks.formats import feed_line
 from pushtide.sources.feed import envelope
 from pushtide.sources.pages import decode_pages, is_good_page, raw_items
@@ -56,23 +56,19 @@ def page_lines(good: DataFrame, items: DataFrame) -> DataFrame:
 
 def packed_lines(sightings: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """The sightings of each tick and language, in order, as feed lines of `size` records."""
-    # Only the keys are numbered. The records, with their long descriptions, join them afterwards.
-    rows = named(sightings)
-    keys = rows.select("lang", *SIGHTING_ORDER).distinct().withColumn("tick", tick_of("seen_at"))
-    records = rows.select("sighting_id", F.struct(*RECORD_FIELDS).alias("record"))
-    # Ranges of ids split even a burst of sightings that all carry the same time.
-    id_range = F.shiftright("sighting_id", 16).alias("ids")
-    slices = [floor_time("seen_at", SECOND), F.struct("seen_at", id_range)]
-    numbered = with_position(keys, ["tick", "lang"], SIGHTING_ORDER, slices, "position")
-    numbered = numbered.join(records.dropDuplicates(["sighting_id"]).hint("merge"), "sighting_id")
-    chunk_no = F.ceil(F.col("position") / size).alias("chunk_no")
-    chunks = numbered.groupBy("tick", "lang", chunk_no).agg(
-        F.count("*").alias("record_count"),
-        F.min_by("sighting_id", "position").alias("first_id"),
-        F.max_by("sighting_id", "position").alias("last_id"),
-        records_by("position"),
+    tick = tick_of("seen_at").alias("tick")
+    rows = named(sightings).select(tick, "lang", *SIGHTING_ORDER, *RECORD_FIELDS)
+    ids = F.col("members.sighting_id")
+    records = F.arrays_zip(*(F.col("members")[field].alias(field) for field in RECORD_FIELDS))
+    return ordered_chunks(rows, ["tick", "lang"], SIGHTING_ORDER, size).select(
+        "tick",
+        "lang",
+        "chunk_no",
+        F.size("members").cast("bigint").alias("record_count"),
+        F.element_at(ids, 1).alias("first_id"),
+        F.element_at(ids, -1).alias("last_id"),
+        feed_line("lang", records).alias("line"),
     )
-    return chunks.withColumn("line", feed_line("lang", "records")).drop("records")
 
 
 def merged_captures(pages: DataFrame, lines: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from pushtide.analytics.captures import collected_lines, merged_captures, packed_lines
 from pushtide.analytics.languages import with_bucket
-from pushtide.session import concurrently
+from pushtide.session import concurrently, default_settings
 from pushtide.sinks.tables import publish
 from pushtide.sources.feed import ENTRY_KEY, decode_lines, good_records, rejected_entries
 from pushtide.sources.pages import decode_pages, is_good_page, rejected_pages, typed_items
 from pushtide.storage import staged
 
+# Feed lines are JSON text, which Zstandard stores in far less room than the default codec.
+EXPORT_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def collect_pages(pages: DataFrame, output: str) -> DataFrame:
     """Turn search responses into feed lines that hold only repositories not seen before.
@@ -34,7 +37,9 @@ def export_sightings(sightings: DataFrame, output: str) -> DataFrame:
 
     Writes them as text to `feed` and with their ticks to `feed_lines`.
     """
-    return _export(packed_lines(sightings), "first_id", "tick", output)
+    lines = packed_lines(sightings)
+    with default_settings(sightings.sparkSession, EXPORT_SETTINGS):
+        return _export(lines, "first_id", "tick", output)
 
 
 def _export(lines: DataFrame, line_id: str, received_at: str, output: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pushtide.operators import centrality as centrality_module
-from pushtide.operators import joins
+from pushtide.operators import chunks, joins
 from pushtide.operators.bloom import build_filter, surely_absent
 from pushtide.operators.centrality import centrality
 from pushtide.operators.components import component_roots
@@ -53,6 +53,35 @@ def test_running_totals_cross_slices(spark, series, widths):
     assert rows_of(result.select("key", "time", "through", "total")) == expected
 
 
+@pytest.mark.parametrize(
+    "size, limits",
+    [
+        (1, {"BLOCK_ROWS": 1}),
+        (7, {"BLOCK_ROWS": 20, "TASK_ROWS": 150}),
+        (50, {"BLOCK_ROWS": 1, "MAX_CUTS_PER_KEY": 4}),
+    ],
+)
+def test_chunks_do_not_depend_on_the_blocks(spark, monkeypatch, size, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(chunks, name, limit)
+    random = Random(5)
+    rows = [
+        (key, random.randrange(-3, 3), random.getrandbits(63), random.choice([None, f"text {n}"]))
+        for key, count in {"a": 1, "b": 21, "c": 22, "d": 600}.items()
+        for n in range(count)
+    ]
+    unplaced = [(None, 0, 1, "no key"), ("d", None, 2, "no time"), ("d", 0, None, "no id")]
+    delivered = [*rows, *rows[::9], *rows[:1] * 100, *rows[-1:] * 200, *unplaced]
+    random.shuffle(delivered)
+    table = frame(spark, "key string, time bigint, id bigint, text string", delivered)
+    result = chunks.ordered_chunks(table, ["key"], ["time", "id"], size).collect()
+    assert sorted((key, number, list(map(tuple, members))) for key, number, members in result) == [
+        (key, start // size + 1, [row[1:] for row in group[start : start + size]])
+        for key, group in by_key(rows).items()
+        for start in range(0, len(group), size)
+    ]
+
+
 def test_previous_rows_cross_slices(spark, series):
     slice_ = F.floor(F.col("time") / 20)
     result = with_previous(series_frame(spark, series), ["key"], ["time"], slice_, "value")

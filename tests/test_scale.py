@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pushtide.analytics.captures import packed_lines
 from pushtide.analytics.repos import SIGHTING_ORDER
 from pushtide.analytics.words import word_star_means
 from pushtide.operators.joins import ready_to_join
@@ -108,13 +109,18 @@ def assert_spread(spark, build: Callable[[SparkSession], DataFrame]) -> None:
 
 def shuffle_reads(spark, action: Callable[[], object]) -> list[int]:
     """The number of shuffled rows that each task of an action reads."""
+    return [task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, action)]
+
+
+def task_metrics(spark, action: Callable[[], object]) -> list:
+    """What Spark measured in each task of an action."""
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     return [
-        task.taskMetrics().get().shuffleReadMetrics().recordsRead()
+        task.taskMetrics().get()
         for stage in range(first_stage, context.dagScheduler().nextStageId())
         for task in as_list(context.statusStore().taskList(stage, 0, 1000))
     ]
@@ -175,3 +181,21 @@ def test_a_hot_key_is_also_spread_when_it_has_passed_before(spark, hot_dir):
         return throttle(rows, "full_name", SIGHTING_ORDER, 3600, passed)
 
     assert_spread(spark, later_batch)
+
+
+def test_packing_shuffles_the_descriptions_once(spark, tmp_path):
+    # Made-up descriptions of hashes, which the shuffle's compression cannot shorten.
+    hashes = (F.sha2(F.format_string(f"{n} %d", "id"), 512) for n in range(8))
+    spark.range(0, ROWS, 1, 4).select(
+        F.col("id").alias("sighting_id"),
+        F.timestamp_millis(F.col("id") * 10).alias("seen_at"),
+        F.lit("Go").alias("lang"),
+        F.lit("hot/repo").alias("full_name"),
+        F.timestamp_seconds(F.lit(0)).alias("pushed_at"),
+        F.col("id").alias("stargazers_count"),
+        F.concat(*hashes).alias("description"),
+    ).write.parquet(SIGHTINGS.path_in(str(tmp_path)))
+    rows = SIGHTINGS.load(spark, str(tmp_path))
+    described = rows.select(F.sum(F.length("description"))).first()[0]
+    tasks = task_metrics(spark, lambda: packed_lines(rows).write.save(format="noop", mode="append"))
+    assert 0 < sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks) < 1.25 * described
