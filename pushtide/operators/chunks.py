@@ -1,8 +1,9 @@
 """Consecutive chunks of each key's ordered rows, with one shuffle of the whole rows.
 
-A *cut* is a place in a key's order, and a *block* holds the rows from one cut to the next. The key
-and order columns alone are numbered first, between sampled cuts. That yields cuts at which chunks
-begin, and a task that receives the whole rows of such a block can finish its chunks by itself.
+A *cut* is a place in a key's order, and a *block* holds the rows from one cut to the next. A first
+pass over the key and order columns counts the keys and samples cuts. A second numbers, between
+those cuts, the keys that are longer than a block. That yields cuts at which chunks begin, and a
+task that receives the whole rows of such a block can finish its chunks by itself.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtide.operators.grouped import with_known
@@ -38,29 +39,38 @@ def ordered_chunks(
     rows with a null in these are left out. `rows` is read several times, so it should be stored.
     """
     rows = with_known(rows, *keys, *order)
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    counted = rows.withColumn("_rows", F.lit(1))
+    places = counted.select(*keys, *order, "_rows")
+    census = _census(places, keys, order)
+    sizes = _rows_per(census, *keys)
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     total, largest = total or 0, largest or 0
     block_chunks = ceil(max(BLOCK_ROWS, total / MAX_CUTS, largest / MAX_CUTS_PER_KEY) / size)
     block_rows = block_chunks * size
     block = [*keys, "_block"]
 
-    def in_blocks(table: DataFrame, cuts: DataFrame) -> DataFrame:
-        placed = _with_block(table, keys, order, cuts)
-        return _gathered(_thinned(placed, block, CROWDED * block_rows), block, total)
-
-    places = rows.select(*keys, *order)
-    sample = places.where(F.xxhash64(*keys, *order) % block_rows == 0).distinct()
-    sliced = in_blocks(places, sample).distinct()
-    numbered = with_position(sliced, keys, order, [F.col("_block")], "_position")
-    ends = numbered.where(F.col("_position") % block_rows == 0)
-
+    # Fewer than MAX_CUTS keys can be longer than a block, and the others need no cut.
+    long_keys = F.broadcast(sizes.where(F.col("_rows") > block_rows))
+    sample = with_known(census, *order).where(_is_sampled(keys, order, block_rows))
+    sliced = _with_block(places.join(long_keys, list(keys), "semi"), keys, order, sample)
+    # Copies of a place are added up as they arrive, so a task can take its whole share of them.
+    share = max(CROWDED * block_rows, min(TASK_ROWS, total // _session_tasks(rows)))
+    if largest > share:
+        sliced = _thinned(sliced, block, sliced, share)
+    # With `_rows` used here, the numbering and its summaries share one scan and one shuffle.
+    distinct = with_known(_rows_per(_gathered(sliced, block, total), *block, *order), "_rows")
+    numbered = with_position(distinct, keys, order, [F.col("_block")], "_position")
+    blocks = _blocks(numbered, keys, order, block_rows)
+
+    placed = _with_block(counted, keys, order, with_known(blocks, *order))
+    thinned = _thinned(placed, block, blocks, CROWDED * block_rows)
     in_block = Window.partitionBy(*block).orderBy(*order)
     earlier_chunks = F.col("_block").cast("bigint") * block_chunks
     chunk_no = earlier_chunks + F.ceil(F.dense_rank().over(in_block) / size)
     is_first = F.row_number().over(in_block) == F.rank().over(in_block)
     carried = [name for name in rows.columns if name not in (*keys, *order)]
     return (
-        in_blocks(rows, ends)
+        _gathered(thinned, block, total)
         .withColumns({"chunk_no": chunk_no, "_first": is_first})
         .where("_first")
         .groupBy(*block, "chunk_no")
@@ -69,6 +79,32 @@ def ordered_chunks(
     )
 
 
+def _rows_per(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.sum("_rows").alias("_rows"))
+
+
+def _is_sampled(keys: Sequence[str], order: Sequence[str], one_in: int) -> Column:
+    """Whether a place is in a sample of one in so many, and with that in every denser sample."""
+    return F.pmod(F.xxhash64(*keys, *order), F.lit(2**32)) < 2**32 // one_in
+
+
+def _census(places: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The `_rows` at each sampled place and, with a null order, in the rest of each key."""
+    sampled = _is_sampled(keys, order, BLOCK_ROWS)
+    masked = places.withColumns({name: F.when(sampled, F.col(name)) for name in order})
+    return checkpoint(_rows_per(masked, *keys, *order))
+
+
+def _blocks(
+    numbered: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
+) -> DataFrame:
+    """Each `_block` of numbered places, with its `_rows` and, if it is full, its last place."""
+    position = F.col("_position")
+    end = [F.max(F.when(position % block_rows == 0, F.col(name))).alias(name) for name in order]
+    blocks = numbered.groupBy(*keys, F.floor((position - 1) / block_rows).alias("_block"))
+    return checkpoint(blocks.agg(F.sum("_rows").alias("_rows"), *end))
+
+
 def _with_block(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
 ) -> DataFrame:
@@ -85,18 +121,22 @@ def _with_block(
     return searched.select(*rows.columns, F.explode(F.array(passed)).alias("_block"))
 
 
-def _thinned(rows: DataFrame, block: list[str], limit: int) -> DataFrame:
-    """Drop the copies in blocks of more than `limit` rows, before they can meet in one task."""
-    crowded = checkpoint(rows.groupBy(*block).count().where(F.col("count") > limit).drop("count"))
+def _thinned(rows: DataFrame, block: list[str], counts: DataFrame, limit: int) -> DataFrame:
+    """Merge copies before they meet in a task, in blocks with over `limit` `_rows` in `counts`."""
+    crowded = checkpoint(_rows_per(counts, *block).where(F.col("_rows") > limit).drop("_rows"))
     if crowded.isEmpty():
         return rows
     inside, outside = (rows.join(F.broadcast(crowded), block, how) for how in ("semi", "anti"))
-    return outside.unionByName(inside.distinct())
+    return outside.unionByName(_rows_per(inside, *rows.drop("_rows").columns))
 
 
 def _gathered(rows: DataFrame, block: list[str], total: int) -> DataFrame:
     """Each block in one task, and more tasks than the session has if `total` rows need them."""
     tasks = ceil(total / TASK_ROWS)
-    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks > _session_tasks(rows):
         return rows.repartition(tasks, *block)
     return rows.repartition(*block)
+
+
+def _session_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

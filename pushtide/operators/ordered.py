@@ -71,8 +71,10 @@ def _accumulate(
     offsets = _accumulate(summaries, keys, slices[:-1], slices[-1:], "_weight").select(
         *group, (F.col("through") - F.col("_weight")).alias("_offset"), "total"
     )
-    joined = rows.join(offsets.hint("merge"), group)
-    return joined.withColumn("through", F.col("_offset") + within).drop("_offset")
+    # The window comes first, because its sort also serves the join.
+    joined = rows.withColumn("_within", within).join(offsets.hint("merge"), group)
+    through = F.col("_offset") + F.col("_within")
+    return joined.withColumn("through", through).drop("_offset", "_within")
 
 
 def with_position(

@@ -82,6 +82,23 @@ def test_chunks_do_not_depend_on_the_blocks(spark, monkeypatch, size, limits):
     ]
 
 
+def test_chunks_of_keys_about_as_long_as_a_block(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "BLOCK_ROWS", 4)
+    lengths = {"": 3, "full": 4, "over": 5, "twice": 8, "copied": 2}
+    # All rows share one id, so only their times tell them apart.
+    rows = [(key, time, 7, None) for key, length in lengths.items() for time in range(length)]
+    unplaced = [(None, 0, 1, "no key"), ("full", None, 2, "no time"), ("full", 0, None, "no id")]
+    delivered = [*rows, *rows[-1:] * 20, *unplaced * 5]
+    table = frame(spark, "key string, time bigint, id bigint, text string", delivered)
+    result = chunks.ordered_chunks(table, ["key"], ["time", "id"], 2)
+    assert rows_of(result.select("key", "chunk_no", "members.time")) == sorted(
+        (key, start // 2 + 1, list(range(length))[start : start + 2])
+        for key, length in lengths.items()
+        for start in range(0, length, 2)
+    )
+    assert chunks.ordered_chunks(table.limit(0), ["key"], ["time", "id"], 2).isEmpty()
+
+
 def test_previous_rows_cross_slices(spark, series):
     slice_ = F.floor(F.col("time") / 20)
     result = with_previous(series_frame(spark, series), ["key"], ["time"], slice_, "value")

@@ -13,6 +13,7 @@ from pushtide.analytics.captures import packed_lines
 from pushtide.analytics.repos import SIGHTING_ORDER
 from pushtide.analytics.words import word_star_means
 from pushtide.operators.joins import ready_to_join
+from pushtide.operators.ordered import with_position
 from pushtide.operators.throttle import throttle
 from pushtide.plans.catalog import QUERIES
 from pushtide.sources import feed, pages
@@ -199,3 +200,24 @@ def test_packing_shuffles_the_descriptions_once(spark, tmp_path):
     described = rows.select(F.sum(F.length("description"))).first()[0]
     tasks = task_metrics(spark, lambda: packed_lines(rows).write.save(format="noop", mode="append"))
     assert 0 < sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks) < 1.25 * described
+
+
+def test_packing_reads_the_sightings_three_times(spark, tmp_path):
+    # Ten ticks, each of which is cut into several blocks.
+    spark.range(0, ROWS, 1, 4).selectExpr(
+        "id AS sighting_id",
+        "timestamp_millis(id * 20) AS seen_at",
+        "'Go' AS lang",
+        "'bot/' || id AS full_name",
+    ).write.parquet(SIGHTINGS.path_in(str(tmp_path)))
+    rows = SIGHTINGS.load(spark, str(tmp_path))
+    tasks = task_metrics(spark, lambda: packed_lines(rows).write.save(format="noop", mode="append"))
+    assert ROWS <= sum(task.inputMetrics().recordsRead() for task in tasks) <= 3 * ROWS
+
+
+def test_numbering_sorts_the_rows_once(spark):
+    rows = spark.range(ROWS).selectExpr("id % 3 AS key", "id")
+    plan = plan_of(with_position(rows, ["key"], ["id"], [F.floor(F.col("id") / 100)], "position"))
+    of_rows = plan[: plan.index("Exchange")]
+    assert "SortMergeJoin" in of_rows and "Window" in of_rows
+    assert of_rows.count("Sort [") == 1
