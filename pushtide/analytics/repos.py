repo_change_history: shuffle ordinary repositories' sightings once

Symptom: Building the version history wrote 412 MB and read 591 MB of shuffle for a 53 MB table.
Evidence: Every sighting moved with its description once to drop copies (171 MB) and once to be ordered (178 MB), and the second shuffle was read twice to stitch slices that only busy repositories have.
Fix: Order an ordinary repository whole and count its copies once in that same window; only busy repositories, a bounded list, are still de-duplicated first, sliced over all tasks and stitched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 617 -> 582 s, shuffle 4.41 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.27 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2478 -> 1472 s, shuffle 26.83 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 7.63 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 698 -> 580 s, shuffle 4.19 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.44 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -90,12 +90,22 @@ def listed_totals(sightings: DataFrame, languages: DataFrame) -> DataFrame:
 
 
 def change_history(sightings: DataFrame) -> DataFrame:
-    """The versions of each repository's language and description, and when each was valid."""
+    """The versions of each repository's language and description, and when each was valid.
+
+    An ordinary repository's sightings are shuffled once. Only busy ones first lose their copies
+    and are then cut into slices, so that no task receives all of them.
+    """
     values = ["lang", "description"]
     rows = named(sightings).select("full_name", *SIGHTING_ORDER, *values)
-    sized = rows.distinct().join(slice_widths(rows, "full_name", "seen_at"), "full_name", "left")
+    widths = slice_widths(rows, "full_name", "seen_at")
+    ordinary = rows.join(widths, "full_name", "anti")
+    busy = rows.join(widths, "full_name").distinct()
     slice_ = or_zero(F.floor(F.unix_micros("seen_at") / F.col("slice_micros")))
-    return runs(sized, "full_name", SIGHTING_ORDER, slice_, values).select(
+    versions = union_all(
+        runs(ordinary, "full_name", SIGHTING_ORDER, None, values),
+        runs(busy, "full_name", SIGHTING_ORDER, slice_, values),
+    )
+    return versions.select(
         "full_name",
         F.col("run_no").alias("version_no"),
         *values,

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pushtide.functions.clock import micros_between
 from pushtide.operators.grouped import with_known
 from pushtide.operators.joins import lookup_side
+from pushtide.storage import checkpoint
 
-# A key is busy if it has more than BUSY_ROWS rows and more than one in BUSY_KEYS of all rows, which
-# fewer than BUSY_KEYS keys can.
+# A key is busy if it has more than BUSY_ROWS rows and more than one in BUSY_KEYS of the rows of all
+# such keys, which fewer than BUSY_KEYS keys can.
 BUSY_ROWS = 250
 BUSY_KEYS = 100_000
 
@@ -33,14 +34,20 @@ def so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def busy_keys(sizes: DataFrame, count: str) -> DataFrame:
+    """Of a table with each key's `count` of rows, the keys that are busy."""
+    large = checkpoint(sizes.where(F.col(count) > BUSY_ROWS))
+    total = large.select(F.sum(count)).first()[0] or 0
+    return large.where(F.col(count) > total // BUSY_KEYS)
+
+
 def slice_widths(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The busy keys, each with the `slice_micros` that suit its row count and time span."""
     span = micros_between(F.min(time), F.max(time))
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), span.alias("span"))
-    busy = F.col("rows") > max(BUSY_ROWS, rows.count() // BUSY_KEYS)
     slices = F.least(F.col("rows") / ROWS_PER_SLICE, F.lit(MAX_SLICES))
     width = (F.floor(F.col("span") / slices) + 1).alias("slice_micros")
-    return lookup_side(sizes.where(busy).select(key, width))
+    return lookup_side(busy_keys(sizes, "rows").select(key, width))
 
 
 def with_running_total(

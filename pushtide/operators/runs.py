@@ -16,16 +16,30 @@ from pushtide.operators.ordered import so_far
 
 
 def runs(
-    rows: DataFrame, key: str, order: Sequence[str], slice_: Column, values: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[str], slice_: Column | None, values: Sequence[str]
 ) -> DataFrame:
-    """One row per run of equal `values`, two nulls being equal.
+    """One row per run of equal `values`, two nulls being equal. Copies of a row count once.
 
     A run has its number `run_no` from 1, its `length` in rows, and the first `order` column of its
     own first row as `start` and of the next run's as `end`.
+
+    Without `slice_`, a key's rows meet in one task, copies included, and nothing is stitched.
     """
+    if slice_ is None:
+        next_row = F.coalesce("next_mark.row", F.col("slice_rows") + 1)
+        return _pieces(with_known(rows, key), [key], order, F.struct(*values)).select(
+            key,
+            F.col("piece_no").cast("bigint").alias("run_no"),
+            "value.*",
+            F.col("mark.start").alias("start"),
+            F.col("next_mark.start").alias("end"),
+            (next_row - F.col("mark.row")).cast("bigint").alias("length"),
+        )
     group = [key, "_slice"]
     sliced = with_known(rows.withColumn("_slice", slice_), *group)
-    pieces = _pieces(sliced, group, order, F.struct(*values))
+    # A key's rows compress so well that Spark, going by bytes, would merge its slices again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _pieces(sliced.repartition(tasks, *group), group, order, F.struct(*values))
     stitched = pieces.join(_seams(pieces, key).hint("merge"), group)
     following = F.coalesce(_moved("next_mark"), "after_slice")
     return stitched.where((F.col("piece_no") > 1) | ~F.col("continues")).select(
@@ -48,18 +62,18 @@ def _moved(mark: str) -> Column:
 
 def _pieces(rows: DataFrame, group: list[str], order: Sequence[str], value: Column) -> DataFrame:
     """The runs within each slice, each with the `mark` (row, start) where it and the next begin."""
-    in_slice = Window.partitionBy(*group).orderBy(*order)
+    in_slice = Window.partitionBy(*group).orderBy(*order, "value")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    row = F.row_number().over(in_slice).alias("row")
+    row = F.dense_rank().over(in_slice).alias("row")
     marked = rows.withColumn("value", value).select(
         *group,
         *order,
         "value",
         F.struct(row, F.col(order[0]).alias("start")).alias("mark"),
-        F.count("*").over(whole_slice).alias("slice_rows"),
         F.col("value").eqNullSafe(F.lag("value").over(in_slice)).alias("repeats"),
     )
-    return marked.where(~F.col("repeats")).select(
+    counted = marked.withColumn("slice_rows", F.max("mark.row").over(whole_slice))
+    return counted.where(~F.col("repeats")).select(
         *group,
         "value",
         "mark",

@@ -118,3 +118,26 @@ def test_a_restart_begins_a_new_report(run):
         "1647248640:1647248700",
         *("Python:0:0.0", "Java:2:0.2", "Go:1:0.3", "Python:", "Java:(b,2),(a,9)", "Go:"),
     ]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 300])
+def test_versions_of_odd_sightings_are_the_same_in_a_busy_repository(run, copies):
+    rows = [
+        sighting(1, 0, "a/a"),
+        sighting(2, 10, "a/a"),
+        sighting(2, 10, "a/a", stars=5),
+        sighting(2, 15, "a/a"),
+        sighting(3, 20, "a/a", description=""),
+        sighting(4, 20, "a/a", "Go", description=""),
+        sighting(5, 30, "a/a"),
+        sighting(6, 40, None),
+        sighting(7, None, "", None),
+        sighting(None, 50, "", None),
+    ]
+    assert run("repo_change_history", SIGHTINGS, rows * copies) == [
+        ("", 1, None, None, None, None, 2),
+        ("a/a", 1, "Python", None, at(0), at(20), 3),
+        ("a/a", 2, "Python", "", at(20), at(20), 1),
+        ("a/a", 3, "Go", "", at(20), at(30), 1),
+        ("a/a", 4, "Python", None, at(30), None, 1),
+    ]

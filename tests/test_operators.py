@@ -123,6 +123,16 @@ def test_runs_do_not_depend_on_the_slices(spark, series, width):
     assert rows_of(result) == expected
 
 
+@pytest.mark.parametrize("width", [None, 9])
+def test_runs_count_copies_once_with_and_without_slices(spark, series, width):
+    slice_ = width and F.floor(F.col("time") / width)
+    delivered = series_frame(spark, [*series, *series[::3], *series[:1] * 40, (None, 0, 1)])
+    once = runs(series_frame(spark, series), "key", ["time"], F.lit(0), ["value"])
+    result = runs(delivered, "key", ["time"], slice_, ["value"])
+    assert result.dtypes == once.dtypes
+    assert rows_of(result) == rows_of(once)
+
+
 def test_percentiles_are_exact_over_the_whole_range(spark):
     random = Random(4)
     values = [random.randrange(-(2**bits), 2**bits) for bits in random.choices(range(63), k=997)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushtide.analytics.captures import packed_lines
-from pushtide.analytics.repos import SIGHTING_ORDER
+from pushtide.analytics.repos import SIGHTING_ORDER, change_history
 from pushtide.analytics.words import word_star_means
 from pushtide.operators.joins import ready_to_join
 from pushtide.operators.ordered import with_position
@@ -221,3 +221,29 @@ def test_numbering_sorts_the_rows_once(spark):
     of_rows = plan[: plan.index("Exchange")]
     assert "SortMergeJoin" in of_rows and "Window" in of_rows
     assert of_rows.count("Sort [") == 1
+
+
+def test_the_history_shuffles_the_descriptions_once(spark, tmp_path):
+    # Made-up descriptions of hashes, which the shuffle's compression cannot shorten.
+    hashes = (F.sha2(F.format_string(f"{n} %d", "id"), 512) for n in range(8))
+    spark.range(0, ROWS, 1, 4).select(
+        F.col("id").alias("sighting_id"),
+        F.timestamp_seconds("id").alias("seen_at"),
+        F.lit("Go").alias("lang"),
+        F.expr("if(id % 50 = 0, 'hot/repo', 'owner/' || id % 1000)").alias("full_name"),
+        F.concat(*hashes).alias("description"),
+    ).write.parquet(SIGHTINGS.path_in(str(tmp_path)))
+    rows = SIGHTINGS.load(spark, str(tmp_path))
+    described = rows.select(F.sum(F.length("description"))).first()[0]
+    assert 0 < shuffled_bytes(spark, lambda: change_history(rows)) < 1.25 * described
+
+
+def shuffled_bytes(spark, build: Callable[[], DataFrame]) -> int:
+    tasks = task_metrics(spark, lambda: build().write.save(format="noop", mode="append"))
+    return sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks)
+
+
+def test_the_slices_of_a_busy_repository_are_not_merged_into_one_task(spark, hot_dir):
+    versions = change_history(SIGHTINGS.load(spark, hot_dir))
+    per_task = versions.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < ROWS / 4
