push_frequency: cut only busy repositories into minutes

Symptom: The distribution of pushes wrote 378 MB and read 390 MB of shuffle for a 53 MB table.
Evidence: Every repository's pushes were sliced by minute, which made a summary for nearly every push; those summaries were shuffled three times, and the gaps twice more to meet their repository.
Fix: Order an ordinary repository's pushes whole, in the shuffle that the join needs anyway; only busy repositories, a bounded list, are still sliced and spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 544 s, shuffle 3.82 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 419 -> 302 MB; at 6 GB of input CPU 2268 -> 1616 s, shuffle 22.85 -> 11.92 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 594 -> 530 s, shuffle 3.52 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 419 -> 302 MB.

@@ -28,7 +28,8 @@ from pushtide.functions.languages import TRACKED_LANGUAGES, column_for
 from pushtide.functions.numbers import or_zero
 from pushtide.operators.dedup import first_by
 from pushtide.operators.grouped import sum_by, union_all, with_known
-from pushtide.operators.ordered import so_far, with_previous
+from pushtide.operators.joins import lookup_side
+from pushtide.operators.ordered import busy_keys, so_far, spread_slices, with_previous
 from pushtide.operators.quantiles import cumulative_histogram, percentile, rows_where
 from pushtide.operators.ranking import top_k
 from pushtide.operators.ticks import every_tick, first_period, last_period, tick_span
@@ -149,16 +150,18 @@ def push_frequency(sightings: DataFrame) -> DataFrame:
     """Repositories per language and number of pushes, with the median time between pushes."""
     repos = checkpoint(push_counts(sightings, "lang"))
     dated = with_known(sightings, *PUSH).select(*PUSH).distinct()
-    # Equal gaps are counted before the join: k different gaps take a time of at least k² / 2, so
-    # even the busiest repository brings few rows to it.
-    gaps = (
-        with_previous(dated, ["full_name"], ["pushed_at"], floor_time("pushed_at", MINUTE))
-        .groupBy("full_name", micros_between("previous.pushed_at", "pushed_at").alias("gap"))
-        .count()
+    # Slicing shuffles a summary for nearly every push, so only busy repositories are sliced.
+    busy = lookup_side(busy_keys(repos, "pushes"))
+    repo, order = ["full_name"], ["pushed_at"]
+    whole = with_previous(dated.join(busy, repo, "anti"), repo, order, None)
+    minutes = dated.join(busy, repo, "semi").withColumn("minute", floor_time("pushed_at", MINUTE))
+    sliced = with_previous(spread_slices(minutes, *repo, "minute"), repo, order, F.col("minute"))
+    gaps = union_all(whole.join(repos.hint("merge"), repo), sliced.join(busy, repo)).withColumn(
+        "gap", micros_between("previous.pushed_at", "pushed_at")
     )
     keys = ["lang", "pushes"]
     medians = (
-        cumulative_histogram(gaps.join(repos, "full_name"), keys, "gap", "count")
+        cumulative_histogram(gaps, keys, "gap")
         .groupBy(*keys)
         .agg((percentile("gap", 50) / MICROS).alias("median_gap_seconds"))
     )

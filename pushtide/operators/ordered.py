@@ -50,6 +50,14 @@ def slice_widths(rows: DataFrame, key: str, time: str) -> DataFrame:
     return lookup_side(busy_keys(sizes, "rows").select(key, width))
 
 
+def spread_slices(rows: DataFrame, *group: str) -> DataFrame:
+    """The slices of busy keys, dealt over all of the session's tasks.
+
+    A key's rows compress so well that Spark, going by bytes, would merge its slices again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group)
+
+
 def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
@@ -93,12 +101,19 @@ def with_position(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_: Column, *carried: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_: Column | None, *carried: str
 ) -> DataFrame:
-    """Add `previous`: the `order` and `carried` columns of the key's row before, or null."""
+    """Add `previous`: the `order` and `carried` columns of the key's row before, or null.
+
+    Without `slice_`, a key's rows meet in one task, and nothing is handed over.
+    """
+    row = F.struct(*order, *carried)
+    if slice_ is None:
+        in_key = F.lag(row).over(Window.partitionBy(*keys).orderBy(*order))
+        # Left to the window, the shuffle would carry `row` beside the columns it is made of.
+        return with_known(rows, *keys).repartition(*keys).withColumn("previous", in_key)
     group = [*keys, "_slice"]
     sliced = with_known(rows.withColumn("_slice", slice_), *group)
-    row = F.struct(*order, *carried)
     handovers = (
         sliced.groupBy(*group)
         .agg(F.max(row).alias("_last"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtide.operators.grouped import with_known
-from pushtide.operators.ordered import so_far
+from pushtide.operators.ordered import so_far, spread_slices
 
 
 def runs(
@@ -37,9 +37,7 @@ def runs(
         )
     group = [key, "_slice"]
     sliced = with_known(rows.withColumn("_slice", slice_), *group)
-    # A key's rows compress so well that Spark, going by bytes, would merge its slices again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = _pieces(sliced.repartition(tasks, *group), group, order, F.struct(*values))
+    pieces = _pieces(spread_slices(sliced, *group), group, order, F.struct(*values))
     stitched = pieces.join(_seams(pieces, key).hint("merge"), group)
     following = F.coalesce(_moved("next_mark"), "after_slice")
     return stitched.where((F.col("piece_no") > 1) | ~F.col("continues")).select(

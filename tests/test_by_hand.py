@@ -141,3 +141,27 @@ def test_versions_of_odd_sightings_are_the_same_in_a_busy_repository(run, copies
         ("a/a", 3, "Go", "", at(20), at(30), 1),
         ("a/a", 4, "Python", None, at(30), None, 1),
     ]
+
+
+@pytest.mark.parametrize("busy_rows", [0, 2, 250])
+def test_push_gaps_of_odd_sightings_are_the_same_in_a_busy_repository(run, monkeypatch, busy_rows):
+    monkeypatch.setattr("pushtide.operators.ordered.BUSY_ROWS", busy_rows)
+    rows = [
+        sighting(1, 0, "a/a", "Go"),
+        sighting(2, 10, "a/a", pushed=-1000),
+        sighting(3, 20, "a/a", pushed=10),
+        sighting(4, 30, "a/a", pushed=10),
+        sighting(4, 40, "a/a", pushed=15),
+        *(sighting(5 + n, 50, "", "Go", pushed) for n, pushed in enumerate([0, 70.5, 9000])),
+        sighting(8, 60, "never/pushed"),
+        sighting(9, 70, "once/pushed", pushed=65),
+        sighting(10, 80, None, pushed=75),
+        sighting(11, None, "no/language", None, pushed=0),
+        sighting(12, 90, "no/language", pushed=85),
+    ]
+    assert run("push_frequency", SIGHTINGS, rows * 2) == [
+        ("Go", 3, 2, 70.5),
+        ("Python", 0, 1, None),
+        ("Python", 1, 1, None),
+        (None, 2, 1, None),
+    ]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushtide.analytics.captures import packed_lines
+from pushtide.analytics.pushes import push_frequency
 from pushtide.analytics.repos import SIGHTING_ORDER, change_history
 from pushtide.analytics.words import word_star_means
 from pushtide.operators.joins import ready_to_join
@@ -247,3 +248,15 @@ def test_the_slices_of_a_busy_repository_are_not_merged_into_one_task(spark, hot
     versions = change_history(SIGHTINGS.load(spark, hot_dir))
     per_task = versions.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < ROWS / 4
+
+
+def test_the_pushes_of_ordinary_repositories_are_not_sliced(spark):
+    rows = spark.range(0, ROWS, 1, 4).selectExpr(
+        "id AS sighting_id",
+        "timestamp_seconds(id * 60) AS seen_at",
+        "'Go' AS lang",
+        "if(id % 50 = 0, 'hot/repo', 'owner/' || id % 500) AS full_name",
+        "timestamp_seconds(id * 60) AS pushed_at",
+    )
+    # A push moves to be counted, to lose its copies and to be put in order.
+    assert 0 < sum(shuffle_reads(spark, lambda: push_frequency(rows).collect())) < 3.5 * ROWS
